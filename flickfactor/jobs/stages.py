@@ -1,0 +1,53 @@
+"""Memory of finished stages, so that a long job can be stopped and started again."""
+
+from collections.abc import Callable
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from flickfactor.sources.journal import Journal
+
+
+class Stages:
+    """Runs each named stage once. A stage counts as finished only when its result has been recorded.
+
+    ``run_id`` stands for the inputs and settings. Progress made under another id is ignored.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, run_id: str):
+        self._journal = Journal(spark, root)
+        self._run_id = run_id
+        latest = self._journal.entry()
+        self._finished = latest["finished"] if latest.get("run_id") == run_id else {}
+
+    def value(self, name: str, compute: Callable[[], Any]) -> Any:
+        """The stage's JSON-ready result, computed now unless it was recorded before."""
+        if name not in self._finished:
+            result = compute()
+            self._finished = {**self._finished, name: result}
+            self._journal.record(self._journal.version + 1, {"run_id": self._run_id, "finished": self._finished})
+        return self._finished[name]
+
+    def table(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The stage's rows, computed and stored now unless they were before."""
+
+        def store() -> dict:
+            rows = compute()
+            return {"folder": self._journal.write(rows, name), "schema": rows.schema.jsonValue()}
+
+        stored = self.value(name, store)
+        return self._journal.read([stored["folder"]], StructType.fromJson(stored["schema"]))
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that changes when the distinct rows do, whatever their order."""
+    n_rows, digest = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first()
+    return f"{n_rows}:{digest}"
+
+
+def files_fingerprint(spark: SparkSession, path: str) -> str:
+    """A fingerprint of the names, sizes and times of the files at a path. Their content is not read."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return fingerprint(files.select("path", "length", "modificationTime"))

@@ -1,0 +1,77 @@
+"""Large groups of identical vectors, which no score bound can tell apart.
+
+Left alone, such a group is compared in full with every query that comes near it. The searches therefore work on
+a few of its members, and these helpers restore the exact result.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flickfactor import limits
+from flickfactor.operators.joins import HotKeys, join_lookup, paged
+from flickfactor.operators.ranking import with_position
+from flickfactor.sources.scratch import materialize, materialize_observed
+
+
+@dataclass(frozen=True)
+class Copies:
+    """The members of the large groups: rows of (item_id, signature, position), numbered by id."""
+
+    members: DataFrame
+
+    @classmethod
+    def find(cls, signatures: DataFrame) -> "Copies | None":
+        """Look through rows of (item_id, signature). None if no group is large."""
+        large = HotKeys(signatures, ["signature"], limits.COPIES_PER_GROUP.of(signatures))
+        if not large.count:
+            return None
+        _, members = large.separate(signatures)
+        return cls(materialize(with_position(members, ["signature"], ["item_id"]), "copies"))
+
+    @classmethod
+    def among_sparse(cls, items: DataFrame) -> "Copies | None":
+        """Look through rows of (item_id, term, weight), by a 128-bit fingerprint of each vector."""
+        halves = (F.bit_xor(F.xxhash64(F.lit(half), "term", "weight")).alias(half) for half in ("low", "high"))
+        return cls.find(items.groupBy("item_id").agg(F.struct(*halves).alias("signature")))
+
+    def thin(self, items: DataFrame, keep: int) -> DataFrame:
+        """Leave the ``keep`` lowest ids of each group. Ties go to lower ids, so no other gets into so short a list."""
+        surplus = self.members.where(F.col("position") > keep).select("item_id")
+        return materialize(join_lookup(items, surplus, "item_id", "left_anti"), "thinned")
+
+    def stand_ins(self, excluded: DataFrame, keep: int) -> DataFrame:
+        """The (query_id, item_id) pairs that move up from beyond ``keep``: one for each member a query excludes."""
+        in_group = join_lookup(excluded, self.members.drop("position"), "item_id")
+        counted = with_position(in_group, ["query_id", "signature"], ["item_id"], "nth")
+        wanted = counted.select("query_id", "signature", (F.col("nth") + keep).alias("position"))
+        pairs = join_lookup(wanted, self.members, ["signature", "position"]).select("query_id", "item_id")
+        return materialize(pairs.join(excluded, ["query_id", "item_id"], "left_anti"), "stand-ins")
+
+    def expand(self, pairs: DataFrame, column: str) -> DataFrame:
+        """Repeat the rows that name a group's first member in ``column``, once for each member."""
+        groups = self.members.groupBy("signature").agg(F.min("item_id").alias("first"), F.count("*").alias("size"))
+        pages = paged(join_lookup(self.members, groups, "signature"), ["first"], F.col("size"), ["item_id"])
+        joined = join_lookup(pairs, materialize(pages.withColumnRenamed("first", column), "copy-pages"), column, "left")
+        joined = joined.withColumn("entries", F.coalesce(F.col("entries.item_id"), F.array(column)))
+        joined, seen = materialize_observed(joined, "copy-pairs", n_pairs=F.sum(F.size("entries")))
+        spread = joined.repartition(limits.tasks_for(pairs, seen["n_pairs"] or 0), "query_id", "item_id", "page")
+        return spread.withColumn(column, F.explode("entries")).select(*pairs.columns)
+
+
+def pairs_over_copies(items: DataFrame, find_pairs: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a similarity self-join with each large group of copies reduced to one member.
+
+    ``find_pairs`` takes rows of (item_id, term, weight) and returns its matches with ``query_id <= item_id``, those of
+    a vector with itself included. The result has every matching pair once, with ``query_id < item_id``.
+    """
+    copies = Copies.among_sparse(items)
+    if copies is None:
+        return find_pairs(items).where(F.col("query_id") < F.col("item_id"))
+    pairs = find_pairs(copies.thin(items, 1)).withColumn("within", F.col("query_id") == F.col("item_id"))
+    pairs = copies.expand(copies.expand(pairs, "query_id"), "item_id")
+    ends = ("query_id", "item_id")
+    once = pairs.where(~F.col("within") | (F.col("query_id") < F.col("item_id"))).drop("within")
+    return once.withColumns({"query_id": F.least(*ends), "item_id": F.greatest(*ends)})

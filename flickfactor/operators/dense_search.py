@@ -1,0 +1,239 @@
+"""Exact top-k dot products between two tables of factor vectors, without scoring every pair.
+
+A product is the two lengths times the cosine of the vectors' angle, so:
+
+1. The longest items, a fixed number of them, are broadcast. Every query scans them longest first, and is finished
+   once no further item is long enough to enter its list. For catalogs of ordinary size that is all, with no shuffle.
+2. The other items are grouped into cells by direction, and each cell into blocks by length. An unfinished query goes
+   only to the blocks that could beat its list. Blocks that many queries visit are split over several tasks.
+"""
+
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flickfactor import limits
+from flickfactor.functions import linalg
+from flickfactor.functions.arrays import to_entries, to_lists, to_matrix
+from flickfactor.functions.numeric import dot, euclidean_length
+from flickfactor.operators.copies import Copies
+from flickfactor.operators.frames import stack
+from flickfactor.operators.joins import HotKeys, join_lookup
+from flickfactor.operators.ranking import top_k, with_position
+from flickfactor.sources.scratch import materialize, materialize_counted, materialize_observed
+
+_QUERIES_PER_STEP = 2048
+_MOST_CELLS = 4096
+_CELLS_PER_BLOCK = 16
+_LISTS = "item_ids array<bigint>, scores array<double>"
+
+
+def top_products(
+    queries: DataFrame, items: DataFrame, k: int, excluded: DataFrame | None = None, slack: float = 0.0
+) -> DataFrame:
+    """Each query's ``k`` best items as rows of (query_id, rank, item_id, score), ties to the lower item id.
+
+    Args:
+        queries: two columns, an id and a vector.
+        items: two columns, an id and a vector.
+        excluded: two columns, the distinct pairs of query and item to leave out.
+        slack: 0 for the exact result. With 0.02 a search ends once nothing can score 2% above its list.
+    """
+    search = _Search(k, slack, None if excluded is None else excluded.toDF("query_id", "item_id"))
+    queries = queries.toDF("query_id", "vector").withColumn("vector", F.col("vector").cast("array<double>"))
+    all_items = items = _with_length(items.toDF("item_id", "vector"))
+    head, first_left_out = _longest(items)
+    if first_left_out is None:
+        return _as_rows(search.scan_head(queries, head))
+
+    found = []
+    copies = Copies.find(items.select("item_id", F.col("vector").alias("signature")))
+    if copies:
+        items = copies.thin(items, k)
+        head, first_left_out = _longest(items)
+    if copies and excluded is not None:
+        found.append(_score_pairs(copies.stand_ins(search.excluded, k), queries, all_items, len(head["vector"][0])))
+    scanned = search.scan_head(queries, head)
+    if first_left_out is not None:
+        scanned, unfinished, least_length = search.unfinished(scanned, first_left_out["length"])
+        if least_length is not None:
+            found.append(search.scan_cells(unfinished, _from_onwards(items, first_left_out, least_length)))
+    if not found:
+        return _as_rows(scanned)
+    candidates = stack([_as_rows(scanned), *found]).drop("rank")
+    best = top_k(candidates, ["query_id"], [F.desc("score"), "item_id"], k)
+    return best.select("query_id", "rank", "item_id", "score")
+
+
+def nearest_by_cosine(vectors: DataFrame, k: int) -> DataFrame:
+    """Each vector's ``k`` nearest others by cosine, in the form of :func:`top_products`. Zero vectors score 0."""
+    scale = F.when(F.col("length") > 0, F.col("length")).otherwise(1.0)
+    units = _with_length(vectors.toDF("id", "vector")).select("id", F.transform("vector", lambda x: x / scale))
+    units = materialize(units.toDF("id", "vector"), "directions")
+    others = top_products(units, units, k + 1).where(F.col("query_id") != F.col("item_id"))
+    clipped = others.withColumn("score", F.least("score", F.lit(1.0)))
+    return top_k(clipped, ["query_id"], [F.desc("score"), "item_id"], k)
+
+
+@dataclass(frozen=True)
+class _Search:
+    k: int
+    slack: float
+    excluded: DataFrame | None
+
+    def scan_head(self, queries: DataFrame, head: pa.Table) -> DataFrame:
+        """Add to each query its best items among the broadcast ones."""
+        spark, k, slack = queries.sparkSession, self.k, self.slack
+        schema = f"query_id bigint, vector array<double>, {_LISTS}"
+        if not head.num_rows:
+            return spark.createDataFrame([], schema)
+        block = spark.sparkContext.broadcast((np.asarray(head["item_id"]), to_matrix(head["vector"])))
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (batch.drop_columns(["banned", "floor"]) for batch in _scan_block(batches, *block.value, k, slack))
+
+        banned = None
+        if self.excluded is not None:
+            head_ids = F.broadcast(spark.createDataFrame(head.select(["item_id"])))
+            banned = self.excluded.join(head_ids, "item_id", "left_semi")
+        queries = _with_banned(queries, banned, ["query_id"])
+        return queries.withColumn("floor", F.lit(-math.inf)).mapInArrow(scan, schema)
+
+    def unfinished(self, scanned: DataFrame, next_length: float) -> tuple[DataFrame, DataFrame, float | None]:
+        """The stored lists, the queries that shorter items could still serve, and the least length those need."""
+        scanned = scanned.withColumn("floor", F.coalesce(F.get("scores", self.k - 1), F.lit(-math.inf)))
+        reach = euclidean_length(F.col("vector")) * (1 + linalg.TOLERANCE) * (1 - self.slack)
+        scanned = scanned.withColumn("needed", F.coalesce(F.try_divide("floor", reach), F.lit(0.0)))
+        is_open = F.col("needed") <= next_length
+        scanned, seen = materialize_observed(scanned, "lists", least=F.min(F.when(is_open, F.col("needed"))))
+        return scanned, scanned.where(is_open).select("query_id", "vector", "floor", "needed"), seen["least"]
+
+    def scan_cells(self, queries: DataFrame, items: DataFrame) -> DataFrame:
+        """What the unfinished queries find in the blocks that they can reach."""
+        k, slack, keys = self.k, self.slack, ["cell", "block"]
+        items, anchors = _into_blocks(items)
+        blocks = items.groupBy(*keys).agg(F.max("length").alias("longest"), F.min("alignment").alias("alignment"))
+        blocks = materialize(blocks, "blocks")
+        visits = join_lookup(_reachable_cells(queries, anchors, blocks), blocks, "cell")
+        visits = visits.where(F.col("longest") >= F.col("needed")).select(*keys, "query_id", "vector", "floor")
+        banned = None
+        if self.excluded is not None:
+            banned = join_lookup(self.excluded, queries.select("query_id"), "query_id", "left_semi")
+            banned = join_lookup(banned, items.select("item_id", *keys), "item_id")
+        visits = materialize(_with_banned(visits, banned, [*keys, "query_id"]), "visits")
+
+        def scan(visitors: pa.Table, members: pa.Table) -> pa.Table:
+            if not visitors.num_rows:
+                return pa.table({})
+            members = members.sort_by([("length", "descending")])
+            ids, vectors = np.asarray(members["item_id"]), to_matrix(members["vector"])
+            lists = _scan_block(visitors.to_batches(), ids, vectors, k, slack)
+            return pa.Table.from_batches(lists).select(["query_id", "item_ids", "scores"])
+
+        busy = HotKeys(visits, keys, limits.VECTORS_PER_BLOCK.of(visits))
+        visitors = busy.deal(visits, by=["query_id"]).groupBy(*keys, HotKeys.SHARD)
+        members = busy.repeat(items).groupBy(*keys, HotKeys.SHARD)
+        return _as_rows(visitors.cogroup(members).applyInArrow(scan, f"query_id bigint, {_LISTS}"))
+
+
+def _scan_block(
+    queries: Iterable[pa.RecordBatch], ids: np.ndarray, vectors: np.ndarray, k: int, slack: float
+) -> Iterator[pa.RecordBatch]:
+    """Inside a task: add to the queries their best of one block of items, which come longest first."""
+    by_id = np.argsort(ids)
+    for batch in _in_steps(queries):
+        rows, banned_ids = to_entries(batch["banned"])
+        banned = rows, by_id[np.searchsorted(ids, banned_ids, sorter=by_id)]
+        floors = np.asarray(batch["floor"])
+        best_ids, scores = linalg.best_products(to_matrix(batch["vector"]), vectors, ids, k, banned, floors, slack)
+        filled = scores > -np.inf
+        batch = batch.append_column("item_ids", to_lists(best_ids, filled))
+        yield batch.append_column("scores", to_lists(scores, filled))
+
+
+def _with_length(vectors: DataFrame) -> DataFrame:
+    doubles = vectors.withColumn("vector", F.col("vector").cast("array<double>"))
+    return doubles.withColumn("length", euclidean_length(F.col("vector")))
+
+
+def _longest(items: DataFrame) -> tuple[pa.Table, dict | None]:
+    """One block of the longest items, and the item that comes next, if any."""
+    size = limits.VECTORS_PER_BLOCK.of(items)
+    longest = items.orderBy(F.desc("length"), "item_id").limit(size + 1).toArrow()
+    return longest.slice(0, size), next(iter(longest.slice(size).to_pylist()), None)
+
+
+def _from_onwards(items: DataFrame, first: dict, least_length: float) -> DataFrame:
+    length = F.col("length")
+    onwards = (length < first["length"]) | ((length == first["length"]) & (F.col("item_id") >= first["item_id"]))
+    return items.where(onwards & (length >= least_length))
+
+
+def _with_banned(queries: DataFrame, banned: DataFrame | None, keys: list[str]) -> DataFrame:
+    """Attach the items that each query excludes from one block. The block's size bounds the list."""
+    if banned is None:
+        return queries.withColumn("banned", F.array().cast("array<bigint>"))
+    return queries.join(banned.groupBy(*keys).agg(F.collect_list("item_id").alias("banned")), keys, "left")
+
+
+def _into_blocks(items: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Give each item a ``cell`` and a ``block``. The cells' anchors are the directions of items picked by hash."""
+    items, n_items = materialize_counted(items, "shorter-items")
+    block_size = limits.VECTORS_PER_BLOCK.of(items)
+    n_cells = min(_MOST_CELLS, math.ceil(n_items * _CELLS_PER_BLOCK / block_size))
+    picked = items.orderBy(F.xxhash64("item_id")).limit(n_cells).select("vector").toArrow()
+    anchors, anchor_lengths = linalg.unit_rows(to_matrix(picked["vector"]))
+    anchors[anchor_lengths == 0, 0] = 1.0
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_steps(batches):
+            directions, lengths = linalg.unit_rows(to_matrix(batch["vector"]))
+            cosines = directions @ anchors.T
+            batch = batch.append_column("cell", pa.array(cosines.argmax(axis=1)))
+            yield batch.append_column("alignment", pa.array(np.where(lengths > 0, cosines.max(axis=1), 1.0)))
+
+    schema = "item_id bigint, vector array<double>, length double, cell bigint, alignment double"
+    assigned = materialize(items.select("item_id", "vector", "length").mapInArrow(assign, schema), "cells")
+    ordered = with_position(assigned, ["cell"], [F.desc("length"), "item_id"])
+    blocked = ordered.withColumn("block", F.floor((F.col("position") - 1) / block_size)).drop("position")
+    return materialize(blocked, "blocked-items"), anchors
+
+
+def _reachable_cells(queries: DataFrame, anchors: np.ndarray, blocks: DataFrame) -> DataFrame:
+    """One row per query and cell that could beat its list, with the item length ``needed`` to do so there."""
+    longest, least_alignment = np.full(len(anchors), np.nan), np.ones(len(anchors))
+    for cell, length, alignment in blocks.groupBy("cell").agg(F.max("longest"), F.min("alignment")).collect():
+        longest[cell], least_alignment[cell] = length, alignment
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _in_steps(batches):
+            directions, _ = linalg.unit_rows(to_matrix(batch["vector"]))
+            bounds = linalg.cell_cosine_bounds(directions, anchors, least_alignment)
+            needed = np.asarray(batch["needed"])[:, None] / bounds
+            rows, cells = np.nonzero(needed <= longest)
+            routed = batch.drop_columns("needed").take(rows)
+            yield routed.append_column("cell", pa.array(cells)).append_column("needed", pa.array(needed[rows, cells]))
+
+    return queries.mapInArrow(route, "query_id bigint, vector array<double>, floor double, cell bigint, needed double")
+
+
+def _score_pairs(pairs: DataFrame, queries: DataFrame, items: DataFrame, size: int) -> DataFrame:
+    pairs = join_lookup(pairs, queries.select("query_id", F.col("vector").alias("query")), "query_id")
+    pairs = join_lookup(pairs, items.select("item_id", F.col("vector").alias("item")), "item_id")
+    return pairs.select("query_id", "item_id", dot(F.col("query"), F.col("item"), size).alias("score"))
+
+
+def _as_rows(lists: DataFrame) -> DataFrame:
+    entries = lists.select("query_id", F.posexplode(F.arrays_zip("item_ids", "scores")))
+    return entries.select("query_id", F.col("pos") + 1, "col.*").toDF("query_id", "rank", "item_id", "score")
+
+
+def _in_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _QUERIES_PER_STEP):
+            yield batch.slice(start, _QUERIES_PER_STEP)

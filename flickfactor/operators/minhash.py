@@ -1,0 +1,89 @@
+"""Approximate similarity self-joins by locality-sensitive hashing. Candidates are verified, so only misses occur."""
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from flickfactor import limits
+from flickfactor.functions.numeric import rounded
+from flickfactor.operators.common_terms import PAIR
+from flickfactor.operators.copies import pairs_over_copies
+from flickfactor.operators.joins import HotKeys, join_lookup, join_pages, paged
+from flickfactor.operators.sparse_search import score_pairs
+from flickfactor.sources.scratch import materialize, materialize_counted, materialize_observed
+
+RECALL = 0.99
+
+# Unrelated vectors agree on roughly one hash in this many. Bands widen with the data to keep chance matches few.
+_CHANCE_AGREEMENT = 50
+
+
+def cosine_pairs(vectors: DataFrame, threshold: float, recall: float = RECALL) -> DataFrame:
+    """Nearly all pairs of unit vectors whose cosine reaches the threshold, as (query_id, item_id, score).
+
+    Terms are drawn in proportion to their squared weight. Two vectors that weigh their shared terms in the same
+    proportions then agree on a draw with a chance of at least the squared cosine.
+    """
+
+    def find_pairs(items: DataFrame) -> DataFrame:
+        ids = items.select("item_id").distinct()
+        squared = items.withColumn("weight", F.col("weight") * F.col("weight"))
+        candidates = _candidates(squared, ids.count(), threshold**2, recall)
+        scored = score_pairs(candidates, items.withColumnRenamed("item_id", "query_id"), items)
+        matches = scored.where(rounded(F.col("score")) >= threshold).select(*PAIR, F.least("score", F.lit(1.0)))
+        return matches.union(ids.select("item_id", "item_id", F.lit(1.0))).toDF(*PAIR, "score")
+
+    return pairs_over_copies(vectors.toDF("item_id", "term", "weight").where(F.col("weight") != 0), find_pairs)
+
+
+def jaccard_pairs(memberships: DataFrame, threshold: float, recall: float = RECALL) -> DataFrame:
+    """Nearly all pairs of sets whose Jaccard index reaches the threshold, as (query_id, item_id, n_shared, score).
+
+    ``memberships`` has two columns, a set's id and one of its members, without repeats.
+    """
+
+    def find_pairs(items: DataFrame) -> DataFrame:
+        sizes, n_sets = materialize_counted(items.groupBy("item_id").agg(F.count("*").alias("size")), "set-sizes")
+        candidates = join_lookup(_candidates(items, n_sets, threshold, recall), sizes, "item_id")
+        candidates = join_lookup(candidates, sizes.toDF("query_id", "other_size"), "query_id")
+        alike_in_size = F.least("size", "other_size") / F.greatest("size", "other_size") >= threshold
+        scored = score_pairs(candidates.where(alike_in_size), items.withColumnRenamed("item_id", "query_id"), items)
+        jaccard = F.col("n_shared") / (F.col("size") + F.col("other_size") - F.col("n_shared"))
+        matches = scored.where(jaccard >= threshold).select(*PAIR, "n_shared", jaccard)
+        return matches.union(sizes.select("item_id", "item_id", "size", F.lit(1.0))).toDF(*PAIR, "n_shared", "score")
+
+    return pairs_over_copies(memberships.toDF("item_id", "term").withColumn("weight", F.lit(1.0)), find_pairs)
+
+
+def band_shape(n_vectors: int, agreement: float, recall: float) -> tuple[int, int]:
+    """The hashes per band, and the bands needed to find with ``recall`` a pair that agrees on that share of hashes."""
+    width = max(2, math.ceil(math.log(max(n_vectors, 1), _CHANCE_AGREEMENT)))
+    return width, 1 if agreement >= 1 else math.ceil(math.log1p(-recall) / math.log1p(-(agreement**width)))
+
+
+def _candidates(items: DataFrame, n_vectors: int, agreement: float, recall: float) -> DataFrame:
+    """The distinct pairs that agree on every hash of some band, lower id first."""
+    width, n_bands = band_shape(n_vectors, agreement, recall)
+    spread = HotKeys(items, ["item_id"], max(1, limits.PAIRS_PER_TASK.of(items) // n_bands)).deal(items)
+    spread = spread.repartition(limits.tasks_for(items, items.count() * n_bands), "item_id", HotKeys.SHARD)
+    band = F.explode(F.sequence(F.lit(1), F.lit(n_bands)))
+    banded = spread.withColumn("term", F.xxhash64("term")).withColumn("band", band)
+    drawn = [F.min_by("term", _arrival_time(place)) for place in range(width)]
+    buckets = banded.groupBy("item_id", "band").agg(F.xxhash64("band", *drawn).alias("bucket")).drop("band")
+    buckets = materialize(buckets, "buckets")
+
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    shared, seen = materialize_observed(shared, "shared-buckets", n_pairs=F.sum(F.pow("size", 2)))
+    members = materialize(join_lookup(buckets, shared, "bucket"), "bucket-members")
+    pages = materialize(paged(members, ["bucket"], F.col("size"), ["item_id"]), "bucket-pages")
+    queries = members.select("bucket", F.col("item_id").alias("query_id"))
+    met = join_pages(queries, pages, ["bucket"], seen["n_pairs"] or 0, ["query_id"])
+    pairs = met.select("query_id", F.inline("entries")).where(F.col("query_id") < F.col("item_id"))
+    return materialize(pairs.distinct(), "bucket-pairs")
+
+
+def _arrival_time(place: int) -> Column:
+    """An exponential clock per term, shared by all vectors. The first to ring is a weighted draw (P-MinHash)."""
+    uniform = (F.shiftrightunsigned(F.xxhash64("term", "band", F.lit(place)), 12) + 0.5) / 2.0**52
+    return -F.log(uniform) / F.col("weight")

@@ -1,0 +1,61 @@
+"""All-or-nothing changes to a folder of Parquet data, without a table format.
+
+Data is written to a folder with a new name. It counts only once a small numbered entry names it, and that entry
+appears in one step. Nothing is overwritten, so a stop at any moment leaves every earlier version readable.
+"""
+
+import bisect
+import json
+import posixpath
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from flickfactor.sources.files import Location, unique_name
+
+
+class Journal:
+    """The versions of one stored thing, numbered from 1. It is meant for one writer at a time."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self._known_version = 0
+
+    @property
+    def version(self) -> int:
+        """The latest version, 0 if there is none. Found by probing, as a stream's entries are too many to list."""
+        known, step = self._known_version, 1
+        while self._entry_file(known + step).exists():
+            known, step = known + step, 2 * step
+        unsure = range(known + 1, known + step)
+        self._known_version = known + bisect.bisect_left(unsure, True, key=lambda n: not self._entry_file(n).exists())
+        return self._known_version
+
+    def entry(self, version: int | None = None) -> dict:
+        """What a version recorded, by default the latest. Version 0 recorded nothing."""
+        version = self.version if version is None else version
+        return json.loads(self._entry_file(version).read_text()) if version else {}
+
+    def record(self, version: int, entry: dict) -> None:
+        """Publish the next version. Fails if another writer has done so first."""
+        self._entry_file(version).create_with_text(json.dumps(entry, indent=1))
+
+    def write(self, rows: DataFrame, label: str) -> str:
+        """Write rows for a coming version, and return the folder to name in its entry."""
+        folder = posixpath.join("data", unique_name(label))
+        rows.write.parquet(posixpath.join(self.root, folder))
+        return folder
+
+    def read(self, folders: Sequence[str], schema: str | StructType) -> DataFrame:
+        """The rows of some folders that :meth:`write` returned."""
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*(posixpath.join(self.root, folder) for folder in folders))
+
+    def size_of(self, folder: str) -> int:
+        return Location(self.spark, posixpath.join(self.root, folder)).size()
+
+    def _entry_file(self, version: int) -> Location:
+        return Location(self.spark, posixpath.join(self.root, "versions", f"{version:010d}.json"))
