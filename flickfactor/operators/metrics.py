@@ -39,7 +39,7 @@ def rmse(predictions: DataFrame) -> DataFrame:
 
 def hits(lists: DataFrame, relevant: DataFrame) -> DataFrame:
     """The list entries that were right."""
-    return lists.join(relevant, PAIR, "left_semi")
+    return lists.join(relevant, PAIR, "left_semi").select(*lists.columns)
 
 
 def with_ratios(counts: DataFrame) -> DataFrame:

@@ -1,17 +1,10 @@
 """The Spark session used by the command line. Library functions work with any session."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
 
-
-def open_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
+def open_session(app_name: str) -> SparkSession:
     """Start or join a session. The master, memory and checkpoint folder are left to ``spark-submit``."""
-    conf = SparkConf().setAll(list({**DEFAULTS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    spark.sparkContext.setLogLevel("WARN")
+    return spark
