@@ -1,8 +1,6 @@
 """Arithmetic on columns that is safe under ANSI mode and repeatable across runs."""
 
 import math
-import operator
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,9 +31,9 @@ def root_mean_square(value: Column) -> Column:
     return F.sqrt(F.avg(value * value))
 
 
-def dot(left: Column, right: Column, size: int) -> Column:
-    """Dot product of two arrays of a known size, in doubles, unrolled so that it stays in generated code."""
-    return reduce(operator.add, (left[i].cast("double") * right[i] for i in range(size)))
+def dot(left: str, right: str, size: int) -> Column:
+    """Dot product of two array columns of a known size, in doubles, unrolled so that it stays in generated code."""
+    return F.expr(" + ".join(f"double({left}[{place}]) * {right}[{place}]" for place in range(size)))
 
 
 def euclidean_length(values: Column) -> Column:

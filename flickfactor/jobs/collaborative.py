@@ -41,9 +41,11 @@ def run(
 
 
 def titled(lists: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The job's rows, from a model's lists."""
     rows = inputs.with_titles(lists.withColumnRenamed("score", "predicted_rating"), catalog)
     return rows.select("user_id", "rank", "movie_id", "title", "genres", "predicted_rating")
 
 
 def save(recommendations: DataFrame, output_dir: str) -> str:
+    """Write the CSV output, in place of an earlier one, and return its path."""
     return write_csv(recommendations.drop("rank"), output_dir, OUTPUT_NAME)

@@ -1,12 +1,10 @@
 """The content job: every movie scored against a selected one by the TF-IDF cosine of their credits."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flickfactor.jobs import inputs, report
-from flickfactor.operators import content, tfidf
+from flickfactor.operators import content, hashed
 from flickfactor.sources.csv_files import write_csv
 from flickfactor.sources.scratch import materialize
 
@@ -18,24 +16,25 @@ def run(
     spark: SparkSession,
     movies_path: str,
     output_dir: str,
-    selected_id: int = tfidf.SELECTED_MOVIE,
-    n_buckets: int = tfidf.N_BUCKETS,
+    selected_id: int = content.SELECTED_MOVIE,
+    n_buckets: int = hashed.N_BUCKETS,
 ) -> DataFrame:
     """Save all other movies in descending similarity to the selected one, and report the closest."""
     catalog = inputs.load_catalog(spark, movies_path)
-    vectors = tfidf.stored_vectors(catalog, partial(tfidf.bucket_counts, n_buckets=n_buckets))
-    similarities = materialize(scored(catalog, vectors, selected_id), "similarities")
+    similarities = materialize(scored(hashed.with_vectors(catalog, n_buckets), selected_id), "similarities")
     saved_to = save(similarities, output_dir)
     report.figures("Content similarity", {**inputs.describe_catalog(catalog, selected_id), "saved to": saved_to})
     report.preview("Most similar movies", _most_similar_first(similarities), _SHOWN)
     return similarities
 
 
-def scored(catalog: DataFrame, vectors: DataFrame, selected_id: int) -> DataFrame:
-    return content.rank_against(catalog.select("movie_id", "title", "genres", "director"), vectors, selected_id)
+def scored(vectors: DataFrame, selected_id: int) -> DataFrame:
+    """The job's rows, from the catalog with its hashed vectors."""
+    return content.others_against(vectors, selected_id).select("movie_id", "title", "genres", "director", "similarity")
 
 
 def save(similarities: DataFrame, output_dir: str) -> str:
+    """Write the CSV output, in place of an earlier one, and return its path."""
     return write_csv(_most_similar_first(similarities), output_dir, OUTPUT_NAME)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flickfactor.operators import hashed
 from flickfactor.operators.cleaning import clean_movies, clean_ratings
 from flickfactor.operators.joins import join_lookup
 from flickfactor.operators.splitting import Split, label_by_hash
@@ -21,6 +22,11 @@ def load_catalog(spark: SparkSession, movies_path: str) -> DataFrame:
     return materialize(clean_movies(read_input(spark, movies_path, schemas.MOVIES)), "catalog")
 
 
+def load_vectors(spark: SparkSession, movies_path: str) -> DataFrame:
+    """A scratch table of each clean movie's hashed TF-IDF ``vector``."""
+    return materialize(hashed.with_vectors(load_catalog(spark, movies_path)).select("movie_id", "vector"), "vectors")
+
+
 def with_titles(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add each movie's ``title`` and ``genres``. A movie that the catalog lacks stays, with nulls."""
     return join_lookup(rows, catalog.select("movie_id", "title", "genres"), "movie_id", "left")

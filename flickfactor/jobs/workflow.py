@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from flickfactor.jobs import collaborative, content, hybrid, loading, report
 from flickfactor.jobs.stages import Stages, files_fingerprint
-from flickfactor.operators import als, blending, metrics, tfidf, uploads
+from flickfactor.operators import als, blending, hashed, metrics, uploads
 from flickfactor.operators.cleaning import clean_movies, clean_ratings
+from flickfactor.operators.content import SELECTED_MOVIE
 from flickfactor.operators.frames import bigint
 from flickfactor.operators.model import DEFAULT_SETTINGS, LIST_LENGTH, AlsSettings
 from flickfactor.operators.splitting import Split, label_by_hash
@@ -24,7 +25,7 @@ def run(
     ratings_path: str,
     movies_path: str,
     output_dir: str,
-    selected_id: int = tfidf.SELECTED_MOVIE,
+    selected_id: int = SELECTED_MOVIE,
     weights: blending.Weights = blending.DEFAULT_WEIGHTS,
     settings: AlsSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
@@ -56,7 +57,7 @@ def run(
     store = ModelStore(spark, posixpath.join(output_dir, "model"))
     model = store.load(stages.value("model", lambda: store.save(als.fit(split.train, settings))))
     lists = stages.table("lists", lambda: model.recommend(blending.N_CANDIDATES))
-    vectors = stages.table("vectors", lambda: tfidf.unit_vectors(catalog, tfidf.bucket_counts))
+    vectors = stages.table("vectors", lambda: hashed.with_vectors(catalog))
     is_listed = F.col("rank") <= LIST_LENGTH
 
     def blended() -> DataFrame:
@@ -64,7 +65,7 @@ def run(
         return hybrid.titled(blending.blend(candidates, weights), catalog)
 
     als_rows = deliver("als", lambda: collaborative.titled(lists.where(is_listed), catalog), collaborative.save)
-    content_rows = deliver("content", lambda: content.scored(catalog, vectors, selected_id), content.save)
+    content_rows = deliver("content", lambda: content.scored(vectors, selected_id), content.save)
     hybrid_rows = deliver("hybrid", blended, hybrid.save)
 
     def summarize() -> DataFrame:

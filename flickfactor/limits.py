@@ -33,6 +33,9 @@ PAIRS_PER_TASK = Limit("spark.flickfactor.pairsPerTask", 2_000_000)
 # A term held by more movies than this is searched through score bounds, and no longer joined in full.
 RARE_TERM_MOVIES = Limit("spark.flickfactor.rareTermMovies", 512)
 
+# The movies of a user who has more than this are compared through score bounds, and no longer in full.
+MOVIES_PER_USER = Limit("spark.flickfactor.moviesPerUser", 4096)
+
 # A larger group of identical vectors is searched through a few of its members.
 COPIES_PER_GROUP = Limit("spark.flickfactor.copiesPerGroup", 512)
 

@@ -19,8 +19,8 @@ from flickfactor.operators.model import DEFAULT_SETTINGS, AlsSettings, FactorMod
 from flickfactor.sources.scratch import ensure_checkpoint_dir, materialize, materialize_observed
 
 _SIDES = {"user": "user_id", "movie": "movie_id"}
-_FEWEST_BLOCKS, _MOST_BLOCKS = 8, 1024
-_RATINGS_PER_BLOCK = 2_000_000
+_MOST_BLOCKS = 1024
+_RATINGS_PER_BLOCK_PAIR = 20_000
 
 # Beyond these, MLlib's blocks outgrow a task or its ids run out, and the solver does every iteration.
 _MLLIB_MOST_RATINGS = 20_000_000_000
@@ -36,7 +36,7 @@ def fit(ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -> FactorM
     ratings = ratings.select("user_id", "movie_id", "rating")
     if settings.implicit:
         ratings = ratings.where(F.col("rating") > 0)
-    ids, sizes = _census(ratings)
+    clones, sizes = _numbered_clones(ratings)
     has_clones = sizes["n_cloned"] > 0
     too_large = sizes["n_ratings"] > _MLLIB_MOST_RATINGS or sizes["n_ids"] > _MLLIB_MOST_IDS
     if not sizes["n_ids"]:
@@ -45,9 +45,8 @@ def fit(ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -> FactorM
     if too_large or (has_clones and (settings.implicit or settings.iterations == 1)):
         return _iterate(ratings, starting_factors(ratings, settings), settings, settings.iterations)
 
-    n_blocks = min(_MOST_BLOCKS, _FEWEST_BLOCKS * math.ceil(sizes["n_ratings"] / _FEWEST_BLOCKS / _RATINGS_PER_BLOCK))
-    clones = _fit_clones(ratings, ids, has_clones, n_blocks, settings)
-    users, movies = (_side(clones.where(F.col("clone") == 0), kind, "n_train", "factors") for kind in _SIDES)
+    fitted = _fit_clones(ratings, clones, has_clones, _n_blocks(sizes["n_ratings"]), settings)
+    users, movies = (_side(fitted, kind, "n_train", "factors") for kind in _SIDES)
     return _iterate(ratings, movies, settings, 1) if has_clones else FactorModel(users, movies, settings)
 
 
@@ -59,35 +58,46 @@ def fold_in_users(model: FactorModel, ratings: DataFrame) -> DataFrame:
         return materialize(solver.users(model.movies), "newcomers")
 
 
-def _census(ratings: DataFrame) -> tuple[DataFrame, dict]:
-    """Rows of (kind, id, n_train, n_clones), and the totals that decide how to fit."""
+def _numbered_clones(ratings: DataFrame) -> tuple[DataFrame, dict]:
+    """Rows of (kind, id, n_train, n_clones, clone, number), and the totals that decide how to fit.
+
+    MLlib puts a number in block ``number % n_blocks``. Numbering within hashed lanes balances any power of two of
+    blocks, and needs no global sort.
+    """
     ends = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(key).alias("id")) for kind, key in _SIDES.items()))
-    ids = ratings.select(F.inline(ends)).groupBy("kind", "id").agg(F.count("*").alias("n_train"))
+    place = F.row_number().over(Window.partitionBy("kind", "lane").orderBy("id", "clone")).cast("long") - 1
+    clones = (
+        ratings.select(F.inline(ends))
+        .groupBy("kind", "id")
+        .agg(F.count("*").alias("n_train"), F.ceil(F.count("*") / limits.ROWS_PER_KEY.of(ratings)).alias("n_clones"))
+        .withColumn("clone", F.explode(F.sequence(F.lit(0), F.col("n_clones") - 1)))
+        .withColumn("lane", F.pmod(F.hash("id") + F.col("clone"), F.lit(_MOST_BLOCKS)))
+        .withColumn("number", place * _MOST_BLOCKS + F.col("lane"))
+    )
+    is_first_of_user = (F.col("kind") == "user") & (F.col("clone") == 0)
     return materialize_observed(
-        ids.withColumn("n_clones", F.ceil(F.col("n_train") / limits.ROWS_PER_KEY.of(ratings))),
+        clones.drop("lane"),
         "ids",
         n_ids=F.count("*"),
-        n_cloned=F.count_if(F.col("n_clones") > 1),
-        n_ratings=F.coalesce(F.sum(F.when(F.col("kind") == "user", F.col("n_train"))), F.lit(0)),
+        n_cloned=F.count_if(F.col("clone") == 1),
+        n_ratings=F.coalesce(F.sum(F.when(is_first_of_user, F.col("n_train"))), F.lit(0)),
     )
 
 
+def _n_blocks(n_ratings: int) -> int:
+    """A power of two. Blocks exchange factors pairwise, so their number grows with the root of the ratings."""
+    return min(_MOST_BLOCKS, 1 << math.isqrt(n_ratings // _RATINGS_PER_BLOCK_PAIR).bit_length())
+
+
 def _fit_clones(
-    ratings: DataFrame, ids: DataFrame, has_clones: bool, n_blocks: int, settings: AlsSettings
+    ratings: DataFrame, clones: DataFrame, has_clones: bool, n_blocks: int, settings: AlsSettings
 ) -> DataFrame:
-    """Run MLlib on renumbered ratings. Returns rows of (kind, id, clone, n_train, factors)."""
-    # MLlib puts a number in block ``number % n_blocks``. Numbering within hashed blocks balances them, and needs no
-    # global sort.
-    clones = ids.withColumn("clone", F.explode(F.sequence(F.lit(0), F.col("n_clones") - 1)))
-    clones = clones.withColumn("block", (F.pmod(F.xxhash64("id"), F.lit(n_blocks)) + F.col("clone")) % n_blocks)
-    place = F.row_number().over(Window.partitionBy("kind", "block").orderBy("id", "clone")) - 1
-    clones = materialize(clones.withColumn("number", (place * n_blocks + F.col("block")).cast("int")), "numbers")
-
+    """Run MLlib on renumbered ratings. Returns each id's first clone, as (kind, id, n_train, factors)."""
     numbered = ratings
     for kind, key in _SIDES.items():
         numbers = _side(clones, kind, "clone", F.col("number").alias(kind))
         if has_clones:
-            cloned = _side(ids.where(F.col("n_clones") > 1), kind, "n_clones")
+            cloned = _side(clones.where(F.col("clone") == 1), kind, "n_clones")
             clone = F.pmod(F.xxhash64("user_id", "movie_id"), F.coalesce("n_clones", F.lit(1)))
             numbered = numbered.join(broadcast_if_small(cloned), key, "left").withColumn("clone", clone)
             numbered = numbered.join(broadcast_if_small(numbers), [key, "clone"]).drop("clone", "n_clones")
@@ -111,8 +121,8 @@ def _fit_clones(
     factors = fitted.userFactors.select(F.lit("user"), "id", "features").union(
         fitted.itemFactors.select(F.lit("movie"), "id", "features")
     )
-    factors = factors.toDF("kind", "number", "factors").join(clones, ["kind", "number"])
-    return materialize(factors.select("kind", "id", "clone", "n_train", "factors"), "factors")
+    factors = factors.toDF("kind", "number", "factors").join(clones.where(F.col("clone") == 0), ["kind", "number"])
+    return materialize(factors.select("kind", "id", "n_train", "factors"), "factors")
 
 
 def _iterate(ratings: DataFrame, movies: DataFrame, settings: AlsSettings, n_iterations: int) -> FactorModel:

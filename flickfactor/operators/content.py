@@ -1,4 +1,4 @@
-"""Content-based recommendations from the vectors of :mod:`.tfidf`."""
+"""Content-based recommendations from the vectors of :mod:`.hashed` and :mod:`.tfidf`."""
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import HashingTF
@@ -8,22 +8,33 @@ from pyspark.sql import functions as F
 
 from flickfactor.functions.ratings import LIKED_FROM, is_liked
 from flickfactor.functions.text import credit_features
-from flickfactor.operators import tfidf
+from flickfactor.operators import hashed
 from flickfactor.operators.frames import double
 from flickfactor.operators.joins import join_lookup
 from flickfactor.operators.ranking import top_k
 from flickfactor.operators.sparse_search import best_matches
 from flickfactor.sources.scratch import materialize, materialize_counted
 
+SELECTED_MOVIE = 1
+
 # A selected movie's shared list is this many times longer than an answer, to leave room for movies a user has rated.
 _SPARE_FACTOR = 4
 
 
-def rank_against(movies: DataFrame, vectors: DataFrame, selected_id: int) -> DataFrame:
-    """Every other movie with its ``similarity`` to the selected one. No rows if the catalog lacks that movie."""
-    is_selected = F.col("movie_id") == selected_id
-    others = movies.where(~is_selected & F.lit(not movies.where(is_selected).isEmpty()))
-    return others.join(tfidf.similarity_to(vectors, selected_id), "movie_id", "left").fillna({"similarity": 0.0})
+def scores_against(vectors: DataFrame, selected_id: int) -> DataFrame:
+    """Every movie's ``content_score``: the cosine of its hashed vector with the selected one's, 0 if there is none."""
+    selected = hashed.vector_of(vectors, selected_id)
+    score = F.lit(0.0) if selected is None else hashed.cosine(F.col("vector"), selected)
+    return vectors.select("movie_id", score.alias("content_score"))
+
+
+def others_against(vectors: DataFrame, selected_id: int) -> DataFrame:
+    """Every other movie, with its ``similarity`` in place of its hashed vector. Empty if the selected one is absent."""
+    selected = hashed.vector_of(vectors, selected_id)
+    if selected is None:
+        return vectors.limit(0).withColumn("similarity", F.lit(0.0)).drop("vector")
+    others = vectors.where(F.col("movie_id") != selected_id)
+    return others.withColumn("similarity", hashed.cosine(F.col("vector"), selected)).drop("vector")
 
 
 def similar_movies(vectors: DataFrame, k: int = 10) -> DataFrame:

@@ -23,7 +23,7 @@ from flickfactor.functions.arrays import to_entries, to_lists, to_matrix
 from flickfactor.functions.numeric import dot, euclidean_length
 from flickfactor.operators.copies import Copies
 from flickfactor.operators.frames import stack
-from flickfactor.operators.joins import HotKeys, join_lookup
+from flickfactor.operators.joins import HotKeys, join_lookup, join_lookups
 from flickfactor.operators.ranking import top_k, with_position
 from flickfactor.sources.scratch import materialize, materialize_counted, materialize_observed
 
@@ -223,9 +223,11 @@ def _reachable_cells(queries: DataFrame, anchors: np.ndarray, blocks: DataFrame)
 
 
 def _score_pairs(pairs: DataFrame, queries: DataFrame, items: DataFrame, size: int) -> DataFrame:
-    pairs = join_lookup(pairs, queries.select("query_id", F.col("vector").alias("query")), "query_id")
-    pairs = join_lookup(pairs, items.select("item_id", F.col("vector").alias("item")), "item_id")
-    return pairs.select("query_id", "item_id", dot(F.col("query"), F.col("item"), size).alias("score"))
+    vectors = {
+        "query_id": queries.select("query_id", F.col("vector").alias("query")),
+        "item_id": items.select("item_id", F.col("vector").alias("item")),
+    }
+    return join_lookups(pairs, vectors).select("query_id", "item_id", dot("query", "item", size).alias("score"))
 
 
 def _as_rows(lists: DataFrame) -> DataFrame:

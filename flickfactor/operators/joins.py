@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key, such as the most popular movie, holds a large share of the rows."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ PAGE_ROWS = 512
 
 _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
+_SIGHTINGS_PER_SHARD = 1000
 
 
 def measured_bytes(rows: DataFrame) -> int:
@@ -24,8 +25,15 @@ def measured_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are small enough to be copied to every executor."""
-    return measured_bytes(rows) <= limits.BROADCAST_BYTES.of(rows)
+    """Whether ``rows`` are small enough to be copied to every executor.
+
+    Rows that pass Spark's own check, against ``spark.sql.autoBroadcastJoinThreshold``, would be broadcast unasked, so
+    no job is spent on them. All others are measured.
+    """
+    limit = limits.BROADCAST_BYTES.of(rows)
+    planned_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    spark_limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return planned_bytes <= min(limit, spark_limit) or measured_bytes(rows) <= limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -33,27 +41,42 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", keys_in: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows``, whose keys may be hot, with a ``lookup`` that has a modest number of rows per key.
 
     A lookup that passes the size check is broadcast. Otherwise each hot key is dealt over as many shards as it needs,
-    and only the lookup rows of those keys are repeated. ``how`` is inner, left, left_semi or left_anti.
+    and only the lookup rows of those keys are repeated. ``how`` is inner, left, left_semi or left_anti. Hot keys are
+    looked for in ``keys_in``, if the same keys are cheaper to read there than in ``rows``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    return _salted_join(rows, lookup, keys, how)
+    return HotKeys(rows if keys_in is None else keys_in, keys).join(rows, lookup, how)
+
+
+def join_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """:func:`join_lookup` with several lookups, each on its own key column of ``rows``."""
+    return reduce(lambda joined, key: join_lookup(joined, lookups[key], key, how, keys_in=rows), lookups, rows)
 
 
 class HotKeys:
-    """The keys of a table that have too many rows for one task, each with the number of shards it needs."""
+    """The keys of a table that have too many rows for one task, each with the number of shards it needs.
+
+    A hot key shows in a small share of the rows, so only that share is counted. The count decides where rows go and
+    nothing else: every row is processed whatever it says.
+    """
 
     SHARD = "_shard"
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_shard: int | None = None):
         self._keys = list(keys)
-        n_shards = F.ceil(F.count("*") / (rows_per_shard or limits.ROWS_PER_KEY.of(rows))).cast("int")
-        sized = rows.groupBy(*keys).agg(n_shards.alias("_n_shards")).where(F.col("_n_shards") > 1)
+        rows_per_shard = rows_per_shard or limits.ROWS_PER_KEY.of(rows)
+        per_shard = min(rows_per_shard, _SIGHTINGS_PER_SHARD)
+        sightings = rows.select(*keys).sample(per_shard / rows_per_shard, seed=0)
+        n_shards = F.ceil(F.count("*") / per_shard).cast("int")
+        sized = sightings.groupBy(*keys).agg(n_shards.alias("_n_shards")).where(F.col("_n_shards") > 1)
         hot, self.count = materialize_counted(sized.select(F.struct(*keys).alias("_key"), "_n_shards"), "hot-keys")
         self._hot = broadcast_if_small(hot) if self.count else None
 
@@ -67,6 +90,12 @@ class HotKeys:
         shard = F.explode(F.sequence(F.lit(0), F.col("_n_shards") - 1))
         return self._with_n_shards(rows).withColumn(self.SHARD, shard).drop("_n_shards")
 
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """A shuffle join in which each shard of a hot key meets its own copy of that key's ``lookup`` rows."""
+        if not self.count:
+            return rows.join(lookup, self._keys, how)
+        return self.deal(rows).join(self.repeat(lookup), [*self._keys, self.SHARD], how).drop(self.SHARD)
+
     def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, and the rows of hot keys."""
         sized, is_hot = self._with_n_shards(rows), F.col("_n_shards") > 1
@@ -131,7 +160,7 @@ def join_pages(
     n_tasks = limits.tasks_for(rows, n_pairs)
     if fits_broadcast(pages):
         return rows.repartition(n_tasks, *spread_by).join(F.broadcast(pages), list(on))
-    return _salted_join(rows, pages, list(on), "inner").repartition(n_tasks, *spread_by)
+    return HotKeys(rows, on).join(rows, pages).repartition(n_tasks, *spread_by)
 
 
 def n_pages(group_size: Column) -> Column:
@@ -139,13 +168,6 @@ def n_pages(group_size: Column) -> Column:
     return F.ceil(group_size / PAGE_ROWS)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    hot = HotKeys(rows, keys)
-    if not hot.count:
-        return rows.join(lookup, keys, how)
-    return hot.deal(rows).join(hot.repeat(lookup), [*keys, HotKeys.SHARD], how).drop(HotKeys.SHARD)
-
-
 def _value_bytes(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, (T.StringType, T.BinaryType)):
         return F.coalesce(F.octet_length(value), F.lit(0)) + _FIELD_BYTES

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from flickfactor.functions.numeric import ratio, root_mean_square
 from flickfactor.functions.ratings import PAIR, is_liked
 from flickfactor.operators.frames import each_of, one_row, stack, with_every_key
-from flickfactor.operators.joins import join_lookup
+from flickfactor.operators.joins import join_lookup, join_lookups
+from flickfactor.operators.model import FactorModel
 from flickfactor.sources.scratch import materialize_observed
 
 COLD_START_SEGMENTS = ("warm", "new_user", "new_movie", "both_new")
@@ -118,10 +119,9 @@ def quality_by_length(lists: DataFrame, relevant: DataFrame, longest: int) -> Da
     return with_ratios(curve).select("k", "n_recommended", "n_relevant", "hits", "precision", "recall", "f1", "ndcg")
 
 
-def error_by_activity(predictions: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
-    """Errors by how many train ratings the user, and the movie, had (``n_train``), in bands of powers of two."""
-    known = join_lookup(predictions, movies.select("movie_id", F.col("n_train").alias("movie")), "movie_id")
-    known = join_lookup(known, users.select("user_id", F.col("n_train").alias("user")), "user_id")
+def error_by_activity(model: FactorModel, ratings: DataFrame) -> DataFrame:
+    """A model's errors by how many train ratings the user, and the movie, had, in bands of powers of two."""
+    known = model.with_both_sides(ratings).withColumns({"user": F.col("user.n_train"), "movie": F.col("movie.n_train")})
     sides = known.unpivot(["rating", "prediction"], ["user", "movie"], "side", "n_train")
     band = F.pow(2, F.length(F.bin("n_train")) - 1).cast("long")
     return sides.groupBy("side", band.alias("band")).agg(
@@ -150,8 +150,9 @@ def exposure(lists: DataFrame, movies: DataFrame) -> DataFrame:
 
 def cold_start(train: DataFrame, test: DataFrame) -> DataFrame:
     """The test ratings by whether training has met their user and their movie."""
-    for key, flag in (("movie_id", "known_movie"), ("user_id", "known_user")):
-        test = join_lookup(test, train.select(key).distinct().withColumn(flag, F.lit(True)), key, "left")
+    flags = {"movie_id": "known_movie", "user_id": "known_user"}
+    known = {key: train.select(key).distinct().withColumn(flag, F.lit(True)) for key, flag in flags.items()}
+    test = join_lookups(test, known, "left")
     known_user, known_movie = F.col("known_user").isNotNull(), F.col("known_movie").isNotNull()
     warm, new_user, new_movie, both_new = COLD_START_SEGMENTS
     segment = F.when(known_user & known_movie, warm).when(known_movie, new_user).when(known_user, new_movie)

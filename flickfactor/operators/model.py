@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flickfactor.functions.numeric import dot
 from flickfactor.operators import dense_search
-from flickfactor.operators.joins import join_lookup
+from flickfactor.operators.joins import join_lookups
 
 LIST_LENGTH = 5
 
@@ -46,11 +46,17 @@ class FactorModel:
 
     def predict(self, pairs: DataFrame, keep_unknown: bool = False) -> DataFrame:
         """Add each pair's ``prediction``. Pairs with an id that the model lacks are dropped, or kept with a null."""
-        how = "left" if keep_unknown else "inner"
-        joined = join_lookup(pairs, self.movies.select("movie_id", F.col("factors").alias("_movie")), "movie_id", how)
-        joined = join_lookup(joined, self.users.select("user_id", F.col("factors").alias("_user")), "user_id", how)
-        score = dot(F.col("_user"), F.col("_movie"), self.settings.rank)
-        return joined.select(*pairs.columns, score.alias("prediction"))
+        return self.with_both_sides(pairs, "left" if keep_unknown else "inner").select(*pairs.columns, "prediction")
+
+    def with_both_sides(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
+        """Add what the model holds on each pair's ``user`` and ``movie``, as structs, and their ``prediction``."""
+        held = F.struct("n_train", "factors")
+        sides = {
+            "movie_id": self.movies.select("movie_id", held.alias("movie")),
+            "user_id": self.users.select("user_id", held.alias("user")),
+        }
+        score = dot("user.factors", "movie.factors", self.settings.rank)
+        return join_lookups(pairs, sides, how).withColumn("prediction", score)
 
     def recommend(
         self,

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flickfactor.operators import blending, corating, metrics
 from flickfactor.operators.baseline import OffsetModel
+from flickfactor.operators.content import SELECTED_MOVIE
 from flickfactor.operators.frames import bigint
 from flickfactor.operators.ranking import best_first
-from flickfactor.operators.tfidf import SELECTED_MOVIE
 from flickfactor.plans import sql_fragments as sql
 from flickfactor.plans.common import hashed_vectors_in, split_in, stored_ratings_in
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flickfactor.jobs import inputs, training
-from flickfactor.operators import als, tfidf
+from flickfactor.operators import als
 from flickfactor.operators.cleaning import clean_movies, clean_ratings
 from flickfactor.operators.model import FactorModel
 from flickfactor.operators.splitting import Split
@@ -22,10 +22,15 @@ def stored_ratings_in(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movies_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean catalog."""
+    """The clean catalog, for a query that reads it once."""
     return clean_movies(read_table(spark, data_dir, "movies"))
 
 
+def stored_movies_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean catalog, for a query that reads it several times."""
+    return inputs.load_catalog(spark, table_path(data_dir, "movies"))
+
+
 def split_in(spark: SparkSession, data_dir: str) -> Split:
     """The clean ratings, split 80/20."""
     return inputs.load_split(spark, table_path(data_dir, "ratings"))
@@ -46,4 +51,4 @@ def saved_model_in(spark: SparkSession, data_dir: str) -> str:
 
 def hashed_vectors_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's TF-IDF vectors over hash buckets, as the content and hybrid jobs use them."""
-    return tfidf.stored_vectors(movies_in(spark, data_dir), tfidf.bucket_counts)
+    return inputs.load_vectors(spark, table_path(data_dir, "movies"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flickfactor.functions.ratings import PAIR, is_liked, is_usable_rating
 from flickfactor.jobs import segmentation
 from flickfactor.operators import genres, graph, profiling, rules
-from flickfactor.operators.tfidf import SELECTED_MOVIE
+from flickfactor.operators.content import SELECTED_MOVIE
 from flickfactor.plans import sql_fragments as sql
 from flickfactor.plans.common import movies_in, ratings_in, stored_ratings_in
 from flickfactor.sources.scratch import materialize, scratch_path

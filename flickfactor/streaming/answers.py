@@ -4,8 +4,8 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flickfactor.jobs.inputs import load_catalog
-from flickfactor.operators import blending, tfidf
+from flickfactor.jobs.inputs import load_vectors
+from flickfactor.operators import blending, hashed
 from flickfactor.operators.joins import join_lookup
 from flickfactor.operators.model import LIST_LENGTH
 from flickfactor.sources.merge_table import MergeTable, Token
@@ -35,14 +35,13 @@ def run(
     """
     answers = MergeTable(spark, posixpath.join(store_dir, "answers"), _ANSWERS)
     candidates = blending.scale_candidates(ModelStore(spark, model_dir).load().recommend(blending.N_CANDIDATES))
-    vectors = tfidf.unit_vectors(load_catalog(spark, movies_path), tfidf.bucket_counts)
-    maps = materialize(tfidf.as_maps(vectors), "vector-maps")
+    vectors = load_vectors(spark, movies_path)
 
     def handle(requests: DataFrame, token: Token) -> None:
         requests = requests.select("request_id", "user_id", requests["movie_id"].alias("selected_id"))
         theirs = join_lookup(candidates, requests.select("user_id").distinct(), "user_id", "left_semi")
         offered = join_lookup(requests, materialize(theirs, "askers-candidates"), "user_id")
-        scored = tfidf.with_cosine(offered, maps, "movie_id", "selected_id", "content_score")
+        scored = hashed.with_cosine(offered, vectors, "movie_id", "selected_id", "content_score")
         answers.merge(blending.blend(scored, weights, k, per="request_id"), token)
 
     run_stream(live_requests(spark, requests_path, options), "answers", store_dir, handle, options)

@@ -23,6 +23,7 @@ TINY_LIMITS = {
     limits.ROWS_PER_KEY.key: 40,
     limits.PAIRS_PER_TASK.key: 20_000,
     limits.RARE_TERM_MOVIES.key: 4,
+    limits.MOVIES_PER_USER.key: 20,
     limits.COPIES_PER_GROUP.key: 12,
     limits.VECTORS_PER_BLOCK.key: 16,
     "spark.sql.autoBroadcastJoinThreshold": -1,
