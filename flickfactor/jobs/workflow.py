@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flickfactor.jobs import collaborative, content, hybrid, loading, report
-from flickfactor.jobs.stages import Stages, files_fingerprint
 from flickfactor.operators import als, blending, hashed, metrics, uploads
 from flickfactor.operators.cleaning import clean_movies, clean_ratings
 from flickfactor.operators.content import SELECTED_MOVIE
@@ -16,8 +15,9 @@ from flickfactor.operators.model import DEFAULT_SETTINGS, LIST_LENGTH, AlsSettin
 from flickfactor.operators.splitting import Split, label_by_hash
 from flickfactor.sources import schemas
 from flickfactor.sources.csv_files import write_csv
-from flickfactor.sources.model_store import ModelStore
 from flickfactor.sources.tables import read_input
+from flickfactor.stores.model_store import ModelStore
+from flickfactor.stores.stages import Stages, files_fingerprint
 
 
 def run(

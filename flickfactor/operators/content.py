@@ -12,7 +12,7 @@ from flickfactor.operators import hashed
 from flickfactor.operators.frames import double
 from flickfactor.operators.joins import join_lookup
 from flickfactor.operators.ranking import top_k
-from flickfactor.operators.sparse_search import best_matches
+from flickfactor.operators.search.sparse import best_matches
 from flickfactor.sources.scratch import materialize, materialize_counted
 
 SELECTED_MOVIE = 1

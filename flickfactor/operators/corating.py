@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from flickfactor import limits
 from flickfactor.functions.numeric import ratio, rounded
-from flickfactor.operators import minhash
-from flickfactor.operators.common_terms import PAIR, CommonTerms
 from flickfactor.operators.joins import join_lookup, join_pages, paged
 from flickfactor.operators.ranking import best_first, top_k
-from flickfactor.operators.sparse_search import InvertedIndex, best_matches
+from flickfactor.operators.search import minhash
+from flickfactor.operators.search.common_terms import MATCH, CommonTerms
+from flickfactor.operators.search.sparse import InvertedIndex, best_matches
 from flickfactor.sources.scratch import materialize, materialize_counted, materialize_observed
 
 
@@ -49,8 +49,8 @@ def predict(train: DataFrame, pairs: DataFrame, k: int = 20) -> DataFrame:
 
     ordinary = vectors.where(~is_busy)
     entries = ordinary.select("movie_id", "user_id", "weight")
-    sides = (entries.toDF(key, "term", "weight") for key in PAIR)
-    products = InvertedIndex(*sides, most_ratings).pairs().select(*PAIR, "score")
+    sides = (entries.toDF(key, "term", "weight") for key in MATCH)
+    products = InvertedIndex(*sides, most_ratings).pairs().select(*MATCH, "score")
     products = materialize(products.toDF("movie_id", "rated_id", "score"), "products")
     candidates = join_lookup(_with_own_movies(asked.where(~is_busy), ordinary), products, ["movie_id", "rated_id"])
     if seen["n_busy"]:
@@ -110,10 +110,10 @@ def _with_busy_users(
     of_own = join_lookup(own, raters.withColumnRenamed("movie_id", "rated_id"), "rated_id")
     common = CommonTerms.of(of_asked.select(query_id, term, "weight", "df"), of_own.select(item_id, term, "weight", "df"))
 
-    leading = join_lookup(common.queries, common.leaders(k), "term").select(*PAIR, F.lit(0.0), F.lit(0))
-    scored = candidates.select(query_id, item_id, "score", F.lit(1).alias("n_shared")).union(leading).groupBy(*PAIR)
+    leading = join_lookup(common.queries, common.leaders(k), "term").select(*MATCH, F.lit(0.0), F.lit(0))
+    scored = candidates.select(query_id, item_id, "score", F.lit(1).alias("n_shared")).union(leading).groupBy(*MATCH)
     scored = materialize(scored.agg(F.sum("score").alias("score"), F.sum("n_shared").alias("n_shared")), "partly-scored")
-    for key in PAIR:
+    for key in MATCH:
         scored = join_lookup(scored, common.reaches(key), key, "left")
     scored = scored.withColumn("headroom", F.coalesce(F.col("query_reach") * F.col("item_reach"), F.lit(0.0)))
 

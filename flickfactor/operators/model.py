@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flickfactor.functions.numeric import dot
-from flickfactor.operators import dense_search
 from flickfactor.operators.joins import join_lookups
+from flickfactor.operators.search import dense
 
 LIST_LENGTH = 5
 
@@ -71,24 +71,24 @@ class FactorModel:
         Args:
             users: serve only the ``user_id`` values found here.
             seen: pairs of ``user_id`` and ``movie_id`` to leave out.
-            slack: trade exactness for speed; see :func:`.dense_search.top_products`.
+            slack: trade exactness for speed; see :func:`.dense.top_products`.
         """
         served = self.users.select("user_id", "factors")
         if users is not None:
             served = served.join(users.select("user_id").distinct(), "user_id", "left_semi")
         excluded = None if seen is None else seen.select("user_id", "movie_id")
-        best = dense_search.top_products(served, self.movies.select("movie_id", "factors"), k, excluded, slack)
+        best = dense.top_products(served, self.movies.select("movie_id", "factors"), k, excluded, slack)
         return best.toDF("user_id", "rank", "movie_id", "score")
 
     def audiences(self, k: int, seen: DataFrame | None = None) -> DataFrame:
         """Each movie's ``k`` best users as (movie_id, rank, user_id, score)."""
         excluded = None if seen is None else seen.select("movie_id", "user_id")
-        best = dense_search.top_products(
+        best = dense.top_products(
             self.movies.select("movie_id", "factors"), self.users.select("user_id", "factors"), k, excluded
         )
         return best.toDF("movie_id", "rank", "user_id", "score")
 
     def similar_movies(self, k: int) -> DataFrame:
         """Each movie's ``k`` nearest others by the cosine of their factors."""
-        nearest = dense_search.nearest_by_cosine(self.movies.select("movie_id", "factors"), k)
+        nearest = dense.nearest_by_cosine(self.movies.select("movie_id", "factors"), k)
         return nearest.toDF("movie_id", "rank", "similar_id", "similarity")

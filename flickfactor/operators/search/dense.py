@@ -21,10 +21,10 @@ from flickfactor import limits
 from flickfactor.functions import linalg
 from flickfactor.functions.arrays import to_entries, to_lists, to_matrix
 from flickfactor.functions.numeric import dot, euclidean_length
-from flickfactor.operators.copies import Copies
 from flickfactor.operators.frames import stack
 from flickfactor.operators.joins import HotKeys, join_lookup, join_lookups
 from flickfactor.operators.ranking import top_k, with_position
+from flickfactor.operators.search.copies import Copies
 from flickfactor.sources.scratch import materialize, materialize_counted, materialize_observed
 
 _QUERIES_PER_STEP = 2048

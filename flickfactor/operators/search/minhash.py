@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from flickfactor import limits
 from flickfactor.functions.numeric import rounded
-from flickfactor.operators.common_terms import PAIR
-from flickfactor.operators.copies import pairs_over_copies
 from flickfactor.operators.joins import HotKeys, join_lookup, join_pages, paged
-from flickfactor.operators.sparse_search import score_pairs
+from flickfactor.operators.search.common_terms import MATCH
+from flickfactor.operators.search.copies import pairs_over_copies
+from flickfactor.operators.search.sparse import score_pairs
 from flickfactor.sources.scratch import materialize, materialize_counted, materialize_observed
 
 RECALL = 0.99
@@ -31,8 +31,8 @@ def cosine_pairs(vectors: DataFrame, threshold: float, recall: float = RECALL) -
         squared = items.withColumn("weight", F.col("weight") * F.col("weight"))
         candidates = _candidates(squared, ids.count(), threshold**2, recall)
         scored = score_pairs(candidates, items.withColumnRenamed("item_id", "query_id"), items)
-        matches = scored.where(rounded(F.col("score")) >= threshold).select(*PAIR, F.least("score", F.lit(1.0)))
-        return matches.union(ids.select("item_id", "item_id", F.lit(1.0))).toDF(*PAIR, "score")
+        matches = scored.where(rounded(F.col("score")) >= threshold).select(*MATCH, F.least("score", F.lit(1.0)))
+        return matches.union(ids.select("item_id", "item_id", F.lit(1.0))).toDF(*MATCH, "score")
 
     return pairs_over_copies(vectors.toDF("item_id", "term", "weight").where(F.col("weight") != 0), find_pairs)
 
@@ -50,8 +50,8 @@ def jaccard_pairs(memberships: DataFrame, threshold: float, recall: float = RECA
         alike_in_size = F.least("size", "other_size") / F.greatest("size", "other_size") >= threshold
         scored = score_pairs(candidates.where(alike_in_size), items.withColumnRenamed("item_id", "query_id"), items)
         jaccard = F.col("n_shared") / (F.col("size") + F.col("other_size") - F.col("n_shared"))
-        matches = scored.where(jaccard >= threshold).select(*PAIR, "n_shared", jaccard)
-        return matches.union(sizes.select("item_id", "item_id", "size", F.lit(1.0))).toDF(*PAIR, "n_shared", "score")
+        matches = scored.where(jaccard >= threshold).select(*MATCH, "n_shared", jaccard)
+        return matches.union(sizes.select("item_id", "item_id", "size", F.lit(1.0))).toDF(*MATCH, "n_shared", "score")
 
     return pairs_over_copies(memberships.toDF("item_id", "term").withColumn("weight", F.lit(1.0)), find_pairs)
 

@@ -1 +1 @@
-"""Reading and writing: schemas, CSV and Parquet, scratch space, stored tables and saved models."""
+"""Reading and writing: declared schemas, CSV and typed tables, and scratch space."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flickfactor.sources.journal import Journal
+from flickfactor.stores.journal import Journal
 
 
 class Stages:

@@ -8,9 +8,9 @@ from flickfactor.jobs.inputs import load_vectors
 from flickfactor.operators import blending, hashed
 from flickfactor.operators.joins import join_lookup
 from flickfactor.operators.model import LIST_LENGTH
-from flickfactor.sources.merge_table import MergeTable, Token
-from flickfactor.sources.model_store import ModelStore
 from flickfactor.sources.scratch import materialize
+from flickfactor.stores.merge_table import MergeTable, Token
+from flickfactor.stores.model_store import ModelStore
 from flickfactor.streaming.runner import CATCH_UP, StreamOptions, live_requests, run_stream
 
 _ANSWERS = (

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flickfactor.jobs.maintenance import ratings_table, unusable_events_table
 from flickfactor.operators import changes
 from flickfactor.sources import schemas
-from flickfactor.sources.merge_table import Token
+from flickfactor.stores.merge_table import Token
 from flickfactor.streaming.runner import CATCH_UP, StreamOptions, read_feed, run_stream
 
 

@@ -12,8 +12,8 @@ from flickfactor.functions.ratings import is_liked
 from flickfactor.functions.times import HOUR, epoch_seconds, utc_date
 from flickfactor.jobs.inputs import load_catalog
 from flickfactor.operators import genres, metrics
-from flickfactor.sources.merge_table import MergeTable, Token
-from flickfactor.sources.model_store import ModelStore
+from flickfactor.stores.merge_table import MergeTable, Token
+from flickfactor.stores.model_store import ModelStore
 from flickfactor.streaming.runner import CATCH_UP, StreamOptions, live_ratings, run_stream
 
 LATE_AFTER = HOUR

@@ -10,8 +10,8 @@ from flickfactor.functions.times import epoch_seconds
 from flickfactor.operators import followups
 from flickfactor.operators.frames import stack
 from flickfactor.sources import schemas
-from flickfactor.sources.merge_table import MergeTable, Token
 from flickfactor.sources.scratch import materialize
+from flickfactor.stores.merge_table import MergeTable, Token
 from flickfactor.streaming.runner import CATCH_UP, StreamOptions, live_ratings, live_requests, run_stream
 
 # A request's follow-ups only grow in number, so of its stored rows the one with the most is the latest.

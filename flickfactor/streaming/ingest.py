@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from flickfactor.functions.ratings import has_both_ids
 from flickfactor.operators import uploads
 from flickfactor.sources import csv_files, schemas
-from flickfactor.sources.merge_table import MergeTable, Token
 from flickfactor.sources.scratch import materialize
 from flickfactor.sources.tables import format_of
+from flickfactor.stores.merge_table import MergeTable, Token
 from flickfactor.streaming.runner import CATCH_UP, StreamOptions, read_feed, run_stream
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from flickfactor.functions.ratings import sets_rating
 from flickfactor.sources import schemas
 from flickfactor.sources.files import Location
-from flickfactor.sources.merge_table import Token, Transform
 from flickfactor.sources.scratch import scratch_path, scratch_scope
+from flickfactor.stores.merge_table import Token, Transform
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {

@@ -9,8 +9,8 @@ from flickfactor.operators import sessions
 from flickfactor.operators.frames import each_of
 from flickfactor.operators.joins import join_lookup
 from flickfactor.operators.sessions import SLOT
-from flickfactor.sources.merge_table import MergeTable, Token
 from flickfactor.sources.scratch import materialize
+from flickfactor.stores.merge_table import MergeTable, Token
 from flickfactor.streaming.runner import CATCH_UP, StreamOptions, live_ratings, run_stream
 
 _SITTING = ["user_id", "session_start"]

@@ -9,7 +9,7 @@ from flickfactor.functions.times import DAY, HOUR, period_number
 from flickfactor.operators.changes import greatest_per_key
 from flickfactor.operators.frames import each_of
 from flickfactor.operators.ranking import top_k
-from flickfactor.sources.merge_table import MergeTable
+from flickfactor.stores.merge_table import MergeTable
 from flickfactor.streaming.runner import CATCH_UP, StreamOptions, live_ratings, run_stream
 
 WINDOW, SLIDE = DAY, 6 * HOUR

@@ -7,7 +7,8 @@ import random
 import numpy as np
 import pytest
 
-from flickfactor.operators import content, dense_search, minhash, sparse_search
+from flickfactor.operators import content
+from flickfactor.operators.search import dense, minhash, sparse
 from tests.support import assert_same_rows, frame, tuples
 
 DENSE = "id bigint, vector array<float>"
@@ -65,7 +66,7 @@ def test_top_products(spark, either_limits, excluding):
         scored = sorted((-sum(vector * other), item) for item, other in items.items() if (query, item) not in excluded)
         expected += [(query, rank, item, float(-score)) for rank, (score, item) in enumerate(scored[:5], 1)]
     banned = frame(spark, excluded, PAIRS) if excluding else None
-    found = dense_search.top_products(dense_frame(spark, queries), dense_frame(spark, items), 5, banned)
+    found = dense.top_products(dense_frame(spark, queries), dense_frame(spark, items), 5, banned)
     assert_same_rows(found, expected)
 
 
@@ -78,12 +79,12 @@ def test_top_products_with_negative_values(spark, tiny_limits):
         for query, vector in queries.items()
         for rank, (score, item) in enumerate(sorted((-sum(vector * other), item) for item, other in items.items())[:20], 1)
     ]
-    assert_same_rows(dense_search.top_products(dense_frame(spark, queries), dense_frame(spark, items), 20), expected)
+    assert_same_rows(dense.top_products(dense_frame(spark, queries), dense_frame(spark, items), 20), expected)
 
 
 def test_slack_bounds_the_loss_at_every_rank(spark, either_limits):
     queries, items = dense_vectors(4, 40), dense_vectors(5, 600)
-    found = tuples(dense_search.top_products(dense_frame(spark, queries), dense_frame(spark, items), 5, slack=0.2))
+    found = tuples(dense.top_products(dense_frame(spark, queries), dense_frame(spark, items), 5, slack=0.2))
     assert len(found) == 5 * len(queries)
     for query, rank, item, score in found:
         assert score == pytest.approx(queries[query] @ items[item])
@@ -97,7 +98,7 @@ def test_nearest_by_cosine(spark, either_limits):
     for key, unit in units.items():
         scored = sorted((-round(float(unit @ other), 12), item) for item, other in units.items() if item != key)
         expected += [(key, rank, item, -score) for rank, (score, item) in enumerate(scored[:4], 1)]
-    assert_same_rows(dense_search.nearest_by_cosine(dense_frame(spark, vectors), 4), expected)
+    assert_same_rows(dense.nearest_by_cosine(dense_frame(spark, vectors), 4), expected)
 
 
 @pytest.mark.parametrize(("lowest_weight", "min_shared", "excluding"), [(0.2, 1, True), (-1, 1, False), (-1, 2, False)])
@@ -111,7 +112,7 @@ def test_best_matches(spark, either_limits, lowest_weight, min_shared, excluding
         met.sort(key=lambda match: (-round(match[2], 9), match[0]))
         expected += [(query, rank, *match) for rank, match in enumerate(met[:3], 1)]
     table, banned = sparse_frame(spark, vectors), frame(spark, excluded, PAIRS) if excluding else None
-    found = sparse_search.best_matches(table, table, 3, excluded=banned, others_only=True, min_shared=min_shared)
+    found = sparse.best_matches(table, table, 3, excluded=banned, others_only=True, min_shared=min_shared)
     assert_same_rows(found, expected)
 
 
@@ -119,7 +120,7 @@ def test_pairs_above(spark, either_limits):
     vectors = sparse_vectors(8, 150)
     met = [(one, other, *overlap(vectors[one], vectors[other])) for one, other in itertools.combinations(vectors, 2)]
     expected = [(one, other, score, n) for one, other, n, score in met if round(score, 9) >= 0.5]
-    assert_same_rows(sparse_search.pairs_above(sparse_frame(spark, vectors), 0.5), expected)
+    assert_same_rows(sparse.pairs_above(sparse_frame(spark, vectors), 0.5), expected)
 
 
 def test_hashed_cosine_pairs_are_true_and_nearly_complete(spark, either_limits):
