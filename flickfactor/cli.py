@@ -73,6 +73,7 @@ COMMANDS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser for all commands. Each field of a settings object is an option of its own."""
     parser = argparse.ArgumentParser(prog="flickfactor", description="Movie recommendations on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
@@ -89,6 +90,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     given = vars(build_parser().parse_args(argv))
     job, arguments = COMMANDS[given["command"]], {}
     for parameter in _parameters(job):
@@ -111,6 +113,8 @@ def _add_option(parser, name: str, annotation: type, default: object) -> None:
     flag = "--" + name.removesuffix("_path").removesuffix("_dir").replace("_", "-")
     if annotation is bool:
         reading = {"action": argparse.BooleanOptionalAction}
+    elif typing.get_origin(annotation) is typing.Literal:
+        reading = {"choices": typing.get_args(annotation)}
     else:
         value_type = next(iter(typing.get_args(annotation)), annotation)
         reading = {"type": value_type, "nargs": "+" if typing.get_origin(annotation) is Sequence else None}

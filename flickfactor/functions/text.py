@@ -1,5 +1,7 @@
 """The ways a movie's credits (genres, director and actors) are cut into features."""
 
+from typing import Literal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,27 @@ CREDIT_COLUMNS = ("genres", "director", "actors")
 ASCII_WHITE_SPACE = " \t\n\x0b\f\r"
 LIST_SEPARATOR = r"\|"
 
+FeatureSet = Literal["tokens", "terms", "words", "credits"]
+
+
+def features(feature_set: FeatureSet) -> Column:
+    """A movie's features as an array. The actors ``Ann Lee|Bo Orr`` give:
+
+    * 'tokens' and 'terms': ``ann``, ``lee|bo`` and ``orr``. Only 'tokens' counts the gap in a double space.
+    * 'words': ``ann``, ``lee``, ``bo`` and ``orr``.
+    * 'credits': ``actors:ann lee`` and ``actors:bo orr``.
+    """
+    match feature_set:
+        case "tokens":
+            return tokens(feature_text())
+        case "terms":
+            return terms(feature_text())
+        case "words":
+            return terms(F.translate(feature_text(), "|", " "))
+        case "credits":
+            return credit_features()
+    raise ValueError(f"there is no feature set {feature_set!r}")
+
 
 def feature_text() -> Column:
     """A movie's credits as one text."""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flickfactor.jobs import inputs, report
 from flickfactor.operators import als, metrics
 from flickfactor.operators.model import DEFAULT_SETTINGS, LIST_LENGTH, AlsSettings
+from flickfactor.operators.splitting import DEFAULT_SPLIT, SplitRule
 from flickfactor.sources.csv_files import write_csv
 from flickfactor.sources.scratch import materialize
 
@@ -19,9 +20,10 @@ def run(
     k: int = LIST_LENGTH,
     exclude_seen: bool = False,
     settings: AlsSettings = DEFAULT_SETTINGS,
+    split_rule: SplitRule = DEFAULT_SPLIT,
 ) -> DataFrame:
     """Fit the factor model on the train ratings, report its test error, and save each user's ``k`` best movies."""
-    split, catalog = inputs.load_split(spark, ratings_path), inputs.load_catalog(spark, movies_path)
+    split, catalog = inputs.load_split(spark, ratings_path, split_rule), inputs.load_catalog(spark, movies_path)
     model = als.fit(split.train, settings)
     lists = model.recommend(k, seen=split.train if exclude_seen else None)
     recommendations = materialize(titled(lists, catalog), "recommendations")

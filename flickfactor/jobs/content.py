@@ -17,11 +17,11 @@ def run(
     movies_path: str,
     output_dir: str,
     selected_id: int = content.SELECTED_MOVIE,
-    n_buckets: int = hashed.N_BUCKETS,
+    hashing: hashed.Hashing = hashed.DEFAULT_HASHING,
 ) -> DataFrame:
     """Save all other movies in descending similarity to the selected one, and report the closest."""
     catalog = inputs.load_catalog(spark, movies_path)
-    similarities = materialize(scored(hashed.with_vectors(catalog, n_buckets), selected_id), "similarities")
+    similarities = materialize(scored(hashed.with_vectors(catalog, hashing), selected_id), "similarities")
     saved_to = save(similarities, output_dir)
     report.figures("Content similarity", {**inputs.describe_catalog(catalog, selected_id), "saved to": saved_to})
     report.preview("Most similar movies", _most_similar_first(similarities), _SHOWN)

@@ -7,7 +7,7 @@ from flickfactor.jobs import inputs, report
 from flickfactor.operators import als, metrics
 from flickfactor.operators.frames import bigint
 from flickfactor.operators.model import DEFAULT_SETTINGS, LIST_LENGTH, AlsSettings
-from flickfactor.operators.splitting import Split
+from flickfactor.operators.splitting import DEFAULT_SPLIT, Split, SplitRule
 from flickfactor.sources.csv_files import write_csv
 from flickfactor.sources.scratch import materialize
 
@@ -34,10 +34,13 @@ def run(
     output_dir: str | None = None,
     k: int = LIST_LENGTH,
     liked_from: float = LIKED_FROM,
+    exclude_seen: bool = False,
     settings: AlsSettings = DEFAULT_SETTINGS,
+    split_rule: SplitRule = DEFAULT_SPLIT,
 ) -> DataFrame:
     """Report RMSE and the top-``k`` precision, recall and F1. With an ``output_dir``, also save them for charting."""
-    measures = materialize(measure(inputs.load_split(spark, ratings_path), k, liked_from, settings), "measures")
+    split = inputs.load_split(spark, ratings_path, split_rule)
+    measures = materialize(measure(split, k, liked_from, exclude_seen, settings), "measures")
     values = {_LABELS[name]: value for name, value in measures.first().asDict().items()}
     if output_dir is not None:
         values["chart table saved to"] = write_csv(metrics.chart_table(measures), output_dir, CHART_OUTPUT_NAME)
@@ -46,10 +49,18 @@ def run(
 
 
 def measure(
-    split: Split, k: int = LIST_LENGTH, liked_from: float = LIKED_FROM, settings: AlsSettings = DEFAULT_SETTINGS
+    split: Split,
+    k: int = LIST_LENGTH,
+    liked_from: float = LIKED_FROM,
+    exclude_seen: bool = False,
+    settings: AlsSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Fit on any split's train side and judge on its test side. One row."""
+    """Fit on any split's train side and judge on its test side. One row.
+
+    A movie that the user rated in training can never be a hit, so ``exclude_seen`` can only add hits.
+    """
     model = als.fit(split.train, settings)
-    measures = metrics.evaluate(model.predict(split.test), model.recommend(k), split.relevant(liked_from))
+    lists = model.recommend(k, seen=split.train if exclude_seen else None)
+    measures = metrics.evaluate(model.predict(split.test), lists, split.relevant(liked_from))
     sizes = {"n_ratings": split.n_ratings, "n_train": split.n_train, "n_test": split.n_test}
     return measures.select(*(bigint(size).alias(name) for name, size in sizes.items()), "*")

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from flickfactor.operators import hashed
 from flickfactor.operators.cleaning import clean_movies, clean_ratings
 from flickfactor.operators.joins import join_lookup
-from flickfactor.operators.splitting import Split, label_by_hash
+from flickfactor.operators.splitting import DEFAULT_SPLIT, Split, SplitRule
 from flickfactor.sources import schemas
 from flickfactor.sources.scratch import materialize
 from flickfactor.sources.tables import read_input
 
 
-def load_split(spark: SparkSession, ratings_path: str) -> Split:
-    """Raw ratings, cleaned and split 80/20."""
-    return Split.store(label_by_hash(clean_ratings(read_input(spark, ratings_path, schemas.RATINGS))))
+def load_split(spark: SparkSession, ratings_path: str, rule: SplitRule = DEFAULT_SPLIT) -> Split:
+    """Raw ratings, cleaned and split, by default 80/20."""
+    return Split.store(rule.label(clean_ratings(read_input(spark, ratings_path, schemas.RATINGS))))
 
 
 def load_catalog(spark: SparkSession, movies_path: str) -> DataFrame:
@@ -22,9 +22,10 @@ def load_catalog(spark: SparkSession, movies_path: str) -> DataFrame:
     return materialize(clean_movies(read_input(spark, movies_path, schemas.MOVIES)), "catalog")
 
 
-def load_vectors(spark: SparkSession, movies_path: str) -> DataFrame:
+def load_vectors(spark: SparkSession, movies_path: str, hashing: hashed.Hashing = hashed.DEFAULT_HASHING) -> DataFrame:
     """A scratch table of each clean movie's hashed TF-IDF ``vector``."""
-    return materialize(hashed.with_vectors(load_catalog(spark, movies_path)).select("movie_id", "vector"), "vectors")
+    vectors = hashed.with_vectors(load_catalog(spark, movies_path), hashing)
+    return materialize(vectors.select("movie_id", "vector"), "vectors")
 
 
 def with_titles(rows: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from flickfactor.operators.cleaning import clean_movies, clean_ratings
 from flickfactor.operators.content import SELECTED_MOVIE
 from flickfactor.operators.frames import bigint
 from flickfactor.operators.model import DEFAULT_SETTINGS, LIST_LENGTH, AlsSettings
-from flickfactor.operators.splitting import Split, label_by_hash
+from flickfactor.operators.splitting import DEFAULT_SPLIT, Split, SplitRule
 from flickfactor.sources import schemas
 from flickfactor.sources.csv_files import write_csv
 from flickfactor.sources.tables import read_input
@@ -28,6 +28,8 @@ def run(
     selected_id: int = SELECTED_MOVIE,
     weights: blending.Weights = blending.DEFAULT_WEIGHTS,
     settings: AlsSettings = DEFAULT_SETTINGS,
+    split_rule: SplitRule = DEFAULT_SPLIT,
+    hashing: hashed.Hashing = hashed.DEFAULT_HASHING,
 ) -> DataFrame:
     """Validate both uploads, then deliver all three recommenders from one split and one model.
 
@@ -36,7 +38,8 @@ def run(
     ``uploads``, the ``model``, and the job's own ``progress``.
     """
     uploaded = [files_fingerprint(spark, path) for path in (ratings_path, movies_path)]
-    stages = Stages(spark, posixpath.join(output_dir, "progress"), repr((uploaded, selected_id, weights, settings)))
+    run_id = repr((uploaded, selected_id, weights, settings, split_rule, hashing))
+    stages = Stages(spark, posixpath.join(output_dir, "progress"), run_id)
     uploads_dir = posixpath.join(output_dir, "uploads")
 
     def load(name: str, job: Callable[..., DataFrame], path: str) -> tuple[DataFrame, int]:
@@ -52,12 +55,12 @@ def run(
     raw_ratings, n_rejected_ratings = load("ratings", loading.load_ratings, ratings_path)
     raw_movies, n_rejected_movies = load("movies", loading.load_movies, movies_path)
     catalog = stages.table("catalog", lambda: clean_movies(raw_movies))
-    split = Split.of_stored(stages.table("split", lambda: label_by_hash(clean_ratings(raw_ratings))))
+    split = Split.of_stored(stages.table("split", lambda: split_rule.label(clean_ratings(raw_ratings))))
 
     store = ModelStore(spark, posixpath.join(output_dir, "model"))
     model = store.load(stages.value("model", lambda: store.save(als.fit(split.train, settings))))
     lists = stages.table("lists", lambda: model.recommend(blending.N_CANDIDATES))
-    vectors = stages.table("vectors", lambda: hashed.with_vectors(catalog))
+    vectors = stages.table("vectors", lambda: hashed.with_vectors(catalog, hashing))
     is_listed = F.col("rank") <= LIST_LENGTH
 
     def blended() -> DataFrame:

@@ -39,7 +39,10 @@ MOVIES_PER_USER = Limit("spark.flickfactor.moviesPerUser", 4096)
 # A larger group of identical vectors is searched through a few of its members.
 COPIES_PER_GROUP = Limit("spark.flickfactor.copiesPerGroup", 512)
 
-# How many factor vectors a search broadcasts, and how many it gives to one task beyond that.
+# How many factor vectors a search broadcasts: 6 MB at rank 10. The others are searched block by block.
+BROADCAST_VECTORS = Limit("spark.flickfactor.broadcastVectors", 65_536)
+
+# How many factor vectors make a block, and how many queries visit a block in one task.
 VECTORS_PER_BLOCK = Limit("spark.flickfactor.vectorsPerBlock", 16_384)
 
 

@@ -33,9 +33,7 @@ def fit(ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -> FactorM
     The result depends on the rows and the settings, not on their order or the cluster. With implicit feedback, ratings
     above 0 are interactions of confidence 1 + rating and the others are ignored.
     """
-    ratings = ratings.select("user_id", "movie_id", "rating")
-    if settings.implicit:
-        ratings = ratings.where(F.col("rating") > 0)
+    ratings = settings.counted(ratings)
     clones, sizes = _numbered_clones(ratings)
     has_clones = sizes["n_cloned"] > 0
     too_large = sizes["n_ratings"] > _MLLIB_MOST_RATINGS or sizes["n_ids"] > _MLLIB_MOST_IDS
@@ -54,8 +52,7 @@ def fold_in_users(model: FactorModel, ratings: DataFrame) -> DataFrame:
     """Factors for the users in ``ratings`` whom the model lacks, from their ratings of movies that it has."""
     newcomers = ratings.select("user_id").distinct().join(model.users, "user_id", "left_anti")
     theirs = materialize(join_lookup(ratings, newcomers, "user_id", "left_semi"), "newcomer-ratings")
-    with FactorSolver(theirs, model.settings) as solver:
-        return materialize(solver.users(model.movies), "newcomers")
+    return materialize(FactorSolver(theirs, model.settings).users(model.movies), "newcomers")
 
 
 def _numbered_clones(ratings: DataFrame) -> tuple[DataFrame, dict]:

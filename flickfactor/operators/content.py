@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flickfactor.functions.ratings import LIKED_FROM, is_liked
+from flickfactor.functions.ratings import LIKED_FROM, favourite_order, is_liked
 from flickfactor.functions.text import credit_features
 from flickfactor.operators import hashed
 from flickfactor.operators.frames import double
@@ -73,6 +73,19 @@ def similar_unrated(requests: DataFrame, vectors: DataFrame, ratings: DataFrame,
     return join_lookup(requests.select("*", _selection()), answers, "selection").drop("selection")
 
 
+def favourites(ratings: DataFrame) -> DataFrame:
+    """Each user's ``favourite_id``: the movie they rated highest, then latest."""
+    return ratings.groupBy("user_id").agg(F.max(favourite_order())["movie_id"].alias("favourite_id"))
+
+
+def recommend_from_favourites(users: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
+    """For rows of :func:`favourites`, the ``k`` movies most like the favourite. Its fans share one search."""
+    chosen = users.select(F.col("favourite_id").alias("movie_id")).distinct()
+    best = best_matches(materialize(vectors.join(chosen, "movie_id"), "favourites"), vectors, k, others_only=True)
+    shared = materialize(best.drop("n_shared").toDF("favourite_id", "rank", "movie_id", "score"), "shared-lists")
+    return join_lookup(users, shared, "favourite_id").select("user_id", "rank", "movie_id", "score")
+
+
 def recommend_from_profiles(
     ratings: DataFrame, vectors: DataFrame, k: int = 5, liked_from: float = LIKED_FROM
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flickfactor import limits
 from flickfactor.functions.numeric import ratio, rounded
+from flickfactor.operators.frames import sum_by
 from flickfactor.operators.joins import join_lookup, join_pages, paged
 from flickfactor.operators.ranking import best_first, top_k
 from flickfactor.operators.search import minhash
@@ -106,13 +107,13 @@ def _with_busy_users(
     term = F.struct("user_id", "rater_id").alias("term")
 
     raters = materialize(vectors.where(is_busy).withColumnRenamed("user_id", "rater_id").drop("rating"), "busy-raters")
-    of_asked = join_lookup(asked.drop("df"), raters, "movie_id")
+    of_asked = join_lookup(asked.drop("df"), raters, "movie_id").select(query_id, term, "weight", "df")
     of_own = join_lookup(own, raters.withColumnRenamed("movie_id", "rated_id"), "rated_id")
-    common = CommonTerms.of(of_asked.select(query_id, term, "weight", "df"), of_own.select(item_id, term, "weight", "df"))
+    common = CommonTerms.of(of_asked, of_own.select(item_id, term, "weight", "df"))
 
     leading = join_lookup(common.queries, common.leaders(k), "term").select(*MATCH, F.lit(0.0), F.lit(0))
-    scored = candidates.select(query_id, item_id, "score", F.lit(1).alias("n_shared")).union(leading).groupBy(*MATCH)
-    scored = materialize(scored.agg(F.sum("score").alias("score"), F.sum("n_shared").alias("n_shared")), "partly-scored")
+    scored = candidates.select(query_id, item_id, "score", F.lit(1).alias("n_shared")).union(leading)
+    scored = materialize(sum_by(scored, MATCH), "partly-scored")
     for key in MATCH:
         scored = join_lookup(scored, common.reaches(key), key, "left")
     scored = scored.withColumn("headroom", F.coalesce(F.col("query_reach") * F.col("item_reach"), F.lit(0.0)))

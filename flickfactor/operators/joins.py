@@ -123,9 +123,11 @@ class RepeatedLookup:
 
     @cached_property
     def hot(self) -> HotKeys:
+        """The hot keys of the rows, looked for only once."""
         return HotKeys(self._rows, [self._key])
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """The rows joined with this pass's lookup."""
         if self._spread is None and fits_broadcast(lookup):
             return self._rows.join(F.broadcast(lookup), self._key, how)
         keys = [self._key, HotKeys.SHARD] if self.hot.count else [self._key]
@@ -136,6 +138,7 @@ class RepeatedLookup:
         return self._spread.join(repeated, keys, how).drop(HotKeys.SHARD)
 
     def close(self) -> None:
+        """Release the cache."""
         if self._spread is not None:
             self._spread.unpersist()
 

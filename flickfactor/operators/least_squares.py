@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from flickfactor.functions.arrays import run_starts, to_lists, to_matrix
 from flickfactor.functions.linalg import solve_nonnegative
-from flickfactor.operators.joins import RepeatedLookup
+from flickfactor.functions.ratings import PAIR
+from flickfactor.operators.joins import RepeatedLookup, fits_broadcast, join_lookup
 from flickfactor.operators.model import AlsSettings
 
 _SOLVED = "id bigint, n_train bigint, factors array<float>, squared_error double, loss double"
@@ -23,28 +24,38 @@ _Sums = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 class FactorSolver:
-    """Solves either side of one table of ratings, any number of times. Use it as a context manager.
+    """Solves either side of one table of ratings.
 
     Results have the id, ``n_train`` and ``factors``. For explicit ratings, ``squared_error`` and ``loss`` are the id's
     share of the model's totals. Ratings whose other id has no factors are ignored.
+
+    To solve many times, use it as a context manager. It then caches the shuffled ratings, and a step against factors
+    that can be broadcast needs no shuffle at all.
     """
 
     def __init__(self, ratings: DataFrame, settings: AlsSettings):
-        ratings = ratings.select("user_id", "movie_id", "rating")
-        self._by = {key: RepeatedLookup(ratings, key) for key in ("user_id", "movie_id")}
+        self._ratings = settings.counted(ratings)
         self._settings = settings
+        self._by = {key: RepeatedLookup(self._ratings, key) for key in PAIR}
+        self._cache: dict[str, DataFrame] | None = None
 
     def __enter__(self) -> "FactorSolver":
+        self._cache = {}
         return self
 
     def __exit__(self, *_) -> None:
         for lookup in self._by.values():
             lookup.close()
+        for rows in self._cache.values():
+            rows.unpersist()
+        self._cache = None
 
     def users(self, movie_factors: DataFrame) -> DataFrame:
+        """Each user's best factors, given the movies'."""
         return self._solve("user_id", "movie_id", movie_factors)
 
     def movies(self, user_factors: DataFrame) -> DataFrame:
+        """Each movie's best factors, given the users'."""
         return self._solve("movie_id", "user_id", user_factors)
 
     def _solve(self, key: str, other: str, fixed: DataFrame) -> DataFrame:
@@ -61,13 +72,8 @@ class FactorSolver:
         def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (pa.record_batch({"id": ids, "sums": to_lists(sums)}) for ids, sums in sum_ratings(batches))
 
-        ordinary, of_hot_ids = hot.separate(self._by[other].join(fixed.select(other, "factors")))
-        solved = (
-            ordinary.repartition(key)
-            .sortWithinPartitions(key, other)
-            .drop(other)
-            .mapInArrow(lambda batches: solve(sum_ratings(batches)), _SOLVED)
-        )
+        ordinary, of_hot_ids = self._with_factors(key, other, fixed.select(other, "factors"))
+        solved = ordinary.drop(other).mapInArrow(lambda batches: solve(sum_ratings(batches)), _SOLVED)
         if hot.count:
             solved = solved.union(
                 of_hot_ids.sortWithinPartitions(key)
@@ -78,6 +84,25 @@ class FactorSolver:
             )
         return solved.withColumnRenamed("id", key)
 
+    def _with_factors(self, key: str, other: str, fixed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ratings beside the other side's factors: those of ordinary ids, grouped by id, and those of hot ids."""
+
+        def grouped(rows: DataFrame) -> DataFrame:
+            return rows.repartition(key).sortWithinPartitions(key, other)
+
+        hot = self._by[key].hot
+        if self._cache is None:
+            ordinary, of_hot_ids = hot.separate(join_lookup(self._ratings, fixed, other))
+        elif fits_broadcast(fixed):
+            ordinary, of_hot_ids = hot.separate(self._ratings)
+            if key not in self._cache:
+                self._cache[key] = grouped(ordinary).persist()
+            ordinary, of_hot_ids = (rows.join(F.broadcast(fixed), other) for rows in (self._cache[key], of_hot_ids))
+        else:
+            ordinary, of_hot_ids = hot.separate(self._by[other].join(fixed))
+        # Spark leaves out the shuffle and the sort for rows that already lie this way.
+        return grouped(ordinary), of_hot_ids
+
 
 def starting_factors(ratings: DataFrame, settings: AlsSettings) -> DataFrame:
     """Movie factors to begin with: positive vectors of length about 1 that depend only on the seed and the id."""

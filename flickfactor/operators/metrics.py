@@ -6,6 +6,7 @@ pairs are rows of (user_id, movie_id); neither has repeats.
 
 import itertools
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +67,12 @@ def list_quality(lists: DataFrame, relevant: DataFrame) -> DataFrame:
     return with_ratios(counts)
 
 
+def compare(lists: Mapping[str, DataFrame], relevant: DataFrame, label: str) -> DataFrame:
+    """:func:`list_quality` of several recommenders, each named in the column ``label``."""
+    rows = (list_quality(entries, relevant).select(F.lit(name).alias(label), "*") for name, entries in lists.items())
+    return stack(rows)
+
+
 def evaluate(predictions: DataFrame, lists: DataFrame, relevant: DataFrame) -> DataFrame:
     """:func:`rmse` and :func:`list_quality` in one row."""
     measures = one_row(rmse(predictions), list_quality(lists, relevant))

@@ -27,6 +27,11 @@ class AlsSettings:
         if self.rank < 1 or self.iterations < 1 or self.regularization <= 0:
             raise ValueError(f"rank, iterations and regularization must be positive: {self}")
 
+    def counted(self, ratings: DataFrame) -> DataFrame:
+        """What a fit learns from. Under implicit feedback, only a rating above 0 is an interaction."""
+        ratings = ratings.select("user_id", "movie_id", "rating")
+        return ratings.where(F.col("rating") > 0) if self.implicit else ratings
+
 
 DEFAULT_SETTINGS = AlsSettings()
 
@@ -71,7 +76,7 @@ class FactorModel:
         Args:
             users: serve only the ``user_id`` values found here.
             seen: pairs of ``user_id`` and ``movie_id`` to leave out.
-            slack: trade exactness for speed; see :func:`.dense.top_products`.
+            slack: trade exactness for speed; see :func:`.search.dense.top_products`.
         """
         served = self.users.select("user_id", "factors")
         if users is not None:

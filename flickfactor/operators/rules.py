@@ -1,12 +1,17 @@
-"""Association rules between liked movies."""
+"""Association rules between liked movies.
+
+MLlib's FP-growth gathers all fans of a movie into one task's tree. Here the frequent sets grow by one movie per pass,
+and each pass is a count that is summed where the rows lie.
+"""
 
 import math
+from collections.abc import Iterator
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flickfactor import limits
+from flickfactor.operators.frames import stack, sum_by
 from flickfactor.operators.joins import join_lookup
 from flickfactor.sources.scratch import materialize, materialize_observed
 
@@ -23,29 +28,46 @@ def liked_together(
     needed = max(min_users, math.ceil(n_likers / one_user_in))
     fans = likes.groupBy("movie_id").agg(F.count("*").alias("n_fans"))
     popular = materialize(fans.where(F.col("n_fans") >= needed), "popular")
-    sets = _frequent_sets(join_lookup(likes, popular.select("movie_id"), "movie_id", "left_semi"), needed)
+    # A basket holds only frequent movies. The support needed grows with the users, so the number of those does not.
+    rarest_first = F.sort_array(F.collect_list(F.struct("n_fans", "movie_id")))["movie_id"]
+    baskets = join_lookup(likes, popular, "movie_id").groupBy("user_id").agg(rarest_first.alias("basket"))
+    singles = popular.select(F.array("movie_id").alias("movies"), F.col("n_fans").alias("n_users"))
+    sets = stack([singles, *_larger_sets(baskets, needed)])
 
-    members = sets.select("movies", "n_users", F.explode("movies").alias("movie_id"))
+    members = sets.where(F.size("movies") > 1).withColumn("movie_id", F.explode("movies"))
     rules = members.select(F.array_except("movies", F.array("movie_id")).alias("antecedent"), "movie_id", "n_users")
-    antecedents = sets.union(popular.select(F.array("movie_id"), "n_fans")).toDF("antecedent", "n_antecedent")
-    rules = join_lookup(rules, antecedents, "antecedent")
+    rules = join_lookup(rules, sets.toDF("antecedent", "n_antecedent"), "antecedent")
     rules = rules.withColumn("confidence", F.col("n_users") / F.col("n_antecedent"))
     rules = join_lookup(rules.where(F.col("confidence") >= min_confidence), popular, "movie_id")
     lift = F.col("confidence") * n_likers / F.col("n_fans")
     return rules.select("antecedent", "movie_id", "n_users", "confidence", lift.alias("lift"))
 
 
-def _frequent_sets(likes: DataFrame, needed: int) -> DataFrame:
-    """The sets of two or more movies that ``needed`` users like, as (movies, n_users).
+def _larger_sets(baskets: DataFrame, needed: int) -> Iterator[DataFrame]:
+    """The frequent sets of two movies, then of three, and so on, as (movies, n_users).
 
-    A basket holds only frequent movies. The support needed grows with the users, so the number of those does not.
+    A *branch* stands for the ``n_users`` who like all of ``movies``, and also like the ``rest``: the later movies of
+    their baskets that would each keep the set frequent.
     """
-    baskets = likes.groupBy("user_id").agg(F.collect_list("movie_id").alias("movies")).where(F.size("movies") > 1)
-    baskets, seen = materialize_observed(baskets, "baskets", n=F.count("*"), n_pairs=F.sum(F.pow(F.size("movies"), 2)))
-    if seen["n"] < needed:
-        return likes.sparkSession.createDataFrame([], "movies array<bigint>, n_users bigint")
-    # MLlib turns the share back into a count by rounding up; half a user less keeps that from overshooting.
-    support = (needed - 0.5) / seen["n"]
-    growth = FPGrowth(itemsCol="movies", minSupport=support, numPartitions=limits.tasks_for(likes, seen["n_pairs"]))
-    found = growth.fit(baskets).freqItemsets.where(F.size("items") > 1)
-    return materialize(found.select(F.sort_array("items").alias("movies"), F.col("freq").alias("n_users")), "sets")
+    no_movies = F.array().cast("array<bigint>")
+    branches = baskets.select(no_movies, "basket", F.lit(1)).toDF("movies", "rest", "n_users")
+    while True:
+        branches = sum_by(branches.where(F.size("rest") > 1), ["movies", "rest"])
+        branches, seen = materialize_observed(branches, "branches", n_tries=F.sum(F.pow(F.size("rest"), 2) / 2))
+        if not seen["n_tries"]:
+            return
+        grown = _grown(branches.repartition(limits.tasks_for(branches, seen["n_tries"]), "movies", "rest"))
+        tried = sum_by(grown.select("movies", F.explode("rest").alias("added"), "n_users"), ["movies", "added"])
+        found = materialize(tried.where(F.col("n_users") >= needed), "sets")
+        yield found.select(F.sort_array(F.array_append("movies", F.col("added"))).alias("movies"), "n_users")
+
+        additions = found.groupBy("movies").agg(F.collect_list("added").alias("added"))
+        branches = join_lookup(grown, additions, "movies")
+        branches = branches.select("movies", F.array_intersect("rest", "added").alias("rest"), "n_users")
+
+
+def _grown(branches: DataFrame) -> DataFrame:
+    """Move each movie of the rest into the set in turn, keeping only the movies after it."""
+    steps = branches.select("*", F.posexplode("rest").alias("place", "added"))
+    later = F.slice("rest", F.col("place") + 2, F.size("rest"))
+    return steps.select(F.array_append("movies", F.col("added")).alias("movies"), later.alias("rest"), "n_users")

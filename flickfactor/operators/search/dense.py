@@ -162,8 +162,8 @@ def _with_length(vectors: DataFrame) -> DataFrame:
 
 
 def _longest(items: DataFrame) -> tuple[pa.Table, dict | None]:
-    """One block of the longest items, and the item that comes next, if any."""
-    size = limits.VECTORS_PER_BLOCK.of(items)
+    """As many of the longest items as may be broadcast, and the item that comes next, if any."""
+    size = limits.BROADCAST_VECTORS.of(items)
     longest = items.orderBy(F.desc("length"), "item_id").limit(size + 1).toArrow()
     return longest.slice(0, size), next(iter(longest.slice(size).to_pylist()), None)
 

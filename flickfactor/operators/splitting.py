@@ -1,6 +1,7 @@
 """Train and test sets."""
 
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,34 @@ SEED = 42
 TRAIN_PERCENT = 80
 
 
+@dataclass(frozen=True)
+class SplitRule:
+    """How ratings are divided: by :func:`label_by_hash`, :func:`label_at_random` or :func:`label_by_time`."""
+
+    split_by: Literal["hash", "random", "time"] = "hash"
+    train_percent: int = TRAIN_PERCENT
+    split_seed: int = SEED
+
+    def __post_init__(self):
+        if not 0 < self.train_percent <= 100:
+            raise ValueError(f"train_percent must be from 1 to 100: {self}")
+
+    def label(self, ratings: DataFrame) -> DataFrame:
+        """Add ``split`` to clean ratings."""
+        match self.split_by:
+            case "hash":
+                return label_by_hash(ratings, self.train_percent, self.split_seed)
+            case "random":
+                return label_at_random(ratings, self.train_percent, self.split_seed)
+            case "time":
+                ratings = materialize(ratings, "unsplit")
+                return label_by_time(ratings, time_cutoff(ratings, self.train_percent))
+        raise ValueError(f"cannot split by {self.split_by!r}")
+
+
+DEFAULT_SPLIT = SplitRule()
+
+
 @dataclass(frozen=True)
 class Split:
     """Clean ratings written to a table with a ``split`` column of 'train' or 'test'."""
@@ -35,14 +64,17 @@ class Split:
 
     @property
     def n_ratings(self) -> int:
+        """How many ratings both sides have together."""
         return self.n_train + self.n_test
 
     @property
     def train(self) -> DataFrame:
+        """The ratings to learn from."""
         return self.ratings.where(F.col("split") == "train").drop("split")
 
     @property
     def test(self) -> DataFrame:
+        """The ratings that are held out."""
         return self.ratings.where(F.col("split") == "test").drop("split")
 
     def relevant(self, liked_from: float = LIKED_FROM) -> DataFrame:

@@ -33,8 +33,11 @@ def _quoted_fields(line: Column, n_fields: int) -> Column:
     """Cut by the CSV quoting rules. Null unless the line is exactly that many well-formed fields."""
     well_formed = line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{n_fields - 1}}}\z")
     pieces = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    unquoted = F.transform(pieces, lambda piece: F.replace(F.regexp_replace(piece, r'\A"|"\z', ""), F.lit('""'), F.lit('"')))
-    return F.when(well_formed, unquoted)
+    return F.when(well_formed, F.transform(pieces, _unquoted))
+
+
+def _unquoted(field: Column) -> Column:
+    return F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
 
 
 @dataclass(frozen=True)
@@ -47,10 +50,12 @@ class UploadFormat:
 
     @property
     def types(self) -> dict[str, str]:
+        """Each column's SQL type, in the order of the fields."""
         return dict(column.split() for column in self.schema.split(","))
 
     @property
     def header_names(self) -> list[str]:
+        """The columns as the header line spells them."""
         return [schemas.CSV_NAMES.get(name, name) for name in self.types]
 
 

@@ -54,7 +54,8 @@ def bias_baseline_recommendations(spark: SparkSession, data_dir: str) -> DataFra
 
 BIAS_BASELINE_RECOMMENDATIONS_SQL = f"""WITH {sql.OFFSETS},
 offered AS (
-    SELECT user_id, unnest((SELECT best FROM ranked_movies), recursive := true) FROM (SELECT DISTINCT user_id FROM clean)
+    SELECT user_id, unnest((SELECT best FROM ranked_movies), recursive := true)
+    FROM (SELECT DISTINCT user_id FROM clean)
 )
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(movie_offset, 9) DESC, movie_id)::INT AS rank,
        movie_id, (SELECT mean FROM overall) + movie_offset + coalesce(user_offset, 0) AS predicted_rating

@@ -117,9 +117,9 @@ SELECT user_id, movie_id, rating, rated_at,
             WHEN bool_or(event_kind = 'stored') OVER (PARTITION BY user_id, movie_id) THEN 'updated'
             ELSE 'inserted' END AS origin
 FROM contenders
-QUALIFY event_kind <> 'remove'
-    AND row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, event_id DESC NULLS LAST) = 1
-"""
+QUALIFY event_kind <> 'remove' AND row_number() OVER (
+    PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, event_id DESC NULLS LAST
+) = 1"""
 
 
 def movies_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

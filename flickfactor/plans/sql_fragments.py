@@ -89,6 +89,24 @@ token_hashes AS (
 TERM_COUNTS = f"""{TOKENS},
 counts AS (SELECT movie_id, token AS term, count(*) AS tf FROM occurrences WHERE token <> '' GROUP BY ALL)"""
 
+WORD_COUNTS = f"""{TOKENS},
+counts AS (
+    SELECT movie_id, term, count(*) AS tf
+    FROM (SELECT movie_id, unnest(string_split(token, '|')) AS term FROM occurrences) WHERE term <> '' GROUP BY ALL
+)"""
+
+CREDIT_COUNTS = f"""{CATALOG},
+pieces AS (
+    SELECT movie_id, 'genres' AS field, unnest(string_split(genres, '|')) AS piece FROM catalog
+    UNION ALL SELECT movie_id, 'director', director FROM catalog
+    UNION ALL SELECT movie_id, 'actors', unnest(string_split(actors, '|')) FROM catalog
+),
+counts AS (
+    SELECT DISTINCT movie_id, field || ':' || name AS term, 1 AS tf
+    FROM (SELECT *, trim(regexp_replace(lower(piece), '{WHITE_SPACE}+', ' ', 'g'), ' ') AS name FROM pieces)
+    WHERE name <> ''
+)"""
+
 BUCKET_COUNTS = f"""{TOKEN_HASHES},
 counts AS (
     SELECT movie_id, ((hash % 1000 + 1000) % 1000)::INT AS term, count(*) AS tf

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from flickfactor.sources.schemas import CSV_NAMES
+from flickfactor.sources.schemas import CSV_NAMES, OPTIONAL_IN_CSV
 from flickfactor.sources.scratch import materialize
 
 # Standard CSV: a quote inside a field is doubled, and a backslash is an ordinary character.
@@ -18,11 +19,23 @@ _ROWS_PER_FILE = 2_000_000
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
-    """CSV files with a header. Columns are taken by position, and a value that does not fit its type is null.
+    """CSV files that share a header. A value that does not fit its type is null.
 
-    Without a schema the header names the columns and their types are guessed, at the cost of an extra pass.
+    Columns are found by name, in either spelling of :data:`.schemas.CSV_NAMES`, so their order is free and further
+    columns are ignored. Without a schema all columns are kept and their types are guessed, in an extra pass.
     """
-    return spark.read.options(**_DIALECT).csv(path, schema=schema, inferSchema=schema is None)
+    reader = spark.read.options(**_DIALECT, enforceSchema=False)
+    own_names = {csv_name: name for name, csv_name in CSV_NAMES.items()}
+    if schema is None:
+        return reader.csv(path, inferSchema=True).withColumnsRenamed(own_names)
+
+    declared = StructType.fromDDL(schema)
+    header = reader.csv(path).columns or declared.names
+    names = [own_names.get(title.strip(), title.strip()) for title in header]
+    if missing := set(declared.names) - set(names) - OPTIONAL_IN_CSV:
+        raise ValueError(f"the header of {path} lacks {sorted(CSV_NAMES.get(name, name) for name in missing)}")
+    types = (declared[name].dataType if name in declared.names else StringType() for name in names)
+    return reader.csv(path, schema=StructType(list(map(StructField, header, types)))).toDF(*names).to(declared)
 
 
 def write_csv(rows: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> str:

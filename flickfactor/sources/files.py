@@ -19,9 +19,11 @@ class Location:
         return Location(self.spark, posixpath.join(self.uri, name))
 
     def exists(self) -> bool:
+        """Whether there is a file or a folder here."""
         return self._file_system.exists(self._path)
 
     def is_file(self) -> bool:
+        """Whether this is a single file, rather than a folder, a pattern or nothing."""
         return self._file_system.isFile(self._path)
 
     def size(self) -> int:
@@ -33,6 +35,7 @@ class Location:
         return bool(self._file_system.globStatus((self / pattern)._path))
 
     def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -59,9 +62,11 @@ class OwnFolder(Location):
         self._file_system.mkdirs(self._path)
 
     def remove(self) -> None:
+        """Delete the folder and all that is in it."""
         self._file_system.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
+        """Have the folder deleted when the application ends."""
         self._file_system.deleteOnExit(self._path)
 
 

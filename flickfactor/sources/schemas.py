@@ -19,3 +19,6 @@ TABLES = {
 
 # Columns that CSV headers spell differently, in uploads and in saved outputs alike.
 CSV_NAMES = {"user_id": "userId", "movie_id": "movieId", "rated_at": "timestamp"}
+
+# Columns that a CSV input may leave out. They are then null.
+OPTIONAL_IN_CSV = frozenset({"rated_at", "director", "actors"})

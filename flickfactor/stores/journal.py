@@ -55,6 +55,7 @@ class Journal:
         return self.spark.read.schema(schema).parquet(*(posixpath.join(self.root, folder) for folder in folders))
 
     def size_of(self, folder: str) -> int:
+        """The bytes in a folder that :meth:`write` returned."""
         return Location(self.spark, posixpath.join(self.root, folder)).size()
 
     def _entry_file(self, version: int) -> Location:

@@ -27,6 +27,7 @@ def run(
     store_dir: str,
     k: int = LIST_LENGTH,
     weights: blending.Weights = blending.DEFAULT_WEIGHTS,
+    hashing: hashed.Hashing = hashed.DEFAULT_HASHING,
     options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Answer each request once, blending its user's candidates with their similarity to its selected movie.
@@ -35,7 +36,7 @@ def run(
     """
     answers = MergeTable(spark, posixpath.join(store_dir, "answers"), _ANSWERS)
     candidates = blending.scale_candidates(ModelStore(spark, model_dir).load().recommend(blending.N_CANDIDATES))
-    vectors = load_vectors(spark, movies_path)
+    vectors = load_vectors(spark, movies_path, hashing)
 
     def handle(requests: DataFrame, token: Token) -> None:
         requests = requests.select("request_id", "user_id", requests["movie_id"].alias("selected_id"))

@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flickfactor.functions.ratings import PAIR
-from flickfactor.functions.times import epoch_seconds
+from flickfactor.functions.times import DAY, epoch_seconds, period_number
 from flickfactor.operators import followups
-from flickfactor.operators.frames import stack
+from flickfactor.operators.frames import each_of, stack
 from flickfactor.sources import schemas
 from flickfactor.sources.scratch import materialize
 from flickfactor.stores.merge_table import MergeTable, Token
 from flickfactor.streaming.runner import CATCH_UP, StreamOptions, live_ratings, live_requests, run_stream
 
+_RATINGS = f"day bigint, event_id bigint, {schemas.RATINGS}"
+_REQUEST = ["day", *PAIR, "request_id", "asked_at"]
 # A request's follow-ups only grow in number, so of its stored rows the one with the most is the latest.
 _MATCHES = (
-    "user_id bigint, movie_id bigint, request_id bigint, asked_at bigint, n_followups bigint, delay_seconds bigint,"
-    " rating double"
+    "day bigint, user_id bigint, movie_id bigint, request_id bigint, asked_at bigint, n_followups bigint,"
+    " delay_seconds bigint, rating double"
 )
 
 
@@ -27,25 +29,34 @@ def run(
     """Keep, for each request with a selected movie, whether its user rated that movie within a day.
 
     A stream-stream outer join would hold back open requests and drop late rows. Here every request has a row at once,
-    which is revised whenever either feed brings something for its user and movie.
+    which is revised whenever a rating of its user and movie arrives for its day or the next.
     """
-    ratings = MergeTable(spark, posixpath.join(store_dir, "followup_ratings"), f"event_id bigint, {schemas.RATINGS}")
-    matches = MergeTable.of_greatest(spark, posixpath.join(store_dir, "followups"), _MATCHES, [*PAIR, "request_id"])
+    ratings = MergeTable(spark, posixpath.join(store_dir, "followup_ratings"), _RATINGS, period="day")
+    matches = MergeTable.of_greatest(spark, posixpath.join(store_dir, "followups"), _MATCHES, _REQUEST, period="day")
 
     def handle(batch: DataFrame, token: Token) -> None:
         is_rating = F.col("event_id").isNotNull()
         ratings.merge(batch.where(is_rating), token)
         if matches.has_applied(token):
             return
-        columns = ["request_id", *PAIR, "asked_at"]
-        revised = matches.read_matching(batch.where(is_rating).select(*PAIR).distinct())
-        requests = materialize(batch.where(~is_rating).select(*columns).union(revised.select(*columns)), "requests")
-        matches.merge(followups.match(requests, ratings.read_matching(requests.select(*PAIR).distinct())), token)
+        revised = matches.read_matching(_pairs_by_day(batch.where(is_rating), [-1, 0]))
+        requests = materialize(batch.where(~is_rating).select(*_REQUEST).union(revised.select(*_REQUEST)), "requests")
+        matched = followups.match(requests, ratings.read_matching(_pairs_by_day(requests, [0, 1])), within=DAY)
+        matches.merge(_with_day(matched, "asked_at"), token)
 
     selections = live_requests(spark, requests_path, options).where(F.col("movie_id").isNotNull())
-    feeds = [
-        selections.select("request_id", *PAIR, epoch_seconds(F.col("requested_at")).alias("asked_at")),
-        live_ratings(spark, events_path, options).select("event_id", *PAIR, "rating", "rated_at"),
-    ]
-    run_stream(stack(feeds), "followups", store_dir, handle, options)
+    selections = selections.select("request_id", *PAIR, epoch_seconds(F.col("requested_at")).alias("asked_at"))
+    events = live_ratings(spark, events_path, options).select("event_id", *PAIR, "rating", "rated_at")
+    feeds = stack([_with_day(selections, "asked_at"), _with_day(events, "rated_at")])
+    run_stream(feeds, "followups", store_dir, handle, options)
     return matches.read().select("request_id", *PAIR, "n_followups", "delay_seconds", "rating")
+
+
+def _with_day(rows: DataFrame, seconds: str) -> DataFrame:
+    return rows.withColumn("day", period_number(F.col(seconds), DAY))
+
+
+def _pairs_by_day(rows: DataFrame, shifts: list[int]) -> DataFrame:
+    """Where the other feed may hold a match for these rows: their users and movies, on each of the shifted days."""
+    shifted = rows.withColumn("shift", each_of(shifts))
+    return shifted.select((F.col("day") + F.col("shift")).alias("day"), *PAIR).distinct()

@@ -15,16 +15,19 @@ from flickfactor.streaming.runner import CATCH_UP, StreamOptions, read_feed, run
 
 
 def accepted_table(spark: SparkSession, store_dir: str) -> MergeTable:
+    """The accepted lines as typed ratings, with the file and line of each."""
     schema = f"{schemas.RATINGS}, file_name string, line_no bigint"
     return MergeTable(spark, posixpath.join(store_dir, "uploaded_ratings"), schema)
 
 
 def quarantine_table(spark: SparkSession, store_dir: str) -> MergeTable:
+    """The rejected lines, with where they stood and the reason."""
     schema = "file_name string, line_no bigint, line_text string, reason string"
     return MergeTable(spark, posixpath.join(store_dir, "upload_quarantine"), schema)
 
 
 def ledger_table(spark: SparkSession, store_dir: str) -> MergeTable:
+    """Per file, how many of its lines met each fate."""
     schema = (
         "file_name string, n_lines bigint, n_skipped bigint, n_accepted bigint, n_malformed bigint,"
         " n_bad_value bigint, n_complete bigint"

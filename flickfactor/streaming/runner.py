@@ -9,6 +9,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +61,18 @@ def read_feed(
 
 
 def once_each(feed: DataFrame, id_column: str, time_column: str, options: StreamOptions) -> DataFrame:
-    """Drop repeated deliveries, within and across batches."""
+    """Drop repeated deliveries, within and across batches.
+
+    A stream sends all copies of an id to the one task that holds its state, without combining them first. Each reading
+    task therefore drops the copies that it sees itself, so a storm of retries never reaches the shuffle.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch[id_column], return_index=True)
+            yield batch.take(first_rows)
+
+    feed = feed.mapInArrow(thin, feed.schema)
     if options.redelivery_horizon is None:
         return feed.dropDuplicates([id_column])
     return feed.withWatermark(time_column, options.redelivery_horizon).dropDuplicates([id_column, time_column])

@@ -5,18 +5,19 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flickfactor.functions.times import period_number
 from flickfactor.operators import sessions
-from flickfactor.operators.frames import each_of
-from flickfactor.operators.joins import join_lookup
-from flickfactor.operators.sessions import SLOT
+from flickfactor.operators.frames import each_of, stack
+from flickfactor.operators.sessions import LONGEST_PAUSE, SLOT
 from flickfactor.sources.scratch import materialize
 from flickfactor.stores.merge_table import MergeTable, Token
 from flickfactor.streaming.runner import CATCH_UP, StreamOptions, live_ratings, run_stream
 
-_SITTING = ["user_id", "session_start"]
+# A sitting is stored under each slot that it covers, so a batch finds it without reading the user's whole history.
+_ENTRY = [*SLOT, "session_start"]
 _SITTINGS = (
-    "user_id bigint, session_start bigint, batch bigint, session_end bigint, n_ratings bigint, n_movies bigint,"
-    " favourite_id bigint"
+    "user_id bigint, slot bigint, session_start bigint, batch bigint, session_end bigint, n_ratings bigint,"
+    " n_movies bigint, favourite_id bigint"
 )
 _ACTIVITY = (
     "user_id bigint, slot bigint, movie_id bigint, first_at bigint, last_at bigint, n_ratings bigint,"
@@ -26,9 +27,9 @@ _ACTIVITY = (
 
 def run(spark: SparkSession, events_path: str, store_dir: str, options: StreamOptions = CATCH_UP) -> DataFrame:
     """Keep the stored sittings current and return them. A batch regroups only the sittings that it touches."""
-    activity_root = posixpath.join(store_dir, "slot_activity")
-    activity = MergeTable(spark, activity_root, _ACTIVITY, [*SLOT, "movie_id"], sessions.combine_activity)
-    table = MergeTable.of_greatest(spark, posixpath.join(store_dir, "sessions"), _SITTINGS, _SITTING)
+    activity_root, table_root = (posixpath.join(store_dir, name) for name in ("slot_activity", "sessions"))
+    activity = MergeTable(spark, activity_root, _ACTIVITY, [*SLOT, "movie_id"], sessions.combine_activity, "slot")
+    table = MergeTable.of_greatest(spark, table_root, _SITTINGS, _ENTRY, period="slot")
 
     def handle(ratings: DataFrame, token: Token) -> None:
         new_activity = sessions.slot_activity(ratings)
@@ -36,24 +37,22 @@ def run(spark: SparkSession, events_path: str, store_dir: str, options: StreamOp
         if table.has_applied(token):
             return
         new_slots = materialize(new_activity.select(*SLOT).distinct(), "new-slots")
-        touched = materialize(_sittings_near(table, new_slots), "touched-sittings")
-        slots = sessions.with_slots(touched).select(*SLOT).union(new_slots)
-        regrouped = sessions.sittings(materialize(activity.read_matching(slots), "regrouped"))
+        touched = materialize(sessions.with_slots(_sittings_near(table, new_slots)).select(*_ENTRY), "touched")
+        theirs = activity.read_matching(touched.select(*SLOT).union(new_slots))
+        regrouped = sessions.with_slots(sessions.sittings(materialize(theirs, "regrouped")))
         # A row without an end withdraws its sitting, unless the same batch gives that sitting a new one.
-        rows = regrouped.unionByName(touched.select(*_SITTING), allowMissingColumns=True)
-        table.merge(rows.withColumn("batch", F.lit(token.number)), token)
+        table.merge(stack([regrouped, touched]).withColumn("batch", F.lit(token.number)), token)
 
     run_stream(live_ratings(spark, events_path, options), "sessions", store_dir, handle, options)
-    return _standing(table.read())
+    is_first_slot = F.col("slot") == period_number(F.col("session_start"), LONGEST_PAUSE)
+    return _standing(table.read().where(is_first_slot))
 
 
 def _sittings_near(table: MergeTable, slots: DataFrame) -> DataFrame:
     """The stored sittings with a rating in or next to one of the slots: the only ones that new ratings can join."""
-    stored = _standing(table.read_matching(slots.select("user_id").distinct()))
-    near = slots.withColumn("step", each_of([-1, 0, 1])).select("user_id", (F.col("slot") + F.col("step")).alias("slot"))
-    met = join_lookup(sessions.with_slots(stored), near, SLOT, "left_semi")
-    return met.select(*_SITTING, "session_end").distinct()
+    near = slots.withColumn("step", each_of([-1, 0, 1])).withColumn("slot", F.col("slot") + F.col("step"))
+    return _standing(table.read_matching(near.select(*SLOT))).distinct()
 
 
 def _standing(stored: DataFrame) -> DataFrame:
-    return stored.where(F.col("session_end").isNotNull()).drop("batch")
+    return stored.where(F.col("session_end").isNotNull()).drop("slot", "batch")
