@@ -14,7 +14,8 @@ USER_IDS = [*range(1, 118), -3, 2**32 + 1, -(2**63)]
 
 _STARS = [half / 2 for half in range(1, 11)]
 _GENRES = ["Drama", "Farce", "Space Opera", "Slice-of-Life", "Quest", " drama "]
-_NAMES = [f"{first} {last}" for first in ("Ana", "Bo", "Céline", "Дима") for last in ("Orr", "Pike", "Quill", "Rao", "Sun")]
+_LAST_NAMES = ["Orr", "Pike", "Quill", "Rao", "Sun"]
+_NAMES = [f"{first} {last}" for first in ("Ana", "Bo", "Céline", "Дима") for last in _LAST_NAMES]
 
 
 @cache
@@ -163,7 +164,8 @@ def _movie_changes(rng: random.Random) -> list[tuple]:
         movie = rng.choice([*range(2, 14), 600, 601, 602, None])
         credits = rng.choice([_credits(rng), ("Brand-New", None, None)])
         kind = rng.choices(["upsert", "delete", "Delete", None], [60, 30, 5, 5])[0]
-        rows.append((change_id, movie, f"Cut {change_id}", *credits, kind, NEW_YEAR + timedelta(hours=rng.randrange(4))))
+        changed_at = NEW_YEAR + timedelta(hours=rng.randrange(4))
+        rows.append((change_id, movie, f"Cut {change_id}", *credits, kind, changed_at))
     return [*rows, *rows[::5]]
 
 

@@ -41,7 +41,7 @@ class Factors:
         }
 
     def loss(self, ratings: Ratings, penalty: float = 0.1) -> float:
-        sizes = sum(self.users[user] @ self.users[user] + self.movies[movie] @ self.movies[movie] for user, movie in ratings)
+        sizes = sum((self.users[user] ** 2 + self.movies[movie] ** 2).sum() for user, movie in ratings)
         return sum(error**2 for error in self.errors(ratings)) + penalty * sizes
 
 

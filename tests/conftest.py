@@ -1,12 +1,16 @@
 """Fixtures shared by the tests."""
 
+import re
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests import awkward_data
-from tests.support import TINY_LIMITS, configured, write_tables
+from tests.support import TINY_LIMITS, configured, plan_of, write_tables
+
+# All pairs of rows, Python called row by row, and all rows sorted in one task.
+_UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition")
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +23,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Far from UTC, so that any dependence on the session's time zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
+        # The tests run thousands of tiny plans, so these two costs outweigh the work itself.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "3000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -40,6 +47,21 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def scalable_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Fail the test if anything that it writes or fetches, on the way or at the end, has a plan that cannot scale."""
+
+    def checked(rows: DataFrame) -> DataFrame:
+        plan = plan_of(rows)
+        assert not _UNSCALABLE.search(plan), plan
+        return rows
+
+    frame_type = type(spark.range(0))
+    write, to_arrow = frame_type.write.fget, frame_type.toArrow
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: write(checked(rows))))
+    monkeypatch.setattr(frame_type, "toArrow", lambda rows: to_arrow(checked(rows)))
+
+
 @pytest.fixture
 def tiny_limits(spark: SparkSession) -> Iterator[None]:
     """Make small data take the paths meant for huge data."""

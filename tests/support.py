@@ -1,21 +1,26 @@
 """Helpers for the tests: building small tables, running DuckDB, and comparing results."""
 
 import io
+import itertools
 import math
 import os
+import threading
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flickfactor import limits
 from flickfactor.sources import schemas
+from flickfactor.stores.journal import Journal
 
 # With these, a few hundred rows take the paths meant for huge data: salted joins, common terms, cells and clones.
 TINY_LIMITS = {
@@ -25,10 +30,13 @@ TINY_LIMITS = {
     limits.RARE_TERM_MOVIES.key: 4,
     limits.MOVIES_PER_USER.key: 20,
     limits.COPIES_PER_GROUP.key: 12,
+    limits.BROADCAST_VECTORS.key: 16,
     limits.VECTORS_PER_BLOCK.key: 16,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
+_capturing_output = threading.Lock()
+
 
 def sample_data(scale: str) -> str:
     """The folder of generated tables at a scale such as 'sf0.001'."""
@@ -44,13 +52,29 @@ def configured(spark: SparkSession, settings: dict) -> Iterator[None]:
     try:
         yield
     finally:
-        for key, value in before.items():
+        for key, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopped(before_record: int | None = None, after_record: int | None = None) -> Iterator[None]:
+    """Have the block crash just before, or just after, it publishes its n-th version of anything stored."""
+    record, counter = Journal.record, itertools.count(1)
+
+    def crashing(*arguments) -> None:
+        number = next(counter)
+        if number != before_record:
+            record(*arguments)
+        if number in (before_record, after_record):
+            raise RuntimeError("stopped by the test")
+
+    with mock.patch.object(Journal, "record", crashing), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(arrow_schema.names, row, strict=True)) for row in rows], arrow_schema)
@@ -76,10 +100,10 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
+    with _capturing_output, redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
     return printed.getvalue()
 
 

@@ -23,7 +23,8 @@ def tastes() -> tuple[brute_force.Ratings, brute_force.Ratings]:
     stars = 2.5 * rng.random((150, 3)) @ rng.random((3, 60)) + rng.normal(1, 0.2, (150, 60))
     is_rated = rng.random(stars.shape) < 0.25
     is_rated[0], is_rated[:, 0] = True, True
-    ratings = [((int(user) << 32, -int(movie) << 33), float(stars[user, movie])) for user, movie in np.argwhere(is_rated)]
+    pairs = np.argwhere(is_rated).tolist()
+    ratings = [((user << 32, -movie << 33), float(stars[user, movie])) for user, movie in pairs]
     return dict(rating for place, rating in enumerate(ratings) if place % 5), dict(ratings[::5])
 
 
@@ -36,7 +37,7 @@ def test_fit_is_as_good_as_an_independent_one_and_ends_on_an_exact_step(spark, t
     rows = tuples(als.fit(as_frame(spark, train)).factors())
     fitted = Factors.of_rows(rows)
     counts = Counter(end for user, movie in train for end in (("user", user), ("movie", movie)))
-    assert sorted((kind, key, n_train) for kind, key, n_train, _ in rows) == sorted((*end, n) for end, n in counts.items())
+    assert sorted(row[:3] for row in rows) == sorted((*end, n) for end, n in counts.items())
     assert all(len(factors) == 10 and min(factors) >= 0 for *_, factors in rows)
     assert brute_force.rms(fitted.errors(test)) < 1.1 * brute_force.rms(brute_force.fit(train).errors(test))
     again = (
@@ -60,7 +61,8 @@ def test_solver_finds_the_minimum_across_batches_and_shards(spark, tastes, eithe
     train, _ = tastes
     rng = np.random.default_rng(1)
     users = {user: rng.random(4).astype(np.float32).astype(float) for user, _ in train}
-    fixed = frame(spark, [(user, vector.tolist()) for user, vector in users.items()], "user_id bigint, factors array<float>")
+    rows = [(user, vector.tolist()) for user, vector in users.items()]
+    fixed = frame(spark, rows, "user_id bigint, factors array<float>")
     with (
         configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 17}),
         FactorSolver(as_frame(spark, train), AlsSettings(rank=4, implicit=implicit)) as solver,
@@ -82,9 +84,9 @@ def test_factors_may_be_negative_when_that_is_allowed(spark):
 
 
 def test_implicit_fit_recommends_within_a_users_own_circle(spark, either_limits):
-    watched = [(user, movie) for user in range(90) for movie in range(30) if user % 3 == movie % 3 and (user + movie) % 7]
-    rows = [*((*pair, 4.0) for pair in watched), *((user, 99, 1.0) for user in range(90)), (500, 1, 0.0), (1, 500, -1.0)]
-    ratings = frame(spark, rows, RATINGS)
+    watched = [(user, movie) for user in range(90) for movie in range(user % 3, 30, 3) if (user + movie) % 7]
+    rows = [*((*pair, 4.0) for pair in watched), *((user, 99, 1.0) for user in range(90))]
+    ratings = frame(spark, [*rows, (500, 1, 0.0), (1, 500, -1.0)], RATINGS)
     model = als.fit(ratings, AlsSettings(rank=4, iterations=4, implicit=True))
     lists = tuples(model.recommend(1, seen=ratings))
     assert sorted(user for user, *_ in lists) == list(range(90))

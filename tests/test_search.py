@@ -9,6 +9,7 @@ import pytest
 
 from flickfactor.operators import content
 from flickfactor.operators.search import dense, minhash, sparse
+from tests.brute_force import Factors, as_rows
 from tests.support import assert_same_rows, frame, tuples
 
 DENSE = "id bigint, vector array<float>"
@@ -53,8 +54,8 @@ def overlap(one: dict, other: dict) -> tuple[int, float]:
 def exclusions(queries, items) -> set[tuple[int, int]]:
     """Each query excludes nothing, a few items, most of them, or all."""
     rng = random.Random(1)
-    shares = itertools.cycle([0, 0.1, 0.9, 1])
-    return {(query, item) for query, share in zip(queries, shares, strict=False) for item in items if rng.random() < share}
+    shares = zip(queries, itertools.cycle([0, 0.1, 0.9, 1]), strict=False)
+    return {(query, item) for query, share in shares for item in items if rng.random() < share}
 
 
 @pytest.mark.parametrize("excluding", [False, True])
@@ -74,11 +75,7 @@ def test_top_products_with_negative_values(spark, tiny_limits):
     rng = np.random.default_rng(3)
     queries, items = (dict(enumerate(rng.normal(-1, 1, (n, 3)).astype(np.float32).astype(float))) for n in (30, 120))
     queries[0] = np.ones(3)
-    expected = [
-        (query, rank, item, float(-score))
-        for query, vector in queries.items()
-        for rank, (score, item) in enumerate(sorted((-sum(vector * other), item) for item, other in items.items())[:20], 1)
-    ]
+    expected = as_rows(Factors(queries, items).lists(20))
     assert_same_rows(dense.top_products(dense_frame(spark, queries), dense_frame(spark, items), 20), expected)
 
 
@@ -133,7 +130,8 @@ def test_hashed_cosine_pairs_are_true_and_nearly_complete(spark, either_limits):
 
 
 def test_hashed_jaccard_pairs_are_found_even_at_the_threshold(spark, either_limits):
-    sets = {number: {0, *range(100 * (number // 2) + 7 * (number % 2) + 1, 100 * (number // 2) + 7 * (number % 2) + 21)} for number in range(200)}
+    starts = {number: 100 * (number // 2) + 7 * (number % 2) + 1 for number in range(200)}
+    sets = {number: {0, *range(start, start + 20)} for number, start in starts.items()}
     sets |= {copy: set(range(-20, 1)) for copy in range(200, 220)}
     sizes = {(a, b): (len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in itertools.combinations(sets, 2)}
     true = {(*pair, common, common / either) for pair, (common, either) in sizes.items() if 2 * common >= either}
@@ -151,8 +149,8 @@ def test_bands_widen_with_the_data_and_keep_their_recall():
 
 
 def test_a_user_who_rated_the_whole_shared_list_still_gets_an_answer(spark):
-    angles = {movie: movie / 100 for movie in range(1, 40)}
-    vectors = [(movie, term, part(angle)) for movie, angle in angles.items() for term, part in [("a", math.cos), ("b", math.sin)]]
+    axes = {"a": math.cos, "b": math.sin}
+    vectors = [(movie, term, part(movie / 100)) for movie in range(1, 40) for term, part in axes.items()]
     answers = content.similar_unrated(
         frame(spark, [(1, 7, 1), (2, None, 1), (3, 7, None)], "request_id bigint, user_id bigint, movie_id bigint"),
         frame(spark, vectors, "movie_id bigint, term string, weight double"),

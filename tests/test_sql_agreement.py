@@ -31,7 +31,7 @@ def test_on_generated_data(spark, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, awkward_dir, name):
+def test_on_awkward_rows(spark, awkward_dir, scalable_plans, name):
     assert_matches_sql(STATED[name](spark, awkward_dir), sql_of(STATED[name]), awkward_dir)
 
 
@@ -41,5 +41,5 @@ def test_on_empty_tables(spark, empty_dir, name):
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_with_the_strategies_for_huge_data(spark, awkward_dir, tiny_limits, name):
+def test_with_the_strategies_for_huge_data(spark, awkward_dir, tiny_limits, scalable_plans, name):
     assert_matches_sql(STATED[name](spark, awkward_dir), sql_of(STATED[name]), awkward_dir)
