@@ -51,11 +51,16 @@ def predict(train: DataFrame, pairs: DataFrame, k: int = 20) -> DataFrame:
     ordinary = vectors.where(~is_busy)
     entries = ordinary.select("movie_id", "user_id", "weight")
     sides = (entries.toDF(key, "term", "weight") for key in MATCH)
-    products = InvertedIndex(*sides, most_ratings).pairs().select(*MATCH, "score")
-    products = materialize(products.toDF("movie_id", "rated_id", "score"), "products")
-    candidates = join_lookup(_with_own_movies(asked.where(~is_busy), ordinary), products, ["movie_id", "rated_id"])
+    # A product is the same both ways round, so it is worked out and looked up with the lower id first.
+    products = InvertedIndex(*sides, most_ratings).pairs().where(F.col("query_id") <= F.col("item_id"))
+    products = materialize(products.select(*MATCH, "score"), "products")
+    ends = {"query_id": F.least("movie_id", "rated_id"), "item_id": F.greatest("movie_id", "rated_id")}
+    candidates = _with_own_movies(asked.where(~is_busy), ordinary).withColumns(ends)
+    candidates = join_lookup(candidates, products, MATCH).drop(*MATCH)
     if seen["n_busy"]:
-        neighbours = _with_busy_users(candidates, products, asked, vectors, is_busy, k)
+        reverse = products.where(F.col("query_id") != F.col("item_id")).select("item_id", "query_id", "score")
+        both_ways = products.union(reverse).toDF("movie_id", "rated_id", "score")
+        neighbours = _with_busy_users(candidates, both_ways, asked, vectors, is_busy, k)
     else:
         neighbours = top_k(candidates, ["user_id", "movie_id"], best_first("score", "rated_id"), k)
 

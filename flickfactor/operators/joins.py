@@ -154,7 +154,7 @@ def paged(rows: DataFrame, keys: Sequence[str], group_size: Column, fields: Sequ
 
 
 def join_pages(
-    rows: DataFrame, pages: DataFrame, on: Sequence[str], n_pairs: float, spread_by: Sequence[str]
+    rows: DataFrame, pages: DataFrame, on: Sequence[str], n_pairs: float, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` with :func:`paged` rows, on enough tasks to expand the entries into ``n_pairs`` rows.
 
@@ -162,8 +162,8 @@ def join_pages(
     """
     n_tasks = limits.tasks_for(rows, n_pairs)
     if fits_broadcast(pages):
-        return rows.repartition(n_tasks, *spread_by).join(F.broadcast(pages), list(on))
-    return HotKeys(rows, on).join(rows, pages).repartition(n_tasks, *spread_by)
+        return rows.repartition(n_tasks, *spread_by).join(F.broadcast(pages), list(on), how)
+    return HotKeys(rows, on).join(rows, pages, how).repartition(n_tasks, *spread_by)
 
 
 def n_pages(group_size: Column) -> Column:

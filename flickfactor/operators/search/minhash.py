@@ -1,5 +1,6 @@
 """Approximate similarity self-joins by locality-sensitive hashing. Candidates are verified, so only misses occur."""
 
+import itertools
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +16,12 @@ from flickfactor.sources.scratch import materialize, materialize_counted, materi
 
 RECALL = 0.99
 
-# Unrelated vectors agree on roughly one hash in this many. Bands widen with the data to keep chance matches few.
+# The first guess at a band's width takes unrelated vectors to agree on one hash in this many.
 _CHANCE_AGREEMENT = 50
 
+# Verifying one candidate costs about as much as this many hashes of a vector.
+_HASHES_PER_CANDIDATE = 16
+
 
 def cosine_pairs(vectors: DataFrame, threshold: float, recall: float = RECALL) -> DataFrame:
     """Nearly all pairs of unit vectors whose cosine reaches the threshold, as (query_id, item_id, score).
@@ -56,33 +60,48 @@ def jaccard_pairs(memberships: DataFrame, threshold: float, recall: float = RECA
     return pairs_over_copies(memberships.toDF("item_id", "term").withColumn("weight", F.lit(1.0)), find_pairs)
 
 
-def band_shape(n_vectors: int, agreement: float, recall: float) -> tuple[int, int]:
+def band_shape(n_vectors: int, agreement: float, recall: float, extra_width: int = 0) -> tuple[int, int]:
     """The hashes per band, and the bands needed to find with ``recall`` a pair that agrees on that share of hashes."""
-    width = max(2, math.ceil(math.log(max(n_vectors, 1), _CHANCE_AGREEMENT)))
+    width = max(2, math.ceil(math.log(max(n_vectors, 1), _CHANCE_AGREEMENT))) + extra_width
     return width, 1 if agreement >= 1 else math.ceil(math.log1p(-recall) / math.log1p(-(agreement**width)))
 
 
 def _candidates(items: DataFrame, n_vectors: int, agreement: float, recall: float) -> DataFrame:
-    """The distinct pairs that agree on every hash of some band, lower id first."""
-    width, n_bands = band_shape(n_vectors, agreement, recall)
-    spread = HotKeys(items, ["item_id"], max(1, limits.PAIRS_PER_TASK.of(items) // n_bands)).deal(items)
-    spread = spread.repartition(limits.tasks_for(items, items.count() * n_bands), "item_id", HotKeys.SHARD)
-    band = F.explode(F.sequence(F.lit(1), F.lit(n_bands)))
-    banded = spread.withColumn("term", F.xxhash64("term")).withColumn("band", band)
-    drawn = [F.min_by("term", _arrival_time(place)) for place in range(width)]
-    buckets = banded.groupBy("item_id", "band").agg(F.xxhash64("band", *drawn).alias("bucket")).drop("band")
-    buckets = materialize(buckets, "buckets")
+    """The distinct pairs that agree on every hash of some band, lower id first.
+
+    Collisions are counted before any pair is formed. While verifying them would cost more than hashing, the bands are
+    widened, and multiplied to keep the recall. If that no longer helps, the collisions are true matches.
+    """
+    n_before = math.inf
+    for extra_width in itertools.count():
+        width, n_bands = band_shape(n_vectors, agreement, recall, extra_width)
+        buckets = materialize(_buckets(items, width, n_bands), "buckets")
+        size = F.col("size")
+        shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where(size > 1)
+        shared, seen = materialize_observed(shared, "shared-buckets", n_pairs=F.sum(size / 2 * (size - 1)))
+        n_pairs = seen["n_pairs"] or 0
+        if n_pairs * _HASHES_PER_CANDIDATE <= n_vectors * width * n_bands or n_pairs > n_before / 2:
+            break
+        n_before = n_pairs
 
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    shared, seen = materialize_observed(shared, "shared-buckets", n_pairs=F.sum(F.pow("size", 2)))
     members = materialize(join_lookup(buckets, shared, "bucket"), "bucket-members")
     pages = materialize(paged(members, ["bucket"], F.col("size"), ["item_id"]), "bucket-pages")
     queries = members.select("bucket", F.col("item_id").alias("query_id"))
-    met = join_pages(queries, pages, ["bucket"], seen["n_pairs"] or 0, ["query_id"])
+    met = join_pages(queries, pages, ["bucket"], 2 * n_pairs, ["query_id"])
     pairs = met.select("query_id", F.inline("entries")).where(F.col("query_id") < F.col("item_id"))
     return materialize(pairs.distinct(), "bucket-pairs")
 
 
+def _buckets(items: DataFrame, width: int, n_bands: int) -> DataFrame:
+    """Rows of (item_id, bucket), one per band. A bucket stands for the terms that the band's hashes drew."""
+    spread = HotKeys(items, ["item_id"], max(1, limits.PAIRS_PER_TASK.of(items) // n_bands)).deal(items)
+    spread = spread.repartition(limits.tasks_for(items, items.count() * n_bands), "item_id", HotKeys.SHARD)
+    band = F.explode(F.sequence(F.lit(1), F.lit(n_bands)))
+    banded = spread.withColumn("term", F.xxhash64("term")).withColumn("band", band)
+    drawn = [F.min_by("term", _arrival_time(place)) for place in range(width)]
+    return banded.groupBy("item_id", "band").agg(F.xxhash64("band", *drawn).alias("bucket")).drop("band")
+
+
 def _arrival_time(place: int) -> Column:
     """An exponential clock per term, shared by all vectors. The first to ring is a weighted draw (P-MinHash)."""
     uniform = (F.shiftrightunsigned(F.xxhash64("term", "band", F.lit(place)), 12) + 0.5) / 2.0**52

@@ -142,6 +142,20 @@ def test_hashed_jaccard_pairs_are_found_even_at_the_threshold(spark, either_limi
     assert len(found) == len(set(found)) >= len(true) - 5
 
 
+def test_chance_collisions_widen_the_bands_before_pairs_are_formed(spark, monkeypatch):
+    rng, verified = random.Random(2), []
+    sets = [rng.sample(range(70), 20) for _ in range(600)]
+    memberships = [(key, member) for key, members in enumerate([*sets, sets[0]]) for member in members]
+
+    def counting(pairs, *sides):
+        verified.append(pairs.count())
+        return sparse.score_pairs(pairs, *sides)
+
+    monkeypatch.setattr(minhash, "score_pairs", counting)
+    assert (0, 600, 20, 1.0) in tuples(minhash.jaccard_pairs(frame(spark, memberships, PAIRS), 0.6))
+    assert sum(verified) < 0.05 * math.comb(len(sets), 2)
+
+
 def test_bands_widen_with_the_data_and_keep_their_recall():
     shapes = [minhash.band_shape(n_vectors, 0.5, 0.99) for n_vectors in (0, 10**4, 10**7, 10**10)]
     assert [width for width, _ in shapes] == [2, 3, 5, 6]
