@@ -7,6 +7,7 @@ out. Each clone still sees so many ratings that they all come out nearly equal,
 """
 
 import math
+from contextlib import nullcontext
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
@@ -123,7 +124,8 @@ def _fit_clones(
 
 
 def _iterate(ratings: DataFrame, movies: DataFrame, settings: AlsSettings, n_iterations: int) -> FactorModel:
-    with FactorSolver(ratings, settings) as solver:
+    solver = FactorSolver(ratings, settings)
+    with solver if n_iterations > 1 else nullcontext():
         for _ in range(n_iterations):
             users = materialize(solver.users(movies).drop("squared_error", "loss"), "user-factors")
             movies = materialize(solver.movies(users).drop("squared_error", "loss"), "movie-factors")

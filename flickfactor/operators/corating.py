@@ -51,7 +51,7 @@ def predict(train: DataFrame, pairs: DataFrame, k: int = 20) -> DataFrame:
     ordinary = vectors.where(~is_busy)
     entries = ordinary.select("movie_id", "user_id", "weight")
     sides = (entries.toDF(key, "term", "weight") for key in MATCH)
-    # A product is the same both ways round, so it is worked out and looked up with the lower id first.
+    # A product is the same in both directions, so it is worked out and looked up with the lower id first.
     products = InvertedIndex(*sides, most_ratings).pairs().where(F.col("query_id") <= F.col("item_id"))
     products = materialize(products.select(*MATCH, "score"), "products")
     ends = {"query_id": F.least("movie_id", "rated_id"), "item_id": F.greatest("movie_id", "rated_id")}

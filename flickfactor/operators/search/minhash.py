@@ -76,9 +76,8 @@ def _candidates(items: DataFrame, n_vectors: int, agreement: float, recall: floa
     for extra_width in itertools.count():
         width, n_bands = band_shape(n_vectors, agreement, recall, extra_width)
         buckets = materialize(_buckets(items, width, n_bands), "buckets")
-        size = F.col("size")
-        shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where(size > 1)
-        shared, seen = materialize_observed(shared, "shared-buckets", n_pairs=F.sum(size / 2 * (size - 1)))
+        collisions = F.sum(F.col("size") / 2 * (F.col("size") - 1))
+        shared, seen = materialize_observed(_shared(buckets), "shared-buckets", n_pairs=collisions)
         n_pairs = seen["n_pairs"] or 0
         if n_pairs * _HASHES_PER_CANDIDATE <= n_vectors * width * n_bands or n_pairs > n_before / 2:
             break
@@ -102,6 +101,12 @@ def _buckets(items: DataFrame, width: int, n_bands: int) -> DataFrame:
     return banded.groupBy("item_id", "band").agg(F.xxhash64("band", *drawn).alias("bucket")).drop("band")
 
 
+def _shared(buckets: DataFrame) -> DataFrame:
+    """The buckets of several members, with their ``size``. Of buckets with the very same members, one is enough."""
+    described = buckets.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("item_id")).alias("who"))
+    return described.where(F.col("size") > 1).groupBy("size", "who").agg(F.min("bucket").alias("bucket")).drop("who")
+
+
 def _arrival_time(place: int) -> Column:
     """An exponential clock per term, shared by all vectors. The first to ring is a weighted draw (P-MinHash)."""
     uniform = (F.shiftrightunsigned(F.xxhash64("term", "band", F.lit(place)), 12) + 0.5) / 2.0**52

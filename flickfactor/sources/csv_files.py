@@ -1,6 +1,5 @@
 """CSV in and out: typed reads, numbered lines for validation, and outputs that read back without loss."""
 
-import posixpath
 import uuid
 from collections.abc import Sequence
 
@@ -8,12 +7,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from flickfactor.sources.files import replace_output
 from flickfactor.sources.schemas import CSV_NAMES, OPTIONAL_IN_CSV
 from flickfactor.sources.scratch import materialize
 
 # Standard CSV: a quote inside a field is doubled, and a backslash is an ordinary character.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Left unset, this option stands for the NUL character, which the reader then drops from fields that hold a quote.
+_READ_DIALECT = {**_DIALECT, "charToEscapeQuoteEscaping": '"'}
+
 # A file whose fields may hold line breaks is read by one task, so none is allowed to grow large.
 _ROWS_PER_FILE = 2_000_000
 
@@ -24,7 +27,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
     Columns are found by name, in either spelling of :data:`.schemas.CSV_NAMES`, so their order is free and further
     columns are ignored. Without a schema all columns are kept and their types are guessed, in an extra pass.
     """
-    reader = spark.read.options(**_DIALECT, enforceSchema=False)
+    reader = spark.read.options(**_READ_DIALECT, enforceSchema=False)
     own_names = {csv_name: name for name, csv_name in CSV_NAMES.items()}
     if schema is None:
         return reader.csv(path, inferSchema=True).withColumnsRenamed(own_names)
@@ -39,26 +42,17 @@ def read_csv(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> str:
-    """Save rows as the CSV output ``name`` under ``output_dir``, in place of an earlier one. Returns its path.
-
-    Nothing else in ``output_dir`` is touched.
-    """
-    path = posixpath.join(output_dir, name)
-    (
-        rows.withColumnsRenamed(CSV_NAMES)
-        .write.mode("overwrite")
-        .options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="static")
-        .partitionBy(*partition_by)
-        .csv(path)
-    )
-    return path
+    """Save rows as the CSV output ``name`` under ``output_dir``, in place of an earlier one. Returns its path."""
+    writer = rows.withColumnsRenamed(CSV_NAMES).write.partitionBy(*partition_by)
+    writer = writer.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE)
+    return replace_output(rows.sparkSession, output_dir, name, writer.csv)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read an output of :func:`write_csv` exactly: line breaks stay, and empty text stays distinct from null."""
     # By default the reader takes a quoted empty field for null too. It does not once null has a text of its own.
     exact = {"multiLine": True, "lineSep": "\n", "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
-    return spark.read.options(**_DIALECT, **exact).csv(path, schema=schema)
+    return spark.read.options(**_READ_DIALECT, **exact).csv(path, schema=schema)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

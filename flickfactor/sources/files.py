@@ -1,10 +1,14 @@
-"""Small-file operations on any file system that Spark can reach (local, HDFS, object stores)."""
+"""File and folder operations on any file system that Spark can reach (local, HDFS, object stores)."""
 
 import posixpath
+import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+REPLACED_FOLDER = "_replaced"
+
 
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
@@ -50,8 +54,14 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._file_system.rename(draft._path, self._path):
-            raise FileExistsError(f"another writer has created {self.uri}")
+        draft.move_to(self)
+
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder. An existing target is never replaced."""
+        if target.exists():
+            raise FileExistsError(f"another writer has created {target.uri}")
+        if not self._file_system.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.uri} to {target.uri}")
 
 
 class OwnFolder(Location):
@@ -70,6 +80,25 @@ class OwnFolder(Location):
         self._file_system.deleteOnExit(self._path)
 
 
+def replace_output(spark: SparkSession, output_dir: str, name: str, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill a new folder, then make that the output ``name`` under ``output_dir``. Returns its path.
+
+    An earlier output stays in place until the new one is complete, and is then kept under :data:`REPLACED_FOLDER`.
+    Spark's overwrite mode would delete it first, leaving nothing if the job failed or the path was mistyped.
+    """
+    parent = Location(spark, output_dir)
+    output, drafts = parent / name, OwnFolder(parent, "_draft")
+    try:
+        write((drafts / name).uri)
+        if output.exists():
+            now = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
+            output.move_to(OwnFolder(parent / REPLACED_FOLDER, now) / name)
+        (drafts / name).move_to(output)
+    finally:
+        drafts.remove()
+    return output.uri
+
+
 def unique_name(label: str) -> str:
     """A folder name that no other run or attempt uses."""
     return f"{label}-{uuid.uuid4().hex}"

@@ -5,7 +5,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from flickfactor.sources import csv_files, schemas
-from flickfactor.sources.files import Location
+from flickfactor.sources.files import Location, replace_output
 
 FORMATS = ("parquet", "csv", "orc", "json")
 
@@ -48,6 +48,5 @@ def format_of(spark: SparkSession, path: str) -> str:
 
 def write_table(rows: DataFrame, output_dir: str, name: str, file_format: str = "parquet") -> DataFrame:
     """Save rows as the typed output ``name`` under ``output_dir``, in place of an earlier one, and read them back."""
-    path = posixpath.join(output_dir, name)
-    rows.write.save(path, file_format, mode="overwrite")
+    path = replace_output(rows.sparkSession, output_dir, name, rows.write.format(file_format).save)
     return rows.sparkSession.read.load(path, file_format, rows.schema)

@@ -1,10 +1,12 @@
 """Reading and writing CSV and typed tables. All rows are made up for the tests."""
 
 import gzip
+import itertools
 
 import pytest
+from pyspark.sql import functions as F
 
-from flickfactor.sources import csv_files, schemas, tables
+from flickfactor.sources import csv_files, files, schemas, tables
 from tests.support import assert_same_rows, configured, frame, tuples
 
 TEXTS = [None, "", " ", ' "quoted", ', "back\\slash\\", "two\nlines\r\n", "\r", "NULL", "#1", "Céline Дима", '""']
@@ -51,6 +53,28 @@ def test_written_csv_reads_back_exactly_and_replaces_only_itself(spark, tmp_path
     assert (tmp_path / "neighbour").exists()
 
 
+def test_an_earlier_output_survives_a_failed_write_and_is_kept_after_a_good_one(spark, tmp_path):
+    tables.write_table(spark.range(1), str(tmp_path), "numbers")
+    failing = spark.range(1).select(F.raise_error("broken on purpose").cast("long").alias("id"))
+    with pytest.raises(Exception, match="broken on purpose"):
+        tables.write_table(failing, str(tmp_path), "numbers")
+    assert spark.read.parquet(str(tmp_path / "numbers")).count() == 1
+
+    assert tables.write_table(spark.range(2), str(tmp_path), "numbers").count() == 2
+    assert {path.name for path in tmp_path.iterdir()} == {"numbers", files.REPLACED_FOLDER}
+    (kept,) = (tmp_path / files.REPLACED_FOLDER).glob("*/numbers")
+    assert spark.read.parquet(str(kept)).count() == 1
+
+
+def test_every_short_run_of_special_characters_survives_csv(spark, tmp_path):
+    special = '\0",\\\n\r \ta#\ufeff\u2028'
+    texts = ["".join(run) for length in range(5) for run in itertools.product(special, repeat=length)]
+    schema = "movie_id bigint, title string, genres string"
+    rows = [(place, text, texts[-place]) for place, text in enumerate(texts)]
+    path = csv_files.write_csv(frame(spark, rows, schema), str(tmp_path), "titles")
+    assert sorted(tuples(csv_files.read_written_csv(spark, path, schema))) == rows
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
 def test_a_folders_format_is_recognised(spark, tmp_path, file_format):
     rows = [(2**40 + place, text, text, None, "") for place, text in enumerate(TEXTS)]

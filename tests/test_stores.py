@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -109,3 +110,10 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(
     assert not passing.exists()
     assert lasting.count() == 3
     assert (tmp_path / "someone else's").exists()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = mock.Mock(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match=scratch.CHECKPOINT_SETTING):
+        scratch.shared_root(mock.Mock(conf={}, sparkContext=context))
