@@ -20,6 +20,7 @@ from flickfactor.jobs import (
     training,
     workflow,
 )
+from flickfactor.option_help import OPTION_HELP
 from flickfactor.plans.catalog import all_queries
 from flickfactor.session import open_session
 from flickfactor.sources.tables import write_table
@@ -119,6 +120,7 @@ def _add_option(parser, name: str, annotation: type, default: object) -> None:
         value_type = next(iter(typing.get_args(annotation)), annotation)
         reading = {"type": value_type, "nargs": "+" if typing.get_origin(annotation) is Sequence else None}
     if default is inspect.Parameter.empty:
-        parser.add_argument(flag, dest=name, required=True, **reading)
+        parser.add_argument(flag, dest=name, required=True, help=OPTION_HELP[name], **reading)
     else:
-        parser.add_argument(flag, dest=name, default=default, help="default: %(default)s", **reading)
+        meaning = OPTION_HELP[name] if default is None else f"{OPTION_HELP[name]} (default: {default})"
+        parser.add_argument(flag, dest=name, default=default, help=meaning, **reading)

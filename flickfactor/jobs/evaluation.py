@@ -55,7 +55,7 @@ def measure(
     exclude_seen: bool = False,
     settings: AlsSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Fit on any split's train side and judge on its test side. One row.
+    """Fit on any split's train side and measure on its test side. One row.
 
     A movie that the user rated in training can never be a hit, so ``exclude_seen`` can only add hits.
     """

@@ -27,6 +27,9 @@ BROADCAST_BYTES = Limit("spark.flickfactor.broadcastBytes", 64 << 20)
 # The most rows of one key that go to one task. Hotter keys are split.
 ROWS_PER_KEY = Limit("spark.flickfactor.rowsPerKey", 500_000)
 
+# Beyond this many ratings, the blocks of MLlib's ALS outgrow a task, and a DataFrame solver fits the model.
+MLLIB_RATINGS = Limit("spark.flickfactor.mllibRatings", 20_000_000_000)
+
 # How many rows a task should produce in a join that multiplies its input.
 PAIRS_PER_TASK = Limit("spark.flickfactor.pairsPerTask", 2_000_000)
 
@@ -45,8 +48,11 @@ BROADCAST_VECTORS = Limit("spark.flickfactor.broadcastVectors", 65_536)
 # How many factor vectors make a block, and how many queries visit a block in one task.
 VECTORS_PER_BLOCK = Limit("spark.flickfactor.vectorsPerBlock", 16_384)
 
+# The most tasks of one stage. Beyond that scheduling would be the bottleneck, so the tasks grow instead.
+TASKS_PER_STAGE = Limit("spark.flickfactor.tasksPerStage", 200_000)
+
 
 def tasks_for(rows: DataFrame, n_pairs: float) -> int:
     """How many tasks should share the production of ``n_pairs`` rows."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(cores, math.ceil(n_pairs / PAIRS_PER_TASK.of(rows)))
+    return min(max(cores, math.ceil(n_pairs / PAIRS_PER_TASK.of(rows))), TASKS_PER_STAGE.of(rows))

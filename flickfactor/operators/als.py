@@ -3,7 +3,8 @@
 MLlib does the iterations. Two of its limits are worked around here: it takes only 32-bit ids, and it solves each id
 in one task. Ids are therefore renumbered, and an id with too many ratings is entered as several clones that share them
 out. Each clone still sees so many ratings that they all come out nearly equal, and the last iteration is run by
-:class:`.FactorSolver`, which gives the id its one exact solution.
+:class:`.FactorSolver`, which gives the id its one exact solution. For ratings beyond MLlib's reach, the solver runs
+every iteration.
 """
 
 import math
@@ -23,10 +24,6 @@ _SIDES = {"user": "user_id", "movie": "movie_id"}
 _MOST_BLOCKS = 1024
 _RATINGS_PER_BLOCK_PAIR = 20_000
 
-# Beyond these, MLlib's blocks outgrow a task or its ids run out, and the solver does every iteration.
-_MLLIB_MOST_RATINGS = 20_000_000_000
-_MLLIB_MOST_IDS = 2_000_000_000
-
 
 def fit(ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -> FactorModel:
     """Fit clean ratings, which are read several times and so are best a stored table.
@@ -35,18 +32,10 @@ def fit(ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -> FactorM
     above 0 are interactions of confidence 1 + rating and the others are ignored.
     """
     ratings = settings.counted(ratings)
-    clones, sizes = _numbered_clones(ratings)
-    has_clones = sizes["n_cloned"] > 0
-    too_large = sizes["n_ratings"] > _MLLIB_MOST_RATINGS or sizes["n_ids"] > _MLLIB_MOST_IDS
-    if not sizes["n_ids"]:
-        return _iterate(ratings, starting_factors(ratings, settings), settings, 1)
-    # Under implicit feedback a clone would count its siblings' users as not interested.
-    if too_large or (has_clones and (settings.implicit or settings.iterations == 1)):
-        return _iterate(ratings, starting_factors(ratings, settings), settings, settings.iterations)
-
-    fitted = _fit_clones(ratings, clones, has_clones, _n_blocks(sizes["n_ratings"]), settings)
-    users, movies = (_side(fitted, kind, "n_train", "factors") for kind in _SIDES)
-    return _iterate(ratings, movies, settings, 1) if has_clones else FactorModel(users, movies, settings)
+    n_ratings = ratings.count()
+    if 0 < n_ratings <= limits.MLLIB_RATINGS.of(ratings) and (model := _fit_with_mllib(ratings, n_ratings, settings)):
+        return model
+    return _iterate(ratings, starting_factors(ratings, settings), settings, settings.iterations if n_ratings else 1)
 
 
 def fold_in_users(model: FactorModel, ratings: DataFrame) -> DataFrame:
@@ -56,6 +45,18 @@ def fold_in_users(model: FactorModel, ratings: DataFrame) -> DataFrame:
     return materialize(FactorSolver(theirs, model.settings).users(model.movies), "newcomers")
 
 
+def _fit_with_mllib(ratings: DataFrame, n_ratings: int, settings: AlsSettings) -> FactorModel | None:
+    """The fitted model, or None where renumbering and cloning are not enough to let MLlib fit it."""
+    clones, seen = _numbered_clones(ratings)
+    has_clones = seen["n_cloned"] > 0
+    # Under implicit feedback a clone would count its siblings' users as not interested.
+    if seen["last_number"] >= 2**31 or (has_clones and (settings.implicit or settings.iterations == 1)):
+        return None
+    fitted = _fit_clones(ratings, clones, has_clones, _n_blocks(n_ratings), settings)
+    users, movies = (_side(fitted, kind, "n_train", "factors") for kind in _SIDES)
+    return _iterate(ratings, movies, settings, 1) if has_clones else FactorModel(users, movies, settings)
+
+
 def _numbered_clones(ratings: DataFrame) -> tuple[DataFrame, dict]:
     """Rows of (kind, id, n_train, n_clones, clone, number), and the totals that decide how to fit.
 
@@ -72,14 +73,8 @@ def _numbered_clones(ratings: DataFrame) -> tuple[DataFrame, dict]:
         .withColumn("lane", F.pmod(F.hash("id") + F.col("clone"), F.lit(_MOST_BLOCKS)))
         .withColumn("number", place * _MOST_BLOCKS + F.col("lane"))
     )
-    is_first_of_user = (F.col("kind") == "user") & (F.col("clone") == 0)
-    return materialize_observed(
-        clones.drop("lane"),
-        "ids",
-        n_ids=F.count("*"),
-        n_cloned=F.count_if(F.col("clone") == 1),
-        n_ratings=F.coalesce(F.sum(F.when(is_first_of_user, F.col("n_train"))), F.lit(0)),
-    )
+    totals = {"last_number": F.max("number"), "n_cloned": F.count_if(F.col("clone") == 1)}
+    return materialize_observed(clones.drop("lane"), "ids", **totals)
 
 
 def _n_blocks(n_ratings: int) -> int:

@@ -82,7 +82,8 @@ class HotKeys:
 
     def deal(self, rows: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
         """Give each row one shard of its key, by a hash of its values so that a retried task deals alike."""
-        shard = F.pmod(F.xxhash64(*(by or rows.columns)), F.col("_n_shards")).cast("int")
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+        shard = F.pmod(F.xxhash64(*(by or hashable)), F.col("_n_shards")).cast("int")
         return self._with_n_shards(rows).withColumn(self.SHARD, shard).drop("_n_shards")
 
     def repeat(self, rows: DataFrame) -> DataFrame:

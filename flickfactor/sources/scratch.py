@@ -13,6 +13,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from flickfactor.session import is_single_machine
 from flickfactor.sources.files import Location, OwnFolder, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -23,11 +24,10 @@ _scope_folder: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", defaul
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if context.master == "local" or context.master.startswith("local["):
+    if is_single_machine(spark):
         return tempfile.gettempdir()
     raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
 

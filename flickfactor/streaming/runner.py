@@ -9,8 +9,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,8 +69,8 @@ def once_each(feed: DataFrame, id_column: str, time_column: str, options: Stream
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, first_rows = np.unique(batch[id_column], return_index=True)
-            yield batch.take(first_rows)
+            ids = batch[id_column]
+            yield batch.take(pc.index_in(ids.unique(), ids))
 
     feed = feed.mapInArrow(thin, feed.schema)
     if options.redelivery_horizon is None:

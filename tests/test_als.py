@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from flickfactor import limits
 from flickfactor.operators import als
 from flickfactor.operators.least_squares import FactorSolver
 from flickfactor.operators.model import AlsSettings
@@ -47,6 +48,15 @@ def test_fit_is_as_good_as_an_independent_one_and_ends_on_an_exact_step(spark, t
     assert max(factors.loss(train) for factors in again) > 0.9999 * fitted.loss(train)
 
 
+def test_the_solver_alone_fits_as_well_as_mllib(spark, tastes):
+    train, test = tastes
+    by_mllib = Factors.of_rows(tuples(als.fit(as_frame(spark, train)).factors()))
+    with configured(spark, {limits.MLLIB_RATINGS.key: 1}):
+        by_solver = Factors.of_rows(tuples(als.fit(as_frame(spark, train)).factors()))
+    assert by_solver.loss(train) < 1.05 * by_mllib.loss(train)
+    assert brute_force.rms(by_solver.errors(test)) < 1.1 * brute_force.rms(by_mllib.errors(test))
+
+
 def test_fit_ignores_row_order_and_partitioning(spark, tastes):
     train, test = tastes
     first = Factors.of_rows(tuples(als.fit(as_frame(spark, train)).factors()))

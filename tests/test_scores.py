@@ -70,6 +70,20 @@ def test_content_scores(vectors):
     assert_same_rows(content.scores_against(vectors, 1), [(1, 1.0), (2, cosine), (3, 0.0), (4, 0.0)])
 
 
+def test_cosines_of_pairs_that_mostly_name_one_movie(spark, vectors, either_limits):
+    others = {1: 1.0, 3: 0.0, 99: 0.0, None: 0.0}
+    rows = [(user, 1, other, cosine) for user in range(100) for other, cosine in others.items()]
+    pairs = frame(spark, [row[:3] for row in rows], f"{PAIRS}, other_id bigint")
+    assert_same_rows(hashed.with_cosine(pairs, vectors, "movie_id", "other_id", "cosine"), rows)
+
+
+def test_closest_liked_movie_for_ordinary_and_very_active_users(spark, vectors, either_limits):
+    liked = [(7, 1), (7, 3), (8, 3), *((8, unlisted) for unlisted in range(100, 160))]
+    expected = [(7, 1, 1.0), (7, 4, 0.0), (8, 1, 0.0), (8, 3, 1.0), (9, 1, 0.0)]
+    pairs = frame(spark, [row[:2] for row in expected], PAIRS)
+    assert_same_rows(blending.with_closest_liked_score(pairs, frame(spark, liked, PAIRS), vectors), expected)
+
+
 @pytest.mark.parametrize(("selected_id", "n_others"), [(4, 3), (99, 0)], ids=["without credits", "unlisted"])
 def test_a_selected_movie_without_a_vector_resembles_nothing(vectors, selected_id, n_others):
     assert_same_rows(content.scores_against(vectors, selected_id), [(movie, 0.0) for movie in range(1, 5)])
