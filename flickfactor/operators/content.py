@@ -3,23 +3,19 @@
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flickfactor.functions.ratings import LIKED_FROM, favourite_order, is_liked
+from flickfactor.functions.ratings import LIKED_FROM, PAIR, favourite_order, is_liked
 from flickfactor.functions.text import credit_features
 from flickfactor.operators import hashed
 from flickfactor.operators.frames import double
 from flickfactor.operators.joins import join_lookup
-from flickfactor.operators.ranking import top_k
 from flickfactor.operators.search.sparse import best_matches
-from flickfactor.sources.scratch import materialize, materialize_counted
+from flickfactor.sources.scratch import materialize
 
 SELECTED_MOVIE = 1
 
-# A selected movie's shared list is this many times longer than an answer, to leave room for movies a user has rated.
-_SPARE_FACTOR = 4
-
 
 def scores_against(vectors: DataFrame, selected_id: int) -> DataFrame:
     """Every movie's ``content_score``: the cosine of its hashed vector with the selected one's, 0 if there is none."""
@@ -43,34 +39,20 @@ def similar_movies(vectors: DataFrame, k: int = 10) -> DataFrame:
     return best.toDF("movie_id", "rank", "similar_id", "similarity")
 
 
-def similar_unrated(requests: DataFrame, vectors: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
-    """For each request, the ``k`` movies most like its ``movie_id`` that its ``user_id`` has not rated.
+def best_within_users(queries: DataFrame, items: DataFrame, k: int, others_only: bool = False) -> DataFrame:
+    """For each movie of a user in ``queries``, the ``k`` most similar among that user's movies in ``items``.
 
-    Requests that select the same movie share one search. Only users who have rated so much of its list that too little
-    remains get a search of their own. Adds ``rank``, ``similar_id`` and ``similarity``.
+    Both are rows of (user_id, movie_id, term, weight). Making the user part of every id and term keeps the users'
+    searches apart. Returns (user_id, movie_id, rank, similar_id, similarity).
     """
-    asked = materialize(requests.select(_selection(), "user_id", "movie_id").distinct(), "selections")
-    selected = materialize(vectors.join(asked.select("movie_id").distinct(), "movie_id", "left_semi"), "selected")
-    depth = _SPARE_FACTOR * k
-    shared = best_matches(selected, vectors, depth, others_only=True).drop("n_shared")
-    shared = materialize(shared.toDF("movie_id", "place", "similar_id", "similarity"), "shared-lists")
-
-    rated = ratings.select("user_id", F.col("movie_id").alias("similar_id"))
-    unrated = join_lookup(join_lookup(asked, shared, "movie_id"), rated, ["user_id", "similar_id"], "left_anti")
-    answers = top_k(unrated, ["selection"], ["place"], k).select("selection", "rank", "similar_id", "similarity")
-    answers = materialize(answers, "answers")
-
-    cut_short = join_lookup(asked, shared.where(F.col("place") == depth).select("movie_id"), "movie_id", "left_semi")
-    lacking = cut_short.join(answers.where(F.col("rank") == k), "selection", "left_anti")
-    lacking, n_lacking = materialize_counted(lacking, "lacking")
-    if n_lacking:
-        queries = join_lookup(lacking, vectors, "movie_id").select("selection", "term", "weight")
-        own = join_lookup(ratings.select("user_id", "movie_id"), lacking.drop("movie_id"), "user_id")
-        excluded = materialize(own.unionByName(lacking).select("selection", "movie_id").distinct(), "own-ratings")
-        deeper = best_matches(materialize(queries, "own-queries"), vectors, k, excluded=excluded)
-        answers = answers.join(lacking, "selection", "left_anti").union(deeper.drop("n_shared"))
-        answers = materialize(answers, "answers")
-    return join_lookup(requests.select("*", _selection()), answers, "selection").drop("selection")
+
+    def tagged(entries: DataFrame) -> DataFrame:
+        ids, terms = F.struct(*PAIR).alias("id"), F.struct("user_id", "term").alias("term")
+        return materialize(entries.select(ids, terms, "weight"), "user-entries")
+
+    best = best_matches(tagged(queries), tagged(items), k, others_only=others_only)
+    best = best.select("query_id.*", "rank", "item_id.movie_id", "score")
+    return best.toDF(*PAIR, "rank", "similar_id", "similarity")
 
 
 def favourites(ratings: DataFrame) -> DataFrame:
@@ -116,8 +98,3 @@ def predict_from_credits(
     hashing = HashingTF(numFeatures=n_buckets, binary=True, inputCol="credits", outputCol="features")
     model = Pipeline(stages=[hashing, ridge]).fit(examples.withColumn("credits", credit_features()))
     return model.transform(movies.withColumn("credits", credit_features())).select(*movies.columns, "prediction")
-
-
-def _selection() -> Column:
-    """A user and the movie they selected as one join key, under which visitors (null users) match each other."""
-    return F.struct("user_id", "movie_id").alias("selection")

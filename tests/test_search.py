@@ -7,10 +7,12 @@ import random
 import numpy as np
 import pytest
 
-from flickfactor.operators import content
+from flickfactor import limits
+from flickfactor.operators.requests import similar_unrated
 from flickfactor.operators.search import dense, minhash, sparse
-from tests.brute_force import Factors, as_rows
-from tests.support import assert_same_rows, frame, tuples
+from flickfactor.operators.search.common_terms import CommonTerms
+from tests.brute_force import Factors, as_rows, best
+from tests.support import assert_same_rows, configured, frame, tuples
 
 DENSE = "id bigint, vector array<float>"
 SPARSE = "id bigint, term string, weight double"
@@ -113,6 +115,27 @@ def test_best_matches(spark, either_limits, lowest_weight, min_shared, excluding
     assert_same_rows(found, expected)
 
 
+def test_near_copies_are_ranked_exactly_without_pairing_them_all(spark, monkeypatch):
+    vectors = {number: {"genre": 0.6, f"actor {number % 150}": 0.8} for number in range(300)}
+    excluded = {(query, item) for query in range(0, 300, 5) for item in range(query % 11)}
+    expected = []
+    for query, vector in vectors.items():
+        others = [item for item in vectors if item != query and (query, item) not in excluded]
+        expected += as_rows({query: best({item: overlap(vector, vectors[item])[1] for item in others}, 3)})
+    complete, n_completed = CommonTerms.complete, []
+
+    def counting(common, pairs):
+        n_completed.append(pairs.count())
+        return complete(common, pairs)
+
+    monkeypatch.setattr(CommonTerms, "complete", counting)
+    table = sparse_frame(spark, vectors)
+    with configured(spark, {limits.RARE_TERM_MOVIES.key: 20, limits.COPIES_PER_GROUP.key: 20}):
+        found = sparse.best_matches(table, table, 3, excluded=frame(spark, excluded, PAIRS), others_only=True)
+        assert_same_rows(found.drop("n_shared"), expected)
+    assert max(n_completed) < 20 * len(vectors)
+
+
 def test_pairs_above(spark, either_limits):
     vectors = sparse_vectors(8, 150)
     met = [(one, other, *overlap(vectors[one], vectors[other])) for one, other in itertools.combinations(vectors, 2)]
@@ -162,13 +185,21 @@ def test_bands_widen_with_the_data_and_keep_their_recall():
     assert all(1 - (1 - 0.5**width) ** n_bands >= 0.99 for width, n_bands in shapes)
 
 
-def test_a_user_who_rated_the_whole_shared_list_still_gets_an_answer(spark):
-    axes = {"a": math.cos, "b": math.sin}
-    vectors = [(movie, term, part(movie / 100)) for movie in range(1, 40) for term, part in axes.items()]
-    answers = content.similar_unrated(
-        frame(spark, [(1, 7, 1), (2, None, 1), (3, 7, None)], "request_id bigint, user_id bigint, movie_id bigint"),
-        frame(spark, vectors, "movie_id bigint, term string, weight double"),
-        frame(spark, [(7, movie) for movie in range(3, 30)], "user_id bigint, movie_id bigint"),
+def test_users_who_rated_the_whole_shared_list_still_get_answers(spark):
+    """User 7 asks once, user 8 asks about every movie, and user 9 has nothing left to see."""
+    vectors = sparse_vectors(10, 60)
+    rated = {7: set(range(2, 50)), 8: {movie for movie in vectors if movie % 7}, 9: set(vectors), None: set()}
+    asked = [(7, 0), (None, 0), *itertools.product([8, 9], vectors)]
+    expected = []
+    for request, (user, selected) in enumerate(asked):
+        cosines = {movie: overlap(vectors[selected], vectors[movie])[1] for movie in vectors.keys() - rated[user]}
+        open_movies = {movie: round(cosine, 9) for movie, cosine in cosines.items() if cosine and movie != selected}
+        expected += as_rows({request: best(open_movies, 2)})
+    requests = [(request, *selection) for request, selection in enumerate([*asked, (7, None)])]
+    answers = similar_unrated(
+        frame(spark, requests, "request_id bigint, user_id bigint, movie_id bigint"),
+        sparse_frame(spark, vectors).withColumnRenamed("id", "movie_id"),
+        frame(spark, [(user, movie) for user in rated for movie in rated[user]], "user_id bigint, movie_id bigint"),
         k=2,
     )
-    assert_same_rows(answers.select("request_id", "rank", "similar_id"), [(1, 1, 2), (1, 2, 30), (2, 1, 2), (2, 2, 3)])
+    assert_same_rows(answers.select("request_id", "rank", "similar_id", "similarity"), expected)
