@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CREDIT_COLUMNS = ("genres", "director", "actors")
-ASCII_WHITE_SPACE = " \t\n\x0b\f\r"
 LIST_SEPARATOR = r"\|"
 
 FeatureSet = Literal["tokens", "terms", "words", "credits"]
@@ -38,7 +37,7 @@ def feature_text() -> Column:
 
 def tokens(text: Column) -> Column:
     """Lower-cased text cut at every ASCII white-space character. Only trailing empty tokens are dropped."""
-    trimmed = F.rtrim(text, F.lit(ASCII_WHITE_SPACE))
+    trimmed = F.regexp_replace(text, r"(?<!\s)\s++\z", "")
     return F.when(trimmed != "", F.split(F.lower(trimmed), r"\s")).otherwise(F.array().cast("array<string>"))
 
 
