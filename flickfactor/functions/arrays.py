@@ -26,3 +26,15 @@ def to_lists(matrix: np.ndarray, keep: np.ndarray | None = None) -> pa.ListArray
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal neighbours begins."""
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+
+
+def smallest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``n_nodes - 1``, the smallest node that it reaches over the edges (left, right)."""
+    roots = np.arange(n_nodes)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while ((above := roots[roots]) != roots).any():
+            roots = above
+        apart = roots[left] != roots[right]
+        left, right = roots[left[apart]], roots[right[apart]]
+    return roots

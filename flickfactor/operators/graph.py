@@ -1,13 +1,13 @@
 """The graph whose nodes are users and movies, and whose links are ratings."""
 
-import itertools
 from contextlib import closing
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flickfactor.operators.connectivity import component_leaders, follow
 from flickfactor.operators.joins import RepeatedLookup, join_lookup
-from flickfactor.sources.scratch import materialize, materialize_counted
+from flickfactor.sources.scratch import materialize
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def components(links: DataFrame) -> DataFrame:
     homes = materialize(links.groupBy("user_id").agg(F.min("movie_id").alias("node")), "homes")
     edges = materialize(join_lookup(links, homes, "user_id").select("node", "movie_id").distinct(), "movie-edges")
     movies = edges.select(F.col("movie_id").alias("node")).distinct().withColumn("leader", F.col("node"))
-    movies = materialize(_follow(movies, _contract(edges.toDF("node", "other"))), "leaders")
+    movies = materialize(follow(movies, component_leaders(edges)), "leaders")
 
     users = join_lookup(homes, movies, "node").select(F.lit("user"), "user_id", "leader")
     nodes = users.union(movies.select(F.lit("movie"), "node", "leader"))
@@ -54,37 +54,3 @@ def random_walk(links: DataFrame, selected_id: int, n_steps: int = 10, restart:
             score = (1 - restart) * received + restart * at_start
             movies = passing_on(by_user.join(users.drop("score"), "left"), "movie_id", score)
     return movies.drop("share")
-
-
-def _contract(edges: DataFrame) -> DataFrame | None:
-    """Rows of (node, leader), with one leader per component, for the nodes that have a neighbour.
-
-    In each pass every node joins whichever of itself and its neighbours hashes lowest, under a new hash each time. That
-    shrinks any graph by a steady factor, so even long chains take logarithmically many passes (Bögeholz et al., 2020).
-    """
-    passes = []
-    for seed in map(F.lit, itertools.count()):
-        ends = (F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-        edges, n_edges = materialize_counted(edges.where("node != other").select(*ends).distinct(), "edges")
-        if not n_edges:
-            break
-        lower = F.when(F.xxhash64(seed, "node") < F.xxhash64(seed, "other"), F.col("node")).otherwise(F.col("other"))
-        offers = edges.select(F.explode(F.array("node", "other")).alias("end"), lower.alias("offer"))
-        leaders = offers.groupBy("end").agg(F.min_by("offer", F.xxhash64(seed, "offer")))
-        passes.append(materialize(leaders.toDF("node", "leader"), "pass"))
-        edges = join_lookup(edges, passes[-1], "node")
-        edges = join_lookup(edges, passes[-1].toDF("other", "other_leader"), "other")
-        edges = edges.select("leader", "other_leader").toDF("node", "other")
-
-    final = None
-    for leaders in reversed(passes):
-        final = leaders if final is None else materialize(_follow(leaders, final), "pass")
-    return final
-
-
-def _follow(leaders: DataFrame, later: DataFrame | None) -> DataFrame:
-    """Replace each leader by the one it went on to join, if any."""
-    if later is None:
-        return leaders
-    joined = join_lookup(leaders, later.toDF("leader", "final"), "leader", "left")
-    return joined.select("node", F.coalesce("final", "leader").alias("leader"))
