@@ -92,8 +92,9 @@ class _Choices:
         self._chance_of_shorter = np.zeros(len(weights), np.float32)
         has_longer = np.diff(lattice.starts, append=-1) == 0
         edges = np.flatnonzero(np.diff(lattice.starts, prepend=-1))
-        while len(edges := edges[has_longer[edges]]):
-            self._chance_of_shorter[edges + 1] = self._chance_of_shorter[edges] + np.exp(self.log_chances[edges])
+        while len(shorter := edges[has_longer[edges]]):
+            edges = shorter + 1
+            self._chance_of_shorter[edges] = self._chance_of_shorter[shorter] + np.exp(self.log_chances[shorter])
         self._longest_edges = np.where(np.diff(self.first_edges), self.first_edges[1:] - 1, -1)
 
     def walk(self, nodes: np.ndarray, places: np.ndarray, draws: np.ndarray) -> np.ndarray:
