@@ -27,9 +27,6 @@ BROADCAST_BYTES = Limit("spark.flickfactor.broadcastBytes", 64 << 20)
 # The most rows of one key that go to one task. Hotter keys are split.
 ROWS_PER_KEY = Limit("spark.flickfactor.rowsPerKey", 500_000)
 
-# Beyond this many ratings, the blocks of MLlib's ALS outgrow a task, and a DataFrame solver fits the model.
-MLLIB_RATINGS = Limit("spark.flickfactor.mllibRatings", 20_000_000_000)
-
 # How many rows a task should produce in a join that multiplies its input.
 PAIRS_PER_TASK = Limit("spark.flickfactor.pairsPerTask", 2_000_000)
 

@@ -1,41 +1,31 @@
 """Fitting the factor model by alternating least squares.
 
-MLlib does the iterations. Two of its limits are worked around here: it takes only 32-bit ids, and it solves each id
-in one task. Ids are therefore renumbered, and an id with too many ratings is entered as several clones that share them
-out. Each clone still sees so many ratings that they all come out nearly equal, and the last iteration is run by
-:class:`.FactorSolver`, which gives the id its one exact solution. For ratings beyond MLlib's reach, the solver runs
-every iteration.
+MLlib's ALS takes only 32-bit ids and solves each id in one task, which a movie with a third of all ratings rules out.
+Every step is therefore taken by :class:`.FactorSolver`: one recipe, from one start, at every size.
 """
 
-import math
-from contextlib import nullcontext
+from pyspark.sql import DataFrame
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-from flickfactor import limits
-from flickfactor.operators.joins import broadcast_if_small, join_lookup
+from flickfactor.operators.joins import join_lookup
 from flickfactor.operators.least_squares import FactorSolver, starting_factors
 from flickfactor.operators.model import DEFAULT_SETTINGS, AlsSettings, FactorModel
-from flickfactor.sources.scratch import ensure_checkpoint_dir, materialize, materialize_observed
-
-_SIDES = {"user": "user_id", "movie": "movie_id"}
-_MOST_BLOCKS = 1024
-_RATINGS_PER_BLOCK_PAIR = 20_000
+from flickfactor.sources.scratch import materialize
 
 
 def fit(ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -> FactorModel:
     """Fit clean ratings, which are read several times and so are best a stored table.
 
-    The result depends on the rows and the settings, not on their order or the cluster. With implicit feedback, ratings
-    above 0 are interactions of confidence 1 + rating and the others are ignored.
+    The result depends on the rows and the settings, not on their order, the cluster or any size limit. With implicit
+    feedback, ratings above 0 are interactions of confidence 1 + rating and the others are ignored. A rating so large
+    that it drowns the others in rounding error fails the fit.
     """
-    ratings = settings.counted(ratings)
-    n_ratings = ratings.count()
-    if 0 < n_ratings <= limits.MLLIB_RATINGS.of(ratings) and (model := _fit_with_mllib(ratings, n_ratings, settings)):
-        return model
-    return _iterate(ratings, starting_factors(ratings, settings), settings, settings.iterations if n_ratings else 1)
+    movies = starting_factors(settings.counted(ratings), settings)
+    with FactorSolver(ratings, settings) as solver:
+        for _ in range(settings.iterations - 1):
+            movies = solver.movies(solver.users(movies))
+        users = materialize(solver.users(movies).drop("squared_error", "loss"), "user-factors")
+        movies = materialize(solver.movies(users).drop("squared_error", "loss"), "movie-factors")
+    return FactorModel(users, movies, settings)
 
 
 def fold_in_users(model: FactorModel, ratings: DataFrame) -> DataFrame:
@@ -43,89 +33,3 @@ def fold_in_users(model: FactorModel, ratings: DataFrame) -> DataFrame:
     newcomers = ratings.select("user_id").distinct().join(model.users, "user_id", "left_anti")
     theirs = materialize(join_lookup(ratings, newcomers, "user_id", "left_semi"), "newcomer-ratings")
     return materialize(FactorSolver(theirs, model.settings).users(model.movies), "newcomers")
-
-
-def _fit_with_mllib(ratings: DataFrame, n_ratings: int, settings: AlsSettings) -> FactorModel | None:
-    """The fitted model, or None where renumbering and cloning are not enough to let MLlib fit it."""
-    clones, seen = _numbered_clones(ratings)
-    has_clones = seen["n_cloned"] > 0
-    # Under implicit feedback a clone would count its siblings' users as not interested.
-    if seen["last_number"] >= 2**31 or (has_clones and (settings.implicit or settings.iterations == 1)):
-        return None
-    fitted = _fit_clones(ratings, clones, has_clones, _n_blocks(n_ratings), settings)
-    users, movies = (_side(fitted, kind, "n_train", "factors") for kind in _SIDES)
-    return _iterate(ratings, movies, settings, 1) if has_clones else FactorModel(users, movies, settings)
-
-
-def _numbered_clones(ratings: DataFrame) -> tuple[DataFrame, dict]:
-    """Rows of (kind, id, n_train, n_clones, clone, number), and the totals that decide how to fit.
-
-    MLlib puts a number in block ``number % n_blocks``. Numbering within hashed lanes balances any power of two of
-    blocks, and needs no global sort.
-    """
-    ends = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(key).alias("id")) for kind, key in _SIDES.items()))
-    place = F.row_number().over(Window.partitionBy("kind", "lane").orderBy("id", "clone")).cast("long") - 1
-    clones = (
-        ratings.select(F.inline(ends))
-        .groupBy("kind", "id")
-        .agg(F.count("*").alias("n_train"), F.ceil(F.count("*") / limits.ROWS_PER_KEY.of(ratings)).alias("n_clones"))
-        .withColumn("clone", F.explode(F.sequence(F.lit(0), F.col("n_clones") - 1)))
-        .withColumn("lane", F.pmod(F.hash("id") + F.col("clone"), F.lit(_MOST_BLOCKS)))
-        .withColumn("number", place * _MOST_BLOCKS + F.col("lane"))
-    )
-    totals = {"last_number": F.max("number"), "n_cloned": F.count_if(F.col("clone") == 1)}
-    return materialize_observed(clones.drop("lane"), "ids", **totals)
-
-
-def _n_blocks(n_ratings: int) -> int:
-    """A power of two. Blocks exchange factors pairwise, so their number grows with the root of the ratings."""
-    return min(_MOST_BLOCKS, 1 << math.isqrt(n_ratings // _RATINGS_PER_BLOCK_PAIR).bit_length())
-
-
-def _fit_clones(
-    ratings: DataFrame, clones: DataFrame, has_clones: bool, n_blocks: int, settings: AlsSettings
-) -> DataFrame:
-    """Run MLlib on renumbered ratings. Returns each id's first clone, as (kind, id, n_train, factors)."""
-    numbered = ratings
-    for kind, key in _SIDES.items():
-        numbers = _side(clones, kind, "clone", F.col("number").alias(kind))
-        if has_clones:
-            cloned = _side(clones.where(F.col("clone") == 1), kind, "n_clones")
-            clone = F.pmod(F.xxhash64("user_id", "movie_id"), F.coalesce("n_clones", F.lit(1)))
-            numbered = numbered.join(broadcast_if_small(cloned), key, "left").withColumn("clone", clone)
-            numbered = numbered.join(broadcast_if_small(numbers), [key, "clone"]).drop("clone", "n_clones")
-        else:
-            numbered = numbered.join(broadcast_if_small(numbers.drop("clone")), key)
-
-    ensure_checkpoint_dir(ratings.sparkSession)
-    fitted = ALS(
-        userCol="user",
-        itemCol="movie",
-        rank=settings.rank,
-        maxIter=settings.iterations - int(has_clones),
-        regParam=settings.regularization,
-        nonnegative=settings.nonnegative,
-        implicitPrefs=settings.implicit,
-        seed=settings.seed,
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-        checkpointInterval=5,
-    ).fit(numbered)
-    factors = fitted.userFactors.select(F.lit("user"), "id", "features").union(
-        fitted.itemFactors.select(F.lit("movie"), "id", "features")
-    )
-    factors = factors.toDF("kind", "number", "factors").join(clones.where(F.col("clone") == 0), ["kind", "number"])
-    return materialize(factors.select("kind", "id", "n_train", "factors"), "factors")
-
-
-def _iterate(ratings: DataFrame, movies: DataFrame, settings: AlsSettings, n_iterations: int) -> FactorModel:
-    solver = FactorSolver(ratings, settings)
-    with solver if n_iterations > 1 else nullcontext():
-        for _ in range(n_iterations):
-            users = materialize(solver.users(movies).drop("squared_error", "loss"), "user-factors")
-            movies = materialize(solver.movies(users).drop("squared_error", "loss"), "movie-factors")
-    return FactorModel(users, movies, settings)
-
-
-def _side(rows: DataFrame, kind: str, *columns: Column | str) -> DataFrame:
-    return rows.where(F.col("kind") == kind).select(F.col("id").alias(_SIDES[kind]), *columns)

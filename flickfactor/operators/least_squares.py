@@ -1,25 +1,32 @@
 """One half of an ALS iteration as a Spark job: the best factors of one side while the other side is held still.
 
-MLlib cannot start from given factors, and it keeps all ratings of an id in one task. This solver serves the jobs that
-need more: folding in users, resuming, updating online, and fitting ids too hot for one task. An id's least-squares
-problem depends only on sums over its ratings, so a hot id is summed wherever its rows lie.
+MLlib cannot start from given factors, and it keeps all ratings of an id in one task. An id's least-squares
+problem depends only on sums over its ratings, so here a hot id is summed wherever its rows lie. Sizes decide only how
+the fixed factors reach the ratings, by broadcast or by a join, and in how many shares a sum is taken.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flickfactor import limits
 from flickfactor.functions.arrays import run_starts, to_lists, to_matrix
 from flickfactor.functions.linalg import solve_nonnegative
 from flickfactor.functions.ratings import PAIR
-from flickfactor.operators.joins import RepeatedLookup, fits_broadcast, join_lookup
+from flickfactor.operators.joins import RepeatedLookup, join_lookup
 from flickfactor.operators.model import AlsSettings
+from flickfactor.sources.scratch import materialize
 
 _SOLVED = "id bigint, n_train bigint, factors array<float>, squared_error double, loss double"
+_BYTES_PER_ID = 24
+_LEAST_RATINGS_PER_TASK = 30_000
+# Doubles cannot solve a system whose sums outweigh its regularisation by more than this.
+_WORST_CONDITION = 1e15
 _Sums = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
@@ -29,15 +36,15 @@ class FactorSolver:
     Results have the id, ``n_train`` and ``factors``. For explicit ratings, ``squared_error`` and ``loss`` are the id's
     share of the model's totals. Ratings whose other id has no factors are ignored.
 
-    To solve many times, use it as a context manager. It then caches the shuffled ratings, and a step against factors
-    that can be broadcast needs no shuffle at all.
+    To alternate between the sides, use it as a context manager, and give it factors only for ids that have ratings. It
+    then caches the shuffled ratings, and computes the factors that it is given just once, which cuts their lineage.
     """
 
     def __init__(self, ratings: DataFrame, settings: AlsSettings):
         self._ratings = settings.counted(ratings)
         self._settings = settings
         self._by = {key: RepeatedLookup(self._ratings, key) for key in PAIR}
-        self._cache: dict[str, DataFrame] | None = None
+        self._cache: dict[str, tuple[DataFrame, DataFrame]] | None = None
 
     def __enter__(self) -> "FactorSolver":
         self._cache = {}
@@ -46,8 +53,8 @@ class FactorSolver:
     def __exit__(self, *_) -> None:
         for lookup in self._by.values():
             lookup.close()
-        for rows in self._cache.values():
-            rows.unpersist()
+        for ordinary, _ in self._cache.values():
+            ordinary.unpersist()
         self._cache = None
 
     def users(self, movie_factors: DataFrame) -> DataFrame:
@@ -59,11 +66,22 @@ class FactorSolver:
         return self._solve("movie_id", "user_id", user_factors)
 
     def _solve(self, key: str, other: str, fixed: DataFrame) -> DataFrame:
-        settings, hot = self._settings, self._by[key].hot
+        settings, hot, fixed, shared = self._settings, self._by[key].hot, fixed.select(other, "factors"), None
+        if self._cache is not None and self._fits_broadcast(other):
+            table = fixed.toArrow().combine_chunks()
+            shared = fixed.sparkSession.sparkContext.broadcast(table)
+            fixed = fixed.sparkSession.createDataFrame(table) if settings.implicit else None
+            ordinary, of_hot_ids = self._grouped_once(key, other)
+        else:
+            fixed = fixed if self._cache is None else materialize(fixed, "factors")
+            joined = join_lookup(self._ratings, fixed, other) if self._cache is None else self._by[other].join(fixed)
+            ordinary, of_hot_ids = hot.separate(joined)
+            ordinary = ordinary.repartition(key).sortWithinPartitions(key, other)
         background = _gram_matrix(fixed, settings.rank) if settings.implicit else 0.0
         solve = partial(_solutions, settings=settings, background=background)
 
         def sum_ratings(batches: Iterator[pa.RecordBatch]) -> _Sums:
+            batches = batches if shared is None else _with_factors(batches, shared.value, other)
             return _per_id((np.asarray(batch[key]), _moments(batch, settings.implicit)) for batch in batches)
 
         def sum_shares(batches: Iterator[pa.RecordBatch]) -> _Sums:
@@ -72,8 +90,7 @@ class FactorSolver:
         def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (pa.record_batch({"id": ids, "sums": to_lists(sums)}) for ids, sums in sum_ratings(batches))
 
-        ordinary, of_hot_ids = self._with_factors(key, other, fixed.select(other, "factors"))
-        solved = ordinary.drop(other).mapInArrow(lambda batches: solve(sum_ratings(batches)), _SOLVED)
+        solved = ordinary.mapInArrow(lambda batches: solve(sum_ratings(batches)), _SOLVED)
         if hot.count:
             solved = solved.union(
                 of_hot_ids.sortWithinPartitions(key)
@@ -84,24 +101,22 @@ class FactorSolver:
             )
         return solved.withColumnRenamed("id", key)
 
-    def _with_factors(self, key: str, other: str, fixed: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The ratings beside the other side's factors: those of ordinary ids, grouped by id, and those of hot ids."""
+    @cached_property
+    def _counts(self) -> dict[str, int]:
+        distinct_ids = (F.count_distinct(key).alias(key) for key in PAIR)
+        return self._ratings.agg(F.count("*").alias("ratings"), *distinct_ids).first().asDict()
 
-        def grouped(rows: DataFrame) -> DataFrame:
-            return rows.repartition(key).sortWithinPartitions(key, other)
+    def _fits_broadcast(self, key: str) -> bool:
+        return self._counts[key] * (_BYTES_PER_ID + 4 * self._settings.rank) <= limits.BROADCAST_BYTES.of(self._ratings)
 
-        hot = self._by[key].hot
-        if self._cache is None:
-            ordinary, of_hot_ids = hot.separate(join_lookup(self._ratings, fixed, other))
-        elif fits_broadcast(fixed):
-            ordinary, of_hot_ids = hot.separate(self._ratings)
-            if key not in self._cache:
-                self._cache[key] = grouped(ordinary).persist()
-            ordinary, of_hot_ids = (rows.join(F.broadcast(fixed), other) for rows in (self._cache[key], of_hot_ids))
-        else:
-            ordinary, of_hot_ids = hot.separate(self._by[other].join(fixed))
-        # Spark leaves out the shuffle and the sort for rows that already lie this way.
-        return grouped(ordinary), of_hot_ids
+    def _grouped_once(self, key: str, other: str) -> tuple[DataFrame, DataFrame]:
+        """The ratings of ordinary ids, grouped by id and cached, and those of hot ids."""
+        if key not in self._cache:
+            n_ratings = self._counts["ratings"]
+            n_tasks = min(limits.tasks_for(self._ratings, n_ratings), n_ratings // _LEAST_RATINGS_PER_TASK + 1)
+            ordinary, of_hot_ids = self._by[key].hot.separate(self._ratings)
+            self._cache[key] = ordinary.repartition(n_tasks, key).sortWithinPartitions(key, other).persist(), of_hot_ids
+        return self._cache[key]
 
 
 def starting_factors(ratings: DataFrame, settings: AlsSettings) -> DataFrame:
@@ -119,12 +134,21 @@ def _gram_matrix(fixed: DataFrame, rank: int) -> np.ndarray:
     return np.array([row[1:] for row in sorted(rows.collect())] or 0.0)
 
 
+def _with_factors(batches: Iterator[pa.RecordBatch], fixed: pa.Table, key: str) -> Iterator[pa.RecordBatch]:
+    """The ratings whose ``key`` has broadcast factors, with those."""
+    ids, factors = pd.Index(fixed[key].to_numpy()), fixed["factors"].combine_chunks()
+    for batch in batches:
+        places = ids.get_indexer(np.asarray(batch[key]))
+        if (known := places >= 0).any():
+            yield batch.filter(known).append_column("factors", factors.take(places[known]))
+
+
 def _moments(batch: pa.RecordBatch, implicit: bool) -> np.ndarray:
-    """Each rating's terms of the normal equations: the outer product, the target, the squared rating and a count."""
-    factors, ratings = to_matrix(batch["factors"]), np.asarray(batch["rating"])[:, None]
+    """Each rating's terms of the normal equations: half the outer product, the target, its own square and a count."""
+    factors, ratings = np.ascontiguousarray(to_matrix(batch["factors"]).T), np.asarray(batch["rating"])
     weighted, targets = (factors * ratings, ratings + 1) if implicit else (factors, ratings)
-    outer = np.einsum("ni,nj->nij", weighted, factors).reshape(len(factors), -1)
-    return np.hstack([outer, factors * targets, ratings**2, np.ones_like(ratings)])
+    outer = (weighted[row] * factors[row:] for row in range(len(factors)))
+    return np.vstack([*outer, factors * targets, ratings**2, np.ones_like(ratings)]).T
 
 
 def _per_id(batches: _Sums) -> _Sums:
@@ -146,9 +170,13 @@ def _per_id(batches: _Sums) -> _Sums:
 
 def _solutions(batches: _Sums, settings: AlsSettings, background: np.ndarray | float) -> Iterator[pa.RecordBatch]:
     rank, penalty = settings.rank, settings.regularization
+    cells = np.zeros((rank, rank), np.int64)
+    cells[np.triu_indices(rank)] = np.arange(rank * (rank + 1) // 2)
     for ids, sums in batches:
-        grams = sums[:, : rank * rank].reshape(-1, rank, rank)
-        targets, squares, counts = sums[:, rank * rank : -2], sums[:, -2], sums[:, -1]
+        grams = np.ascontiguousarray(sums).take(np.maximum(cells, cells.T), axis=1)
+        targets, squares, counts = sums[:, -rank - 2 : -2], sums[:, -2], sums[:, -1]
+        if not (is_sound := np.einsum("nii->n", grams) + squares <= _WORST_CONDITION * penalty * counts).all():
+            raise ValueError(f"the fit collapses at id {ids[~is_sound][0]}: a rating nearby is far too large")
         systems = grams + background + penalty * counts[:, None, None] * np.eye(rank)
         if settings.nonnegative:
             factors = solve_nonnegative(systems, targets)

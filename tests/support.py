@@ -22,7 +22,7 @@ from flickfactor import limits
 from flickfactor.sources import schemas
 from flickfactor.stores.journal import Journal
 
-# With these, a few hundred rows take the paths meant for huge data: salted joins, common terms, cells and clones.
+# With these, a few hundred rows take the paths meant for huge data: salted joins, common terms, cells and shards.
 TINY_LIMITS = {
     limits.BROADCAST_BYTES.key: 0,
     limits.ROWS_PER_KEY.key: 40,
@@ -40,6 +40,8 @@ _capturing_output = threading.Lock()
 
 def sample_data(scale: str) -> str:
     """The folder of generated tables at a scale such as 'sf0.001'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -1,9 +1,10 @@
-"""Fitting the factor model, by MLlib and by the distributed solver."""
+"""Fitting the factor model."""
 
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from flickfactor import limits
@@ -12,7 +13,7 @@ from flickfactor.operators.least_squares import FactorSolver
 from flickfactor.operators.model import AlsSettings
 from tests import brute_force
 from tests.brute_force import Factors
-from tests.support import configured, frame, tuples
+from tests.support import TINY_LIMITS, configured, frame, tuples
 
 RATINGS = "user_id bigint, movie_id bigint, rating double"
 
@@ -48,15 +49,36 @@ def test_fit_is_as_good_as_an_independent_one_and_ends_on_an_exact_step(spark, t
     assert max(factors.loss(train) for factors in again) > 0.9999 * fitted.loss(train)
 
 
-def test_the_solver_alone_fits_as_well_as_mllib(spark, tastes):
-    train, test = tastes
-    by_mllib = Factors.of_rows(tuples(als.fit(as_frame(spark, train)).factors()))
-    with configured(spark, {limits.MLLIB_RATINGS.key: 1}):
-        by_solver = Factors.of_rows(tuples(als.fit(as_frame(spark, train)).factors()))
+def test_fit_is_as_good_as_that_of_mllib(spark, tastes):
+    train, test = ({(user >> 32, movie >> 33): stars for (user, movie), stars in side.items()} for side in tastes)
+    mllib = ALS(userCol="user_id", itemCol="movie_id", nonnegative=True, seed=42, numUserBlocks=1, numItemBlocks=1)
+    fitted = mllib.fit(as_frame(spark, train))
+    sides = (tuples(side) for side in (fitted.userFactors, fitted.itemFactors))
+    by_mllib = Factors(*({key: np.array(factors) for key, factors in side} for side in sides))
+    by_solver = Factors.of_rows(tuples(als.fit(as_frame(spark, train)).factors()))
     assert by_solver.loss(train) < 1.05 * by_mllib.loss(train)
     assert brute_force.rms(by_solver.errors(test)) < 1.1 * brute_force.rms(by_mllib.errors(test))
 
 
+@pytest.mark.parametrize("implicit", [False, True])
+def test_size_limits_do_not_change_the_scores(spark, tastes, implicit):
+    train, test = tastes
+
+    def errors(session_settings: dict) -> list[float]:
+        with configured(spark, session_settings):
+            model = als.fit(as_frame(spark, train), AlsSettings(iterations=3, implicit=implicit))
+            return Factors.of_rows(tuples(model.factors())).errors(train | test)
+
+    usual = errors({})
+    for session_settings in (TINY_LIMITS, {limits.ROWS_PER_KEY.key: 40}):
+        assert errors(session_settings) == pytest.approx(usual, abs=1e-5)
+
+
+def test_a_rating_that_would_wipe_out_the_model_fails_the_fit(spark, tastes):
+    with pytest.raises(Exception, match="the fit collapses at id 7"):
+        als.fit(as_frame(spark, tastes[0] | {(7, 0): 1e30}))
+
+
 def test_fit_ignores_row_order_and_partitioning(spark, tastes):
     train, test = tastes
     first = Factors.of_rows(tuples(als.fit(as_frame(spark, train)).factors()))
