@@ -1,44 +1,49 @@
 """Joins that stay balanced when one key, such as the most popular movie, holds a large share of the rows."""
 
-import operator
 from collections.abc import Mapping, Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from flickfactor import limits
-from flickfactor.sources.scratch import materialize_counted
+from flickfactor.functions.sizes import row_bytes
+from flickfactor.sources.scratch import materialize_counted, recorded_bytes
 
 PAGE_ROWS = 512
 
-_ROW_OVERHEAD_BYTES = 16
-_FIELD_BYTES = 8
+# How far below the limit the sources of some rows must lie for the rows to pass without being measured.
+_SAFETY_FACTOR = 4
 _SIGHTINGS_PER_SHARD = 1000
 
 
 def measured_bytes(rows: DataFrame) -> int:
     """The uncompressed size of ``rows``, measured by a Spark job rather than estimated from file sizes."""
-    sizes = (_value_bytes(F.col(field.name), field.dataType) for field in rows.schema)
-    return rows.agg(F.sum(reduce(operator.add, sizes, F.lit(_ROW_OVERHEAD_BYTES)))).first()[0] or 0
+    return rows.agg(F.sum(row_bytes(rows.schema))).first()[0] or 0
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are small enough to be copied to every executor.
+    """Whether ``rows`` are small enough, uncompressed, to be copied to every executor.
 
-    Rows that pass Spark's own check, against ``spark.sql.autoBroadcastJoinThreshold``, would be broadcast unasked, so
-    no job is spent on them. All others are measured.
+    Scratch tables record their true size as they are written. Rows that come only from tiny ones, and that Spark does
+    not expect to multiply, pass without a job. All others are measured.
     """
     limit = limits.BROADCAST_BYTES.of(rows)
-    planned_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    spark_limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return planned_bytes <= min(limit, spark_limit) or measured_bytes(rows) <= limit
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * _SAFETY_FACTOR <= limit:
+        source_bytes = recorded_bytes(rows)
+        if source_bytes is not None and source_bytes * _SAFETY_FACTOR <= limit:
+            return True
+    return limit > 0 and measured_bytes(rows) <= limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark ``rows`` for broadcast if they pass the size check. For joins whose keys are not skewed."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    """Mark ``rows`` for broadcast if they pass the size check, or else for a shuffle. For keys that are not skewed."""
+    return F.broadcast(rows) if fits_broadcast(rows) else shuffled(rows)
+
+
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting a join side because its compressed files look small."""
+    return rows.hint("merge")
 
 
 def join_lookup(
@@ -94,8 +99,8 @@ class HotKeys:
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """A shuffle join in which each shard of a hot key meets its own copy of that key's ``lookup`` rows."""
         if not self.count:
-            return rows.join(lookup, self._keys, how)
-        return self.deal(rows).join(self.repeat(lookup), [*self._keys, self.SHARD], how).drop(self.SHARD)
+            return rows.join(shuffled(lookup), self._keys, how)
+        return self.deal(rows).join(shuffled(self.repeat(lookup)), [*self._keys, self.SHARD], how).drop(self.SHARD)
 
     def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, and the rows of hot keys."""
@@ -136,7 +141,7 @@ class RepeatedLookup:
             dealt = self.hot.deal(self._rows) if self.hot.count else self._rows
             self._spread = dealt.repartition(*keys).sortWithinPartitions(*keys).persist()
         repeated = self.hot.repeat(lookup) if self.hot.count else lookup
-        return self._spread.join(repeated, keys, how).drop(HotKeys.SHARD)
+        return self._spread.join(shuffled(repeated), keys, how).drop(HotKeys.SHARD)
 
     def close(self) -> None:
         """Release the cache."""
@@ -170,20 +175,3 @@ def join_pages(
 def n_pages(group_size: Column) -> Column:
     """How many pages :func:`paged` uses for a key with this many rows."""
     return F.ceil(group_size / PAGE_ROWS)
-
-
-def _value_bytes(value: Column, kind: T.DataType) -> Column:
-    if isinstance(kind, (T.StringType, T.BinaryType)):
-        return F.coalesce(F.octet_length(value), F.lit(0)) + _FIELD_BYTES
-    if isinstance(kind, T.StructType):
-        return reduce(operator.add, (_value_bytes(value[f.name], f.dataType) for f in kind), F.lit(_FIELD_BYTES))
-    if isinstance(kind, T.ArrayType):
-        start = F.lit(_FIELD_BYTES).cast("long")
-        total = F.aggregate(value, start, lambda so_far, element: so_far + _value_bytes(element, kind.elementType))
-        return F.coalesce(total, start)
-    if isinstance(kind, T.MapType):
-        keys = _value_bytes(F.map_keys(value), T.ArrayType(kind.keyType))
-        return keys + _value_bytes(F.map_values(value), T.ArrayType(kind.valueType))
-    if isinstance(kind, T.AtomicType):
-        return F.lit(_FIELD_BYTES)
-    raise TypeError(f"cannot measure a column of type {kind.simpleString()}")

@@ -13,12 +13,17 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from flickfactor.functions.sizes import row_bytes
 from flickfactor.session import is_single_machine
 from flickfactor.sources.files import Location, OwnFolder, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_BYTES = "_bytes"
+
 _run_folders: dict[tuple[str, str], OwnFolder] = {}
+# What was observed while each table was written, by the names of its parent folder and its own.
+_observed: dict[str, dict[str, Observation]] = {}
 _scope_folder: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -46,21 +51,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope_folder.reset(token)
+        _observed.pop(posixpath.basename(folder.uri), None)
         folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return them as a scratch table."""
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, label, {})[0]
 
 
 def materialize_observed(rows: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict]:
     """:func:`materialize`, also returning aggregates over all rows that are gathered during the write."""
-    observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
-    return materialize(observed, label), observation.get
+    table, observation = _store(rows, label, aggregates)
+    return table, {name: value for name, value in observation.get.items() if name in aggregates}
 
 
 def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
@@ -69,10 +72,22 @@ def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     return table, seen["n"]
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Let MLlib cut the lineage of its iterations, which it does only if the context has a checkpoint folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(_run_folder(spark).uri)
+def recorded_bytes(rows: DataFrame) -> int | None:
+    """The uncompressed size of the scratch tables that ``rows`` read, or None if they read any other file, or none."""
+    folders = {tuple(file.split("/")[-3:-1]) for file in rows.inputFiles()}
+    observations = [_observed.get(parent, {}).get(name) for parent, name in folders]
+    if not observations or None in observations:
+        return None
+    return sum(observation.get[_BYTES] or 0 for observation in observations)
+
+
+def _store(rows: DataFrame, label: str, aggregates: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    path, observation = scratch_path(rows.sparkSession, label), Observation()
+    aggregates = {**aggregates, _BYTES: F.sum(row_bytes(rows.schema))}
+    rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())).write.parquet(path)
+    parent, name = path.split("/")[-2:]
+    _observed.setdefault(parent, {})[name] = observation
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation
 
 
 def _current_folder(spark: SparkSession) -> OwnFolder:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from flickfactor import limits
 from flickfactor.operators.joins import HotKeys, RepeatedLookup, join_lookup, measured_bytes, paged
 from flickfactor.operators.ranking import best_first, running_total, same_list_for_all, top_k, with_position
+from flickfactor.sources.scratch import materialize, recorded_bytes
 from tests.support import assert_same_rows, configured, frame, plan_of, tuples
 
 
@@ -42,6 +43,22 @@ def test_only_a_side_within_the_limit_is_broadcast(spark, skewed, lookup):
             assert ("BroadcastHashJoin" in plan_of(join_lookup(skewed, lookup, "key"))) == is_broadcast
 
 
+def test_a_side_that_is_small_only_on_disk_is_not_broadcast(spark, skewed, tmp_path):
+    titles = spark.range(2000, numPartitions=1).select(F.col("id").alias("key"), F.lit("x" * 2000).alias("title"))
+    titles.write.parquet(str(tmp_path / "titles"))
+    assert sum(file.stat().st_size for file in (tmp_path / "titles").iterdir()) < 50_000
+    with configured(spark, {limits.BROADCAST_BYTES.key: 1 << 20}):
+        for side in (spark.read.parquet(str(tmp_path / "titles")), materialize(titles, "titles")):
+            joined = join_lookup(skewed, side, "key", "left")
+            assert len(joined.collect()) == 900
+            assert "Broadcast" not in plan_of(joined)
+
+
+def test_scratch_tables_know_their_true_size(lookup):
+    assert recorded_bytes(materialize(lookup, "lookup").select("key")) == measured_bytes(lookup)
+    assert recorded_bytes(lookup) is None
+
+
 def test_measured_size_counts_nested_text(spark):
     nested = frame(spark, [([{"name": "x" * 5000}] * 3,), (None,)], "cast array<struct<name: string>>")
     assert 15_000 < measured_bytes(nested) < 15_500
