@@ -1,6 +1,7 @@
 """CSV in and out: typed reads, numbered lines for validation, and outputs that read back without loss."""
 
 import uuid
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,14 +21,25 @@ _READ_DIALECT = {**_DIALECT, "charToEscapeQuoteEscaping": '"'}
 # A file whose fields may hold line breaks is read by one task, so none is allowed to grow large.
 _ROWS_PER_FILE = 2_000_000
 
+# Session settings, both false by default: whether quoted fields may hold line breaks, which has each file read by one
+# task, and whether to go on despite broken records.
+MULTI_LINE_SETTING = "spark.flickfactor.csv.multiLine"
+LENIENT_SETTING = "spark.flickfactor.csv.lenient"
+
+_BROKEN = "_broken_record"
+
 
 def read_csv(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
-    """CSV files that share a header. A value that does not fit its type is null.
+    """CSV files that share a header.
 
     Columns are found by name, in either spelling of :data:`.schemas.CSV_NAMES`, so their order is free and further
     columns are ignored. Without a schema all columns are kept and their types are guessed, in an extra pass.
+
+    With a schema, that pass counts the records with a wrong number of fields or a value that does not fit its type, and
+    raises ValueError if there are any. Under :data:`LENIENT_SETTING` it warns instead, and such values are null.
     """
-    reader = spark.read.options(**_READ_DIALECT, enforceSchema=False)
+    multi_line = spark.conf.get(MULTI_LINE_SETTING, "false")
+    reader = spark.read.options(**_READ_DIALECT, enforceSchema=False, multiLine=multi_line)
     own_names = {csv_name: name for name, csv_name in CSV_NAMES.items()}
     if schema is None:
         return reader.csv(path, inferSchema=True).withColumnsRenamed(own_names)
@@ -38,7 +50,10 @@ def read_csv(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
     if missing := set(declared.names) - set(names) - OPTIONAL_IN_CSV:
         raise ValueError(f"the header of {path} lacks {sorted(CSV_NAMES.get(name, name) for name in missing)}")
     types = (declared[name].dataType if name in declared.names else StringType() for name in names)
-    return reader.csv(path, schema=StructType(list(map(StructField, header, types)))).toDF(*names).to(declared)
+    fields = list(map(StructField, header, types))
+    checked = reader.csv(path, StructType(fields.copy()).add(_BROKEN, "string"), columnNameOfCorruptRecord=_BROKEN)
+    _refuse_broken_records(checked, path)
+    return reader.csv(path, StructType(fields)).toDF(*names).to(declared)
 
 
 def write_csv(rows: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> str:
@@ -79,3 +94,15 @@ def number_lines(lines: DataFrame) -> DataFrame:
     shifts = splits.select(*split, (last_no - F.col("last_id")).alias("shift"))
     line_no = (F.col("line_id") + F.col("shift")).alias("line_no")
     return lines.join(shifts, split).select("line_id", "file_name", line_no, "line_text")
+
+
+def _refuse_broken_records(records: DataFrame, path: str) -> None:
+    # The reader checks only the columns that are used, so the example takes all of them.
+    example = F.min_by(F.struct("*"), _BROKEN)
+    n_broken, first = records.where(F.col(_BROKEN).isNotNull()).agg(F.count("*"), example).first()
+    if not n_broken:
+        return
+    problem = f"{path} has {n_broken} broken records, such as {first[_BROKEN][:200]!r}"
+    if records.sparkSession.conf.get(LENIENT_SETTING, "false").lower() != "true":
+        raise ValueError(f"{problem}; see the settings {MULTI_LINE_SETTING} and {LENIENT_SETTING}")
+    warnings.warn(problem, stacklevel=3)

@@ -13,12 +13,30 @@ TEXTS = [None, "", " ", ' "quoted", ', "back\\slash\\", "two\nlines\r\n", "\r",
 
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
-    (tmp_path / "ratings.csv").write_text("rating,note, movie_id,userId\n4.5,fine,2,8589934592\nhigh,,3,1\n")
+    (tmp_path / "ratings.csv").write_text("rating,note, movie_id,userId\n4.5,fine,2,8589934592\n,,3,1\n")
     rows = tables.read_input(spark, str(tmp_path), schemas.RATINGS)
     assert rows.columns == ["user_id", "movie_id", "rating", "rated_at"]
     assert_same_rows(rows, [(2**33, 2, 4.5, None), (1, 3, None, None)])
 
 
+def test_broken_records_are_counted_and_refused_unless_that_is_waived(spark, tmp_path):
+    (tmp_path / "ratings.csv").write_text("userId,movieId,rating\n1,2,4.5\n1,3,high\n1,4\n1,5,2,9\n")
+    with pytest.raises(ValueError, match="has 3 broken records, such as '1,3,high'"):
+        tables.read_input(spark, str(tmp_path), schemas.RATINGS)
+    with configured(spark, {csv_files.LENIENT_SETTING: True}), pytest.warns(match="has 3 broken records"):
+        rows = tables.read_input(spark, str(tmp_path), schemas.RATINGS).select("movie_id", "rating")
+    assert_same_rows(rows, [(2, 4.5), (3, None), (4, None), (5, 2.0)])
+
+
+def test_a_quoted_line_break_is_refused_or_read_whole(spark, tmp_path):
+    movies = [(1, "Two\nLines", "Noir", "Ana Orr", "Bo Pike")]
+    path = csv_files.write_csv(frame(spark, movies, schemas.MOVIES), str(tmp_path), "movies")
+    with pytest.raises(ValueError, match="has 2 broken records"):
+        tables.read_input(spark, path, schemas.MOVIES)
+    with configured(spark, {csv_files.MULTI_LINE_SETTING: True}):
+        assert_same_rows(tables.read_input(spark, path, schemas.MOVIES), movies)
+
+
 def test_csv_without_a_needed_column_is_refused(spark, tmp_path):
     (tmp_path / "ratings.csv").write_text("1,2,4.5,0\n")
     with pytest.raises(ValueError, match=r"lacks \['movieId', 'rating', 'userId'\]"):
