@@ -1,7 +1,8 @@
 """Neighbourhood collaborative filtering: movies are alike when the same users rate them alike.
 
 A movie is a sparse vector over users. Multiplying those vectors costs the square of each user's number of ratings, so
-the busiest users are treated as common terms: they still count in full, but through bounds.
+the busiest users are treated as common terms: they still count in full, but through bounds. Fairly busy users who rated
+much the same movies are multiplied as dense tiles, which form each pair of movies once for all of them.
 """
 
 import math
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from flickfactor import limits
 from flickfactor.functions.numeric import ratio, rounded
 from flickfactor.operators.frames import sum_by
-from flickfactor.operators.joins import join_lookup, join_pages, paged
+from flickfactor.operators.joins import HotKeys, join_lookup, join_pages, paged
 from flickfactor.operators.ranking import best_first, top_k
 from flickfactor.operators.search import minhash
 from flickfactor.operators.search.common_terms import MATCH, CommonTerms
@@ -49,18 +50,22 @@ def predict(train: DataFrame, pairs: DataFrame, k: int = 20) -> DataFrame:
     asked = join_lookup(pairs.select("user_id", "movie_id"), activity, "user_id")
 
     ordinary = vectors.where(~is_busy)
-    entries = ordinary.select("movie_id", "user_id", "weight")
-    sides = (entries.toDF(key, "term", "weight") for key in MATCH)
-    # A product is the same in both directions, so it is worked out and looked up with the lower id first.
-    products = InvertedIndex(*sides, most_ratings).pairs().where(F.col("query_id") <= F.col("item_id"))
-    products = materialize(products.select(*MATCH, "score"), "products")
+
+    def products_of(queries: DataFrame) -> DataFrame:
+        sides = (side.select("movie_id", "user_id", "weight") for side in (queries, ordinary))
+        named = (side.toDF(key, "term", "weight") for key, side in zip(MATCH, sides, strict=True))
+        return InvertedIndex(*named, most_ratings).pairs().select(*MATCH, "score")
+
+    # A product is the same in both directions, so it is worked out and looked up with the lower id first. Products flow
+    # straight into the join, and are never stored.
+    products = products_of(ordinary).where(F.col("query_id") <= F.col("item_id"))
     ends = {"query_id": F.least("movie_id", "rated_id"), "item_id": F.greatest("movie_id", "rated_id")}
     candidates = _with_own_movies(asked.where(~is_busy), ordinary).withColumns(ends)
-    candidates = join_lookup(candidates, products, MATCH).drop(*MATCH)
+    candidates = HotKeys(candidates, MATCH).join(candidates, products).drop(*MATCH)
     if seen["n_busy"]:
-        reverse = products.where(F.col("query_id") != F.col("item_id")).select("item_id", "query_id", "score")
-        both_ways = products.union(reverse).toDF("movie_id", "rated_id", "score")
-        neighbours = _with_busy_users(candidates, both_ways, asked, vectors, is_busy, k)
+        asked_by_busy = join_lookup(ordinary, asked.where(is_busy).select("movie_id"), "movie_id", "left_semi")
+        resemblances = products_of(asked_by_busy).toDF("movie_id", "rated_id", "score")
+        neighbours = _with_busy_users(candidates, resemblances, asked, vectors, is_busy, k)
     else:
         neighbours = top_k(candidates, ["user_id", "movie_id"], best_first("score", "rated_id"), k)
 

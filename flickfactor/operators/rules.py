@@ -15,6 +15,8 @@ from flickfactor.operators.frames import stack, sum_by
 from flickfactor.operators.joins import join_lookup
 from flickfactor.sources.scratch import materialize, materialize_observed
 
+_STRETCHES_PER_TASK = 16
+
 
 def liked_together(
     likes: DataFrame, min_users: int = 20, one_user_in: int = 1000, min_confidence: float = 0.5
@@ -56,7 +58,7 @@ def _larger_sets(baskets: DataFrame, needed: int) -> Iterator[DataFrame]:
         branches, seen = materialize_observed(branches, "branches", n_tries=F.sum(F.pow(F.size("rest"), 2) / 2))
         if not seen["n_tries"]:
             return
-        grown = _grown(branches.repartition(limits.tasks_for(branches, seen["n_tries"]), "movies", "rest"))
+        grown = grow_branches(branches, seen["n_tries"])
         tried = sum_by(grown.select("movies", F.explode("rest").alias("added"), "n_users"), ["movies", "added"])
         found = materialize(tried.where(F.col("n_users") >= needed), "sets")
         yield found.select(F.sort_array(F.array_append("movies", F.col("added"))).alias("movies"), "n_users")
@@ -66,8 +68,18 @@ def _larger_sets(baskets: DataFrame, needed: int) -> Iterator[DataFrame]:
         branches = branches.select("movies", F.array_intersect("rest", "added").alias("rest"), "n_users")
 
 
-def _grown(branches: DataFrame) -> DataFrame:
-    """Move each movie of the rest into the set in turn, keeping only the movies after it."""
-    steps = branches.select("*", F.posexplode("rest").alias("place", "added"))
+def grow_branches(branches: DataFrame, n_tries: float) -> DataFrame:
+    """Move each movie of the rest into the set in turn, keeping only the movies after it.
+
+    A long rest is first cut into stretches that go to different tasks, so one user's pairs are made in many places.
+    """
+    stretch = F.ceil(limits.PAIRS_PER_TASK.of(branches) / _STRETCHES_PER_TASK / F.size("rest")).cast("int")
+    stretches = (
+        branches.withColumn("stretch", stretch)
+        .withColumn("first", F.explode(F.sequence(F.lit(1), F.size("rest") - 1, "stretch")))
+        .withColumn("rest", F.slice("rest", "first", F.size("rest")))
+        .repartition(limits.tasks_for(branches, n_tries), "movies", "rest")
+    )
+    steps = stretches.select("*", F.posexplode(F.slice("rest", 1, "stretch")).alias("place", "added"))
     later = F.slice("rest", F.col("place") + 2, F.size("rest"))
     return steps.select(F.array_append("movies", F.col("added")).alias("movies"), later.alias("rest"), "n_users")

@@ -6,6 +6,8 @@ A product is the two lengths times the cosine of the vectors' angle, so:
    once no further item is long enough to enter its list. For catalogs of ordinary size that is all, with no shuffle.
 2. The other items are grouped into cells by direction, and each cell into blocks by length. An unfinished query goes
    only to the blocks that could beat its list. Blocks that many queries visit are split over several tasks.
+
+In a search by cosine all lengths are equal and prune nothing, so it goes straight to the cells, its own cell first.
 """
 
 import math
@@ -21,15 +23,17 @@ from flickfactor import limits
 from flickfactor.functions import linalg
 from flickfactor.functions.arrays import to_entries, to_lists, to_matrix
 from flickfactor.functions.numeric import dot, euclidean_length
-from flickfactor.operators.frames import stack
+from flickfactor.operators.frames import bigint, stack
 from flickfactor.operators.joins import HotKeys, join_lookup, join_lookups
-from flickfactor.operators.ranking import top_k, with_position
+from flickfactor.operators.ranking import same_list_for_all, top_k, with_position
 from flickfactor.operators.search.copies import Copies
 from flickfactor.sources.scratch import materialize, materialize_counted, materialize_observed
 
 _QUERIES_PER_STEP = 2048
 _MOST_CELLS = 4096
 _CELLS_PER_BLOCK = 16
+_LISTS_PER_CELL = 4
+_BLOCK = ["cell", "block"]
 _LISTS = "item_ids array<bigint>, scores array<double>"
 
 
@@ -74,12 +78,30 @@ def nearest_by_cosine(vectors: DataFrame, k: int) -> DataFrame:
     """Each vector's ``k`` nearest others by cosine, in the form of :func:`top_products`. Zero vectors score 0."""
     scale = F.when(F.col("length") > 0, F.col("length")).otherwise(1.0)
     units = _with_length(vectors.toDF("id", "vector")).select("id", F.transform("vector", lambda x: x / scale))
-    units = materialize(units.toDF("id", "vector"), "directions")
-    others = top_products(units, units, k + 1).where(F.col("query_id") != F.col("item_id"))
+    units = materialize(_with_length(units.toDF("item_id", "vector")), "directions")
+    zeros = units.where(F.col("length") == 0).select(F.col("item_id").alias("query_id"), F.lit(0.0).alias("score"))
+    found = [same_list_for_all(zeros, units.select("item_id"), ["item_id"], k + 1)]
+    if not units.isEmpty():
+        found.insert(0, _Search(k + 1, 0.0, None).scan_blocks(*cosine_visits(units, k + 1)))
+    others = stack(found).where(F.col("query_id") != F.col("item_id")).select("query_id", "rank", "item_id", "score")
     clipped = others.withColumn("score", F.least("score", F.lit(1.0)))
     return top_k(clipped, ["query_id"], [F.desc("score"), "item_id"], k)
 
 
+def cosine_visits(units: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """The blocks in which each non-zero row of (item_id, vector, length) may find its ``k`` nearest, and their items.
+
+    A vector's ``k`` nearest in the first block of its own cell give the floor that other cells must be able to reach.
+    """
+    copies = Copies.find(units.select("item_id", F.col("vector").alias("signature")))
+    items, anchors = _into_blocks(copies.thin(units, k) if copies else units, _LISTS_PER_CELL * k)
+    queries = _with_cell(units.where(F.col("length") > 0), anchors).withColumnRenamed("item_id", "query_id")
+    at_home = queries.select("query_id", "vector", "cell").withColumns({"block": bigint(0), "floor": F.lit(-math.inf)})
+    floors = _Search(k, 0.0, None).scan_blocks(at_home, items).where(F.col("rank") == k)
+    floored = at_home.join(floors, "query_id", "left").withColumn("floor", F.coalesce("score", "floor"))
+    return _visits(floored.select("query_id", "vector", "floor", F.col("floor").alias("needed")), items, anchors), items
+
+
 @dataclass(frozen=True)
 class _Search:
     k: int
@@ -115,16 +137,16 @@ class _Search:
 
     def scan_cells(self, queries: DataFrame, items: DataFrame) -> DataFrame:
         """What the unfinished queries find in the blocks that they can reach."""
-        k, slack, keys = self.k, self.slack, ["cell", "block"]
-        items, anchors = _into_blocks(items)
-        blocks = items.groupBy(*keys).agg(F.max("length").alias("longest"), F.min("alignment").alias("alignment"))
-        blocks = materialize(blocks, "blocks")
-        visits = join_lookup(_reachable_cells(queries, anchors, blocks), blocks, "cell")
-        visits = visits.where(F.col("longest") >= F.col("needed")).select(*keys, "query_id", "vector", "floor")
+        items, anchors = _into_blocks(items, limits.VECTORS_PER_BLOCK.of(items) / _CELLS_PER_BLOCK)
         banned = None
         if self.excluded is not None:
             banned = join_lookup(self.excluded, queries.select("query_id"), "query_id", "left_semi")
-            banned = join_lookup(banned, items.select("item_id", *keys), "item_id")
+            banned = join_lookup(banned, items.select("item_id", *_BLOCK), "item_id")
+        return self.scan_blocks(_visits(queries, items, anchors), items, banned)
+
+    def scan_blocks(self, visits: DataFrame, items: DataFrame, banned: DataFrame | None = None) -> DataFrame:
+        """What each visiting query finds in one block."""
+        k, slack, keys = self.k, self.slack, _BLOCK
         visits = materialize(_with_banned(visits, banned, [*keys, "query_id"]), "visits")
 
         def scan(visitors: pa.Table, members: pa.Table) -> pa.Table:
@@ -181,14 +203,20 @@ def _with_banned(queries: DataFrame, banned: DataFrame | None, keys: list[str])
     return queries.join(banned.groupBy(*keys).agg(F.collect_list("item_id").alias("banned")), keys, "left")
 
 
-def _into_blocks(items: DataFrame) -> tuple[DataFrame, np.ndarray]:
+def _into_blocks(items: DataFrame, cell_size: float) -> tuple[DataFrame, np.ndarray]:
     """Give each item a ``cell`` and a ``block``. The cells' anchors are the directions of items picked by hash."""
     items, n_items = materialize_counted(items, "shorter-items")
-    block_size = limits.VECTORS_PER_BLOCK.of(items)
-    n_cells = min(_MOST_CELLS, math.ceil(n_items * _CELLS_PER_BLOCK / block_size))
+    n_cells = min(_MOST_CELLS, math.ceil(n_items / cell_size))
     picked = items.orderBy(F.xxhash64("item_id")).limit(n_cells).select("vector").toArrow()
     anchors, anchor_lengths = linalg.unit_rows(to_matrix(picked["vector"]))
     anchors[anchor_lengths == 0, 0] = 1.0
+    ordered = with_position(materialize(_with_cell(items, anchors), "cells"), ["cell"], [F.desc("length"), "item_id"])
+    block = F.floor((F.col("position") - 1) / limits.VECTORS_PER_BLOCK.of(items))
+    return materialize(ordered.withColumn("block", block).drop("position"), "blocked-items"), anchors
+
+
+def _with_cell(items: DataFrame, anchors: np.ndarray) -> DataFrame:
+    """Add the ``cell`` of the nearest anchor, and as ``alignment`` the cosine with it."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_steps(batches):
@@ -198,10 +226,15 @@ def _into_blocks(items: DataFrame) -> tuple[DataFrame, np.ndarray]:
             yield batch.append_column("alignment", pa.array(np.where(lengths > 0, cosines.max(axis=1), 1.0)))
 
     schema = "item_id bigint, vector array<double>, length double, cell bigint, alignment double"
-    assigned = materialize(items.select("item_id", "vector", "length").mapInArrow(assign, schema), "cells")
-    ordered = with_position(assigned, ["cell"], [F.desc("length"), "item_id"])
-    blocked = ordered.withColumn("block", F.floor((F.col("position") - 1) / block_size)).drop("position")
-    return materialize(blocked, "blocked-items"), anchors
+    return items.select("item_id", "vector", "length").mapInArrow(assign, schema)
+
+
+def _visits(queries: DataFrame, items: DataFrame, anchors: np.ndarray) -> DataFrame:
+    """One row per query and block that could beat its floor."""
+    blocks = items.groupBy(*_BLOCK).agg(F.max("length").alias("longest"), F.min("alignment").alias("alignment"))
+    blocks = materialize(blocks, "blocks")
+    visits = join_lookup(_reachable_cells(queries, anchors, blocks), blocks, "cell")
+    return visits.where(F.col("longest") >= F.col("needed")).select(*_BLOCK, "query_id", "vector", "floor")
 
 
 def _reachable_cells(queries: DataFrame, anchors: np.ndarray, blocks: DataFrame) -> DataFrame:

@@ -6,11 +6,15 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from flickfactor import limits
+from flickfactor.functions.linalg import unit_rows
+from flickfactor.operators import corating, rules
 from flickfactor.operators.requests import similar_unrated
 from flickfactor.operators.search import dense, minhash, sparse
 from flickfactor.operators.search.common_terms import CommonTerms
+from flickfactor.operators.search.tiles import Tiles
 from tests.brute_force import Factors, as_rows, best
 from tests.support import assert_same_rows, configured, frame, tuples
 
@@ -100,6 +104,40 @@ def test_nearest_by_cosine(spark, either_limits):
     assert_same_rows(dense.nearest_by_cosine(dense_frame(spark, vectors), 4), expected)
 
 
+def test_a_search_by_cosine_scores_a_small_share_of_all_pairs(spark):
+    directions, _ = unit_rows(np.random.default_rng(0).random((6000, 4)) ** 3)
+    rows = [(item, vector, 1.0) for item, vector in enumerate(directions.tolist())]
+    visits, items = dense.cosine_visits(frame(spark, rows, "item_id bigint, vector array<double>, length double"), 11)
+    assert visits.join(items.select("cell", "block"), ["cell", "block"]).count() < 0.15 * 6000**2
+
+
+def test_many_heavy_users_form_each_pair_of_movies_once(spark, monkeypatch):
+    rng, formed = np.random.default_rng(0), []
+    stars = rng.integers(1, 6, (60, 300)) * (rng.random((60, 300)) < 0.6)
+    rows = [(user, movie, float(stars[user, movie])) for user, movie in np.argwhere(stars).tolist()]
+    products, join_pages = Tiles.products, sparse.join_pages
+    monkeypatch.setattr(Tiles, "products", lambda tiles: formed.append(products(tiles).count()) or products(tiles))
+    monkeypatch.setattr(sparse, "join_pages", lambda *given: formed.append(given[3]) or join_pages(*given))
+    with configured(spark, {limits.RARE_TERM_MOVIES.key: 100}):
+        found = corating.similar_movies(frame(spark, rows, "user_id bigint, movie_id bigint, rating double"), k=3)
+    assert sum(formed) <= 300**2 < (np.count_nonzero(stars, axis=1) ** 2).sum() / 20
+
+    units, _ = unit_rows(stars.T)
+    cosines = units @ units.T - np.eye(300)
+    nearest = np.argsort(-cosines, axis=1)[:, :3].tolist()
+    expected = [(a, rank, b, float(cosines[a, b])) for a in range(300) for rank, b in enumerate(nearest[a], 1)]
+    assert_same_rows(found.drop("n_common"), expected)
+
+
+def test_one_long_basket_is_expanded_on_many_tasks(spark, tiny_limits):
+    n_pairs = math.comb(600, 2)
+    basket = frame(spark, [([], list(range(600)), 1)], "movies array<bigint>, rest array<bigint>, n_users bigint")
+    by_task = rules.grow_branches(basket, n_pairs).groupBy(F.spark_partition_id()).agg(F.sum(F.size("rest")))
+    loads = [load for _, load in tuples(by_task)]
+    assert sum(loads) == n_pairs
+    assert max(loads) < n_pairs / 4
+
+
 @pytest.mark.parametrize(("lowest_weight", "min_shared", "excluding"), [(0.2, 1, True), (-1, 1, False), (-1, 2, False)])
 def test_best_matches(spark, either_limits, lowest_weight, min_shared, excluding):
     vectors = sparse_vectors(7, 240, lowest_weight)
