@@ -21,7 +21,7 @@ def fit(ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -> FactorM
     """
     movies = starting_factors(settings.counted(ratings), settings)
     with FactorSolver(ratings, settings) as solver:
-        for _ in range(settings.iterations - 1):
+        for _ in range(0 if ratings.isEmpty() else settings.iterations - 1):
             movies = solver.movies(solver.users(movies))
         users = materialize(solver.users(movies).drop("squared_error", "loss"), "user-factors")
         movies = materialize(solver.movies(users).drop("squared_error", "loss"), "movie-factors")

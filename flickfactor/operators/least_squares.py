@@ -113,7 +113,7 @@ class FactorSolver:
         """The ratings of ordinary ids, grouped by id and cached, and those of hot ids."""
         if key not in self._cache:
             n_ratings = self._counts["ratings"]
-            n_tasks = min(limits.tasks_for(self._ratings, n_ratings), n_ratings // _LEAST_RATINGS_PER_TASK + 1)
+            n_tasks = min(limits.tasks_for(self._ratings, n_ratings), max(n_ratings // _LEAST_RATINGS_PER_TASK, 2))
             ordinary, of_hot_ids = self._by[key].hot.separate(self._ratings)
             self._cache[key] = ordinary.repartition(n_tasks, key).sortWithinPartitions(key, other).persist(), of_hot_ids
         return self._cache[key]
