@@ -22,6 +22,8 @@ OPTION_HELP = {
     "n_candidates": "how many collaborative candidates each user gets",
     "cf_weight": "the weight of the scaled collaborative score",
     "content_weight": "the weight of the content score",
+    "overlap_weight": "how much a movie's likeness to those already listed counts against it",
+    "n_neighbours": "how many similar movies lend their factors to a new one",
     "n_segments": "how many audience segments to form",
     # The factor model
     "rank": "how many factors each user and movie has",
@@ -42,5 +44,6 @@ OPTION_HELP = {
     # Streams
     "interval": "keep running, with a batch this often, such as '30 seconds'",
     "files_per_batch": "the most new files in one batch",
-    "redelivery_horizon": "forget ids, and drop rows, that are older than this, such as '7 days'",
+    "redelivery_horizon": "forget ids this long after reading them, such as '7 days'; later repeats count again",
+    "stale_share": "solve an id again only once this share of its ratings has changed",
 }

@@ -17,6 +17,8 @@ _ANSWERS = (
     "request_id bigint, rank int, user_id bigint, movie_id bigint, cf_score double, content_score double,"
     " hybrid_score double"
 )
+_CANDIDATES = "user_id bigint, movie_id bigint, cf_score double, cf_normalized double"
+_VECTORS = "movie_id bigint, vector map<int, double>"
 
 
 def run(
@@ -32,17 +34,28 @@ def run(
 ) -> DataFrame:
     """Answer each request once, blending its user's candidates with their similarity to its selected movie.
 
-    All users' candidates are scored and scaled before the stream starts, so an answer never depends on its batch.
+    All users' candidates and all movies' vectors are stored when the stream first starts. An answer therefore depends
+    neither on its batch, nor on any retraining or catalog edit before a restart. A new model needs a new store.
     """
-    answers = MergeTable(spark, posixpath.join(store_dir, "answers"), _ANSWERS)
-    candidates = blending.scale_candidates(ModelStore(spark, model_dir).load().recommend(blending.N_CANDIDATES))
-    vectors = load_vectors(spark, movies_path, hashing)
+
+    def table(name: str, schema: str, laid_out_by: str | None = None) -> MergeTable:
+        return MergeTable(spark, posixpath.join(store_dir, name), schema, laid_out_by=laid_out_by)
+
+    def scaled_candidates() -> DataFrame:
+        return blending.scale_candidates(ModelStore(spark, model_dir).load().recommend(blending.N_CANDIDATES))
+
+    answers = table("answers", _ANSWERS)
+    candidates = table("answer_candidates", _CANDIDATES, "user_id").filled_once(scaled_candidates)
+    vectors = table("answer_vectors", _VECTORS, "movie_id")
+    vectors.filled_once(lambda: load_vectors(spark, movies_path, hashing))
 
     def handle(requests: DataFrame, token: Token) -> None:
         requests = requests.select("request_id", "user_id", requests["movie_id"].alias("selected_id"))
-        theirs = join_lookup(candidates, requests.select("user_id").distinct(), "user_id", "left_semi")
-        offered = join_lookup(requests, materialize(theirs, "askers-candidates"), "user_id")
-        scored = hashed.with_cosine(offered, vectors, "movie_id", "selected_id", "content_score")
+        theirs = materialize(candidates.read_matching(requests.select("user_id").distinct()), "askers-candidates")
+        movies = theirs.select("movie_id").union(requests.select("selected_id")).distinct()
+        needed = materialize(vectors.read_matching(movies), "needed-vectors")
+        offered = join_lookup(requests, theirs, "user_id")
+        scored = hashed.with_cosine(offered, needed, "movie_id", "selected_id", "content_score")
         answers.merge(blending.blend(scored, weights, k, per="request_id"), token)
 
     run_stream(live_requests(spark, requests_path, options), "answers", store_dir, handle, options)

@@ -12,6 +12,8 @@ from flickfactor.functions.ratings import is_liked
 from flickfactor.functions.times import HOUR, epoch_seconds, utc_date
 from flickfactor.jobs.inputs import load_catalog
 from flickfactor.operators import genres, metrics
+from flickfactor.operators.model import FactorModel
+from flickfactor.sources.scratch import materialize
 from flickfactor.stores.merge_table import MergeTable, Token
 from flickfactor.stores.model_store import ModelStore
 from flickfactor.streaming.runner import CATCH_UP, StreamOptions, live_ratings, run_stream
@@ -44,14 +46,28 @@ def genre_volume(
 def model_error(
     spark: SparkSession, events_path: str, model_dir: str, store_dir: str, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
-    """Keep the saved model's error per day, and how many ratings it could score at all: the signs that it is ageing."""
+    """Keep the saved model's error per day, and how many ratings it could score at all: the signs that it is ageing.
+
+    The stream stays with the model that it first started with, so its sums never mix two. A new one needs a new store.
+    """
     schema = "day date, n_events bigint, n_scored bigint, total double, error double, squared_error double"
     table = MergeTable.of_sums(spark, posixpath.join(store_dir, "model_error"), schema, ["day"])
-    model = ModelStore(spark, model_dir).load()
+    model = ModelStore(spark, model_dir).pinned(posixpath.join(store_dir, "watched_model"))
+
+    def laid_out(name: str, factors: DataFrame, key: str) -> MergeTable:
+        copy = MergeTable(spark, posixpath.join(store_dir, name), factors.schema.toDDL(), laid_out_by=key)
+        return copy.filled_once(lambda: factors)
+
+    users = laid_out("watched_users", model.users, "user_id")
+    movies = laid_out("watched_movies", model.movies, "movie_id")
 
     def handle(ratings: DataFrame, token: Token) -> None:
+        def needed(factors: MergeTable, key: str) -> DataFrame:
+            return materialize(factors.read_matching(ratings.select(key).distinct()), "needed-factors")
+
         error = metrics.error()
-        predictions = model.predict(ratings, keep_unknown=True)
+        reduced = FactorModel(needed(users, "user_id"), needed(movies, "movie_id"), model.settings)
+        predictions = reduced.predict(ratings, keep_unknown=True)
         sums = predictions.groupBy(_day()).agg(
             F.count("*").alias("n_events"),
             F.count(error).alias("n_scored"),

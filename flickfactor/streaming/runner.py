@@ -35,9 +35,9 @@ class StreamOptions:
         interval: keep running, with a batch this often ('30 seconds'). By default the stream handles all that has
             arrived and then ends.
         files_per_batch: the most new files in one batch.
-        redelivery_horizon: forget ids this long ('7 days') after they first arrived, which bounds the stream's state.
-            Rows that reach the feed's folder later than that are dropped, so set it only if the feed rules them out.
-            By default all ids are remembered, on disk.
+        redelivery_horizon: forget ids this long ('7 days') after the stream first read them, which bounds its state.
+            A first delivery counts however late it is. A repeat after that time, pauses of the stream included, would
+            count again. By default all ids are remembered, on disk.
     """
 
     interval: str | None = None
@@ -60,7 +60,7 @@ def read_feed(
     return spark.readStream.load(path, file_format, schema, **limit)
 
 
-def once_each(feed: DataFrame, id_column: str, time_column: str, options: StreamOptions) -> DataFrame:
+def once_each(feed: DataFrame, id_column: str, options: StreamOptions) -> DataFrame:
     """Drop repeated deliveries, within and across batches.
 
     A stream sends all copies of an id to the one task that holds its state, without combining them first. Each reading
@@ -75,19 +75,21 @@ def once_each(feed: DataFrame, id_column: str, time_column: str, options: Stream
     feed = feed.mapInArrow(thin, feed.schema)
     if options.redelivery_horizon is None:
         return feed.dropDuplicates([id_column])
-    return feed.withWatermark(time_column, options.redelivery_horizon).dropDuplicates([id_column, time_column])
+    # By the time of reading no row is ever late, so the watermark drops none.
+    timed = feed.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", options.redelivery_horizon)
+    return timed.dropDuplicatesWithinWatermark([id_column]).drop("_read_at")
 
 
 def live_ratings(spark: SparkSession, events_path: str, options: StreamOptions) -> DataFrame:
     """The stream of events that set a rating, each once."""
     events = read_feed(spark, events_path, schemas.RATING_EVENTS, options)
-    return once_each(events.where(sets_rating()), "event_id", "received_at", options)
+    return once_each(events.where(sets_rating()), "event_id", options)
 
 
 def live_requests(spark: SparkSession, requests_path: str, options: StreamOptions) -> DataFrame:
     """The stream of requests by signed-in users, each once."""
     requests = read_feed(spark, requests_path, schemas.MOVIE_REQUESTS, options)
-    return once_each(requests.where(F.col("user_id").isNotNull()), "request_id", "requested_at", options)
+    return once_each(requests.where(F.col("user_id").isNotNull()), "request_id", options)
 
 
 def run_stream(

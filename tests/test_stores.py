@@ -5,6 +5,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from flickfactor.operators.model import AlsSettings, FactorModel
 from flickfactor.sources import scratch
@@ -12,7 +13,7 @@ from flickfactor.stores.journal import Journal
 from flickfactor.stores.merge_table import MergeTable, Token
 from flickfactor.stores.model_store import ModelStore
 from flickfactor.stores.stages import Stages
-from tests.support import assert_same_rows, configured, frame, plan_of, stopped
+from tests.support import assert_same_rows, configured, frame, plan_of, stopped, tuples
 
 COUNTS = "key bigint, n bigint"
 
@@ -77,6 +78,20 @@ def test_a_lookup_pushes_its_periods_down_to_the_files(spark, tmp_path):
     assert table.read_matching(frame(spark, [], "day bigint, key bigint")).isEmpty()
 
 
+def test_a_lookup_of_few_keys_skips_most_files(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), COUNTS, laid_out_by="key")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.merge(frame(spark, [(key * 7919 % 4000, 1) for key in range(4000)], COUNTS))
+    wanted = [-(2**63), 3, 3998, 2**63 - 1]
+    found = table.read_matching(frame(spark, zip([*wanted, None]), "key bigint"))
+    assert_same_rows(found, [(3, 1), (3998, 1)])
+    assert "And(GreaterThanOrEqual(key,3),LessThanOrEqual(key,3))" in plan_of(found, "formatted")
+    files = tuples(table.read().groupBy("_metadata.file_name").agg(F.min("key"), F.max("key")))
+    assert len(files) == 8
+    assert sum(any(low <= key <= high for key in wanted) for _, low, high in files) == 2
+    assert table.read_matching(spark.range(0, 4000, 5).toDF("key")).count() == 800
+
+
 def test_readers_see_a_whole_model_version_or_none(spark, tmp_path):
     store = ModelStore(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

@@ -2,19 +2,24 @@
 
 import random
 from collections.abc import Callable
+from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flickfactor.jobs.maintenance import unusable_events_table
+from flickfactor.operators.model import AlsSettings
 from flickfactor.plans import live, loading
 from flickfactor.plans import sql_fragments as sql
 from flickfactor.plans.common import saved_model_in
 from flickfactor.sources import schemas
 from flickfactor.sources.tables import table_path
+from flickfactor.stores.model_store import ModelStore
 from flickfactor.streaming import answers, current_ratings, daily, followups, ingest, online_model, sessions, trending
 from flickfactor.streaming.runner import StreamOptions
 from tests import awkward_data
@@ -103,6 +108,14 @@ def test_a_late_rating_unites_two_sittings(spark, feeds):
     assert_same_rows(run(), [(7, 0, 3600, 3, 2, 11), (7, 5401, 5401, 1, 1, 12)])
 
 
+def test_a_first_delivery_counts_even_beyond_the_redelivery_horizon(spark, feeds):
+    run = partial(sessions.run, spark, feeds.events, feeds.store, StreamOptions(redelivery_horizon="1 day"))
+    feeds.land("rating_events", [(*rates(1, 7, 10, 3.0, 0)[:-1], NEW_YEAR + timedelta(days=30))])
+    run()
+    feeds.land("rating_events", [rates(2, 8, 10, 3.0, 0)])
+    assert_same_rows(run(), [(7, 0, 0, 1, 1, 10), (8, 0, 0, 1, 1, 10)])
+
+
 def test_followups(spark, feeds, awkward_dir):
     result = feeds.run_with_a_stop(partial(followups.run, spark, feeds.requests, feeds.events))
     assert_matches_sql(result, live.STREAM_REQUEST_FOLLOWUPS_SQL, awkward_dir)
@@ -139,6 +152,43 @@ def test_answers(spark, feeds, awkward_dir, model_dir):
     assert_same_rows(feeds.run_with_a_stop(partial(answers.run, spark, feeds.requests, *sources)), at_once)
 
 
+@pytest.mark.parametrize("stream", ["answers", "model error"])
+def test_a_stream_keeps_its_model_when_it_resumes_after_retraining(spark, feeds, awkward_dir, model_dir, stream):
+    own_dir, movies_path = str(feeds.folder / "model"), table_path(awkward_dir, "movies")
+    run = {
+        "answers": partial(answers.run, spark, feeds.requests, movies_path, own_dir),
+        "model error": partial(daily.model_error, spark, feeds.events, own_dir),
+    }[stream]
+    model = ModelStore(spark, model_dir).load()
+    ModelStore(spark, own_dir).save(model)
+    feeds.land_share(0)
+    run(feeds.store)
+    feeds.land_share(1)
+    unbroken = run(f"{feeds.store}-unbroken")
+    ModelStore(spark, own_dir).save(replace(model, movies=model.movies.withColumn("factors", F.reverse("factors"))))
+    assert_same_rows(run(feeds.store), unbroken)
+
+
+def test_online_lists_follow_the_factors_and_ignore_repeats(spark, feeds):
+    rng, rising, settings = random.Random(5), 7, AlsSettings(rank=2, iterations=2)
+    history = [(user, movie, rng.randint(2, 4), 0) for user in range(12) for movie in range(6)] + [(0, rising, 1, 0)]
+    ratings_path = table_path(write_tables(feeds.folder / "data", ratings=history), "ratings")
+    online = online_model.OnlineModel.open(spark, feeds.store, 2, settings)
+
+    def lists_after(events: list[tuple]) -> list[tuple]:
+        feeds.land("rating_events", events)
+        lists = tuples(online_model.run(spark, ratings_path, feeds.events, feeds.store, 2, settings))
+        assert_same_rows(lists, online.current_model().recommend(2))
+        return lists
+
+    praise, scorn = rates(1, 0, rising, 5.0, 1), rates(2, 0, rising, 0.5, 2)
+    assert sum(movie == rising for _, _, movie, _ in lists_after([praise])) == 12
+    assert all(movie != rising for _, _, movie, _ in lists_after([scorn]))
+    factors = tuples(online.current_model().factors())
+    lists_after([praise, scorn])
+    assert_same_rows(online.current_model().factors(), factors, tolerance=0)
+
+
 def test_online_model_learns_newcomers_and_forgets_leavers(spark, feeds):
     def stars(user: int, movie: int) -> float:
         return 5.0 if user % 2 == movie % 2 else 1.0
