@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flickfactor.jobs import (
     collaborative,
     content,
+    diverse,
     evaluation,
     hybrid,
     loading,
@@ -47,6 +48,7 @@ REPORTING_COMMANDS = {
 
 COMMANDS = {
     **REPORTING_COMMANDS,
+    "diversify": diverse.run,
     "load-ratings": loading.load_ratings,
     "load-movies": loading.load_movies,
     "export": loading.export_rated_movies,
@@ -57,6 +59,7 @@ COMMANDS = {
     "train-resumably": training.train_resumably,
     "tune": training.tune,
     "fold-in": training.fold_in,
+    "add-movies": training.add_new_movies,
     "serve": training.serve,
     "retrain": training.retrain,
     "segment": segmentation.run,

@@ -10,6 +10,7 @@ from flickfactor.sources.csv_files import write_csv
 from flickfactor.sources.scratch import materialize
 
 OUTPUT_NAME = "collaborative"
+_PREDICTIONS_SHOWN = 20
 
 
 def run(
@@ -27,6 +28,7 @@ def run(
     model = als.fit(split.train, settings)
     lists = model.recommend(k, seen=split.train if exclude_seen else None)
     recommendations = materialize(titled(lists, catalog), "recommendations")
+    predictions = model.predict(split.test.select("user_id", "movie_id", "rating"))
     report.figures(
         "Collaborative filtering",
         {
@@ -34,10 +36,11 @@ def run(
             "clean ratings": split.n_ratings,
             "train ratings": split.n_train,
             "test ratings": split.n_test,
-            "test RMSE": metrics.rmse(model.predict(split.test)).first()["rmse"],
+            "test RMSE": metrics.rmse(predictions).first()["rmse"],
             "saved to": save(recommendations, output_dir),
         },
     )
+    report.preview("First test predictions", predictions.orderBy("user_id", "movie_id"), _PREDICTIONS_SHOWN)
     report.preview("First recommendations", recommendations.orderBy("user_id", "rank"))
     return recommendations
 

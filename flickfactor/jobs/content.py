@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flickfactor.functions.text import feature_text
 from flickfactor.jobs import inputs, report
 from flickfactor.operators import content, hashed
 from flickfactor.sources.csv_files import write_csv
@@ -24,6 +25,8 @@ def run(
     similarities = materialize(scored(hashed.with_vectors(catalog, hashing), selected_id), "similarities")
     saved_to = save(similarities, output_dir)
     report.figures("Content similarity", {**inputs.describe_catalog(catalog, selected_id), "saved to": saved_to})
+    features = catalog.select("movie_id", "title", feature_text().alias("features"))
+    report.preview("First feature texts", features.orderBy("movie_id"), _SHOWN)
     report.preview("Most similar movies", _most_similar_first(similarities), _SHOWN)
     return similarities
 

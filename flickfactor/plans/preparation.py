@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from flickfactor.functions.ratings import is_liked
 from flickfactor.operators import metrics, profiling, splitting
+from flickfactor.operators.dense_core import dense_core
 from flickfactor.plans import sql_fragments as sql
-from flickfactor.plans.common import movies_in, ratings_in, split_in
+from flickfactor.plans.common import movies_in, ratings_in, split_in, stored_ratings_in
 from flickfactor.sources.tables import read_table
 
 
@@ -40,6 +41,11 @@ def ratings_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splitting.label_at_random(ratings_in(spark, data_dir).drop("rated_at"))
 
 
+def ratings_dense_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most ratings among which every user and movie has at least 20, for comparing models reliably."""
+    return dense_core(stored_ratings_in(spark, data_dir))
+
+
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows, users and movies there are before and after cleaning and splitting."""
     raw_ratings, raw_movies = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
