@@ -97,8 +97,8 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with a data folder's tables as views."""
     with duckdb.connect() as database:
-        for name in schemas.TABLES:
-            database.read_parquet(os.path.join(data_dir, f"{name}.parquet")).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(statement).to_arrow_table()
 
 
