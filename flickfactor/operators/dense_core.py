@@ -20,8 +20,8 @@ _COUNTS = {"user_id": "n_user_ratings", "movie_id": "n_movie_ratings"}
 def dense_core(ratings: DataFrame, min_ratings: int = 20) -> DataFrame:
     """The clean ratings of the core, with ``n_user_ratings`` and ``n_movie_ratings`` counted within it.
 
-    Each pass drops the ratings of ids that have too few. One loss can set off a long chain of others, which runs through
-    ids with little to spare, so tasks follow such chains within their share of the ratings in the same pass.
+    Each pass drops the ratings of ids that have too few. One loss can set off a long chain of others, which runs
+    through ids with little to spare, so tasks follow such chains within their share of the ratings in the same pass.
     """
     is_short = F.least(*_COUNTS.values()) < min_ratings
     is_fragile = F.least(*_COUNTS.values()) < min_ratings + max(min_ratings // 2, 1)

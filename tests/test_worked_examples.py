@@ -119,7 +119,7 @@ def test_column_types(run):
 
 def test_input_quality(run):
     ratings = [(1, 1, 4.0), (1, 1, 4.25), (None, 9, math.inf), (2, None, 6.0, None)]
-    movies = [(1, "One", "Noir", None, None), (2, " ", "", " ", None), (2, None, "Noir", "", ""), (None, "X", "", "Y", "")]
+    movies = [(1, "A", "B", None, None), (2, " ", "", " ", None), (2, None, "B", "", ""), (None, "X", "", "Y", "")]
     of_ratings = dict(null_user=1, null_movie=1, null_time=1, no_rating=1, off_scale=2, unknown_movie=1, surplus=1)
     of_movies = dict(null_movie=1, no_title=2, no_credits=1, unrated=2, surplus=1)
     checks = {"ratings": of_ratings, "movies": of_movies}
