@@ -1,8 +1,8 @@
 """Exact membership in a list through a cascade of Bloom filters (Larisch et al., 2017).
 
 Level 0 holds the listed keys. Level 1 holds the corpus's other keys that level 0 lets through, level 2 the listed keys
-that level 1 lets through, and so on until a level makes no mistake. A key is listed if it passes an odd number of levels
-in a row. That is exact for every key of the corpus, at a few bytes per listed key, and rows are never joined or shuffled.
+that level 1 lets through, and so on until a level makes no mistake. A key is listed if it passes an odd number of
+levels in a row. That is exact for every key of the corpus, at a few bytes per listed key, and no row is joined.
 """
 
 import math
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from flickfactor import limits
 from flickfactor.llm.texts import hash_strings, list_array, scramble
+from flickfactor.operators.joins import shuffled
 from flickfactor.sources.scratch import materialize, materialize_counted
 
 # The most that a cascade takes per listed key, for up to 2^40 times as many keys in the corpus.
@@ -70,7 +71,7 @@ def build(listed: DataFrame, universe: DataFrame) -> list[Level]:
         levels.append(_level_of(included, n_included, n_probes, seed=len(levels)))
         mistaken = excluded.where(_passes(F.col("key"), levels[-1]))
         if excluded is universe:
-            mistaken = mistaken.distinct().join(listed.hint("merge"), "key", "left_anti")
+            mistaken = mistaken.distinct().join(shuffled(listed), "key", "left_anti")
         excluded, n_probes = included, _LATER_PROBES
         included, n_included = materialize_counted(mistaken, "mistaken")
     return levels

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flickfactor.operators.joins import join_lookup
+from flickfactor.operators.joins import join_lookup, shuffled
 from flickfactor.operators.ranking import running_total, with_position
 from flickfactor.sources.scratch import materialize
 
@@ -57,15 +57,15 @@ def format_conversations(
         .agg(F.sort_array(F.collect_set(F.struct("key", "text"))).alias("turns"))
     )
     wanted = _maximal(numbered).withColumn("part", F.explode(F.sequence(F.lit(0), part_of("n_turns"))))
-    return _render(parts.join(wanted.drop("n_turns").hint("merge"), ["conv_id", "part"]), template)
+    return _render(parts.join(shuffled(wanted.drop("n_turns")), ["conv_id", "part"]), template)
 
 
 def _maximal(numbered: DataFrame) -> DataFrame:
     """Rows of (conv_id, n_turns, n_copies). A prefix's hash is the sum of 96-bit hashes of its numbered turns."""
     content = ("position", "key.role", "key.digest")
     term = F.xxhash64(*content).cast("decimal(19)") * (1 << 32) + F.hash(*content)
-    rolled = running_total(numbered.withColumn("term", term).drop("key"), ["conv_id"], ["position"], F.col("term"), "prefix")
-    rolled = materialize(rolled, "prefixes")
+    terms = numbered.select("conv_id", "position", term.alias("term"))
+    rolled = materialize(running_total(terms, ["conv_id"], ["position"], F.col("term"), "prefix"), "prefixes")
     wholes = (
         rolled.groupBy("conv_id")
         .agg(F.max_by("prefix", "position").alias("prefix"), F.count("*").alias("n_turns"))

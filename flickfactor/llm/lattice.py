@@ -108,7 +108,8 @@ class Lattice:
             needs_fallback[found[_CHARACTER_BYTES[data[found]] == length]] = False
             edges.append((found, found + length, ids))
         lone = np.flatnonzero(needs_fallback).astype(np.int32)
-        starts, ends, ids = map(np.concatenate, zip((lone, lone + 1, vocabulary.byte_ids[data[lone]]), *edges, strict=True))
+        fallbacks = lone, lone + 1, vocabulary.byte_ids[data[lone]]
+        starts, ends, ids = map(np.concatenate, zip(fallbacks, *edges, strict=True))
         order = np.argsort(starts, kind="stable")
         return cls(offsets + np.arange(len(offsets)), starts[order], ends[order], ids[order])
 

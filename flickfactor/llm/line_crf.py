@@ -43,7 +43,7 @@ class LineCrf:
     agreement: float
 
     def score(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
-        """Add ``line_scores``, one per line with a word, ``score``, and ``predicted``, which is 1 from ``threshold`` up.
+        """Add ``line_scores``, one per line with a word, ``score``, and ``predicted``, 1 from ``threshold`` up.
 
         Every row is scored by itself, with no shuffle. A null text, or one without words, scores 0.
         """

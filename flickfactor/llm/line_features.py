@@ -21,7 +21,7 @@ _CLASS_OF_BYTE = np.array(
 
 
 class Lines(NamedTuple):
-    """The lines of a batch of texts that hold a word. Text ``n`` has the lines from ``offsets[n]`` to the next offset."""
+    """The lines of a batch of texts that hold a word. Those of text ``n`` begin at ``offsets[n]``."""
 
     levels: np.ndarray
     n_chars: np.ndarray
@@ -58,14 +58,14 @@ def _byte_shares(lines: pa.Array) -> np.ndarray:
 
 
 def _word_measures(lines: pa.Array) -> list[np.ndarray]:
-    """The number and mean length of words, and the shares that are repeated, doubled, in capitals or without letters."""
+    """The words' number and mean length, and the shares that are repeated, doubled, in capitals or letterless."""
     words = Words.of(lines)
     in_line = pair_codes(words.owners, words.codes)
     kinds = (
         is_repeat(in_line),
         np.diff(in_line, prepend=-1) == 0,
         np.asarray(pc.utf8_is_upper(words.distinct))[words.codes],
-        np.asarray(pc.binary_length(pc.ascii_ltrim(words.distinct, string.punctuation + string.digits)))[words.codes] == 0,
+        np.asarray(pc.equal(pc.ascii_ltrim(words.distinct, string.punctuation + string.digits), ""))[words.codes],
     )
     n_words = np.bincount(words.owners, minlength=len(lines))
     return [

@@ -68,6 +68,22 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+URL_VERDICTS_SQL = f"""WITH parsed AS (
+    SELECT page_id, coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path,
+           translate(coalesce(regexp_extract(url, '://([^/?#]*)', 1), ''),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM pages
+),
+rules AS (SELECT unnest({URL_RULES}, recursive := true)),
+sites AS (SELECT unnest({BLOCKED_SITES}, recursive := true))
+SELECT page_id, parsed.host, parsed.path, rules.host || rules.path AS rule,
+       coalesce(rules.verdict, if(sites.host IS NULL, 'allow', 'block')) AS verdict
+FROM parsed
+LEFT JOIN rules ON ends_with('.' || parsed.host, '.' || rules.host) AND starts_with(parsed.path, rules.path)
+LEFT JOIN sites ON ends_with('.' || parsed.host, '.' || sites.host)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC, rules.verdict DESC) = 1"""
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's toxicity. The labels of the held-out fifth are left for testing the model."""
     docs, held_out = read(spark, sf_dir, "documents"), _in_fold(0, of=5)
@@ -80,6 +96,27 @@ def formatted_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return chat.format_conversations(read(spark, sf_dir, "conversations"))
 
 
+# For conversations short enough to fit one part.
+FORMATTED_CONVERSATIONS_SQL = """WITH turns AS (
+    SELECT DISTINCT conv_id, turn, coalesce(role, 'unknown') AS speaker, coalesce(text, '') AS said,
+           said || '<|im_end|>' || chr(10) AS body, '<|im_start|>' || speaker || chr(10) || body AS rendered
+    FROM conversations WHERE conv_id IS NOT NULL
+),
+prefixes AS (
+    SELECT *, list([speaker, said]) OVER so_far AS prefix, (sum(length(rendered)) OVER so_far)::INT AS stop
+    FROM turns WINDOW so_far AS (PARTITION BY conv_id ORDER BY turn NULLS FIRST, speaker, sha256(said))
+),
+wholes AS (
+    SELECT conv_id, arg_max(prefix, stop) AS prefix, string_agg(rendered, '' ORDER BY stop) AS text,
+           list({'start': stop - length(body)::INT, 'end': stop} ORDER BY stop) FILTER (speaker = 'assistant') AS spans
+    FROM prefixes GROUP BY conv_id
+),
+continued AS (SELECT prefix FROM prefixes QUALIFY stop < max(stop) OVER (PARTITION BY conv_id))
+SELECT min(conv_id) AS conv_id, 0 AS part, len(prefix)::INT AS n_turns, count(*) AS n_copies, text,
+       coalesce(spans, []) AS trained_spans
+FROM wholes ANTI JOIN continued USING (prefix) GROUP BY prefix, text, spans"""
+
+
 def sampled_segmentations(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Three distinct SentencePiece segmentations of each document, and whether each decodes to its text."""
     vocabulary = Vocabulary.load(_vocabulary_file(tokenizer_dir, SENTENCEPIECE_FILE))

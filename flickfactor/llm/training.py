@@ -54,7 +54,9 @@ def sigmoid(log_odds):
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, n_steps: int) -> np.ndarray:
+def minimize(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, n_steps: int
+) -> np.ndarray:
     """The minimum of a smooth convex function that returns its value and gradient, by L-BFGS with backtracking."""
     point, (value, gradient) = start, objective(start)
     history = deque(maxlen=_REMEMBERED_STEPS)

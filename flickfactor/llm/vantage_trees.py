@@ -2,7 +2,7 @@
 
 A node splits fingerprints at their median distance to a vantage point. By the triangle inequality, two fingerprints
 within ``radius`` of each other differ by at most ``radius`` in that distance. The inner branch therefore also takes
-those up to ``radius`` beyond the boundary, and then no pair of branches needs comparing: every close pair shares a leaf.
+those up to ``radius`` beyond the boundary, and then every close pair shares a leaf.
 
 Distances between unrelated fingerprints crowd around 32, so at radius 4 a branch keeps 69% of its parent and one tree
 would be nearly quadratic. The bits are therefore dealt to a few trees, one of which must see a close pair differ in at

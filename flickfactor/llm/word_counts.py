@@ -27,7 +27,7 @@ _BYTES_PER_ENTRY = 12
 
 @dataclass(frozen=True)
 class WordCounts:
-    """A table of (word, n), its number of rows, the sum of its counts, and the number of texts, which is that of ends."""
+    """A table of (word, n), its number of rows, the sum of its counts, and the number of texts and so of ends."""
 
     table: DataFrame
     n_distinct_words: int
@@ -81,18 +81,19 @@ class WordCounts:
 
         has_end, own = int(self.n_texts > 0), F.col("row.text")
         n_train = self.n_words + self.n_texts
+        log_total = math.log10(n_train + self.n_distinct_words + has_end + 1)
         logs = own["logs"] + F.col("found_logs") + math.log10(self.n_texts + 1)
         scores = F.struct(
             (own["n_words"] + 1).alias("n_tokens"),
             (own["n_words"] - own["rare"] + F.col("n_found") + has_end).alias("n_known"),
             bigint(n_train).alias("train_tokens"),
-            (logs - (own["n_words"] + 1) * math.log10(n_train + self.n_distinct_words + has_end + 1)).alias("base_score"),
+            (logs - (own["n_words"] + 1) * log_total).alias("base_score"),
         )
         scored = rows.select(F.col("row").withField("text", scores).alias("row")).select("row.*")
         return with_fields(scored, F.col("text")).drop("text")
 
     def _split_by_frequency(self) -> tuple[pa.Table, DataFrame]:
-        """The most frequent words that fit a quarter of the broadcast limit, as each task indexes them, and the rest."""
+        """The most frequent words, which get a quarter of the broadcast limit as tasks index them, and the rest."""
         band, size = F.floor(4 * F.log2("n")), F.sum(F.octet_length("word") + _BYTES_PER_ENTRY)
         bands = self.table.groupBy(band.alias("band")).agg(size).toArrow().sort_by([("band", "descending")])
         beyond = bands[0].to_numpy()[np.cumsum(bands[1].to_numpy()) > limits.BROADCAST_BYTES.of(self.table) // 4]
