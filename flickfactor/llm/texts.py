@@ -31,7 +31,7 @@ def per_text(
     """
 
     def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[chunk]) for chunk in chunks(texts, chunk_bytes)])
+        return pa.concat_arrays([compute(texts[chunk]) for chunk in chunks(utf8(texts)[1], chunk_bytes)])
 
     apply = F.arrow_udf(in_chunks, schema)
     return lambda text: apply(well_formed(text))
@@ -42,9 +42,9 @@ def well_formed(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[slice]:
-    """Runs of whole texts that hold about ``chunk_bytes``."""
-    borders = [*run_starts(utf8(texts)[1][:-1] // chunk_bytes), len(texts)]
+def chunks(offsets: np.ndarray, size: int) -> Iterator[slice]:
+    """Runs of whole rows that hold about ``size`` elements, given the rows' offsets."""
+    borders = [*run_starts(offsets[:-1] // size), len(offsets) - 1]
     return itertools.starmap(slice, itertools.pairwise(borders))
 
 
@@ -54,10 +54,11 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def with_each(rows: DataFrame, structs: Column) -> DataFrame:
-    """Repeat each row for each struct of an array, whose fields become columns in place of any of the same names."""
+    """Repeat each row for each struct of a non-empty array. Its fields replace any columns of the same names."""
     held = unused_name(rows)
     rows = rows.withColumn(held, structs)
-    return rows.drop(*rows.schema[held].dataType.elementType.names).select("*", F.inline(held)).drop(held)
+    # Before a plain ``inline`` Spark would filter out empty arrays, and compute the array a second time for that.
+    return rows.drop(*rows.schema[held].dataType.elementType.names).select("*", F.inline_outer(held)).drop(held)
 
 
 def unused_name(rows: DataFrame) -> str:

@@ -12,8 +12,8 @@ from flickfactor.llm.texts import cut, list_array, offsets_of, owners_of, per_te
 
 TOKEN_ID = np.dtype("<u4")
 
-# A word is encoded once per chunk, so larger chunks save work.
-_CHUNK_BYTES = 32 << 20
+# A word is encoded once per chunk, so larger chunks save work but take more memory.
+_CHUNK_BYTES = 16 << 20
 _WORDS_PER_STRING = 256
 _STRINGS_PER_CALL = 256
 # The bytes that begin no white-space character in UTF-8.
@@ -43,7 +43,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
 
 
 def _bytes_per_token(tokenizer: Tokenizer) -> np.ndarray | None:
-    """How many bytes of text each id stands for, if this is a plain byte-level tokenizer, whose words are independent."""
+    """How many bytes each id stands for, if this is a plain byte-level tokenizer, whose words are independent."""
     splitter = tokenizer.pre_tokenizer
     is_plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
     all_special = all(token.special for token in tokenizer.get_added_tokens_decoder().values())
