@@ -5,13 +5,11 @@ taking the top k samples without replacement (Kool et al., 2019). An A* search f
 few: a partial path's priority is the greatest perturbed value among its completions, which is itself Gumbel around the
 exact mass that the backward recursion gives (Maddison et al., 2014).
 
-The best partial path hands its priority to one child at each step, so it runs straight to the end of the text. That run
-is made for all texts of a batch together, and the branches that it passed then join each text's agenda.
+The best partial path hands its priority to one child at each step, so it runs straight to the end of the text. The
+branches that it passed then join the agenda. All texts of a batch take each of these steps together.
 """
 
-import heapq
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flickfactor.llm.lattice import REPLACEMENT, Lattice, Vocabulary
-from flickfactor.llm.texts import chunks, cut, list_array, offsets_of, owners_of, utf8, well_formed
+from flickfactor.llm.texts import chunks, cut, list_array, offsets_of, owners_of, scramble, utf8, well_formed
 
 _SAMPLES = "sample int, piece_ids array<int>, log_prob double, log_inclusion double"
-_CHUNK_BYTES = 4 << 20
-_STEPS_AT_ONCE = 128
-# No Gumbel draw from a 53-bit uniform number exceeds this.
+_CHUNK_BYTES = 2 << 20
+_CHUNK_IDS = 1 << 17
+_STEPS_AT_ONCE = 32
+# No Gumbel draw from a 52-bit uniform number exceeds this.
 _GREATEST_NOISE = 37.0
+# A partial path on an agenda: it follows an earlier sample up to a place in the batch's bytes, then takes another edge.
+_BRANCH = np.dtype([("text", int), ("priority", float), ("sample", int), ("place", int), ("edge", int)])
 _SPACE = 0x20
 
 
@@ -53,10 +54,10 @@ def sample_segmentations(
 
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch["text"], _CHUNK_BYTES):
+            for chunk in chunks(utf8(batch["text"])[1], _CHUNK_BYTES):
                 texts, seeds, rows = batch[chunk].columns
-                owners, columns = _sample(texts, np.asarray(seeds).view(np.uint64), vocabulary, n_samples, smoothing)
-                yield pa.record_batch([rows.take(owners), *columns], ["row", *added.names])
+                samples = _sample(texts, np.asarray(seeds).view(np.uint64), vocabulary, n_samples, smoothing)
+                yield samples.set_column(0, "row", rows.take(samples["text"]))
 
     others = F.struct("*").withField("text", F.lit(True))
     rows = docs.select(well_formed("text"), F.xxhash64(F.lit(seed), key), others).toDF("text", "seed", "row")
@@ -71,14 +72,20 @@ def decode(piece_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """
     spellings = pa.concat_arrays([vocabulary.spellings, pa.array([REPLACEMENT], pa.large_binary())])
 
+    def id_offsets(lists: pa.Array) -> np.ndarray:
+        return offsets_of(pc.fill_null(pc.list_value_length(lists), 0))
+
     def spell(lists: pa.Array) -> pa.Array:
         ids = np.asarray(pc.fill_null(lists.flatten(), -1))
         data, starts = utf8(spellings.take(np.where((ids < 0) | (ids >= len(spellings)), len(spellings) - 1, ids)))
-        texts = cut(data, starts[offsets_of(pc.fill_null(pc.list_value_length(lists), 0))])
+        texts = cut(data, starts[id_offsets(lists)])
         texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
         return pc.if_else(lists.is_valid(), texts, None).cast(pa.binary())
 
-    return F.make_valid_utf8(F.arrow_udf(spell, "binary")(piece_ids).cast("string"))
+    def spell_in_chunks(lists: pa.Array) -> pa.Array:
+        return pa.concat_arrays([spell(lists[chunk]) for chunk in chunks(id_offsets(lists), _CHUNK_IDS)])
+
+    return F.make_valid_utf8(F.arrow_udf(spell_in_chunks, "binary")(piece_ids).cast("string"))
 
 
 class _Choices:
@@ -87,6 +94,7 @@ class _Choices:
     def __init__(self, lattice: Lattice, weights: np.ndarray):
         remaining = lattice.backward(weights)
         self.lattice = lattice
+        self.lengths = (lattice.ends - lattice.starts).astype(np.int16)
         self.log_chances = weights + remaining[lattice.ends] - remaining[lattice.starts]
         self.first_edges = offsets_of(np.bincount(lattice.starts, minlength=len(remaining)))
         self._chance_of_shorter = np.zeros(len(weights), np.float32)
@@ -95,108 +103,144 @@ class _Choices:
         while len(shorter := edges[has_longer[edges]]):
             edges = shorter + 1
             self._chance_of_shorter[edges] = self._chance_of_shorter[shorter] + np.exp(self.log_chances[shorter])
-        self._longest_edges = np.where(np.diff(self.first_edges), self.first_edges[1:] - 1, -1)
-
-    def walk(self, nodes: np.ndarray, places: np.ndarray, draws: np.ndarray) -> np.ndarray:
-        """Walk from nodes, at some places of the batch's bytes, to their words' ends. Gives each place's edge, or -1."""
-        taken, shifts, edges = np.full(len(draws), -1, np.int32), places - nodes, self._longest_edges[nodes]
-        while len(edges):
-            drawn = draws[places]
-            pending = np.flatnonzero(drawn < self._chance_of_shorter[edges])
-            while len(pending):
-                edges[pending] -= 1
-                pending = pending[drawn[pending] < self._chance_of_shorter[edges[pending]]]
-            taken[places], nodes = edges, self.lattice.ends[edges]
-            goes_on = np.flatnonzero((edges := self._longest_edges[nodes]) >= 0)
-            edges, shifts = edges[goes_on], shifts[goes_on]
-            places = nodes[goes_on] + shifts
-        return taken
+
+    def choose(self, nodes: np.ndarray, draws: np.ndarray) -> np.ndarray:
+        """The edge out of each node that a uniform draw picks."""
+        edges = self.first_edges[nodes + 1] - 1
+        pending = np.flatnonzero(draws < self._chance_of_shorter[edges])
+        while len(pending):
+            edges[pending] -= 1
+            pending = pending[draws[pending] < self._chance_of_shorter[edges[pending]]]
+        return edges
 
     def siblings(self, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All other edges from the same nodes, and beside each the place in ``edges`` of the one it could replace."""
         nodes = self.lattice.starts[edges]
-        firsts = self.first_edges[nodes]
-        sizes = self.first_edges[nodes + 1] - firsts - 1
-        steps, nth = np.nonzero(np.arange(sizes.max()) < sizes[:, None])
-        others = firsts[steps] + nth
+        others, steps = _ranges(self.first_edges[nodes], self.first_edges[nodes + 1] - 1)
         return others + (others >= edges[steps]), steps
 
 
-class _Path(NamedTuple):
-    priority: float
-    edges: np.ndarray
-
-
-class _Search:
-    """The A* search of one text. Its agenda holds only as many partial paths as can still be taken from it."""
-
-    def __init__(self, choices: _Choices, seed: int, n_samples: int):
-        self.random = np.random.default_rng(seed)
-        self.agenda = [_Path(self.random.gumbel(), np.empty(0, np.int32))]
-        self.samples: list[tuple[np.ndarray, float]] = []
-        self._choices = choices
-        self._n_samples = n_samples
-
-    def resume_at(self) -> int:
-        """How many bytes of the text the best partial path covers."""
-        lattice, edges = self._choices.lattice, self.agenda[0].edges
-        return (lattice.ends[edges] - lattice.starts[edges]).sum()
-
-    def complete(self, rest: np.ndarray) -> None:
-        """Finish the best partial path with a random walk to the text's end, and queue the branches that this passed."""
-        bound, prefix = self.agenda.pop(0)
-        path = np.concatenate([prefix, rest])
-        masses = np.concatenate([[0.0], np.cumsum(self._choices.log_chances[path])])
-        self.samples.append((path, masses[-1]))
-        room = self._n_samples + 1 - len(self.samples)
-        for start in range(len(prefix), len(path), _STEPS_AT_ONCE):
-            if len(self.agenda) == room and masses[start] + _GREATEST_NOISE < self.agenda[-1].priority:
-                break
-            edges, steps = self._choices.siblings(path[start : start + _STEPS_AT_ONCE])
-            perturbed = masses[start + steps] + self._choices.log_chances[edges] + self.random.gumbel(size=len(edges))
+class _Searches:
+    """The A* searches of a batch of texts. Each one's agenda holds only as many branches as can still be taken."""
+
+    def __init__(self, texts: pa.Array, seeds: np.ndarray, vocabulary: Vocabulary, n_samples: int, smoothing: float):
+        data, self._offsets, self._borders = _spaced_words(texts)
+        words = cut(data, self._borders).dictionary_encode()
+        lattice = Lattice.of(words.dictionary, vocabulary)
+        self._choices = _Choices(lattice, smoothing * vocabulary.log_probs[lattice.piece_ids])
+        self._first_nodes = lattice.first_nodes[words.indices]
+        self._text_of_word = owners_of(np.searchsorted(self._borders, self._offsets))
+        self._seeds = seeds
+        # Per sample, the edge that begins at each byte, or -1.
+        self._taken = np.full((n_samples, len(data)), -1, np.int32)
+        root_noise = _gumbel(self._keys(n_samples) + self._offsets[:-1])
+        self._agenda = _branches(np.arange(len(texts)), root_noise, 0, self._offsets[:-1], -1)
+
+    def draw(self, sample: int) -> pa.RecordBatch:
+        """The next sample of every text that has one left, as (text, sample, piece_ids, log_prob)."""
+        is_best = np.diff(self._agenda["text"], prepend=-1) != 0
+        best, self._agenda = self._agenda[is_best], self._agenda[~is_best]
+        taken = self._complete(best, sample)
+        places = np.flatnonzero(taken >= 0)
+        edges = taken[places]
+        path_offsets = np.append(np.searchsorted(places, self._offsets[best["text"]]), len(places))
+        self._queue_branches(best, sample, places, path_offsets)
+        log_probs = np.bincount(owners_of(path_offsets), self._choices.log_chances[edges], len(best)).astype(float)
+        piece_ids = list_array(self._choices.lattice.piece_ids[edges], np.diff(path_offsets))
+        numbers = np.full(len(best), sample, np.int32)
+        return pa.record_batch({"text": best["text"], "sample": numbers, "piece_ids": piece_ids, "log_prob": log_probs})
+
+    def thresholds(self) -> np.ndarray:
+        """Per text, the priority of the best path that has not been sampled."""
+        return self._nth_priorities(0)
+
+    def _complete(self, branches: np.ndarray, sample: int) -> np.ndarray:
+        """Follow each branch, and from there walk at random to the end of its text, all words at once."""
+        taken, resume = self._taken[sample], self._offsets[1:].copy()
+        resume[branches["text"]] = branches["place"]
+        if sample:
+            shared, owners = _ranges(self._offsets[branches["text"]], branches["place"])
+            taken[shared], taken[branches["place"]] = self._taken[branches["sample"][owners], shared], branches["edge"]
+            resume[branches["text"]] += self._choices.lengths[branches["edge"]]
+        places = np.maximum(self._borders[:-1], resume[self._text_of_word])
+        to_nodes, keys = self._first_nodes - self._borders[:-1], self._keys(sample)[self._text_of_word]
+        words = np.arange(len(places))
+        while len(unfinished := np.flatnonzero(places < self._borders[1:][words])):
+            words, places = words[unfinished], places[unfinished]
+            taken[places] = edges = self._choices.choose(places + to_nodes[words], _uniform(keys[words] + places))
+            places += self._choices.lengths[edges]
+        return taken
+
+    def _queue_branches(self, parents: np.ndarray, sample: int, places: np.ndarray, path_offsets: np.ndarray) -> None:
+        """Go along the new paths, until so little probability is left that no noise could lift a branch any more."""
+        room, keys, log_chances = len(self._taken) - sample, self._keys(sample), self._choices.log_chances
+        steps, ends, masses = path_offsets[:-1, None] + np.arange(_STEPS_AT_ONCE), path_offsets[1:, None], 0.0
+        while (on_path := steps < ends).any():
+            at = places.take(steps, mode="clip")
+            chances = np.where(on_path, log_chances[self._taken[sample, at]], 0.0)
+            after = masses + np.cumsum(chances, axis=1)
+            # Up to and including its fork, a path's branches were queued when an earlier sample passed them.
+            rows, columns = np.nonzero(on_path & (at >= parents["place"][:, None] + bool(sample)))
+            edges, beside = self._choices.siblings(self._taken[sample, at[rows, columns]])
+            rows, columns = rows[beside], columns[beside]
+            texts, forks = parents["text"][rows], at[rows, columns]
+            noise = _gumbel(keys[texts] + forks + (self._choices.lengths[edges].astype(np.int64) << 32))
+            perturbed = (after - chances)[rows, columns] + log_chances[edges] + noise
+            new = np.flatnonzero(perturbed > self._nth_priorities(room - 1)[texts])
             # These branches lost to the path that was taken, so their noise is truncated at its priority.
-            branches = [
-                _Path(-np.logaddexp(-bound, -perturbed[best]), np.append(path[: start + steps[best]], edges[best]))
-                for best in np.argsort(perturbed)[-room:]
-            ]
-            self.agenda = heapq.nlargest(room, self.agenda + branches, key=lambda branch: branch.priority)
+            priorities = -np.logaddexp(-parents["priority"][rows[new]], -perturbed[new])
+            self._keep_best(_branches(texts[new], priorities, sample, forks[new], edges[new]), room)
+            to_beat = self._nth_priorities(room - 1)[parents["text"]]
+            goes_on = on_path[:, -1] & (after[:, -1] + _GREATEST_NOISE > to_beat)
+            parents, ends, masses = parents[goes_on], ends[goes_on], after[goes_on, -1:]
+            steps = steps[goes_on] + _STEPS_AT_ONCE
+
+    def _keep_best(self, branches: np.ndarray, room: int) -> None:
+        agenda = np.concatenate([self._agenda, branches])
+        order = np.lexsort((-agenda["priority"], agenda["text"]))
+        self._agenda = agenda[order[_ranks(agenda["text"][order]) < room]]
 
-    def threshold(self) -> float:
-        """The priority of the best path that was not sampled."""
-        return self.agenda[0].priority if self.agenda else -np.inf
+    def _nth_priorities(self, n: int) -> np.ndarray:
+        nth, priorities = self._agenda[_ranks(self._agenda["text"]) == n], np.full(len(self._seeds), -np.inf)
+        priorities[nth["text"]] = nth["priority"]
+        return priorities
+
+    def _keys(self, sample: int) -> np.ndarray:
+        """Adding a place in the batch to its text's key gives a number that the rest of the batch has no part in."""
+        return scramble(self._seeds + np.uint64(sample)).view(np.int64) - self._offsets[:-1]
 
 
 def _sample(
     texts: pa.Array, seeds: np.ndarray, vocabulary: Vocabulary, n_samples: int, smoothing: float
-) -> tuple[np.ndarray, list]:
-    """Each sample's row among the texts, and the sample columns."""
-    data, offsets, borders = _spaced_words(texts)
-    words = cut(data, borders).dictionary_encode()
-    lattice = Lattice.of(words.dictionary, vocabulary)
-    choices = _Choices(lattice, smoothing * vocabulary.log_probs[lattice.piece_ids])
-    owners, shifts = owners_of(np.searchsorted(borders, offsets)), lattice.first_nodes[words.indices] - borders[:-1]
-
-    searches, draws = [_Search(choices, seed, n_samples) for seed in seeds], np.empty(len(data), np.float32)
-    for _ in range(n_samples):
-        active, resume = [(row, search) for row, search in enumerate(searches) if search.agenda], offsets[1:].copy()
-        for row, search in active:
-            search.random.random(dtype=np.float32, out=draws[offsets[row] : offsets[row + 1]])
-            resume[row] = offsets[row] + search.resume_at()
-        places = np.maximum(borders[:-1], resume[owners])
-        open_words = places < borders[1:]
-        taken = choices.walk((places + shifts)[open_words], places[open_words], draws)
-        starts = np.flatnonzero(taken >= 0)
-        rests = np.split(taken[starts], np.searchsorted(starts, offsets[1:-1]))
-        for row, search in active:
-            search.complete(rests[row])
-
-    firsts = offsets_of([len(search.samples) for search in searches])
-    rows = owners_of(firsts)
-    paths, log_probs = zip(*(sample for search in searches for sample in search.samples), strict=True)
-    piece_ids = list_array(lattice.piece_ids[np.concatenate(paths)], list(map(len, paths)))
-    numbers, log_probs = (np.arange(len(rows)) - firsts[rows]).astype(np.int32), np.array(log_probs)
-    thresholds = np.array([search.threshold() for search in searches])
-    return rows, [numbers, piece_ids, log_probs, _log_exceeds(log_probs - thresholds[rows])]
+) -> pa.RecordBatch:
+    """Rows of each sample's ``text``, by its number in the batch, and of the sample columns."""
+    searches = _Searches(texts, seeds, vocabulary, n_samples, smoothing)
+    samples = pa.concat_batches([searches.draw(sample) for sample in range(n_samples)])
+    margins = np.asarray(samples["log_prob"]) - searches.thresholds()[samples["text"]]
+    return samples.append_column("log_inclusion", pa.array(_log_exceeds(margins)))
+
+
+def _branches(*fields) -> np.ndarray:
+    return np.rec.fromarrays(np.broadcast_arrays(*fields), _BRANCH).view(_BRANCH, np.ndarray)
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of some ranges, and beside each the number of its range."""
+    owners = owners_of(offsets := offsets_of(ends - starts))
+    return np.arange(len(owners)) + (starts - offsets[:-1])[owners], owners
+
+
+def _ranks(groups: np.ndarray) -> np.ndarray:
+    return np.arange(len(groups)) - offsets_of(np.bincount(groups))[groups]
+
+
+def _uniform(keys: np.ndarray) -> np.ndarray:
+    """A number strictly between 0 and 1 for each key."""
+    return ((scramble(scramble(scramble(keys.view(np.uint64)))) >> np.uint64(12)).view(np.int64) + 0.5) / 2.0**52
+
+
+def _gumbel(keys: np.ndarray) -> np.ndarray:
+    return -np.log(-np.log(_uniform(keys)))
 
 
 def _spaced_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
