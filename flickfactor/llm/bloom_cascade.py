@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from flickfactor import limits
 from flickfactor.llm.texts import hash_strings, list_array, scramble
-from flickfactor.operators.joins import shuffled
 from flickfactor.sources.scratch import materialize, materialize_counted
 
 # The most that a cascade takes per listed key, for up to 2^40 times as many keys in the corpus.
@@ -71,12 +70,18 @@ def build(listed: DataFrame, universe: DataFrame) -> list[Level]:
         levels.append(_level_of(included, n_included, n_probes, seed=len(levels)))
         mistaken = excluded.where(_passes(F.col("key"), levels[-1]))
         if excluded is universe:
-            mistaken = mistaken.distinct().join(shuffled(listed), "key", "left_anti")
+            mistaken = _distinct_except(mistaken, listed)
         excluded, n_probes = included, _LATER_PROBES
         included, n_included = materialize_counted(mistaken, "mistaken")
     return levels
 
 
+def _distinct_except(keys: DataFrame, listed: DataFrame) -> DataFrame:
+    """Spark would move an anti-join ahead of the ``distinct``, and send all rows of a hot key to one task."""
+    marked = keys.withColumn("is_listed", F.lit(False)).union(listed.withColumn("is_listed", F.lit(True)))
+    return marked.groupBy("key").agg(F.bool_or("is_listed").alias("is_listed")).where("NOT is_listed").select("key")
+
+
 def _probes(keys: pa.Array, n_words: int, n_probes: int, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each probe, the word that each key looks at, and the bit in it."""
     hashes = hash_strings(keys, seed)
