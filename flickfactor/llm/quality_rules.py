@@ -27,20 +27,22 @@ from flickfactor.llm.texts import (
     with_fields,
 )
 from flickfactor.llm.training import SampleBound, labelled_sample, minimize, sigmoid
-from flickfactor.sources.scratch import materialize, scratch_scope
+from flickfactor.sources.scratch import scratch_scope
 
 WORD_GRAMS = ((0,), (0, 1))
 CHARACTER_GRAMS = ((0, 1), (0, 1, 2))
 
 _CALIBRATION_FOLDS = 5
-_FIT_PARTITIONS = 8
+_FIT_PARTITIONS = 4
+# Frequencies are fitted on this scale, which brings the weights near the bias in size and so speeds up the solver.
+_FIT_SCALE = 30
 # Character n-grams take eight bytes for every byte of text, so small chunks stay in the processor's cache.
 _CHUNK_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
 class Thresholds:
-    """A text fails with fewer words, or a greater percentage of words in repeats, or a lower probability of being good."""
+    """A text fails with fewer words, a greater percentage of them in repeats, or a lower probability of being good."""
 
     min_words: int = 10
     max_repeat_percent: int = 20
@@ -52,9 +54,9 @@ class NgramSettings:
     """How the model is fitted. It has ``2 ** hash_bits`` weights."""
 
     sample: SampleBound = SampleBound(documents=5_000, text_bytes=20 << 20)
-    hash_bits: int = 17
-    l2: float = 1e-6
-    steps: int = 40
+    hash_bits: int = 16
+    l2: float = 1e-3
+    steps: int = 20
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ class NgramModel:
     bias: float
 
     def judge(self, docs: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
-        """Add the :func:`.text_statistics` of ``text``, its ``probability`` of being good, ``base_failed`` and ``kept``.
+        """Add the :func:`.text_statistics`, the ``probability`` that ``text`` is good, ``base_failed`` and ``kept``.
 
         Every row is judged by itself, with no shuffle. A null text is empty, and so fails for lack of words.
         """
@@ -129,7 +131,8 @@ def _grams(texts: pa.Array, words: Words, n_buckets: int) -> Iterator[tuple[np.n
     word_hashes[1:][(np.diff(words.codes) == 0) & (np.diff(words.owners) == 0)] = 0
     characters = np.frombuffer(utf8(texts)[0].tobytes().decode().encode("utf-32-le"), np.uint32).astype(np.uint64)
     character_owners = np.repeat(np.arange(len(texts)), pc.utf8_length(texts))
-    for items, owners, shapes in ((word_hashes, words.owners, WORD_GRAMS), (characters, character_owners, CHARACTER_GRAMS)):
+    families = (word_hashes, words.owners, WORD_GRAMS), (characters, character_owners, CHARACTER_GRAMS)
+    for items, owners, shapes in families:
         for shape in shapes:
             hashes, gram_owners = hash_grams(items, owners, shape)
             yield (hashes >> np.uint64(65 - n_buckets.bit_length())).view(np.int64), gram_owners
@@ -157,12 +160,12 @@ def _regression_weights(examples: DataFrame, settings: NgramSettings) -> np.ndar
             type=np.zeros(len(texts), np.int8),
             size=np.full(len(texts), n_buckets, np.int32),
             indices=list_array((cells % n_buckets).astype(np.int32), sizes),
-            values=list_array(shares.astype(np.float64), sizes),
+            values=list_array(_FIT_SCALE * shares.astype(np.float64), sizes),
         )
 
     vector = per_text(sparse_vectors, VectorUDT(), _CHUNK_BYTES)
     # A fixed layout makes the sums, and so the weights, the same on every cluster.
-    laid_out = examples.repartition(_FIT_PARTITIONS, "draw").sortWithinPartitions("draw").coalesce(_FIT_PARTITIONS)
-    features = materialize(laid_out.select("label", vector("text").alias("features")), "ngrams")
+    laid_out = examples.repartition(_FIT_PARTITIONS, "draw").sortWithinPartitions("draw")
+    features = laid_out.select("label", vector("text").alias("features")).coalesce(_FIT_PARTITIONS)
     regression = LogisticRegression(regParam=settings.l2, maxIter=settings.steps, standardization=False)
-    return regression.fit(features.coalesce(_FIT_PARTITIONS)).coefficients.toArray()
+    return _FIT_SCALE * regression.fit(features).coefficients.toArray()
