@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from flickfactor import limits
 from flickfactor.functions.arrays import smallest_connected
 from flickfactor.functions.numeric import is_finite
-from flickfactor.llm.groups import map_groups, with_component_ids
+from flickfactor.llm.groups import linked_components, map_groups
 from flickfactor.llm.link_counts import count_links, directions
 from flickfactor.llm.texts import cut, offsets_of, utf8
-from flickfactor.operators.joins import join_lookup
+from flickfactor.operators.joins import join_lookup, shuffled
 from flickfactor.sources.scratch import materialize, materialize_counted
 
 _N_HASHES = 128
@@ -93,12 +93,16 @@ def near_duplicates(
     )
     distinct, n_distinct = materialize_counted(distinct, "vectors")
     links = _verified_links(_suspects(distinct, search.n_passes(n_distinct), search), distinct, search)
-    named = with_component_ids(distinct.select("node", "digest", "first_id"), "node", "first_id", links)
-    named = materialize(named, "named")
-    counts = count_links(named.select("node", "leader"), distinct, search.threshold)
-    results = materialize(named.join(counts, "node").select("digest", "component_id", "n_links"), "results")
-
-    joined = join_lookup(materialize(rows.select("vec_id", "digest"), "digests"), results, "digest", "left")
+    components = linked_components(distinct, links)
+    counted = materialize(components.join(count_links(components, distinct, search.threshold), "node"), "counted")
+    # Most vectors stand alone and need no lookup.
+    grouped = (
+        join_lookup(distinct, counted, "node", "left")
+        .withColumn("n_links", F.coalesce("n_links", F.col("copies") - 1))
+        .where("n_links > 0 OR leader IS NOT NULL")
+        .select("digest", "n_links", F.coalesce("component_id", "first_id").alias("component_id"))
+    )
+    joined = join_lookup(rows.select("vec_id", "digest"), materialize(grouped, "grouped"), "digest", "left")
     component_id = F.coalesce("component_id", "vec_id")
     return joined.select(
         "vec_id",
@@ -167,7 +171,7 @@ def _verified_links(suspects: DataFrame, distinct: DataFrame, search: Projection
     size = max(limits.VECTORS_PER_BLOCK.of(suspects) // 16, 4 * search.window)
     # A block also holds one window of the next.
     blocks = F.array_distinct(F.array(*(F.floor((F.col("position") - back) / size) for back in (0, search.window))))
-    rows = suspects.join(distinct.select("node", "embedding").hint("merge"), "node")
+    rows = suspects.join(shuffled(distinct.select("node", "embedding")), "node")
     return map_groups(rows.withColumn("block", F.explode(blocks)), ["block"], verify, "node long, other long")
 
 

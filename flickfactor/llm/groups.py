@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flickfactor.functions.arrays import run_starts
-from flickfactor.operators.connectivity import component_leaders, follow
+from flickfactor.operators.connectivity import component_leaders
 from flickfactor.operators.joins import join_lookup
 from flickfactor.sources.scratch import materialize
 
@@ -41,11 +41,14 @@ def in_tile_pairs(rows: DataFrame, tile: Column, partners: Column) -> DataFrame:
     return met.withColumns(dict(zip(TILE_PAIR, ends, strict=True))).drop("partner")
 
 
-def with_component_ids(nodes: DataFrame, node: str, first_id: str, links: DataFrame) -> DataFrame:
-    """Give distinct nodes their component's ``leader``, and its least ``first_id`` as ``component_id``."""
-    led = materialize(follow(nodes.withColumn("leader", F.col(node)), component_leaders(links)), "members")
-    names = materialize(led.groupBy("leader").agg(F.min(first_id).alias("component_id")), "components")
-    return join_lookup(led, names, "leader")
+def linked_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Rows of (node, leader, component_id) for those of the distinct (node, first_id) that have a link.
+
+    ``component_id`` is the least ``first_id`` that the node reaches.
+    """
+    led = materialize(join_lookup(nodes.select("node", "first_id"), component_leaders(links), "node"), "members")
+    names = materialize(led.groupBy("leader").agg(F.min("first_id").alias("component_id")), "names")
+    return materialize(join_lookup(led, names, "leader").select("node", "leader", "component_id"), "components")
 
 
 def _runs(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:

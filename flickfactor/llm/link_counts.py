@@ -19,6 +19,8 @@ from flickfactor.llm.groups import TILE_PAIR, in_tile_pairs, map_groups
 from flickfactor.operators.joins import join_lookup
 from flickfactor.sources.scratch import materialize
 
+_COSINES_AT_ONCE = 1 << 21
+
 
 def directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Finite vectors at length 1, in double precision. Shorter ones are padded with zeros."""
@@ -30,12 +32,14 @@ def directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def count_links(leaders: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """Rows of (node, n_links), from each node's ``leader`` and the distinct (node, embedding, copies).
+    """Rows of (node, n_links) for the nodes that have a ``leader``, among the distinct (node, embedding, copies).
 
     The work is linear in a component's core, and grows with its rim times its size. It is spread over tasks.
     """
-    members = _with_core_flag(_shared_components(leaders, vectors), threshold)
-    tile_size, in_core = max(limits.VECTORS_PER_BLOCK.of(members) // 16, 8), F.col("in_core")
+    members = join_lookup(vectors.select("node", "copies", "embedding"), leaders.select("node", "leader"), "node")
+    members, in_core = _with_core_flag(materialize(members, "members"), threshold), F.col("in_core")
+    # Larger tiles mean fewer copies of each vector, and smaller ones more tasks.
+    tile_size = F.least(8 * F.sqrt(F.count("*")), F.lit(limits.VECTORS_PER_BLOCK.of(members) / 2))
     shapes = members.groupBy("leader").agg(
         F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
         F.ceil(F.count_if(in_core) / tile_size).alias("core_tiles"),
@@ -45,12 +49,14 @@ def count_links(leaders: DataFrame, vectors: DataFrame, threshold: float) -> Dat
 
     def count_in_tiles(rows: pa.Table) -> dict:
         matrix, copies, tiles = directions(rows["embedding"]), np.asarray(rows["copies"]), np.asarray(rows["tile"])
-        low, high = tiles == tiles.min(), tiles == tiles.max()
-        linked = matrix[low] @ matrix[high].T >= threshold
-        if low.all():
-            np.fill_diagonal(linked, False)
-        counts = np.zeros(len(rows), np.int64)
-        counts[low], counts[high] = linked @ copies[high], copies[low] @ linked
+        low, high = np.flatnonzero(tiles == tiles.min()), np.flatnonzero(tiles == tiles.max())
+        counts, others = np.zeros(len(rows), np.int64), matrix[high].T
+        for some in np.array_split(low, math.ceil(len(low) * len(high) / _COSINES_AT_ONCE)):
+            linked = matrix[some] @ others >= threshold
+            if len(low) == len(rows):
+                linked &= some[:, None] < high
+            counts[some] += linked @ copies[high]
+            counts[high] += copies[some] @ linked
         return {"node": np.asarray(rows["node"]), "n": counts}
 
     # Rim tiles are numbered from 0 up and core tiles from -1 down.
@@ -58,19 +64,9 @@ def count_links(leaders: DataFrame, vectors: DataFrame, threshold: float) -> Dat
     partners = F.sequence(F.when(in_core, 0).otherwise(-F.col("core_tiles")), F.col("rim_tiles") - 1)
     tiled = in_tile_pairs(members.where("rim_tiles > 0"), F.when(in_core, -1 - slot).otherwise(slot), partners)
     tiled = tiled.select("leader", *TILE_PAIR, "tile", "node", "copies", "embedding")
-    counts = (
-        map_groups(tiled, ["leader", *TILE_PAIR], count_in_tiles, "node long, n long")
-        .union(members.where(in_core).select("node", F.col("core_copies") - F.col("copies")))
-        .union(vectors.select("node", F.col("copies") - 1))
-    )
-    return counts.groupBy("node").agg(F.sum("n").alias("n_links"))
-
-
-def _shared_components(leaders: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The vectors of the components that have more than one."""
-    shared = materialize(leaders.where("node != leader").select("leader").distinct(), "shared")
-    members = join_lookup(leaders, shared, "leader", "left_semi")
-    return materialize(members.join(vectors.select("node", "copies", "embedding").hint("merge"), "node"), "members")
+    compared = map_groups(tiled, ["leader", *TILE_PAIR], count_in_tiles, "node long, n long")
+    certain = members.select("node", F.when(in_core, F.col("core_copies")).otherwise(F.col("copies")) - 1)
+    return compared.union(certain).groupBy("node").agg(F.sum("n").alias("n_links"))
 
 
 def _with_core_flag(members: DataFrame, threshold: float) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flickfactor.llm.groups import with_component_ids
+from flickfactor.llm.groups import linked_components
 from flickfactor.llm.texts import hash_strings, list_array, per_text, split_words
 from flickfactor.llm.vantage_trees import spanning_links
 from flickfactor.operators.joins import join_lookup
@@ -65,10 +65,18 @@ def drop_near_duplicates(
 
 
 def _with_components(marked: DataFrame, id_column: str, max_distance: int) -> DataFrame:
-    distinct = marked.groupBy("fingerprint").agg(F.min(id_column).alias("first_id"))
+    distinct = marked.groupBy("fingerprint").agg(F.min(id_column).alias("first_id"), F.count("*").alias("copies"))
     distinct, n_distinct = materialize_counted(distinct, "fingerprints")
-    named = with_component_ids(distinct, "fingerprint", "first_id", spanning_links(distinct, n_distinct, max_distance))
-    return join_lookup(marked, materialize(named.select("fingerprint", "component_id"), "named"), "fingerprint")
+    nodes = distinct.withColumn("node", F.col("fingerprint"))
+    components = linked_components(nodes, spanning_links(distinct, n_distinct, max_distance))
+    # Most documents stand alone and need no lookup.
+    grouped = (
+        join_lookup(nodes, components, "node", "left")
+        .where("copies > 1 OR leader IS NOT NULL")
+        .select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
+    )
+    named = join_lookup(marked, materialize(grouped, "grouped"), "fingerprint", "left")
+    return named.withColumn("component_id", F.coalesce("component_id", id_column))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
