@@ -39,7 +39,7 @@ def format_conversations(
 
     Only the order of turn numbers matters. Null numbers come first, and different turns with one number are ordered by
     role and then by the SHA-256 of their text. A repeated row counts once. A null role is "unknown" and a null text is
-    empty. A row without ``conv_id`` belongs to no conversation.
+    empty. A row without ``conv_id`` belongs to no conversation. Markers inside a text are not escaped.
     """
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), F.coalesce("text", F.lit(""))
     key = F.struct("turn", role.alias("role"), F.unhex(F.sha2(text, 256)).alias("digest"))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from flickfactor.llm import __main__ as command_line
 from flickfactor.llm import queries
 from flickfactor.plans.catalog import sql_of
 from tests.llm.corpus import DOCS, graded_documents, junk, prose
@@ -71,6 +72,14 @@ def test_a_query_returns_what_its_sql_states(spark, query):
     assert_matches_sql(query(spark, sample_data("sf0.01")), sql_of(query), sample_data("sf0.01"))
 
 
+def test_the_command_line_saves_a_result(spark, planted, tokenizer_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "open_session", lambda _: spark)
+    command_line.main(["segmentations", "--data", planted[0], "--output", str(tmp_path)])
+    saved = pq.read_table(tmp_path / "segmentations").to_pydict()
+    assert planted[1] < set(saved["doc_id"])
+    assert all(saved["round_trips"])
+
+
 def test_the_pipeline_packs_each_good_document_once(spark, planted, tokenizer_dir, scalable_plans):
     folder, wanted = planted
     pieces = tuples(corpus_pipeline.run(spark, folder))
