@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from flickfactor.llm import chat, embedding_dedup, line_crf, packing, quality_rules, segmentation, simhash, toxicity
 from flickfactor.llm.lattice import Vocabulary
 from flickfactor.llm.likelihood import log10_probability
-from flickfactor.llm.texts import well_formed
 from flickfactor.llm.token_ids import cut_into_pieces
 from flickfactor.llm.url_filter import ALLOW, BLOCK, judge_urls
 from flickfactor.llm.word_counts import WordCounts
@@ -62,7 +61,7 @@ def line_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each page is allowed or blocked under :data:`URL_RULES` and :data:`BLOCKED_SITES`."""
+    """Whether each page is allowed or blocked under the rules on host and path and the list of blocked sites."""
     rules = small_table(spark, URL_RULES, "verdict string, host string, path string")
     judged = judge_urls(read(spark, sf_dir, "pages"), rules, small_table(spark, BLOCKED_SITES, "host string"))
     return judged.select("page_id", "host", "path", "rule", "verdict")
@@ -120,9 +119,7 @@ FROM wholes ANTI JOIN continued USING (prefix) GROUP BY prefix, text, spans"""
 def sampled_segmentations(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Three distinct SentencePiece segmentations of each document, and whether each decodes to its text."""
     vocabulary = Vocabulary.load(_vocabulary_file(tokenizer_dir, SENTENCEPIECE_FILE))
-    docs = read(spark, sf_dir, "documents").select("doc_id", "text", F.xxhash64(well_formed("text")).alias("text_hash"))
-    round_trips = F.xxhash64(segmentation.decode("piece_ids", vocabulary)) == F.col("text_hash")
-    return segmentation.sample_segmentations(docs, vocabulary).withColumn("round_trips", round_trips).drop("text_hash")
+    return segmentation.sample_segmentations(read(spark, sf_dir, "documents").select("doc_id", "text"), vocabulary)
 
 
 def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

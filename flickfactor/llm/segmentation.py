@@ -21,8 +21,8 @@ from pyspark.sql.types import StructType
 from flickfactor.llm.lattice import REPLACEMENT, Lattice, Vocabulary
 from flickfactor.llm.texts import chunks, cut, list_array, offsets_of, owners_of, scramble, utf8, well_formed
 
-_SAMPLES = "sample int, piece_ids array<int>, log_prob double, log_inclusion double"
-_CHUNK_BYTES = 2 << 20
+_SAMPLES = "sample int, piece_ids array<int>, log_prob double, log_inclusion double, round_trips boolean"
+_CHUNK_BYTES = 3 << 19
 _CHUNK_IDS = 1 << 17
 _STEPS_AT_ONCE = 32
 # No Gumbel draw from a 52-bit uniform number exceeds this.
@@ -42,7 +42,9 @@ def sample_segmentations(
 ) -> DataFrame:
     """Replace each row by one per sampled segmentation of its whole ``text``: ``n_samples``, or all if there are fewer.
 
-    The text gives way to ``sample`` (from 0, in order of drawing), ``piece_ids``, ``log_prob`` and ``log_inclusion``.
+    The text gives way to ``sample`` (from 0, in order of drawing), ``piece_ids``, ``log_prob``, ``log_inclusion`` and
+    ``round_trips``: whether the ids :func:`decode` to the text, as they may not for a vocabulary without byte fallback.
+
     Segmentations are drawn in proportion to their probability to the power ``smoothing``, and ``log_prob`` is the
     natural logarithm of that share. ``log_inclusion`` is that of the chance of being among the samples; weights
     ``exp(log_prob - log_inclusion)`` give unbiased estimates over all segmentations.
@@ -70,22 +72,22 @@ def decode(piece_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     Control ids spell nothing. Null or unknown ids, and bytes that form no character, give U+FFFD. Null stays null.
     """
-    spellings = pa.concat_arrays([vocabulary.spellings, pa.array([REPLACEMENT], pa.large_binary())])
-
-    def id_offsets(lists: pa.Array) -> np.ndarray:
-        return offsets_of(pc.fill_null(pc.list_value_length(lists), 0))
 
     def spell(lists: pa.Array) -> pa.Array:
-        ids = np.asarray(pc.fill_null(lists.flatten(), -1))
-        data, starts = utf8(spellings.take(np.where((ids < 0) | (ids >= len(spellings)), len(spellings) - 1, ids)))
-        texts = cut(data, starts[id_offsets(lists)])
-        texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
-        return pc.if_else(lists.is_valid(), texts, None).cast(pa.binary())
+        return pc.if_else(lists.is_valid(), _spell(lists, vocabulary), None).cast(pa.binary())
 
-    def spell_in_chunks(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([spell(lists[chunk]) for chunk in chunks(id_offsets(lists), _CHUNK_IDS)])
+    return F.make_valid_utf8(F.arrow_udf(spell, "binary")(piece_ids).cast("string"))
 
-    return F.make_valid_utf8(F.arrow_udf(spell_in_chunks, "binary")(piece_ids).cast("string"))
+
+def _spell(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    spellings = pa.concat_arrays([vocabulary.spellings, pa.array([REPLACEMENT], pa.large_binary())])
+    sizes, parts = np.asarray(pc.fill_null(pc.list_value_length(lists), 0)), []
+    for chunk in chunks(offsets_of(sizes), _CHUNK_IDS):
+        ids = np.asarray(pc.fill_null(lists[chunk].flatten(), -1))
+        data, starts = utf8(spellings.take(np.where((ids < 0) | (ids >= len(spellings)), len(spellings) - 1, ids)))
+        parts.append(cut(data, starts[offsets_of(sizes[chunk])]))
+    texts = pa.concat_arrays(parts)
+    return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
 
 
 class _Choices:
@@ -217,7 +219,9 @@ def _sample(
     searches = _Searches(texts, seeds, vocabulary, n_samples, smoothing)
     samples = pa.concat_batches([searches.draw(sample) for sample in range(n_samples)])
     margins = np.asarray(samples["log_prob"]) - searches.thresholds()[samples["text"]]
-    return samples.append_column("log_inclusion", pa.array(_log_exceeds(margins)))
+    round_trips = pc.equal(_spell(samples["piece_ids"], vocabulary), texts.take(samples["text"]))
+    samples = samples.append_column("log_inclusion", pa.array(_log_exceeds(margins)))
+    return samples.append_column("round_trips", round_trips)
 
 
 def _branches(*fields) -> np.ndarray:

@@ -41,14 +41,14 @@ def test_with_room_for_all_every_segmentation_is_drawn_once(spark):
     texts = ["", "a", "abab", "baé  ab", " x\n"]
     found = tuples(sample_segmentations(frame(spark, enumerate(texts), DOCS), TINY, n_samples=100))
     expected = [(n, [*ids], math.log(p), 0.0) for n, text in enumerate(texts) for ids, p in shares(text, 0.5).items()]
-    assert_same_rows([(doc_id, *rest) for doc_id, _, *rest in found], expected)
+    assert_same_rows([(doc_id, *rest) for doc_id, _, *rest, _ in found], expected)
 
 
 def test_draws_follow_sampling_without_replacement_and_their_weights_are_unbiased(spark):
     n_rows, chances = 12_000, shares("ab ab", 1.0)
     drawn, estimates = defaultdict(dict), Counter()
     docs = spark.range(n_rows).select(F.col("id").alias("doc_id"), F.lit("ab ab").alias("text"))
-    for doc_id, sample, ids, log_prob, log_inclusion in tuples(sample_segmentations(docs, TINY, 3, smoothing=1.0)):
+    for doc_id, sample, ids, log_prob, log_inclusion, _ in tuples(sample_segmentations(docs, TINY, 3, smoothing=1.0)):
         drawn[doc_id][sample] = tuple(ids)
         estimates[tuple(ids)] += math.exp(log_prob - log_inclusion) / n_rows
     pairs = Counter((samples[0], samples[1]) for samples in drawn.values())
@@ -67,7 +67,8 @@ def test_samples_are_distinct_repeatable_and_decode_to_their_text(spark, vocabul
     # The null and the empty text have one segmentation, and the blank one has two.
     assert Counter(row[0] for row in found) == dict.fromkeys([*range(len(texts)), None], 3) | {0: 1, 1: 1, 2: 2}
     library = SentencePieceProcessor(model_file=str(tokenizer_dir / SENTENCEPIECE_FILE))
-    for _, original, _, ids, log_prob, log_inclusion, decoded in found:
+    for _, original, _, ids, log_prob, log_inclusion, round_trips, decoded in found:
+        assert round_trips
         assert decoded == library.decode(ids) == original
         assert -math.inf < log_prob <= 0
         assert -math.inf < log_inclusion <= 0
@@ -84,6 +85,13 @@ def test_decoding_agrees_with_the_library_and_survives_odd_ids(spark, vocabulary
     assert_same_rows(lists.select("ids", decode("ids", vocabulary)), expected)
 
 
+def test_a_text_that_a_vocabulary_cannot_spell_is_marked(spark):
+    without_bytes = Vocabulary.of(PIECES, LOG_PROBS, [0] * 256, end_id=256)
+    samples = sample_segmentations(frame(spark, [(1, "ab"), (2, "ax")], DOCS), without_bytes, n_samples=1)
+    expected = [(True, "ab"), (False, "a\N{REPLACEMENT CHARACTER}")]
+    assert_same_rows(samples.select("round_trips", decode("piece_ids", without_bytes)), expected)
+
+
 def test_likelihood_sums_over_all_segmentations(spark):
     def plain(text: str | None) -> float:
         spaced = "".join(f" {word}" for word in words_of(text, lower=True))
