@@ -1,8 +1,8 @@
 """A word unigram model with add-one smoothing, counted over a whole corpus: the yardstick for other language models.
 
 A text's tokens are its words, with A to Z lower-cased, and then one end token. The vocabulary grows with the corpus, so
-only its most frequent words, up to a fixed size, are broadcast. They make up most of any text and hold every hot key.
-The remaining words are joined, so every count is exact.
+only its most frequent words, up to a fixed size, are broadcast. They make up most of any text. The remaining words are
+joined, so every count is exact.
 """
 
 import math
@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flickfactor import limits
-from flickfactor.llm.texts import Words, list_array, per_text, split_words, struct_array, well_formed, with_fields
+from flickfactor.llm.texts import Words, list_array, per_text, struct_array, well_formed, with_fields
 from flickfactor.operators.frames import bigint
-from flickfactor.operators.joins import join_lookup
+from flickfactor.operators.joins import HotKeys
 from flickfactor.sources.scratch import materialize, materialize_observed
 
-_CHUNK_BYTES = 16 << 20
+_CHUNK_BYTES = 8 << 20
 _BYTES_PER_ENTRY = 12
 
 
@@ -40,11 +40,11 @@ class WordCounts:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                words, _ = split_words(pc.ascii_lower(batch[0]))
+                words = pc.ascii_split_whitespace(pc.ascii_lower(batch[0])).flatten()
                 yield pa.record_batch(words.value_counts().flatten(), ["word", "n"])
 
         counts = docs.select(well_formed("text")).mapInArrow(count, "word string, n bigint")
-        counts = counts.groupBy("word").agg(F.sum("n").alias("n"))
+        counts = counts.where(F.col("word") != "").groupBy("word").agg(F.sum("n").alias("n"))
         table, totals = materialize_observed(counts, "words", distinct=F.count("*"), words=F.sum("n"))
         return cls(table, totals["distinct"], totals["words"] or 0, docs.count())
 
@@ -71,8 +71,11 @@ class WordCounts:
         tallies = per_text(tally, "n_words bigint, logs double, rare array<string>", _CHUNK_BYTES)
         rows = docs.withColumn("text", tallies("text")).select(F.struct("*").alias("row"))
         rows = materialize(rows.withColumn("number", F.monotonically_increasing_id()), "tallies")
+        unresolved = rows.select("number", F.explode("row.text.rare").alias("word"))
+        # A word that is rare in the counted texts may still be hot in those that are scored.
         found = (
-            join_lookup(rows.select("number", F.explode("row.text.rare").alias("word")), rare, "word")
+            HotKeys(unresolved, ["word"])
+            .join(unresolved, rare)
             .groupBy("number")
             .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("n") + 1)).alias("found_logs"))
         )
