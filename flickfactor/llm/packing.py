@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flickfactor.operators.frames import small_table
+from flickfactor.operators.joins import shuffled
 from flickfactor.operators.ranking import with_position
 from flickfactor.sources.scratch import materialize
 
@@ -38,7 +39,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     A length that is null or not from 1 to ``capacity`` raises ValueError.
     """
     rows = pieces.drop("sequence_id", "offset")
-    rows = rows.select("length", F.struct("*").alias("row"), F.monotonically_increasing_id().alias("tie_break"))
+    rows = rows.select("length", F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"))
     rows = materialize(rows, "pieces")
     histogram = dict(rows.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
     if None in histogram:
@@ -46,17 +47,17 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     placements = [placement._asdict() for placement in plan(histogram, capacity)]
     placements = small_table(rows.sparkSession, placements, ", ".join(f"{name} bigint" for name in Placement._fields))
-    placed = (
-        with_position(rows, ["length"], ["row.doc_id", "row.piece", "tie_break"])
+    keys = rows.select("length", "row.doc_id", "row.piece", "number")
+    places = (
+        with_position(keys, ["length"], ["doc_id", "piece", "number"])
         .join(F.broadcast(placements), "length")
         .withColumn("nth", F.col("position") - F.col("first"))
         .where("nth >= 0 AND nth < n_pieces")
+        .withColumn("sequence_id", F.expr("first_sequence + nth DIV per_sequence"))
+        .withColumn("offset", F.expr("first_offset + nth % per_sequence * length"))
     )
-    return placed.select(
-        "row.*",
-        F.expr("first_sequence + nth DIV per_sequence").alias("sequence_id"),
-        F.expr("first_offset + nth % per_sequence * length").alias("offset"),
-    )
+    # Only keys were sorted, so token ids move just once.
+    return rows.join(shuffled(places), "number").select("row.*", "sequence_id", "offset")
 
 
 def assemble(placed: DataFrame) -> DataFrame:
