@@ -165,7 +165,7 @@ def _regression_weights(examples: DataFrame, settings: NgramSettings) -> np.ndar
 
     vector = per_text(sparse_vectors, VectorUDT(), _CHUNK_BYTES)
     # A fixed layout makes the sums, and so the weights, the same on every cluster.
-    laid_out = examples.repartition(_FIT_PARTITIONS, "draw").sortWithinPartitions("draw")
-    features = laid_out.select("label", vector("text").alias("features")).coalesce(_FIT_PARTITIONS)
+    laid_out = examples.repartition(_FIT_PARTITIONS, "draw").coalesce(_FIT_PARTITIONS).sortWithinPartitions("draw")
+    features = laid_out.select("label", vector("text").alias("features"))
     regression = LogisticRegression(regParam=settings.l2, maxIter=settings.steps, standardization=False)
     return _FIT_SCALE * regression.fit(features).coefficients.toArray()

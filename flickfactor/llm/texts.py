@@ -31,7 +31,10 @@ def per_text(
     """
 
     def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[chunk]) for chunk in chunks(utf8(texts)[1], chunk_bytes)])
+        results = pa.concat_arrays([compute(texts[chunk]) for chunk in chunks(utf8(texts)[1], chunk_bytes)])
+        # Workers outlive their stage, and would otherwise keep its peak memory from later ones.
+        pa.default_memory_pool().release_unused()
+        return results
 
     apply = F.arrow_udf(in_chunks, schema)
     return lambda text: apply(well_formed(text))

@@ -13,9 +13,9 @@ from flickfactor.llm.texts import cut, list_array, offsets_of, owners_of, per_te
 TOKEN_ID = np.dtype("<u4")
 
 # A word is encoded once per chunk, so larger chunks save work but take more memory.
-_CHUNK_BYTES = 16 << 20
+_CHUNK_BYTES = 8 << 20
 _WORDS_PER_STRING = 256
-_STRINGS_PER_CALL = 256
+_STRINGS_PER_CALL = 64
 # The bytes that begin no white-space character in UTF-8.
 _BEGINS_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 
