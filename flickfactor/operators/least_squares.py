@@ -27,6 +27,7 @@ _BYTES_PER_ID = 24
 _LEAST_RATINGS_PER_TASK = 30_000
 # Doubles cannot solve a system whose sums outweigh its regularisation by more than this.
 _WORST_CONDITION = 1e15
+_Ratings = tuple[DataFrame, DataFrame | None]
 _Sums = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
@@ -44,7 +45,7 @@ class FactorSolver:
         self._ratings = settings.counted(ratings)
         self._settings = settings
         self._by = {key: RepeatedLookup(self._ratings, key) for key in PAIR}
-        self._cache: dict[str, tuple[DataFrame, DataFrame]] | None = None
+        self._cache: dict[str, _Ratings] | None = None
 
     def __enter__(self) -> "FactorSolver":
         self._cache = {}
@@ -66,7 +67,7 @@ class FactorSolver:
         return self._solve("movie_id", "user_id", user_factors)
 
     def _solve(self, key: str, other: str, fixed: DataFrame) -> DataFrame:
-        settings, hot, fixed, shared = self._settings, self._by[key].hot, fixed.select(other, "factors"), None
+        settings, fixed, shared = self._settings, fixed.select(other, "factors"), None
         if self._cache is not None and self._fits_broadcast(other):
             table = fixed.toArrow().combine_chunks()
             shared = fixed.sparkSession.sparkContext.broadcast(table)
@@ -75,7 +76,7 @@ class FactorSolver:
         else:
             fixed = fixed if self._cache is None else materialize(fixed, "factors")
             joined = join_lookup(self._ratings, fixed, other) if self._cache is None else self._by[other].join(fixed)
-            ordinary, of_hot_ids = hot.separate(joined)
+            ordinary, of_hot_ids = self._separate(joined, key, other)
             ordinary = ordinary.repartition(key).sortWithinPartitions(key, other)
         background = _gram_matrix(fixed, settings.rank) if settings.implicit else 0.0
         solve = partial(_solutions, settings=settings, background=background)
@@ -91,7 +92,7 @@ class FactorSolver:
             return (pa.record_batch({"id": ids, "sums": to_lists(sums)}) for ids, sums in sum_ratings(batches))
 
         solved = ordinary.mapInArrow(lambda batches: solve(sum_ratings(batches)), _SOLVED)
-        if hot.count:
+        if of_hot_ids is not None:
             solved = solved.union(
                 of_hot_ids.sortWithinPartitions(key)
                 .mapInArrow(shares, "id bigint, sums array<double>")
@@ -109,12 +110,20 @@ class FactorSolver:
     def _fits_broadcast(self, key: str) -> bool:
         return self._counts[key] * (_BYTES_PER_ID + 4 * self._settings.rank) <= limits.BROADCAST_BYTES.of(self._ratings)
 
-    def _grouped_once(self, key: str, other: str) -> tuple[DataFrame, DataFrame]:
-        """The ratings of ordinary ids, grouped by id and cached, and those of hot ids."""
+    def _separate(self, ratings: DataFrame, key: str, other: str) -> _Ratings:
+        """The ratings of ordinary ids, and those of hot ids if there are any."""
+        # An id has at most one rating for each id of the other side.
+        if self._cache is not None and self._counts[other] <= limits.ROWS_PER_KEY.of(ratings):
+            return ratings, None
+        hot = self._by[key].hot
+        return hot.separate(ratings) if hot.count else (ratings, None)
+
+    def _grouped_once(self, key: str, other: str) -> _Ratings:
+        """The same for all ratings, with those of ordinary ids grouped by id and cached."""
         if key not in self._cache:
             n_ratings = self._counts["ratings"]
             n_tasks = min(limits.tasks_for(self._ratings, n_ratings), max(n_ratings // _LEAST_RATINGS_PER_TASK, 2))
-            ordinary, of_hot_ids = self._by[key].hot.separate(self._ratings)
+            ordinary, of_hot_ids = self._separate(self._ratings, key, other)
             self._cache[key] = ordinary.repartition(n_tasks, key).sortWithinPartitions(key, other).persist(), of_hot_ids
         return self._cache[key]
 
