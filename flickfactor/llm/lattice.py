@@ -1,7 +1,8 @@
 """A SentencePiece vocabulary, and the lattice of all ways to cut a batch of words into its pieces (Kudo, 2018).
 
 No piece reaches from one word into the next, so a text's lattice is the chain of its words' lattices, and each distinct
-word of a batch is worked out once.
+word of a batch is worked out once. The same holds at any *seam*: two neighbouring bytes that no piece holds together.
+Seams keep the lattices short where spaces are rare, as in Chinese text or encoded data.
 """
 
 import itertools
@@ -13,7 +14,7 @@ import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from flickfactor.functions.arrays import run_starts
-from flickfactor.llm.texts import owners_of, utf8
+from flickfactor.llm.texts import cut, owners_of, utf8
 
 REPLACEMENT = "�".encode()
 
@@ -27,7 +28,8 @@ class Vocabulary:
     """Each id's bytes and log-probability, the id that stands in for each lone byte, and a trie of the pieces.
 
     The trie's root is node 0. From node ``n``, byte ``b`` leads to one more than the place of ``256 * n + b`` in
-    ``branches``, and ``piece_at`` that place is the id spelled so far, or -1.
+    ``branches``, and ``piece_at`` that place is the id spelled so far, or -1. ``is_seam`` marks the pairs of bytes,
+    as ``256 * first + second``, that no piece holds.
     """
 
     spellings: pa.Array
@@ -36,6 +38,7 @@ class Vocabulary:
     end_id: int
     branches: pd.Index
     piece_at: np.ndarray
+    is_seam: np.ndarray
 
     @classmethod
     def load(cls, model_file: str) -> "Vocabulary":
@@ -70,6 +73,7 @@ class Vocabulary:
             for byte in spellings[number]:
                 node = branches.setdefault(256 * node + byte, len(branches) + 1)
             piece_at[node] = number
+        held = [256 * first + second for number in pieces for first, second in itertools.pairwise(spellings[number])]
         return cls(
             pa.array([spellings.get(number, b"") for number in range(len(log_probs))], pa.large_binary()),
             log_probs,
@@ -77,8 +81,18 @@ class Vocabulary:
             end_id,
             pd.Index(list(branches), dtype=np.int64),
             np.array([piece_at.get(node, -1) for node in branches.values()], np.int32),
+            np.bincount(np.array(held, np.int64), minlength=256 * 256) == 0,
         )
 
+    def split_at_seams(self, strings: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The parts of all strings in order, and their offsets in the strings' bytes. No piece spans two parts."""
+        data, offsets = utf8(strings)
+        is_border = np.zeros(len(data) + 1, bool)
+        is_border[1:-1] = self.is_seam[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_border[offsets] = True
+        borders = np.flatnonzero(is_border)
+        return cut(data, borders).dictionary_encode(), borders
+
 
 @dataclass(frozen=True)
 class Lattice:

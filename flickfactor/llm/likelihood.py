@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from flickfactor.llm.lattice import Lattice, Vocabulary
-from flickfactor.llm.texts import Words, per_text
+from flickfactor.llm.texts import Words, owners_of, per_text, utf8
 
 _CHUNK_BYTES = 2 << 20
 
@@ -22,8 +22,11 @@ def log10_probability(text: Column | str, vocabulary: Vocabulary) -> Column:
 
     def scores(texts: pa.Array) -> pa.Array:
         words = Words.of(pc.ascii_lower(texts))
-        lattice = Lattice.of(pc.binary_replace_slice(words.distinct, 0, 0, " "), vocabulary)
-        by_word = lattice.forward(vocabulary.log_probs[lattice.piece_ids])
+        spaced = pc.binary_replace_slice(words.distinct, 0, 0, " ")
+        parts, borders = vocabulary.split_at_seams(spaced)
+        lattice = Lattice.of(parts.dictionary, vocabulary)
+        by_part = lattice.forward(vocabulary.log_probs[lattice.piece_ids])[parts.indices]
+        by_word = np.bincount(owners_of(np.searchsorted(borders, utf8(spaced)[1])), by_part)
         by_text = np.bincount(words.owners, by_word[words.codes], len(texts))
         return pa.array((by_text + vocabulary.log_probs[vocabulary.end_id]) / math.log(10))
 
