@@ -24,12 +24,11 @@ from flickfactor.llm.texts import chunks, cut, list_array, offsets_of, owners_of
 _SAMPLES = "sample int, piece_ids array<int>, log_prob double, log_inclusion double, round_trips boolean"
 _CHUNK_BYTES = 3 << 19
 _CHUNK_IDS = 1 << 17
-_STEPS_AT_ONCE = 32
+_FIRST_STEPS = 32
 # No Gumbel draw from a 52-bit uniform number exceeds this.
 _GREATEST_NOISE = 37.0
 # A partial path on an agenda: it follows an earlier sample up to a place in the batch's bytes, then takes another edge.
 _BRANCH = np.dtype([("text", int), ("priority", float), ("sample", int), ("place", int), ("edge", int)])
-_SPACE = 0x20
 
 
 def sample_segmentations(
@@ -126,8 +125,9 @@ class _Searches:
     """The A* searches of a batch of texts. Each one's agenda holds only as many branches as can still be taken."""
 
     def __init__(self, texts: pa.Array, seeds: np.ndarray, vocabulary: Vocabulary, n_samples: int, smoothing: float):
-        data, self._offsets, self._borders = _spaced_words(texts)
-        words = cut(data, self._borders).dictionary_encode()
+        spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+        data, self._offsets = utf8(spaced)
+        words, self._borders = vocabulary.split_at_seams(spaced)
         lattice = Lattice.of(words.dictionary, vocabulary)
         self._choices = _Choices(lattice, smoothing * vocabulary.log_probs[lattice.piece_ids])
         self._first_nodes = lattice.first_nodes[words.indices]
@@ -174,9 +174,13 @@ class _Searches:
         return taken
 
     def _queue_branches(self, parents: np.ndarray, sample: int, places: np.ndarray, path_offsets: np.ndarray) -> None:
-        """Go along the new paths, until so little probability is left that no noise could lift a branch any more."""
+        """Go along the new paths, until so little probability is left that no noise could lift a branch any more.
+
+        Strides grow with the way already gone, so a long stretch that offers no choice is crossed in few of them.
+        """
         room, keys, log_chances = len(self._taken) - sample, self._keys(sample), self._choices.log_chances
-        steps, ends, masses = path_offsets[:-1, None] + np.arange(_STEPS_AT_ONCE), path_offsets[1:, None], 0.0
+        steps, ends = path_offsets[:-1, None] + np.arange(_FIRST_STEPS), path_offsets[1:, None]
+        masses, n_gone = 0.0, 0
         while (on_path := steps < ends).any():
             at = places.take(steps, mode="clip")
             chances = np.where(on_path, log_chances[self._taken[sample, at]], 0.0)
@@ -195,7 +199,8 @@ class _Searches:
             to_beat = self._nth_priorities(room - 1)[parents["text"]]
             goes_on = on_path[:, -1] & (after[:, -1] + _GREATEST_NOISE > to_beat)
             parents, ends, masses = parents[goes_on], ends[goes_on], after[goes_on, -1:]
-            steps = steps[goes_on] + _STEPS_AT_ONCE
+            n_gone += steps.shape[1]
+            steps = steps[goes_on, -1:] + 1 + np.arange(max(_FIRST_STEPS, n_gone // 8))
 
     def _keep_best(self, branches: np.ndarray, room: int) -> None:
         agenda = np.concatenate([self._agenda, branches])
@@ -247,17 +252,6 @@ def _gumbel(keys: np.ndarray) -> np.ndarray:
     return -np.log(-np.log(_uniform(keys)))
 
 
-def _spaced_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts' bytes, each led by a space unless empty, and the offsets of texts and of words with their spaces."""
-    data, offsets = utf8(texts)
-    is_filled = np.diff(offsets) > 0
-    data, offsets = np.insert(data, offsets[:-1][is_filled], _SPACE), offsets + offsets_of(is_filled)
-    is_border = np.zeros(len(data) + 1, bool)
-    is_border[1:-1] = (data[1:] == _SPACE) & (data[:-1] != _SPACE)
-    is_border[offsets] = True
-    return data, offsets, np.flatnonzero(is_border)
-
-
 def _log_exceeds(margins: np.ndarray) -> np.ndarray:
     """The log of the chance that Gumbel noise leaves a margin above zero. Far below zero, that is the margin itself."""
     return np.where(margins < -30, margins, np.log(-np.expm1(-np.exp(np.clip(margins, -30, 30)))))

@@ -1,16 +1,18 @@
 """Sampled segmentations and lattice likelihoods, against listing every segmentation."""
 
+import base64
 import itertools
 import math
 import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from flickfactor.llm.lattice import Vocabulary
+from flickfactor.llm.lattice import Lattice, Vocabulary
 from flickfactor.llm.likelihood import log10_probability
 from flickfactor.llm.queries import SENTENCEPIECE_FILE
 from flickfactor.llm.segmentation import decode, sample_segmentations
@@ -104,6 +106,29 @@ def test_likelihood_sums_over_all_segmentations(spark):
     assert_same_rows(docs.withColumn("score", log10_probability("text", TINY)), expected)
 
 
+def test_texts_without_spaces_fall_into_short_parts_and_lose_no_segmentation(spark, vocabulary):
+    rng = random.Random(0)
+    # Made-up encoded data, and made-up Chinese.
+    encoded = base64.b32encode(rng.randbytes(5000)).decode().lower()
+    texts = [encoded, "".join(rng.choices("东京的天气很好鑫。", k=3000))]
+    spaced = pa.array([f" {text}" for text in texts])
+    assert np.diff(vocabulary.split_at_seams(spaced)[1]).max() < 50
+
+    whole = Lattice.of(spaced, vocabulary)
+    logs = whole.forward(vocabulary.log_probs[whole.piece_ids]) + vocabulary.log_probs[vocabulary.end_id]
+    docs = frame(spark, enumerate(texts), DOCS)
+    scores = docs.select("doc_id", log10_probability("text", vocabulary))
+    assert_same_rows(scores, enumerate((logs / math.log(10)).tolist()))
+    assert sample_segmentations(docs, vocabulary).agg(F.bool_and("round_trips")).first()[0]
+
+
+def test_a_choice_after_a_long_stretch_without_any_is_found(spark):
+    stretch = "x" * 20_000
+    samples = sample_segmentations(frame(spark, [(1, f"{stretch} abab")], DOCS), TINY, n_samples=100)
+    expected = [([257, *stretch.encode(), *ids], math.log(share)) for ids, share in shares("abab", 0.5).items()]
+    assert_same_rows(samples.select("piece_ids", "log_prob"), expected)
+
+
 def test_ranks_become_probabilities_that_prefer_real_words(spark, vocabulary):
     assert np.exp(vocabulary.log_probs).sum() == pytest.approx(1)
     sentence = "the quick brown fox jumps over the lazy dog"
