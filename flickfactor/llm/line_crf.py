@@ -23,6 +23,10 @@ from flickfactor.sources.scratch import scratch_scope
 # One table of weights each for the line itself, the line before it and the line after it.
 WEIGHTS_SHAPE = (3, N_MEASURES, N_LEVELS)
 
+_STRETCH_LINES = 128
+# Log-odds that differ by no more than this count as equal.
+_ROUNDING_ERROR = 1e-12
+
 
 @dataclass(frozen=True)
 class CrfSettings:
@@ -97,21 +101,9 @@ def model_of(parameters: np.ndarray) -> LineCrf:
 
 
 def forward_backward(evidence: np.ndarray, offsets: np.ndarray, agreement: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each line's log-odds of being good given the lines up to it, and given the lines from it on.
-
-    All chains advance together, one line per step.
-    """
-    sizes = np.diff(offsets)
-    shortest_first = np.argsort(sizes)
-    n_finished = np.searchsorted(sizes[shortest_first], np.arange(1, sizes.max(initial=0)), side="right")
-    firsts, lasts = offsets[:-1][shortest_first], offsets[1:][shortest_first] - 1
-    forward, backward = evidence.copy(), evidence.copy()
-    for messages, ends, direction in ((forward, firsts, 1), (backward, lasts, -1)):
-        for step, finished in enumerate(n_finished):
-            lines = ends[finished:] + step * direction
-            odds = messages[lines]
-            messages[lines + direction] += np.logaddexp(0, odds + agreement) - np.logaddexp(agreement, odds)
-    return forward, backward
+    """Each line's log-odds of being good given the lines up to it, and given the lines from it on."""
+    backward = _forward(evidence[::-1], offsets[-1] - offsets[::-1], agreement)[::-1]
+    return _forward(evidence, offsets, agreement), backward
 
 
 def negative_log_likelihood(
@@ -134,6 +126,26 @@ def negative_log_likelihood(
     return log_partition - evidence @ truth - model.agreement * n_agreeing, gradient
 
 
+def _forward(evidence: np.ndarray, offsets: np.ndarray, agreement: float) -> np.ndarray:
+    """The recursion, begun in all stretches of all chains at once, so that a long chain takes few steps.
+
+    Each run goes on into the next stretch and corrects it. It stops where it finds its own result already there, since
+    all that follows from that result is worked out by the run ahead.
+    """
+    owners = owners_of(offsets)
+    is_followed = np.diff(owners, append=-1) == 0
+    lines = np.flatnonzero((np.arange(len(owners)) - offsets[owners]) % _STRETCH_LINES == 0)
+    messages = np.full(len(owners), np.inf)
+    messages[lines] = evidence[lines]
+    while len(lines := lines[is_followed[lines]] + 1):
+        before = messages[lines - 1]
+        odds = evidence[lines] + (np.logaddexp(0, before + agreement) - np.logaddexp(agreement, before))
+        differs = np.abs(odds - messages[lines]) > _ROUNDING_ERROR
+        lines = lines[differs]
+        messages[lines] = odds[differs]
+    return messages
+
+
 def _cells(levels: np.ndarray) -> np.ndarray:
     return levels + np.arange(N_MEASURES) * N_LEVELS
 

@@ -43,6 +43,20 @@ def test_marginals_and_likelihood_are_those_of_all_labellings(chains):
     assert line_crf.negative_log_likelihood(parameters, levels, OFFSETS, truth)[0] == pytest.approx(loss)
 
 
+@pytest.mark.parametrize(("spread", "agreement"), [(3, 1.2), (0.01, 9.0), (1, -4.0), (0, 0.0)])
+def test_long_chains_give_what_the_recursion_gives_line_by_line(spread, agreement):
+    offsets = np.array([0, 1000, 1000, 1128, 1257, 3000])
+    evidence = np.random.default_rng(2).normal(0, spread, offsets[-1])
+
+    def step(before: float, own: float) -> float:
+        return own + np.logaddexp(0, before + agreement) - np.logaddexp(agreement, before)
+
+    forward, backward = line_crf.forward_backward(evidence, offsets, agreement)
+    for lines in itertools.starmap(slice, itertools.pairwise(offsets)):
+        assert forward[lines] == pytest.approx([*itertools.accumulate(evidence[lines], step)], abs=1e-9)
+        assert backward[lines][::-1] == pytest.approx([*itertools.accumulate(evidence[lines][::-1], step)], abs=1e-9)
+
+
 def test_the_gradient_is_that_of_the_loss(chains):
     parameters, levels, truth = chains
     _, gradient = line_crf.negative_log_likelihood(parameters, levels, OFFSETS, truth)
