@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -64,15 +65,15 @@ def once_each(feed: DataFrame, id_column: str, options: StreamOptions) -> DataFr
     """Drop repeated deliveries, within and across batches.
 
     A stream sends all copies of an id to the one task that holds its state, without combining them first. Each reading
-    task therefore drops the copies that it sees itself, so a storm of retries never reaches the shuffle.
+    task therefore drops the copies that it sees itself, so a storm of retries never reaches the shuffle. Only the ids
+    leave the JVM for that.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch[id_column]
-            yield batch.take(pc.index_in(ids.unique(), ids))
+    def is_first(ids: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(ids, ids), np.arange(len(ids)))
 
-    feed = feed.mapInArrow(thin, feed.schema)
+    # The answer depends on the neighbouring rows, so Spark must not move other filters past it.
+    feed = feed.where(F.arrow_udf(is_first, "boolean").asNondeterministic()(id_column))
     if options.redelivery_horizon is None:
         return feed.dropDuplicates([id_column])
     # By the time of reading no row is ever late, so the watermark drops none.

@@ -1,6 +1,7 @@
 """The streams give the same result when their feeds arrive shuffled, in several batches, and with a stop in between."""
 
 import random
+import re
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
@@ -21,11 +22,21 @@ from flickfactor.sources import schemas
 from flickfactor.sources.tables import table_path
 from flickfactor.stores.model_store import ModelStore
 from flickfactor.streaming import answers, current_ratings, daily, followups, ingest, online_model, sessions, trending
-from flickfactor.streaming.runner import StreamOptions
+from flickfactor.streaming.runner import StreamOptions, once_each
 from tests import awkward_data
 from tests.awkward_data import NEW_YEAR
 from tests.brute_force import Factors, rms
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, run_sql, stopped, tuples, write_tables
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    plan_of,
+    run_sql,
+    stopped,
+    tuples,
+    write_tables,
+)
 
 FILE_BY_FILE = StreamOptions(files_per_batch=1)
 N_FILES = 4
@@ -116,6 +127,13 @@ def test_a_first_delivery_counts_even_beyond_the_redelivery_horizon(spark, feeds
     assert_same_rows(run(), [(7, 0, 0, 1, 1, 10), (8, 0, 0, 1, 1, 10)])
 
 
+def test_only_ids_go_through_python_to_thin_repeats(spark):
+    events = [(2**60 + n % 3, f"payload {n % 3}") for n in range(50)] + [(None, "no id")] * 2
+    thinned = once_each(frame(spark, events, "event_id bigint, payload string"), "event_id", StreamOptions())
+    assert re.search(r"ArrowEvalPython \[is_first\(event_id#\d+L\)", plan_of(thinned))
+    assert_same_rows(thinned, set(events))
+
+
 def test_followups(spark, feeds, awkward_dir):
     result = feeds.run_with_a_stop(partial(followups.run, spark, feeds.requests, feeds.events))
     assert_matches_sql(result, live.STREAM_REQUEST_FOLLOWUPS_SQL, awkward_dir)
