@@ -17,7 +17,11 @@ from flickfactor.functions.arrays import run_starts
 from flickfactor.llm.texts import cut, owners_of, utf8
 
 REPLACEMENT = "�".encode()
+# All words advance together, a byte at a time. Beyond this many bytes, too few are left for that to pay.
+LONG_RUN = 1 << 14
 
+_STRETCH_NODES = 256
+_SECTION_NODES = 1 << 16
 # No UTF-8 text holds this byte, so it marks the node at which a word ends.
 _WORD_END = 0xFF
 _CHARACTER_BYTES = np.digitize(np.arange(256), [0, 0xC0, 0xE0, 0xF0]).astype(np.uint8)
@@ -135,16 +139,57 @@ class Lattice:
     def backward(self, weights: np.ndarray) -> np.ndarray:
         """For each node, the same over all paths from there to its word's end."""
         depths = self.first_nodes[owners_of(self.first_nodes) + 1] - 1 - np.arange(self.first_nodes[-1])
-        return _sum_paths(depths, self.ends, self.starts, weights)
+        last = len(depths) - 1
+        return _sum_paths(depths[::-1], last - self.ends, last - self.starts, weights)[::-1]
 
 
 def _sum_paths(depths: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The recursion in log space, from the nodes of depth 0. Edges that leave one depth never share a target."""
     totals = np.where(depths == 0, 0.0, -np.inf)
-    leaving = depths.astype(np.min_scalar_type(depths.max(initial=0)))[sources]
-    order = np.argsort(leaving, kind="stable")
-    for start, end in itertools.pairwise([*run_starts(leaving[order]), len(order)]):
-        edges = order[start:end]
+    leaving = np.minimum(depths, LONG_RUN).astype(np.min_scalar_type(LONG_RUN))[sources]
+    shallow, deep = np.split(np.argsort(leaving, kind="stable"), [np.count_nonzero(leaving < LONG_RUN)])
+    for start, end in itertools.pairwise([*run_starts(leaving[shallow]), len(shallow)]):
+        edges = shallow[start:end]
         reached = targets[edges]
         totals[reached] = np.logaddexp(totals[reached], totals[sources[edges]] + weights[edges])
+
+    if len(deep):
+        deep = deep[np.argsort(sources[deep], kind="stable")]
+        section_starts = np.flatnonzero((depths >= LONG_RUN) & ((depths - LONG_RUN) % _SECTION_NODES == 0))
+        for edges in filter(len, np.split(deep, np.searchsorted(sources[deep], section_starts))):
+            first, lengths = sources[edges[0]], targets[edges] - sources[edges]
+            section = slice(first, targets[edges].max() + 1)
+            totals[section] = _sum_section(totals[section], sources[edges] - first, lengths, weights[edges])
+    return totals
+
+
+def _sum_section(arrived: np.ndarray, sources: np.ndarray, lengths: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Continue the recursion through a section of one long word, from the mass that has ``arrived`` at its first nodes.
+
+    What leaves a stretch of nodes is linear in what enters it. Each distinct stretch gets a matrix for that, the
+    matrices carry the mass from stretch to stretch, and all stretches are then filled in at once.
+    """
+    reach = max(lengths.max(), np.flatnonzero(arrived > -np.inf).max(initial=0) + 1)
+    stretches = np.full((sources[-1] // _STRETCH_NODES + 1, _STRETCH_NODES, reach), -np.inf)
+    stretches.reshape(-1, reach)[sources, lengths - 1] = weights
+    kinds = np.asarray(cut(stretches, np.arange(len(stretches) + 1) * stretches[0].nbytes).dictionary_encode().indices)
+    distinct = stretches[np.unique(kinds, return_index=True)[1]]
+    transfers = _fill_stretches(distinct, np.where(np.eye(reach), 0.0, -np.inf))[..., _STRETCH_NODES:]
+
+    entering = np.full((len(stretches), 1, reach), -np.inf)
+    entering[0, 0, : len(arrived)] = arrived[:reach]
+    for number, kind in enumerate(kinds[:-1]):
+        entering[number + 1] = np.logaddexp.reduce(entering[number].T + transfers[kind])
+    totals = _fill_stretches(stretches, entering)[:, 0]
+    return np.append(totals[:, :_STRETCH_NODES], totals[-1, _STRETCH_NODES:])[: len(arrived)]
+
+
+def _fill_stretches(stretches: np.ndarray, entering: np.ndarray) -> np.ndarray:
+    """Totals in and just after each stretch of weights by node and length, per row of mass ``entering`` it."""
+    n_stretches, n_nodes, reach = stretches.shape
+    totals = np.full((n_stretches, entering.shape[-2], n_nodes + reach), -np.inf)
+    totals[..., :reach] = entering
+    for node in range(n_nodes):
+        ahead = totals[..., node + 1 : node + 1 + reach]
+        np.logaddexp(ahead, totals[..., node, None] + stretches[:, None, node], out=ahead)
     return totals

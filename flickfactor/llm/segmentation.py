@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flickfactor.llm.lattice import REPLACEMENT, Lattice, Vocabulary
+from flickfactor.llm.lattice import LONG_RUN, REPLACEMENT, Lattice, Vocabulary
 from flickfactor.llm.texts import chunks, cut, list_array, offsets_of, owners_of, scramble, utf8, well_formed
 
 _SAMPLES = "sample int, piece_ids array<int>, log_prob double, log_inclusion double, round_trips boolean"
@@ -166,7 +166,14 @@ class _Searches:
             resume[branches["text"]] += self._choices.lengths[branches["edge"]]
         places = np.maximum(self._borders[:-1], resume[self._text_of_word])
         to_nodes, keys = self._first_nodes - self._borders[:-1], self._keys(sample)[self._text_of_word]
-        words = np.arange(len(places))
+        is_long = self._borders[1:] - places > LONG_RUN
+        # A draw depends only on its place, so a long word draws everywhere and then keeps the places that it visits.
+        for word in np.flatnonzero(is_long):
+            ahead = np.arange(places[word], self._borders[word + 1])
+            edges = self._choices.choose(ahead + to_nodes[word], _uniform(keys[word] + ahead))
+            visited = np.fromiter(_visit(self._choices.lengths[edges].tolist()), np.int64)
+            taken[ahead[visited]] = edges[visited]
+        words, places = np.flatnonzero(~is_long), places[~is_long]
         while len(unfinished := np.flatnonzero(places < self._borders[1:][words])):
             words, places = words[unfinished], places[unfinished]
             taken[places] = edges = self._choices.choose(places + to_nodes[words], _uniform(keys[words] + places))
@@ -239,6 +246,14 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.arange(len(owners)) + (starts - offsets[:-1])[owners], owners
 
 
+def _visit(lengths: list[int]) -> Iterator[int]:
+    """The places that a walk from 0 stops at, given the length of the step from every place."""
+    place = 0
+    while place < len(lengths):
+        yield place
+        place += lengths[place]
+
+
 def _ranks(groups: np.ndarray) -> np.ndarray:
     return np.arange(len(groups)) - offsets_of(np.bincount(groups))[groups]
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from flickfactor.llm import lattice, segmentation
 from flickfactor.llm.lattice import Lattice, Vocabulary
 from flickfactor.llm.likelihood import log10_probability
 from flickfactor.llm.queries import SENTENCEPIECE_FILE
@@ -122,6 +123,31 @@ def test_texts_without_spaces_fall_into_short_parts_and_lose_no_segmentation(spa
     assert sample_segmentations(docs, vocabulary).agg(F.bool_and("round_trips")).first()[0]
 
 
+def unbroken_runs() -> list[str]:
+    """Texts without seams, among them a made-up gene sequence, that end on and around the borders of stretches."""
+    genes = "".join(random.Random(0).choices("acgt", k=3000))
+    lengths = (99, 100, 101, 102, 355, 356, 357, 699, 700, 701)
+    return [genes, "short", " " * 2000, "=" * 1500, "─" * 900, "ab" * 800, *("x" * length for length in lengths)]
+
+
+def test_sums_over_stretches_equal_those_taken_byte_by_byte(vocabulary, monkeypatch):
+    runs = Lattice.of(pa.array(unbroken_runs()), vocabulary)
+    weights = vocabulary.log_probs[runs.piece_ids]
+    forward, backward = runs.forward(weights), runs.backward(weights)
+    monkeypatch.setattr(lattice, "LONG_RUN", 100)
+    monkeypatch.setattr(lattice, "_SECTION_NODES", 600)
+    assert runs.forward(weights) == pytest.approx(forward, rel=1e-12)
+    assert runs.backward(weights) == pytest.approx(backward, rel=1e-12)
+
+
+def test_a_long_run_gets_the_samples_that_it_would_get_step_by_step(spark, vocabulary, monkeypatch):
+    docs = frame(spark, enumerate([*unbroken_runs(), " and ".join(unbroken_runs())]), DOCS)
+    step_by_step = tuples(sample_segmentations(docs, vocabulary))
+    for module in (lattice, segmentation):
+        monkeypatch.setattr(module, "LONG_RUN", 100)
+    assert_same_rows(sample_segmentations(docs, vocabulary), step_by_step)
+
+
 def test_a_choice_after_a_long_stretch_without_any_is_found(spark):
     stretch = "x" * 20_000
     samples = sample_segmentations(frame(spark, [(1, f"{stretch} abab")], DOCS), TINY, n_samples=100)
