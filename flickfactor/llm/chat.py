@@ -7,10 +7,10 @@ prefix of a longer one. Only hashes take part in that; the texts are shuffled on
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flickfactor.operators.joins import join_lookup, shuffled
+from flickfactor.operators.joins import HotKeys, join_lookup, shuffled
 from flickfactor.operators.ranking import running_total, with_position
 from flickfactor.sources.scratch import materialize
 
@@ -42,30 +42,53 @@ def format_conversations(
     empty. A row without ``conv_id`` belongs to no conversation. Markers inside a text are not escaped.
     """
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), F.coalesce("text", F.lit(""))
-    key = F.struct("turn", role.alias("role"), F.unhex(F.sha2(text, 256)).alias("digest"))
-    turns = turns.where(F.col("conv_id").isNotNull()).select("conv_id", key.alias("key"), text.alias("text"))
-    keys = materialize(turns.select("conv_id", "key").distinct(), "turns")
-    numbered = materialize(with_position(keys, ["conv_id"], ["key"]), "turns")
+    filled = F.struct("turn", role.alias("role"), text.alias("text"))
+    turns = turns.where(F.col("conv_id").isNotNull()).select("conv_id", filled.alias("said"), _key(filled).alias("key"))
+    # Only a turn beyond the first part has to be found again by its key.
+    later_key = F.when(F.col("position") > turns_per_part, F.col("key"))
+    rolled = materialize(_with_prefixes(turns.drop("said")).withColumn("key", later_key), "prefixes")
 
     def part_of(position: str) -> Column:
         return F.floor((F.col(position) - 1) / turns_per_part).cast("int")
 
-    later = numbered.select("conv_id", "key", part_of("position").alias("part")).where("part > 0")
+    later = rolled.select("conv_id", "key", part_of("position").alias("part")).where("part > 0")
+    keyed = F.transform(F.collect_set("said"), lambda one: F.struct(_key(one).alias("key"), one["text"].alias("text")))
     parts = (
         join_lookup(turns, materialize(later, "parts"), ["conv_id", "key"], "left")
         .groupBy("conv_id", F.coalesce("part", F.lit(0)).alias("part"))
-        .agg(F.sort_array(F.collect_set(F.struct("key", "text"))).alias("turns"))
+        .agg(F.sort_array(keyed).alias("turns"))
     )
-    wanted = _maximal(numbered).withColumn("part", F.explode(F.sequence(F.lit(0), part_of("n_turns"))))
+    wanted = _maximal(rolled).withColumn("part", F.explode(F.sequence(F.lit(0), part_of("n_turns"))))
     return _render(parts.join(shuffled(wanted.drop("n_turns")), ["conv_id", "part"]), template)
 
 
-def _maximal(numbered: DataFrame) -> DataFrame:
-    """Rows of (conv_id, n_turns, n_copies). A prefix's hash is the sum of 96-bit hashes of its numbered turns."""
+def _key(said: Column) -> Column:
+    """What orders a conversation's turns and tells them apart, without the text itself."""
+    digest = F.unhex(F.sha2(said["text"], 256))
+    return F.struct(said["turn"].alias("turn"), said["role"].alias("role"), digest.alias("digest"))
+
+
+def _with_prefixes(keys: DataFrame) -> DataFrame:
+    """The distinct (conv_id, key) with ``position``, ``term`` and ``prefix``.
+
+    A term is a 96-bit hash of a numbered turn, and a prefix's hash is the sum of its terms. Ordinary conversations
+    need just one window. Those too long for one task get the same numbers slice by slice.
+    """
     content = ("position", "key.role", "key.digest")
     term = F.xxhash64(*content).cast("decimal(19)") * (1 << 32) + F.hash(*content)
-    terms = numbered.select("conv_id", "position", term.alias("term"))
-    rolled = materialize(running_total(terms, ["conv_id"], ["position"], F.col("term"), "prefix"), "prefixes")
+    so_far = Window.partitionBy("conv_id").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
+    hot = HotKeys(keys, ["conv_id"])
+    ordinary, endless = hot.separate(keys)
+    numbered = ordinary.repartition("conv_id").distinct().withColumn("position", F.count("*").over(so_far))
+    rolled = numbered.withColumn("prefix", F.sum(term).over(so_far))
+    if hot.count:
+        numbered = materialize(with_position(materialize(endless.distinct(), "turns"), ["conv_id"], ["key"]), "turns")
+        rolled = rolled.unionByName(running_total(numbered, ["conv_id"], ["position"], term, "prefix"))
+    return rolled.withColumn("term", term)
+
+
+def _maximal(rolled: DataFrame) -> DataFrame:
+    """Rows of (conv_id, n_turns, n_copies) for the conversations whose whole hash no longer one has as a prefix."""
     wholes = (
         rolled.groupBy("conv_id")
         .agg(F.max_by("prefix", "position").alias("prefix"), F.count("*").alias("n_turns"))
