@@ -4,7 +4,10 @@ Each pass sorts the vectors by their concatenated random-hyperplane hashes, whic
 and compares each with a bounded window of its neighbours. The verified pairs of all passes are united into components.
 
 Only the hashes are sorted. A vector itself travels in a pass only if a neighbour's hashes are nearly equal to its own.
-A crowd of near copies overflows any window, so the links inside each component are then counted exactly.
+
+Two kinds of group overflow a window, and are searched exactly before components are named: a bucket, which shares a
+pass's leading hashes, and a crowd, which fills windows with nearly equal hashes. The links inside each component are
+then counted exactly.
 """
 
 import math
@@ -20,13 +23,14 @@ from flickfactor import limits
 from flickfactor.functions.arrays import smallest_connected
 from flickfactor.functions.numeric import is_finite
 from flickfactor.llm.groups import linked_components, map_groups
-from flickfactor.llm.link_counts import count_links, directions
+from flickfactor.llm.link_counts import count_links, directions, links_between_parts
 from flickfactor.llm.texts import cut, offsets_of, utf8
+from flickfactor.operators.connectivity import component_leaders
 from flickfactor.operators.joins import join_lookup, shuffled
-from flickfactor.sources.scratch import materialize, materialize_counted
+from flickfactor.sources.scratch import materialize, materialize_counted, materialize_observed
 
 _N_HASHES = 128
-# Real vectors are not spread evenly, so passes are planned for regions this many times denser than the average.
+# A window holds about this many average buckets, so that only much denser regions need the exact search.
 _CROWDING = 16
 # The chance that a pair at the threshold is screened out of one pass.
 _SCREEN_LOSS = 1e-3
@@ -39,7 +43,7 @@ class ProjectionSearch:
     """Pairs link at a cosine of ``threshold`` or more. A pass compares a vector with ``window`` others on each side.
 
     Enough passes are made that a pair just at the threshold is missed with a chance of about ``miss_rate``, at any
-    number of vectors. Closer pairs are missed far less often.
+    number and density of vectors. Closer pairs are missed far less often.
     """
 
     threshold: float = 0.98
@@ -51,10 +55,13 @@ class ProjectionSearch:
         if not (0 < self.threshold <= 1 and self.window > 0 and 0 < self.miss_rate < 1):
             raise ValueError(f"threshold and miss rate must lie between 0 and 1, and the window above 0: {self}")
 
+    def n_leading(self, n_vectors: int) -> float:
+        """How many leading hashes narrow all vectors down to a bucket that usually fits one window."""
+        return math.log2(max(_CROWDING * n_vectors / self.window, 2))
+
     def n_passes(self, n_vectors: int) -> int:
-        """A pair meets in a pass if it agrees on as many leading hashes as narrow all vectors down to one window."""
-        n_leading = math.log2(max(_CROWDING * n_vectors / self.window, 2))
-        meets = (1 - self._flip_chance()) ** n_leading * (1 - _SCREEN_LOSS)
+        """A pair meets in a pass if it agrees on the leading hashes, however many other vectors do."""
+        meets = (1 - self._flip_chance()) ** self.n_leading(n_vectors) * (1 - _SCREEN_LOSS)
         return math.ceil(math.log(self.miss_rate) / math.log1p(-meets))
 
     def most_flips(self) -> int:
@@ -92,8 +99,7 @@ def near_duplicates(
         .withColumn("node", F.monotonically_increasing_id())
     )
     distinct, n_distinct = materialize_counted(distinct, "vectors")
-    links = _verified_links(_suspects(distinct, search.n_passes(n_distinct), search), distinct, search)
-    components = linked_components(distinct, links)
+    components = linked_components(distinct, _links(_suspects(distinct, n_distinct, search), distinct, search))
     counted = materialize(components.join(count_links(components, distinct, search.threshold), "node"), "counted")
     # Most vectors stand alone and need no lookup.
     grouped = (
@@ -112,12 +118,34 @@ def near_duplicates(
     )
 
 
-def _suspects(distinct: DataFrame, n_passes: int, search: ProjectionSearch) -> DataFrame:
-    """Rows of (node, run, hashes, position) for the vectors that may have a link in a pass's window.
+def _links(suspects: DataFrame, distinct: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """Rows of (node, other) from the windows, and from the buckets and crowds that overflow them."""
+    met, seen = materialize_observed(_meetings(suspects, distinct, search), "met", n=F.count_if(~F.col("verified")))
+    links = met.where("verified").select("node", "other")
+    overfull = suspects.groupBy("run", "bucket").count().where(F.col("count") > search.window)
+    overfull, n_overfull = materialize_counted(overfull, "overfull")
+    if not n_overfull and not seen["n"]:
+        return links
+
+    def in_parts(groups: DataFrame, leaders: DataFrame) -> DataFrame:
+        parted = groups.join(shuffled(leaders.select("node", F.col("leader").alias("part"))), "node", "left")
+        return parted.select("leader", "node", F.coalesce("part", "node").alias("part"))
+
+    crowds = materialize(component_leaders(met.select("node", "other")), "crowds")
+    buckets = join_lookup(suspects, overfull, ["run", "bucket"]).withColumn("leader", F.xxhash64("run", "bucket"))
+    # A crowd is searched once for all passes, so a bucket is left with the pairs that no crowd holds.
+    groups = in_parts(crowds, component_leaders(links)).union(in_parts(buckets, crowds))
+    further = links_between_parts(materialize(groups, "groups"), distinct, search.threshold)
+    return links.union(materialize(further, "links"))
+
+
+def _suspects(distinct: DataFrame, n_distinct: int, search: ProjectionSearch) -> DataFrame:
+    """Rows of (node, run, hashes, position, bucket) for the vectors that may have a link in a pass.
 
     A run is one pass over one scope. ``position`` counts through the sorted rows of all runs, so windows do not depend
-    on where partitions end.
+    on where partitions end. A bucket with more rows than a window is kept whole.
     """
+    n_passes, n_leading = search.n_passes(n_distinct), math.floor(search.n_leading(n_distinct))
 
     def hash_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,13 +163,19 @@ def _suspects(distinct: DataFrame, n_passes: int, search: ProjectionSearch) -> D
             is_suspect[search.window : -search.window] = False
             for left, right in _candidates(batch, search):
                 is_suspect[left] = is_suspect[right] = True
-            yield batch.filter(is_suspect)
+            leading = utf8(batch["hashes"])[0].view(">u8")[:: _N_HASHES // 64]
+            buckets = (leading >> np.uint64(64 - n_leading)).astype(np.int64)
+            starts = np.flatnonzero(np.diff(buckets) | np.diff(batch["run"])) + 1
+            sizes = np.diff(starts, prepend=0, append=len(batch))
+            is_suspect |= np.repeat(sizes > search.window, sizes)
+            yield batch.append_column("bucket", pa.array(buckets)).filter(is_suspect)
 
     order = ("run", "hashes", "node")
     hashed = distinct.select("node", "scope", "embedding").mapInArrow(hash_all, "node long, run long, hashes binary")
     in_order = hashed.repartitionByRange(*order).sortWithinPartitions(*order)
     in_order = in_order.withColumn("position", F.monotonically_increasing_id())
-    return _without_gaps(materialize(in_order.mapInArrow(screen, in_order.schema), "suspects"))
+    screened = in_order.mapInArrow(screen, "node long, run long, hashes binary, position long, bucket long")
+    return _without_gaps(materialize(screened, "suspects"))
 
 
 def _without_gaps(rows: DataFrame) -> DataFrame:
@@ -154,25 +188,37 @@ def _without_gaps(rows: DataFrame) -> DataFrame:
     return placed.withColumn("position", F.col("start") + place).drop("part", "start")
 
 
-def _verified_links(suspects: DataFrame, distinct: DataFrame, search: ProjectionSearch) -> DataFrame:
-    """Rows of (node, other), at most one per suspect and block, that connect what the verified pairs connect."""
+def _meetings(suspects: DataFrame, distinct: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """Rows of (node, other, verified), at most one per suspect and block.
+
+    The verified rows connect what the linked pairs connect. The others gather crowds: they join a vector whose window
+    holds nearly equal hashes up to its very end with all such neighbours.
+    """
 
     def verify(block: pa.Table) -> dict:
         (block,) = block.sort_by("position").combine_chunks().to_batches()
         matrix, nodes, roots = directions(block["embedding"]), np.asarray(block["node"]), np.arange(len(block))
-        for left, right in _candidates(block, search):
+        candidates, is_full = list(_candidates(block, search)), np.zeros(len(block), bool)
+        for left, right in candidates:
+            if right[0] - left[0] == search.window:
+                is_full[left] = is_full[right] = True
             apart = roots[left] != roots[right]
             left, right = left[apart], right[apart]
             linked = np.einsum("ij,ij->i", matrix[left], matrix[right]) >= search.threshold
             roots = smallest_connected(len(roots), roots[left[linked]], roots[right[linked]])[roots]
-        moved = nodes != nodes[roots]
-        return {"node": nodes[moved], "other": nodes[roots[moved]]}
+        crowds = roots
+        for left, right in candidates:
+            joined = (is_full[left] | is_full[right]) & (crowds[left] != crowds[right])
+            crowds = smallest_connected(len(crowds), crowds[left[joined]], crowds[right[joined]])[crowds]
+        verified, moved = nodes != nodes[roots], nodes != nodes[crowds]
+        others = nodes[np.where(verified, roots, crowds)]
+        return {"node": nodes[moved], "other": others[moved], "verified": verified[moved]}
 
     size = max(limits.VECTORS_PER_BLOCK.of(suspects) // 16, 4 * search.window)
     # A block also holds one window of the next.
     blocks = F.array_distinct(F.array(*(F.floor((F.col("position") - back) / size) for back in (0, search.window))))
-    rows = suspects.join(shuffled(distinct.select("node", "embedding")), "node")
-    return map_groups(rows.withColumn("block", F.explode(blocks)), ["block"], verify, "node long, other long")
+    rows = suspects.join(shuffled(distinct.select("node", "embedding")), "node").withColumn("block", F.explode(blocks))
+    return map_groups(rows.drop("bucket"), ["block"], verify, "node long, other long, verified boolean")
 
 
 def _candidates(rows: pa.RecordBatch, search: ProjectionSearch) -> Iterator[tuple[np.ndarray, np.ndarray]]:

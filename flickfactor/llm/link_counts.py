@@ -2,10 +2,11 @@
 
 Members within half the linking angle of their component's centre form its core. By the triangle inequality they all
 link with each other, so they are only counted. The others, its rim, are multiplied with all members, tile by tile.
+The same tiles find the links that are still missing in a group too large for a window.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flickfactor import limits
+from flickfactor.functions.arrays import smallest_connected
 from flickfactor.functions.linalg import TOLERANCE, unit_rows
 from flickfactor.llm.groups import TILE_PAIR, in_tile_pairs, map_groups
-from flickfactor.operators.joins import join_lookup
+from flickfactor.operators.joins import join_lookup, shuffled
 from flickfactor.sources.scratch import materialize
 
 _COSINES_AT_ONCE = 1 << 21
@@ -37,7 +39,46 @@ def count_links(leaders: DataFrame, vectors: DataFrame, threshold: float) -> Dat
     The work is linear in a component's core, and grows with its rim times its size. It is spread over tasks.
     """
     members = join_lookup(vectors.select("node", "copies", "embedding"), leaders.select("node", "leader"), "node")
-    members, in_core = _with_core_flag(materialize(members, "members"), threshold), F.col("in_core")
+    members = _with_shapes(_with_core_flag(materialize(members, "members"), threshold))
+
+    def count_in_tiles(rows: pa.Table) -> dict:
+        copies, counts = np.asarray(rows["copies"]), np.zeros(len(rows), np.int64)
+        for some, others, linked in _comparisons(rows, threshold):
+            counts[some] += linked @ copies[others]
+            counts[others] += copies[some] @ linked
+        return {"node": np.asarray(rows["node"]), "n": counts}
+
+    compared = _map_tile_pairs(members, count_in_tiles, "node long, n long")
+    certain = members.select("node", F.when(F.col("in_core"), F.col("core_copies")).otherwise(F.col("copies")) - 1)
+    return compared.union(certain).groupBy("node").agg(F.sum("n").alias("n_links"))
+
+
+def links_between_parts(groups: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Rows of (node, other) that connect every linked pair from different parts of a group of (leader, node, part).
+
+    A group's largest part serves as its core, so the work is the group's size times its members outside that part.
+    """
+    parts = groups.groupBy("leader", "part").count().groupBy("leader")
+    cores = parts.agg(F.max(F.struct("count", "part"))["part"].alias("core"), F.count("*").alias("n_parts"))
+    members = (
+        join_lookup(groups, materialize(cores.where("n_parts > 1"), "cores"), "leader")
+        .select("leader", "node", (F.col("part") == F.col("core")).alias("in_core"))
+        .join(shuffled(vectors.select("node", "copies", "embedding")), "node")
+    )
+
+    def link_in_tiles(rows: pa.Table) -> dict:
+        nodes, roots = np.asarray(rows["node"]), np.arange(len(rows))
+        for some, others, linked in _comparisons(rows, threshold):
+            left, right = np.nonzero(linked & (roots[some, None] != roots[others]))
+            roots = smallest_connected(len(roots), roots[some[left]], roots[others[right]])[roots]
+        moved = nodes != nodes[roots]
+        return {"node": nodes[moved], "other": nodes[roots[moved]]}
+
+    return _map_tile_pairs(_with_shapes(materialize(members, "members")), link_in_tiles, "node long, other long")
+
+
+def _with_shapes(members: DataFrame) -> DataFrame:
+    in_core = F.col("in_core")
     # Larger tiles mean fewer copies of each vector, and smaller ones more tasks.
     tile_size = F.least(8 * F.sqrt(F.count("*")), F.lit(limits.VECTORS_PER_BLOCK.of(members) / 2))
     shapes = members.groupBy("leader").agg(
@@ -45,28 +86,30 @@ def count_links(leaders: DataFrame, vectors: DataFrame, threshold: float) -> Dat
         F.ceil(F.count_if(in_core) / tile_size).alias("core_tiles"),
         F.ceil(F.count_if(~in_core) / tile_size).alias("rim_tiles"),
     )
-    members = join_lookup(members, materialize(shapes, "shapes"), "leader")
+    return join_lookup(members, materialize(shapes, "shapes"), "leader")
 
-    def count_in_tiles(rows: pa.Table) -> dict:
-        matrix, copies, tiles = directions(rows["embedding"]), np.asarray(rows["copies"]), np.asarray(rows["tile"])
-        low, high = np.flatnonzero(tiles == tiles.min()), np.flatnonzero(tiles == tiles.max())
-        counts, others = np.zeros(len(rows), np.int64), matrix[high].T
-        for some in np.array_split(low, math.ceil(len(low) * len(high) / _COSINES_AT_ONCE)):
-            linked = matrix[some] @ others >= threshold
-            if len(low) == len(rows):
-                linked &= some[:, None] < high
-            counts[some] += linked @ copies[high]
-            counts[high] += copies[some] @ linked
-        return {"node": np.asarray(rows["node"]), "n": counts}
 
+def _map_tile_pairs(members: DataFrame, compute: Callable[[pa.Table], dict], schema: str) -> DataFrame:
+    """Apply ``compute`` to each pair of a leader's tiles of which at least one is on the rim."""
+    in_core = F.col("in_core")
     # Rim tiles are numbered from 0 up and core tiles from -1 down.
     slot = F.pmod(F.xxhash64("node"), F.when(in_core, F.col("core_tiles")).otherwise(F.col("rim_tiles")))
     partners = F.sequence(F.when(in_core, 0).otherwise(-F.col("core_tiles")), F.col("rim_tiles") - 1)
     tiled = in_tile_pairs(members.where("rim_tiles > 0"), F.when(in_core, -1 - slot).otherwise(slot), partners)
     tiled = tiled.select("leader", *TILE_PAIR, "tile", "node", "copies", "embedding")
-    compared = map_groups(tiled, ["leader", *TILE_PAIR], count_in_tiles, "node long, n long")
-    certain = members.select("node", F.when(in_core, F.col("core_copies")).otherwise(F.col("copies")) - 1)
-    return compared.union(certain).groupBy("node").agg(F.sum("n").alias("n_links"))
+    return map_groups(tiled, ["leader", *TILE_PAIR], compute, schema)
+
+
+def _comparisons(rows: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some rows of one tile, all rows of the other, and which of them link. Each pair comes once."""
+    matrix, tiles = directions(rows["embedding"]), np.asarray(rows["tile"])
+    low, high = np.flatnonzero(tiles == tiles.min()), np.flatnonzero(tiles == tiles.max())
+    others = matrix[high].T
+    for some in np.array_split(low, math.ceil(len(low) * len(high) / _COSINES_AT_ONCE)):
+        linked = matrix[some] @ others >= threshold
+        if len(low) == len(rows):
+            linked &= some[:, None] < high
+        yield some, high, linked
 
 
 def _with_core_flag(members: DataFrame, threshold: float) -> DataFrame:

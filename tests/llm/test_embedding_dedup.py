@@ -72,6 +72,26 @@ def test_hardly_any_pair_just_above_the_threshold_is_missed(spark):
     assert sum(not kept for *_, kept in found) >= 0.998 * 4000
 
 
+def test_every_copy_in_a_large_crowd_near_the_threshold_finds_its_original(spark, scalable_plans):
+    rng = np.random.default_rng(3)
+    original = at_cosine(rng, rng.normal(size=64), 1)
+    units = np.array([original, *(at_cosine(rng, original, cosine) for cosine in rng.uniform(0.981, 0.985, 3000))])
+    n_links = (units @ units.T >= 0.98).sum(axis=1) - 1
+    found = tuples(near_duplicates(frame(spark, [(n, unit.tolist(), 0) for n, unit in enumerate(units)], VECTORS)))
+    assert sum(component_id != 0 for _, _, component_id, _ in found) == 0
+    assert sorted(found) == [(n, count, 0, n == 0) for n, count in enumerate(n_links)]
+
+
+def test_the_miss_rate_holds_in_a_dense_region_of_unlinked_vectors(spark):
+    rng = np.random.default_rng(4)
+    originals = [at_cosine(rng, np.ones(64), 0.88) for _ in range(3000)]
+    twins = [at_cosine(rng, vector, 0.9801) for vector in originals]
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate([*originals, *twins])]
+    found = tuples(near_duplicates(frame(spark, rows, VECTORS), search=ProjectionSearch(window=8)))
+    assert all(component_id in (vec_id, vec_id - 3000) for vec_id, _, component_id, _ in found)
+    assert sum(not kept for *_, kept in found) >= 0.999 * 3000
+
+
 def test_a_tight_crowd_is_counted_without_comparing_its_members(spark, monkeypatch):
     rng, compared, map_groups = np.random.default_rng(2), [], link_counts.map_groups
     monkeypatch.setattr(link_counts, "map_groups", lambda *given: compared.append(given[0]) or map_groups(*given))
