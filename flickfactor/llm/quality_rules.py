@@ -54,9 +54,9 @@ class NgramSettings:
     """How the model is fitted. It has ``2 ** hash_bits`` weights."""
 
     sample: SampleBound = SampleBound(documents=5_000, text_bytes=20 << 20)
-    hash_bits: int = 16
+    hash_bits: int = 17
     l2: float = 1e-3
-    steps: int = 20
+    steps: int = 40
 
 
 @dataclass(frozen=True)

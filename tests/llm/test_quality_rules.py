@@ -46,6 +46,15 @@ def test_held_out_documents_are_told_apart(spark):
     assert np.mean((probability - truth) ** 2) < 0.02
 
 
+def test_the_default_fit_uses_17_hash_bits_and_up_to_40_steps(spark, monkeypatch):
+    asked, solver = {}, quality_rules.LogisticRegression
+    monkeypatch.setattr(quality_rules, "LogisticRegression", lambda **given: asked.update(given) or solver(**given))
+    graded = frame(spark, graded_documents(60), GRADED)
+    weights = quality_rules.fit(graded, graded).weights
+    assert (len(weights), asked["maxIter"]) == (1 << 17, 40)
+    assert weights[1 << 16 :].any()
+
+
 def test_with_one_class_the_model_keeps_to_the_share_of_good_labels(spark):
     graded = frame(spark, [(n, f"text {n}", 1) for n in range(8)], GRADED)
     probabilities = quality_rules.fit(graded, graded).judge(graded).select("probability")
