@@ -39,11 +39,10 @@ class FtrlSettings:
     """How the model is fitted.
 
     A gram's learning rate is ``rate / (rate_damping + root of its summed squared gradients)``. ``l1`` and ``l2`` are
-    the penalties per epoch. Only the ``max_grams`` grams found in most toxic examples, at least two, take part.
+    the penalties per epoch. Every gram found in at least two toxic examples takes part; the sample bounds their number.
     """
 
     sample: SampleBound = SampleBound(documents=20_000, text_bytes=64 << 20)
-    max_grams: int = 1 << 18
     epochs: int = 4
     rate: float = 2.0
     rate_damping: float = 1.0
@@ -82,7 +81,7 @@ def fit(
     spark = docs.sparkSession
     with scratch_scope(spark):
         sample = labelled_sample(docs, labels, label, settings.sample)
-        grams = _recurring_grams(sample.where(F.col("label") == 1), settings.max_grams)
+        grams = _recurring_grams(sample.where(F.col("label") == 1))
         shared = spark.sparkContext.broadcast(pd.Index(grams))
 
         def places_of(texts: pa.Array) -> pa.Array:
@@ -110,14 +109,14 @@ def _known_grams(texts: pa.Array, known: pd.Index) -> tuple[np.ndarray, np.ndarr
     return np.divmod(np.unique(owners[places >= 0] << 32 | places[places >= 0]), 1 << 32)
 
 
-def _recurring_grams(examples: DataFrame, max_grams: int) -> np.ndarray:
+def _recurring_grams(examples: DataFrame) -> np.ndarray:
     def gram_lists(texts: pa.Array) -> pa.Array:
         hashes, owners = _grams(texts)
         return list_array(hashes[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(texts)))
 
     grams = examples.select(F.explode(F.array_distinct(per_text(gram_lists, "array<bigint>")("text"))).alias("gram"))
     recurring = grams.groupBy("gram").count().where(F.col("count") > 1)
-    return np.sort(recurring.orderBy(F.desc("count"), "gram").limit(max_grams).toArrow()["gram"].to_numpy())
+    return np.sort(recurring.select("gram").toArrow()["gram"].to_numpy())
 
 
 def _ftrl(examples: pa.Table, n_grams: int, settings: FtrlSettings) -> tuple[np.ndarray, float]:

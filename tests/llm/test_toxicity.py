@@ -40,6 +40,15 @@ def test_one_insult_at_the_end_of_a_long_text_is_found_and_odd_texts_are_clean(s
     assert_same_rows(scored.select("doc_id", "predicted"), [(n, int(n == 0)) for n in range(len(texts))])
 
 
+def test_a_rare_insult_is_learned_beside_very_many_commoner_grams(spark):
+    # Made up for the test: a text of 300,000 grams that more toxic examples hold than hold the insult.
+    rant = " ".join(f"w{n}" for n in range(60_000))
+    examples = [(rant, 1)] * 11 + [("zorkhead", 1)] * 10 + [("hello", 0)] * 200
+    docs = frame(spark, [(n, f"{text} n{n}", toxic) for n, (text, toxic) in enumerate(examples)], LABELLED)
+    scored = toxicity.fit(docs, docs).score(frame(spark, enumerate(["unseen", "zorkhead"]), DOCS))
+    assert_same_rows(scored.select("doc_id", "predicted"), [(0, 0), (1, 1)])
+
+
 def test_the_fit_ignores_row_order_and_repeats(spark, model):
     docs = frame(spark, labelled_documents(600)[::-1] * 2, LABELLED).repartition(3)
     again = toxicity.fit(docs, docs)
