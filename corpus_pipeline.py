@@ -29,8 +29,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every row in sequences of 2048 tokens. A null text is its end token alone."""
-    return queries.packing_layout(docs)
+    """Every piece of every row, with its ``token_ids`` and its place in sequences of 2048 tokens.
+
+    A null text is its end token alone. :func:`.packing.assemble` turns the result into one row per sequence.
+    """
+    return queries.packing_layout(docs, with_ids=True)
 
 
 STAGES = [

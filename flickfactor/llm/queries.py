@@ -152,12 +152,12 @@ def quality_rules_model(spark: SparkSession, sf_dir: str) -> quality_rules.Ngram
     return quality_rules.fit(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of some documents, each with a checksum in place of its ids."""
+def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
+    """The packed pieces of some documents, each with a checksum of its ids. ``with_ids`` adds the ``token_ids``."""
     tokenizer_file = _vocabulary_file(tokenizer_dir, BYTE_BPE_FILE)
     pieces = cut_into_pieces(docs.select("doc_id", "text"), tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"))
-    return packing.pack(digests, SEQUENCE_TOKENS)
+    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "token_ids")
+    return packing.pack(pieces if with_ids else pieces.drop("token_ids"), SEQUENCE_TOKENS)
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -4,13 +4,16 @@ import random
 import zlib
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from flickfactor.llm import __main__ as command_line
-from flickfactor.llm import queries
+from flickfactor.llm import packing, queries
+from flickfactor.llm.token_ids import TOKEN_ID
 from flickfactor.plans.catalog import sql_of
 from tests.llm.corpus import DOCS, graded_documents, junk, prose
 from tests.support import arrow_table, assert_matches_sql, frame, sample_data, tuples
@@ -39,7 +42,7 @@ COLUMNS = {
     " n_dup_lines bigint, n_repeat_words bigint, base_failed boolean, kept boolean, probability double",
     queries.language_model_scores: "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint,"
     " train_tokens bigint, base_score double, score double",
-    corpus_pipeline.run: PACKED,
+    corpus_pipeline.run: PACKED.replace("sequence_id", "token_ids binary, sequence_id"),
 }
 
 
@@ -87,6 +90,19 @@ def test_the_pipeline_packs_each_good_document_once(spark, planted, tokenizer_di
     assert len({row[5] for row in pieces}) <= sum(row[3] for row in pieces) // 2048 + 2
 
 
+def test_the_pipelines_sequences_hold_every_token_of_the_good_documents(spark, planted, tokenizer_dir):
+    folder, wanted = planted
+    placed = corpus_pipeline.run(spark, folder)
+    sequences = dict(tuples(packing.assemble(placed).select("sequence_id", "token_ids")))
+    places = tuples(placed.select("doc_id", "piece", "sequence_id", "offset", "length"))
+    found = {doc_id: [] for doc_id in wanted}
+    for doc_id, _, sequence_id, offset, length in sorted(places):
+        found[doc_id] += np.frombuffer(sequences[sequence_id], TOKEN_ID)[offset : offset + length].tolist()
+    tokenizer = Tokenizer.from_file(str(tokenizer_dir / queries.BYTE_BPE_FILE))
+    texts = dict(tuples(queries.read(spark, folder, "documents").select("doc_id", "text")))
+    assert found == {n: [*tokenizer.encode(texts[n]).ids, queries.END_OF_DOCUMENT_ID] for n in wanted}
+
+
 def test_a_filter_stage_hands_on_its_rows_unchanged(spark, planted):
     good = (None, prose(random.Random(1)), "own score")
     docs = frame(spark, [good, good, (2, junk(random.Random(2)), ""), (3, None, None)], TABLES["documents"])
