@@ -88,6 +88,15 @@ class Vocabulary:
             np.bincount(np.array(held, np.int64), minlength=256 * 256) == 0,
         )
 
+    def with_pieces(self, shares: dict[str, float]) -> "Vocabulary":
+        """Give some pieces, old or new, these shares of all probability. The present pieces divide what is left."""
+        pieces = {number: self.spellings[number].as_py().decode() for number in self.piece_at.tolist() if number >= 0}
+        new = sorted(shares.keys() - pieces.values())
+        pieces |= dict(enumerate(new, len(self.log_probs)))
+        probs = np.append(np.exp(self.log_probs) * (1 - sum(shares.values())), np.zeros(len(new)))
+        probs[list(pieces)] += [shares.get(piece, 0.0) for piece in pieces.values()]
+        return self.of(pieces, np.log(probs), self.byte_ids.tolist(), self.end_id)
+
     def split_at_seams(self, strings: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The parts of all strings in order, and their offsets in the strings' bytes. No piece spans two parts."""
         data, offsets = utf8(strings)
@@ -133,8 +142,7 @@ class Lattice:
 
     def forward(self, weights: np.ndarray) -> np.ndarray:
         """For each word, the logarithm of the summed probability of all its paths, given each edge's logarithm."""
-        depths = np.arange(self.first_nodes[-1]) - self.first_nodes[owners_of(self.first_nodes)]
-        return _sum_paths(depths, self.starts, self.ends, weights)[self.first_nodes[1:] - 1]
+        return self._arriving(weights)[self.first_nodes[1:] - 1]
 
     def backward(self, weights: np.ndarray) -> np.ndarray:
         """For each node, the same over all paths from there to its word's end."""
@@ -142,6 +150,16 @@ class Lattice:
         last = len(depths) - 1
         return _sum_paths(depths[::-1], last - self.ends, last - self.starts, weights)[::-1]
 
+    def expected_uses(self, weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """How often each edge is expected to be taken, if the words occur ``counts`` times."""
+        words, remaining = owners_of(self.first_nodes)[self.starts], self.backward(weights)
+        through = self._arriving(weights)[self.starts] + weights + remaining[self.ends]
+        return counts[words] * np.exp(through - remaining[self.first_nodes[words]])
+
+    def _arriving(self, weights: np.ndarray) -> np.ndarray:
+        depths = np.arange(self.first_nodes[-1]) - self.first_nodes[owners_of(self.first_nodes)]
+        return _sum_paths(depths, self.starts, self.ends, weights)
+
 
 def _sum_paths(depths: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The recursion in log space, from the nodes of depth 0. Edges that leave one depth never share a target."""

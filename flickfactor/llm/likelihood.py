@@ -1,16 +1,40 @@
 """How probable a text is under a subword vocabulary, with all its segmentations counted. Junk scores low per word."""
 
 import math
+from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from flickfactor.llm.lattice import Lattice, Vocabulary
-from flickfactor.llm.texts import Words, owners_of, per_text, utf8
+from flickfactor.llm.texts import Words, chunks, owners_of, per_text, utf8
+from flickfactor.llm.word_counts import WordCounts
 
 _CHUNK_BYTES = 2 << 20
+_LONGEST_PIECE_BYTES = 48
+# Added to every id's count, so that any text keeps a finite score.
+_PRIOR_COUNT = 0.02
+
+
+def fit(counts: WordCounts, vocabulary: Vocabulary, n_word_pieces: int = 1 << 18, iterations: int = 2) -> Vocabulary:
+    """A unigram subword model of the counted texts, starting from a general vocabulary (Kudo, 2018).
+
+    The ``n_word_pieces`` most frequent words that recur become pieces themselves; all others are spelled from shorter
+    pieces. Expectation maximisation over the lattices of all counted words then sets every piece's probability.
+    """
+    eligible = counts.table.where((F.col("n") > 1) & (F.octet_length("word") < _LONGEST_PIECE_BYTES))
+    frequent = eligible.orderBy(F.desc("n"), "word").limit(n_word_pieces).toArrow().to_pydict()
+    n_tokens = counts.n_words + counts.n_texts
+    model = vocabulary.with_pieces({f" {word}": n / n_tokens for word, n in zip(*frequent.values(), strict=True)})
+    for _ in range(iterations):
+        uses = _expected_uses(counts.table, model) + _PRIOR_COUNT
+        uses[model.end_id] += counts.n_texts
+        model = replace(model, log_probs=np.log(uses / uses.sum()))
+    return model
 
 
 def log10_probability(text: Column | str, vocabulary: Vocabulary) -> Column:
@@ -22,12 +46,35 @@ def log10_probability(text: Column | str, vocabulary: Vocabulary) -> Column:
 
     def scores(texts: pa.Array) -> pa.Array:
         words = Words.of(pc.ascii_lower(texts))
-        spaced = pc.binary_replace_slice(words.distinct, 0, 0, " ")
-        parts, borders = vocabulary.split_at_seams(spaced)
-        lattice = Lattice.of(parts.dictionary, vocabulary)
-        by_part = lattice.forward(vocabulary.log_probs[lattice.piece_ids])[parts.indices]
-        by_word = np.bincount(owners_of(np.searchsorted(borders, utf8(spaced)[1])), by_part)
+        lattice, parts, owners = _lattice_of(words.distinct, vocabulary)
+        by_word = np.bincount(owners, lattice.forward(vocabulary.log_probs[lattice.piece_ids])[parts])
         by_text = np.bincount(words.owners, by_word[words.codes], len(texts))
         return pa.array((by_text + vocabulary.log_probs[vocabulary.end_id]) / math.log(10))
 
     return per_text(scores, "double", _CHUNK_BYTES)(text)
+
+
+def _lattice_of(words: pa.Array, vocabulary: Vocabulary) -> tuple[Lattice, np.ndarray, np.ndarray]:
+    """The lattice of the words' distinct parts, and for every part in order its number there and that of its word."""
+    spaced = pc.binary_replace_slice(words, 0, 0, " ")
+    parts, borders = vocabulary.split_at_seams(spaced)
+    owners = owners_of(np.searchsorted(borders, utf8(spaced)[1]))
+    return Lattice.of(parts.dictionary, vocabulary), np.asarray(parts.indices), owners
+
+
+def _expected_uses(words: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """How often each id is expected in the segmentations of rows of (word, n)."""
+    n_ids = len(vocabulary.log_probs)
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = np.zeros(n_ids)
+        for batch in batches:
+            for chunk in chunks(utf8(batch["word"])[1], _CHUNK_BYTES):
+                lattice, parts, owners = _lattice_of(batch["word"][chunk], vocabulary)
+                counts = np.bincount(parts, np.asarray(batch["n"][chunk])[owners])
+                by_edge = lattice.expected_uses(vocabulary.log_probs[lattice.piece_ids], counts)
+                uses += np.bincount(lattice.piece_ids, by_edge, n_ids)
+        yield pa.record_batch({"id": np.flatnonzero(uses), "uses": uses[uses != 0]})
+
+    totals = words.mapInArrow(expect, "id bigint, uses double").groupBy("id").agg(F.sum("uses")).toArrow()
+    return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), n_ids)

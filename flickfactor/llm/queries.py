@@ -10,9 +10,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flickfactor.llm import chat, embedding_dedup, line_crf, packing, quality_rules, segmentation, simhash, toxicity
+from flickfactor.llm import (
+    chat,
+    embedding_dedup,
+    likelihood,
+    line_crf,
+    packing,
+    quality_rules,
+    segmentation,
+    simhash,
+    toxicity,
+)
 from flickfactor.llm.lattice import Vocabulary
-from flickfactor.llm.likelihood import log10_probability
 from flickfactor.llm.token_ids import cut_into_pieces
 from flickfactor.llm.url_filter import ALLOW, BLOCK, judge_urls
 from flickfactor.llm.word_counts import WordCounts
@@ -129,11 +138,12 @@ def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's subword lattice likelihood, beside that under the word counts of six sevenths of the corpus."""
+    """Each document's likelihood under a subword model and under word counts, both of six sevenths of the corpus."""
     vocabulary = Vocabulary.load(_vocabulary_file(tokenizer_dir, SENTENCEPIECE_FILE))
     docs = read(spark, sf_dir, "documents").select("doc_id", _in_fold(2, of=7).alias("held_out"), "text")
     counts = WordCounts.of(docs.where("NOT held_out"))
-    scored = counts.score(docs.withColumn("score", log10_probability("text", vocabulary)))
+    model = likelihood.fit(counts, vocabulary)
+    scored = counts.score(docs.withColumn("score", likelihood.log10_probability("text", model)))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -15,7 +15,7 @@ from flickfactor.llm import __main__ as command_line
 from flickfactor.llm import packing, queries
 from flickfactor.llm.token_ids import TOKEN_ID
 from flickfactor.plans.catalog import sql_of
-from tests.llm.corpus import DOCS, graded_documents, junk, prose
+from tests.llm.corpus import DOCS, ODD_TEXTS, graded_documents, junk, prose
 from tests.support import arrow_table, assert_matches_sql, frame, sample_data, tuples
 
 TABLES = {
@@ -103,6 +103,23 @@ def test_the_pipelines_sequences_hold_every_token_of_the_good_documents(spark, p
     assert found == {n: [*tokenizer.encode(texts[n]).ids, queries.END_OF_DOCUMENT_ID] for n in wanted}
 
 
+def test_the_language_model_learns_from_the_training_texts_alone(spark, tmp_path_factory, tokenizer_dir):
+    rng = random.Random(0)
+    documents = [(n, prose(rng)) for n in range(400)]
+    spare_ids = (n for n in range(400, 1000) if zlib.crc32(str(n).encode()) % 7 == 2)
+
+    def scores(rows: list[tuple]) -> np.ndarray:
+        folder = write_corpus(tmp_path_factory.mktemp("corpus"), documents=[(*row, None) for row in rows])
+        scored = queries.language_model_scores(spark, folder)
+        return np.array(sorted(tuples(scored.where("held_out").select("doc_id", "base_score", "score"))))
+
+    usual, with_odd = scores(documents), scores([*documents, *zip(spare_ids, ODD_TEXTS, strict=False)])
+    assert usual[:, 2].sum() > 1.05 * usual[:, 1].sum()
+    assert with_odd[: len(usual)] == pytest.approx(usual)
+    assert len(with_odd) == len(usual) + len(ODD_TEXTS)
+    assert np.isfinite(with_odd).all()
+
+
 def test_a_filter_stage_hands_on_its_rows_unchanged(spark, planted):
     good = (None, prose(random.Random(1)), "own score")
     docs = frame(spark, [good, good, (2, junk(random.Random(2)), ""), (3, None, None)], TABLES["documents"])

@@ -12,11 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from flickfactor.llm import lattice, segmentation
+from flickfactor.llm import lattice, likelihood, segmentation
 from flickfactor.llm.lattice import Lattice, Vocabulary
 from flickfactor.llm.likelihood import log10_probability
 from flickfactor.llm.queries import SENTENCEPIECE_FILE
 from flickfactor.llm.segmentation import decode, sample_segmentations
+from flickfactor.llm.word_counts import WordCounts
 from tests.llm.corpus import DOCS, ODD_TEXTS, prose, words_of
 from tests.support import assert_same_rows, frame, tuples
 
@@ -107,6 +108,17 @@ def test_likelihood_sums_over_all_segmentations(spark):
     assert_same_rows(docs.withColumn("score", log10_probability("text", TINY)), expected)
 
 
+def test_a_fitting_step_counts_each_piece_over_all_segmentations(spark):
+    texts = [None, "ABAB bab abab", "baé É x", "ab ab ab"]
+    uses = np.full(len(LOG_PROBS), likelihood._PRIOR_COUNT)
+    uses[256] += len(texts)
+    for word in (word for text in texts for word in words_of(text, lower=True)):
+        for ids, share in shares(word, 1.0).items():
+            np.add.at(uses, list(ids), share)
+    model = likelihood.fit(WordCounts.of(frame(spark, enumerate(texts), DOCS)), TINY, n_word_pieces=0, iterations=1)
+    assert np.exp(model.log_probs) == pytest.approx(uses / uses.sum())
+
+
 def test_texts_without_spaces_fall_into_short_parts_and_lose_no_segmentation(spark, vocabulary):
     rng = random.Random(0)
     # Made-up encoded data, and made-up Chinese.
