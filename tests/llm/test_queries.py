@@ -87,7 +87,7 @@ def test_the_pipeline_packs_each_good_document_once(spark, planted, tokenizer_di
     folder, wanted = planted
     pieces = tuples(corpus_pipeline.run(spark, folder))
     assert sorted(doc_id for doc_id, piece, *_ in pieces if piece == 0) == sorted(wanted)
-    assert len({row[5] for row in pieces}) <= sum(row[3] for row in pieces) // 2048 + 2
+    assert len({row[6] for row in pieces}) <= sum(row[3] for row in pieces) // 2048 + 2
 
 
 def test_the_pipelines_sequences_hold_every_token_of_the_good_documents(spark, planted, tokenizer_dir):
