@@ -2,7 +2,8 @@
 
 A movie is a sparse vector over users. Multiplying those vectors costs the square of each user's number of ratings, so
 the busiest users are treated as common terms: they still count in full, but through bounds. Fairly busy users who rated
-much the same movies are multiplied as dense tiles, which form each pair of movies once for all of them.
+much the same movies are multiplied as dense tiles, which form each pair of movies once for all of them. When the
+products are too many to shuffle, the movies meet block by block instead.
 """
 
 import math
@@ -16,6 +17,7 @@ from flickfactor.operators.frames import sum_by
 from flickfactor.operators.joins import HotKeys, join_lookup, join_pages, paged
 from flickfactor.operators.ranking import best_first, top_k
 from flickfactor.operators.search import minhash
+from flickfactor.operators.search.blocks import Blocks
 from flickfactor.operators.search.common_terms import MATCH, CommonTerms
 from flickfactor.operators.search.sparse import InvertedIndex, best_matches
 from flickfactor.sources.scratch import materialize, materialize_counted, materialize_observed
@@ -44,8 +46,32 @@ def predict(train: DataFrame, pairs: DataFrame, k: int = 20) -> DataFrame:
     """
     vectors, most_ratings = _movie_vectors(train)
     activity = vectors.groupBy("user_id").agg(F.count("*").alias("df"))
+    totals = {"n_busy": F.count_if(F.col("df") > most_ratings), "n_products": F.sum(F.pow("df", 2))}
+    activity, seen = materialize_observed(activity, "activity", **totals)
+    entries = vectors.select("movie_id", "user_id", "weight", F.col("rating").cast("double"))
+    # A task also holds the lists of its movies' pairs, so it gets half as many movies.
+    if blocks := Blocks.if_cheaper(entries, entries, seen["n_products"] or 0, load=2):
+        neighbours = blocks.neighbours(pairs.select("movie_id", "user_id"), entries, k)
+        neighbours = neighbours.toDF("movie_id", "user_id", "rated_id", "score", "rating")
+    else:
+        neighbours = _joined_neighbours(vectors, pairs, activity, most_ratings, seen["n_busy"] > 0, k)
+
+    estimates = (
+        neighbours.where(rounded(F.col("score")) > 0)
+        .groupBy("user_id", "movie_id")
+        .agg(
+            F.count("*").cast("int").alias("n_neighbours"),
+            (F.sum(F.col("score") * F.col("rating")) / F.sum("score")).alias("prediction"),
+        )
+    )
+    return pairs.join(estimates, ["user_id", "movie_id"], "left").fillna({"n_neighbours": 0})
+
+
+def _joined_neighbours(
+    vectors: DataFrame, pairs: DataFrame, activity: DataFrame, most_ratings: int, has_busy: bool, k: int
+) -> DataFrame:
+    """Each pair's ``k`` nearest among its user's movies, by joining rows. ``activity`` counts the users' ratings."""
     is_busy = F.col("df") > most_ratings
-    activity, seen = materialize_observed(activity, "activity", n_busy=F.count_if(is_busy))
     vectors = join_lookup(vectors, activity, "user_id")
     asked = join_lookup(pairs.select("user_id", "movie_id"), activity, "user_id")
 
@@ -62,22 +88,11 @@ def predict(train: DataFrame, pairs: DataFrame, k: int = 20) -> DataFrame:
     ends = {"query_id": F.least("movie_id", "rated_id"), "item_id": F.greatest("movie_id", "rated_id")}
     candidates = _with_own_movies(asked.where(~is_busy), ordinary).withColumns(ends)
     candidates = HotKeys(candidates, MATCH).join(candidates, products).drop(*MATCH)
-    if seen["n_busy"]:
+    if has_busy:
         asked_by_busy = join_lookup(ordinary, asked.where(is_busy).select("movie_id"), "movie_id", "left_semi")
         resemblances = products_of(asked_by_busy).toDF("movie_id", "rated_id", "score")
-        neighbours = _with_busy_users(candidates, resemblances, asked, vectors, is_busy, k)
-    else:
-        neighbours = top_k(candidates, ["user_id", "movie_id"], best_first("score", "rated_id"), k)
-
-    estimates = (
-        neighbours.where(rounded(F.col("score")) > 0)
-        .groupBy("user_id", "movie_id")
-        .agg(
-            F.count("*").cast("int").alias("n_neighbours"),
-            (F.sum(F.col("score") * F.col("rating")) / F.sum("score")).alias("prediction"),
-        )
-    )
-    return pairs.join(estimates, ["user_id", "movie_id"], "left").fillna({"n_neighbours": 0})
+        return _with_busy_users(candidates, resemblances, asked, vectors, is_busy, k)
+    return top_k(candidates, ["user_id", "movie_id"], best_first("score", "rated_id"), k)
 
 
 def _movie_vectors(ratings: DataFrame) -> tuple[DataFrame, int]:
