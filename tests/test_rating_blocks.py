@@ -40,3 +40,14 @@ def test_a_step_shuffles_no_ratings_and_solves_as_a_join_does(spark, ratings, us
         assert not [columns for columns, how in shuffled if "rating" in columns and how == "hashpartitioning"]
         assert_same_rows(solved, joined, tolerance=1e-6)
         assert not tuples(solver.movies(users.where(F.col("user_id") < 0)))
+
+
+def test_overlapping_fits_drop_their_shuffle_files_and_restore_the_session(spark, ratings, users):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with configured(spark, NO_BROADCAST | {setting: "false"}):
+        with FactorSolver(ratings, AlsSettings(rank=2)) as later:
+            with FactorSolver(ratings, AlsSettings(rank=2)) as earlier:
+                earlier.movies(users)
+                later.movies(users)
+            assert spark.conf.get(setting) == "true"
+        assert spark.conf.get(setting) == "false"
