@@ -56,9 +56,10 @@ class FactorModel:
     def with_both_sides(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
         """Add what the model holds on each pair's ``user`` and ``movie``, as structs, and their ``prediction``."""
         held = F.struct("n_train", "factors")
+        # Users are the likelier to need a shuffle, so they are joined while the pairs are still narrow.
         sides = {
-            "movie_id": self.movies.select("movie_id", held.alias("movie")),
             "user_id": self.users.select("user_id", held.alias("user")),
+            "movie_id": self.movies.select("movie_id", held.alias("movie")),
         }
         score = dot("user.factors", "movie.factors", self.settings.rank)
         return join_lookups(pairs, sides, how).withColumn("prediction", score)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from flickfactor import limits
 from flickfactor.operators import als
 from flickfactor.operators.least_squares import FactorSolver
-from flickfactor.operators.model import AlsSettings
+from flickfactor.operators.model import AlsSettings, FactorModel
 from tests import brute_force
 from tests.brute_force import Factors
-from tests.support import TINY_LIMITS, configured, frame, tuples
+from tests.support import TINY_LIMITS, configured, frame, plan_of, tuples
 
 RATINGS = "user_id bigint, movie_id bigint, rating double"
 
@@ -109,6 +109,16 @@ def test_solver_finds_the_minimum_across_batches_and_shards(spark, tastes, eithe
         assert sum(row[4] for row in solved) == pytest.approx(expected.loss(train))
 
 
+def test_predicting_does_not_shuffle_the_movie_factors_that_it_broadcasts(spark):
+    users = frame(spark, [(n, 1, [2.0]) for n in range(500)], "user_id bigint, n_train bigint, factors array<float>")
+    movies = frame(spark, [(1, 500, [1.5])], "movie_id bigint, n_train bigint, factors array<float>")
+    with configured(spark, {limits.BROADCAST_BYTES.key: 1000}):
+        predicted = FactorModel(users, movies, AlsSettings(rank=1)).predict(frame(spark, [(7, 1, 4.0)], RATINGS))
+    plan = plan_of(predicted)
+    assert plan.index("BroadcastHashJoin") < plan.index("SortMergeJoin")
+    assert tuples(predicted) == [(7, 1, 4.0, 3.0)]
+
+
 def test_factors_may_be_negative_when_that_is_allowed(spark):
     fixed = frame(spark, [(1, [1.0])], "movie_id bigint, factors array<float>")
     with FactorSolver(frame(spark, [(7, 1, -2.2)], RATINGS), AlsSettings(rank=1, nonnegative=False)) as solver:
