@@ -20,14 +20,15 @@ from flickfactor.operators.search import minhash
 from flickfactor.operators.search.blocks import Blocks
 from flickfactor.operators.search.common_terms import MATCH, CommonTerms
 from flickfactor.operators.search.sparse import InvertedIndex, best_matches
-from flickfactor.sources.scratch import materialize, materialize_counted, materialize_observed
+from flickfactor.sources.scratch import materialize, materialize_counted, materialize_observed, short_lived_shuffles
 
 
 def similar_movies(ratings: DataFrame, k: int = 10, min_raters: int = 2) -> DataFrame:
     """Each movie's ``k`` nearest others by the cosine of their ratings, among those with enough raters in common."""
-    vectors, most_ratings = _movie_vectors(ratings)
-    vectors = vectors.select("movie_id", "user_id", "weight")
-    best = best_matches(vectors, vectors, k, others_only=True, min_shared=min_raters, rare_limit=most_ratings)
+    with short_lived_shuffles(ratings.sparkSession):
+        vectors, most_ratings = _movie_vectors(ratings)
+        vectors = vectors.select("movie_id", "user_id", "weight")
+        best = best_matches(vectors, vectors, k, others_only=True, min_shared=min_raters, rare_limit=most_ratings)
     return best.where(rounded(F.col("score")) > 0).toDF("movie_id", "rank", "similar_id", "n_common", "similarity")
 
 
