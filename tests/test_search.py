@@ -241,3 +241,12 @@ def test_users_who_rated_the_whole_shared_list_still_get_answers(spark):
         k=2,
     )
     assert_same_rows(answers.select("request_id", "rank", "similar_id", "similarity"), expected)
+
+
+def test_finished_queries_are_stored_without_their_vectors(spark):
+    rows = [(1, [1.0, 0.0], [7], [3.0]), (2, [0.0, 1.0], [7], [0.5])]
+    scanned = frame(spark, rows, "query_id bigint, vector array<double>, item_ids array<bigint>, scores array<double>")
+    stored, unfinished, least_length = dense._Search(1, 0.0, None).unfinished(scanned, next_length=2.0)
+    assert sorted(tuples(stored.select("query_id", "vector", "item_ids"))) == [(1, None, [7]), (2, [0.0, 1.0], [7])]
+    assert tuples(unfinished.select("query_id", "floor")) == [(2, 0.5)]
+    assert least_length == pytest.approx(0.5)
