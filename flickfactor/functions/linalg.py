@@ -21,26 +21,40 @@ def solve_nonnegative(grams: np.ndarray, targets: np.ndarray) -> np.ndarray:
     Block principal pivoting (Kim and Park, 2011), on all systems at once. A system that has not settled after a few
     full exchanges moves one variable at a time, which always ends.
     """
-    n_systems, size = targets.shape
-    solutions = np.zeros_like(targets)
-    free = np.ones(targets.shape, dtype=bool)
-    pending = np.arange(n_systems)
+    systems = np.concatenate([grams.transpose(1, 2, 0), targets.T[:, None]], axis=1)
+    solutions = np.zeros(targets.shape)
+    free, pending = np.ones(targets.T.shape, dtype=bool), np.arange(len(targets))
+    least_gradient = -TOLERANCE * np.abs(targets).max(axis=1)
     exchanges = 0
     while len(pending):
-        gram, target, is_free = grams[pending], targets[pending], free[pending]
-        reduced = np.where(is_free[:, :, None] & is_free[:, None, :], gram, np.eye(size))
-        x = np.linalg.solve(reduced, (target * is_free)[:, :, None])[:, :, 0]
-        gradient = np.einsum("nij,nj->ni", gram, x) - target
-        wrong = np.where(is_free, x < 0, gradient < -TOLERANCE * np.abs(target).max(axis=1, keepdims=True))
+        x = _solve_free(np.ascontiguousarray(systems), free)
+        gradient = np.einsum("ijn,jn->in", systems[:, :-1], x) - systems[:, -1]
+        wrong = (x < 0) | (~free & (gradient < least_gradient[pending]))
         if exchanges >= _FULL_EXCHANGES:
-            wrong &= np.cumsum(wrong, axis=1) == 1
-        solutions[pending] = x
-        free[pending] = is_free ^ wrong
-        pending = pending[wrong.any(axis=1)]
+            wrong &= np.cumsum(wrong, axis=0) == 1
+        solutions[pending] = x.T
+        unsettled = np.flatnonzero(wrong.any(axis=0))
+        systems, free = (values.take(unsettled, axis=-1) for values in (systems, free ^ wrong))
+        pending = pending[unsettled]
         exchanges += 1
     return np.abs(solutions)
 
 
+def _solve_free(systems: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """Gaussian elimination with only the ``free`` variables, the others being 0. Definite systems need no pivoting.
+
+    The last axis runs over the systems, and a system's last column is its target.
+    """
+    upper, scales, x = np.empty(systems.shape), np.empty(free.shape), np.empty(free.shape)
+    for row in range(len(free)):
+        eliminated = np.einsum("kn,kjn->jn", upper[:row, row] * scales[:row], upper[:row, row:])
+        np.subtract(systems[row, row:], eliminated, out=upper[row, row:])
+        np.divide(free[row], upper[row, row], out=scales[row])
+    for row in reversed(range(len(free))):
+        x[row] = (upper[row, -1] - np.einsum("jn,jn->n", upper[row, row + 1 : -1], x[row + 1 :])) * scales[row]
+    return x
+
+
 def best_products(
     queries: np.ndarray,
     items: np.ndarray,

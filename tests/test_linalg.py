@@ -49,3 +49,12 @@ def test_cell_bounds_cover_every_member(seed, n_cells):
     cells, alignments = (members @ anchors.T).argmax(axis=1), (members @ anchors.T).max(axis=1)
     least = np.array([alignments[cells == cell].min(initial=1.0) for cell in range(n_cells)])
     assert (linalg.cell_cosine_bounds(directions, anchors, least)[:, cells] >= directions @ members.T).all()
+
+
+def test_nonnegative_systems_are_eliminated_together_and_not_one_by_one(monkeypatch):
+    rng = np.random.default_rng(0)
+    design, expected = rng.random((40, 3, 10)), rng.random((40, 10)) * (rng.random((40, 10)) < 0.7)
+    grams = design.transpose(0, 2, 1) @ design + 0.3 * np.eye(10)
+    targets = np.einsum("nij,nj->ni", grams, expected) - (expected == 0)
+    monkeypatch.delattr(np.linalg, "solve")
+    assert np.abs(linalg.solve_nonnegative(grams, targets) - expected).max() < 1e-12
