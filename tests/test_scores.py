@@ -6,13 +6,14 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import IDF, HashingTF, Normalizer, Tokenizer
 
+from flickfactor import limits
 from flickfactor.functions import text
 from flickfactor.operators import blending, content, hashed, metrics
 from flickfactor.operators.cleaning import clean_movies, clean_ratings
 from flickfactor.operators.splitting import label_by_hash
 from flickfactor.plans import preparation
 from flickfactor.sources import schemas
-from tests.support import assert_same_rows, frame, plan_of, tuples
+from tests.support import assert_same_rows, configured, frame, plan_of, tuples
 
 LISTS = "user_id bigint, rank int, movie_id bigint, score double"
 PAIRS = "user_id bigint, movie_id bigint"
@@ -107,3 +108,14 @@ def test_measures(spark):
     lists = frame(spark, [(7, 1, 1, 0.0), (7, 2, 2, 0.0), (8, 1, 1, 0.0), (8, 2, 3, 0.0)], LISTS)
     measures = metrics.evaluate(predictions, lists, frame(spark, [(7, 2), (9, 1)], PAIRS))
     assert_same_rows(measures, [(2, 4, 2, 1, math.sqrt(12.5), 0.25, 0.5, 1 / 3)])
+
+
+def test_scoring_against_favourites_broadcasts_the_few_offered_vectors_of_a_large_catalog(spark):
+    catalog = spark.range(500).selectExpr("id AS movie_id", "map(int(id % 2), 1D) AS vector")
+    candidates = frame(spark, [(1, 2), (1, 3), (2, 3), (2, 999)], PAIRS)
+    ratings = frame(spark, [(1, 40, 5.0, 1), (1, 41, 2.0, 2), (2, 41, 4.0, 3)], schemas.RATINGS)
+    with configured(spark, {limits.BROADCAST_BYTES.key: 1000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        scored = blending.with_favourite_score(candidates, ratings, catalog)
+        plan = plan_of(scored)
+    assert plan.index("BroadcastHashJoin") < plan.index("SortMergeJoin")
+    assert_same_rows(scored, [(1, 2, 40, 1.0), (1, 3, 40, 0.0), (2, 3, 41, 1.0), (2, 999, 41, 0.0)])
