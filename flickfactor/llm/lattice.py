@@ -7,6 +7,7 @@ Seams keep the lattices short where spaces are rare, as in Chinese text or encod
 
 import itertools
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -14,11 +15,13 @@ import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from flickfactor.functions.arrays import run_starts
-from flickfactor.llm.texts import cut, owners_of, utf8
+from flickfactor.llm.texts import chunks, cut, owners_of, utf8
 
 REPLACEMENT = "�".encode()
 # All words advance together, a byte at a time. Beyond this many bytes, too few are left for that to pay.
 LONG_RUN = 1 << 14
+# Steps that make many passes take this many rows at a time, which stay in the processor's cache between passes.
+CACHED_ROWS = 1 << 15
 
 _STRETCH_NODES = 256
 _SECTION_NODES = 1 << 16
@@ -88,6 +91,13 @@ class Vocabulary:
             np.bincount(np.array(held, np.int64), minlength=256 * 256) == 0,
         )
 
+    @cached_property
+    def first_places(self) -> tuple[np.ndarray, np.ndarray]:
+        """The place in ``branches``, or -1, that each byte leads to from the root, and that each pair of bytes does."""
+        first = self.branches.get_indexer(np.arange(256))
+        second = self.branches.get_indexer((256 * (first[:, None] + 1) + np.arange(256)).ravel())
+        return first, np.where(np.repeat(first, 256) >= 0, second, -1)
+
     def with_pieces(self, shares: dict[str, float]) -> "Vocabulary":
         """Give some pieces, old or new, these shares of all probability. The present pieces divide what is left."""
         pieces = {number: self.spellings[number].as_py().decode() for number in self.piece_at.tolist() if number >= 0}
@@ -121,24 +131,12 @@ class Lattice:
 
     @classmethod
     def of(cls, words: pa.Array, vocabulary: Vocabulary) -> "Lattice":
-        """Walk the trie from every byte of every word at once."""
+        """Walk the trie from every byte of many words at once."""
         data, offsets = utf8(words)
-        data = np.insert(data, offsets[1:], _WORD_END)
-        needs_fallback = data != _WORD_END
-        starts, nodes, edges = np.flatnonzero(needs_fallback).astype(np.int32), np.int64(0), []
-        while len(starts):
-            length = len(edges) + 1
-            places = vocabulary.branches.get_indexer(256 * nodes + data[starts + (length - 1)])
-            starts, places = starts[goes_on := np.flatnonzero(places >= 0)], places[goes_on]
-            ids, nodes = vocabulary.piece_at[places], places + 1
-            found, ids = starts[is_piece := np.flatnonzero(ids >= 0)], ids[is_piece]
-            needs_fallback[found[_CHARACTER_BYTES[data[found]] == length]] = False
-            edges.append((found, found + length, ids))
-        lone = np.flatnonzero(needs_fallback).astype(np.int32)
-        fallbacks = lone, lone + 1, vocabulary.byte_ids[data[lone]]
-        starts, ends, ids = map(np.concatenate, zip(fallbacks, *edges, strict=True))
-        order = np.argsort(starts, kind="stable")
-        return cls(offsets + np.arange(len(offsets)), starts[order], ends[order], ids[order])
+        data, first_nodes = np.insert(data, offsets[1:], _WORD_END), offsets + np.arange(len(offsets))
+        runs = ((int(first_nodes[some.start]), first_nodes[some.stop]) for some in chunks(first_nodes, CACHED_ROWS))
+        edges = (_edges_in(data[first:last], first, vocabulary) for first, last in runs)
+        return cls(first_nodes, *map(np.concatenate, zip(*edges, strict=True)))
 
     def forward(self, weights: np.ndarray) -> np.ndarray:
         """For each word, the logarithm of the summed probability of all its paths, given each edge's logarithm."""
@@ -146,7 +144,7 @@ class Lattice:
 
     def backward(self, weights: np.ndarray) -> np.ndarray:
         """For each node, the same over all paths from there to its word's end."""
-        depths = self.first_nodes[owners_of(self.first_nodes) + 1] - 1 - np.arange(self.first_nodes[-1])
+        depths = np.repeat(self.first_nodes[1:] - 1, np.diff(self.first_nodes)) - np.arange(self.first_nodes[-1])
         last = len(depths) - 1
         return _sum_paths(depths[::-1], last - self.ends, last - self.starts, weights)[::-1]
 
@@ -161,15 +159,39 @@ class Lattice:
         return _sum_paths(depths, self.starts, self.ends, weights)
 
 
+def _edges_in(data: np.ndarray, first_node: int, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
+    """The sorted starts, ends and ids of the pieces in some words, given as bytes with their ends marked."""
+    needs_fallback, character_bytes = data != _WORD_END, _CHARACTER_BYTES.take(data)
+    starts, nodes, edges = np.flatnonzero(needs_fallback), np.int64(0), []
+    while len(starts):
+        length = len(edges) + 1
+        if length <= 2:
+            places = vocabulary.first_places[length - 1].take(256 * nodes + data[length - 1 :].take(starts))
+        else:
+            places = vocabulary.branches.get_indexer(256 * nodes + data[length - 1 :].take(starts))
+        starts, places = starts.take(goes_on := np.flatnonzero(places >= 0)), places.take(goes_on)
+        ids = vocabulary.piece_at.take(places)
+        nodes = data.take(starts).astype(np.int64) if length == 1 else places + 1
+        found, ids = starts.take(is_piece := np.flatnonzero(ids >= 0)), ids.take(is_piece)
+        needs_fallback[found.compress(character_bytes.take(found) == length)] = False
+        edges.append((found, found + length, ids))
+    lone = np.flatnonzero(needs_fallback)
+    fallbacks = lone, lone + 1, vocabulary.byte_ids[data[lone]]
+    starts, ends, ids = (np.concatenate(column, dtype=np.int32) for column in zip(fallbacks, *edges, strict=True))
+    order = np.argsort(starts.astype(np.min_scalar_type(len(data))), kind="stable")
+    return starts.take(order) + first_node, ends.take(order) + first_node, ids.take(order)
+
+
 def _sum_paths(depths: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The recursion in log space, from the nodes of depth 0. Edges that leave one depth never share a target."""
     totals = np.where(depths == 0, 0.0, -np.inf)
-    leaving = np.minimum(depths, LONG_RUN).astype(np.min_scalar_type(LONG_RUN))[sources]
+    leaving = np.minimum(depths, LONG_RUN).astype(np.min_scalar_type(LONG_RUN)).take(sources)
     shallow, deep = np.split(np.argsort(leaving, kind="stable"), [np.count_nonzero(leaving < LONG_RUN)])
-    for start, end in itertools.pairwise([*run_starts(leaving[shallow]), len(shallow)]):
-        edges = shallow[start:end]
-        reached = targets[edges]
-        totals[reached] = np.logaddexp(totals[reached], totals[sources[edges]] + weights[edges])
+    for start, end in itertools.pairwise([*run_starts(leaving.take(shallow)), len(shallow)]):
+        for first in range(start, end, CACHED_ROWS):
+            edges = shallow[first : min(first + CACHED_ROWS, end)]
+            reached = targets.take(edges).astype(np.intp)
+            totals[reached] = _add_logs(totals.take(reached), totals.take(sources.take(edges)) + weights.take(edges))
 
     if len(deep):
         deep = deep[np.argsort(sources[deep], kind="stable")]
@@ -181,6 +203,14 @@ def _sum_paths(depths: np.ndarray, sources: np.ndarray, targets: np.ndarray, wei
     return totals
 
 
+def _add_logs(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """``np.logaddexp`` from functions that, unlike it, work on several numbers at a time."""
+    larger, smaller = np.maximum(one, other), np.minimum(one, other)
+    both = np.flatnonzero(smaller > -np.inf)
+    larger[both] += np.log1p(np.exp(smaller.take(both) - larger.take(both)))
+    return larger
+
+
 def _sum_section(arrived: np.ndarray, sources: np.ndarray, lengths: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Continue the recursion through a section of one long word, from the mass that has ``arrived`` at its first nodes.
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flickfactor.llm.lattice import LONG_RUN, REPLACEMENT, Lattice, Vocabulary
+from flickfactor.llm.lattice import CACHED_ROWS, LONG_RUN, REPLACEMENT, Lattice, Vocabulary
 from flickfactor.llm.texts import chunks, cut, list_array, offsets_of, owners_of, scramble, utf8, well_formed
 
 _SAMPLES = "sample int, piece_ids array<int>, log_prob double, log_inclusion double, round_trips boolean"
@@ -83,7 +83,9 @@ def _spell(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     sizes, parts = np.asarray(pc.fill_null(pc.list_value_length(lists), 0)), []
     for chunk in chunks(offsets_of(sizes), _CHUNK_IDS):
         ids = np.asarray(pc.fill_null(lists[chunk].flatten(), -1))
-        data, starts = utf8(spellings.take(np.where((ids < 0) | (ids >= len(spellings)), len(spellings) - 1, ids)))
+        if ids.min(initial=0) < 0 or ids.max(initial=0) >= len(spellings):
+            ids = np.where((ids < 0) | (ids >= len(spellings)), len(spellings) - 1, ids)
+        data, starts = utf8(spellings.take(ids))
         parts.append(cut(data, starts[offsets_of(sizes[chunk])]))
     texts = pa.concat_arrays(parts)
     return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
@@ -96,22 +98,28 @@ class _Choices:
         remaining = lattice.backward(weights)
         self.lattice = lattice
         self.lengths = (lattice.ends - lattice.starts).astype(np.int16)
-        self.log_chances = weights + remaining[lattice.ends] - remaining[lattice.starts]
+        self.log_chances = np.empty(len(weights))
         self.first_edges = offsets_of(np.bincount(lattice.starts, minlength=len(remaining)))
         self._chance_of_shorter = np.zeros(len(weights), np.float32)
-        has_longer = np.diff(lattice.starts, append=-1) == 0
-        edges = np.flatnonzero(np.diff(lattice.starts, prepend=-1))
-        while len(shorter := edges[has_longer[edges]]):
-            edges = shorter + 1
-            self._chance_of_shorter[edges] = self._chance_of_shorter[shorter] + np.exp(self.log_chances[shorter])
+        for node in range(0, len(remaining), CACHED_ROWS):
+            borders = self.first_edges[node : node + CACHED_ROWS + 1]
+            own = slice(borders[0], borders[-1])
+            after, before = remaining.take(lattice.ends[own]), remaining.take(lattice.starts[own])
+            self.log_chances[own] = weights[own] + after - before
+            edges, lasts, so_far = borders[:-1], borders[1:] - 1, np.zeros(len(borders), np.float32)
+            while len(has_longer := np.flatnonzero(edges < lasts)):
+                shorter, lasts = edges.take(has_longer), lasts.take(has_longer)
+                so_far = (so_far.take(has_longer) + np.exp(self.log_chances.take(shorter))).astype(np.float32)
+                edges = shorter + 1
+                self._chance_of_shorter[edges] = so_far
 
     def choose(self, nodes: np.ndarray, draws: np.ndarray) -> np.ndarray:
         """The edge out of each node that a uniform draw picks."""
-        edges = self.first_edges[nodes + 1] - 1
-        pending = np.flatnonzero(draws < self._chance_of_shorter[edges])
+        edges = self.first_edges[1:].take(nodes) - 1
+        pending = np.flatnonzero(draws < self._chance_of_shorter.take(edges))
         while len(pending):
-            edges[pending] -= 1
-            pending = pending[draws[pending] < self._chance_of_shorter[edges[pending]]]
+            edges[pending] = shorter = edges.take(pending) - 1
+            pending = pending.compress(draws.take(pending) < self._chance_of_shorter.take(shorter))
         return edges
 
     def siblings(self, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,11 +152,12 @@ class _Searches:
         best, self._agenda = self._agenda[is_best], self._agenda[~is_best]
         taken = self._complete(best, sample)
         places = np.flatnonzero(taken >= 0)
-        edges = taken[places]
+        edges = taken.take(places).astype(np.intp)
         path_offsets = np.append(np.searchsorted(places, self._offsets[best["text"]]), len(places))
         self._queue_branches(best, sample, places, path_offsets)
-        log_probs = np.bincount(owners_of(path_offsets), self._choices.log_chances[edges], len(best)).astype(float)
-        piece_ids = list_array(self._choices.lattice.piece_ids[edges], np.diff(path_offsets))
+        sizes, log_probs = np.diff(path_offsets), np.zeros(len(best))
+        log_probs[sizes > 0] = np.add.reduceat(self._choices.log_chances.take(edges), path_offsets[:-1][sizes > 0])
+        piece_ids = list_array(self._choices.lattice.piece_ids.take(edges), sizes)
         numbers = np.full(len(best), sample, np.int32)
         return pa.record_batch({"text": best["text"], "sample": numbers, "piece_ids": piece_ids, "log_prob": log_probs})
 
@@ -173,13 +182,25 @@ class _Searches:
             edges = self._choices.choose(ahead + to_nodes[word], _uniform(keys[word] + ahead))
             visited = np.fromiter(_visit(self._choices.lengths[edges].tolist()), np.int64)
             taken[ahead[visited]] = edges[visited]
-        words, places = np.flatnonzero(~is_long), places[~is_long]
-        while len(unfinished := np.flatnonzero(places < self._borders[1:][words])):
-            words, places = words[unfinished], places[unfinished]
-            taken[places] = edges = self._choices.choose(places + to_nodes[words], _uniform(keys[words] + places))
-            places += self._choices.lengths[edges]
+        words = np.flatnonzero(~is_long & (places < self._borders[1:]))
+        walks = np.stack([field.take(words) for field in (places, self._borders[1:], to_nodes, keys)])
+        while walks.size:
+            walks = self._step(walks, taken)
         return taken
 
+    def _step(self, walks: np.ndarray, taken: np.ndarray) -> np.ndarray:
+        """Take one edge in each word. The walks that go on are moved to the front of ``walks``, and returned."""
+        n_left = 0
+        for start in range(0, walks.shape[1], CACHED_ROWS):
+            places, ends, to_nodes, keys = some = walks[:, start : start + CACHED_ROWS]
+            taken[places] = edges = self._choices.choose(places + to_nodes, _uniform(keys + places))
+            places += self._choices.lengths.take(edges)
+            unfinished = np.flatnonzero(places < ends)
+            for field, own in zip(walks, some, strict=True):
+                field[n_left : n_left + len(unfinished)] = own.take(unfinished)
+            n_left += len(unfinished)
+        return walks[:, :n_left]
+
     def _queue_branches(self, parents: np.ndarray, sample: int, places: np.ndarray, path_offsets: np.ndarray) -> None:
         """Go along the new paths, until so little probability is left that no noise could lift a branch any more.
 
@@ -190,15 +211,17 @@ class _Searches:
         masses, n_gone = 0.0, 0
         while (on_path := steps < ends).any():
             at = places.take(steps, mode="clip")
-            chances = np.where(on_path, log_chances[self._taken[sample, at]], 0.0)
+            passed = self._taken[sample].take(at)
+            chances = np.where(on_path, log_chances.take(passed), 0.0)
             after = masses + np.cumsum(chances, axis=1)
             # Up to and including its fork, a path's branches were queued when an earlier sample passed them.
-            rows, columns = np.nonzero(on_path & (at >= parents["place"][:, None] + bool(sample)))
-            edges, beside = self._choices.siblings(self._taken[sample, at[rows, columns]])
-            rows, columns = rows[beside], columns[beside]
-            texts, forks = parents["text"][rows], at[rows, columns]
-            noise = _gumbel(keys[texts] + forks + (self._choices.lengths[edges].astype(np.int64) << 32))
-            perturbed = (after - chances)[rows, columns] + log_chances[edges] + noise
+            cells = np.flatnonzero(on_path & (at >= parents["place"][:, None] + bool(sample)))
+            edges, beside = self._choices.siblings(passed.take(cells))
+            cells = cells.take(beside)
+            rows = cells // steps.shape[1]
+            texts, forks = parents["text"].take(rows), at.take(cells)
+            noise = _gumbel(keys.take(texts) + forks + (self._choices.lengths.take(edges).astype(np.int64) << 32))
+            perturbed = (after - chances).take(cells) + log_chances.take(edges) + noise
             new = np.flatnonzero(perturbed > self._nth_priorities(room - 1)[texts])
             # These branches lost to the path that was taken, so their noise is truncated at its priority.
             priorities = -np.logaddexp(-parents["priority"][rows[new]], -perturbed[new])

@@ -178,3 +178,11 @@ def test_ranks_become_probabilities_that_prefer_real_words(spark, vocabulary):
 def test_a_piece_that_spans_words_is_refused():
     with pytest.raises(ValueError, match="must not reach into the next word"):
         Vocabulary.of({257: "a b"}, LOG_PROBS, list(range(256)), end_id=256)
+
+
+def test_samples_do_not_depend_on_how_many_rows_are_worked_on_at_a_time(monkeypatch):
+    texts = pa.array(["abab baé  ab", "", " x\n", "bababab ab ba ab aé", ""])
+    usual = segmentation._sample(texts, np.arange(5, dtype=np.uint64), TINY, 4, 0.5)
+    for module in (lattice, segmentation):
+        monkeypatch.setattr(module, "CACHED_ROWS", 3)
+    assert segmentation._sample(texts, np.arange(5, dtype=np.uint64), TINY, 4, 0.5).equals(usual)
