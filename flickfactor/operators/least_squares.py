@@ -9,12 +9,12 @@ import itertools
 import math
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from flickfactor import limits
@@ -24,7 +24,7 @@ from flickfactor.functions.ratings import PAIR
 from flickfactor.operators.joins import HotKeys, join_lookup
 from flickfactor.operators.model import AlsSettings
 from flickfactor.operators.rating_blocks import RatingBlocks
-from flickfactor.operators.rating_groups import RatingGroups
+from flickfactor.operators.rating_groups import RatingGroups, Spread
 from flickfactor.sources.scratch import materialize, short_lived_shuffles
 
 _SOLVED = "id bigint, n_train bigint, factors array<float>, squared_error double, loss double"
@@ -38,8 +38,10 @@ _SOLVED_OR_SHARED = {
 }
 _BYTES_PER_ID = 24
 _LEAST_RATINGS_PER_TASK = 30_000
-# Movies are fewer and so quicker to solve than users, and each group of them costs another copy of its raters' vectors.
-_USER_GROUPS_PER_MOVIE_GROUP = 3
+# Movies are fewer and so quicker to solve than users, and each task of them costs another copy of its raters' vectors.
+_USER_TASKS_PER_MOVIE_TASK = 3
+# Compressed, this many groups take less memory than one does while it is laid out.
+_MOST_GROUPS_PER_TASK = 5
 # Doubles cannot solve a system whose sums outweigh its regularisation by more than this.
 _WORST_CONDITION = 1e15
 _Ratings = tuple[DataFrame, DataFrame | None]
@@ -173,19 +175,35 @@ class FactorSolver:
         return 0 < self._counts["keyed"] == self._counts["ratings"] and self._separate(self._ratings, *PAIR)[1] is None
 
     def _in_groups_once(self) -> RatingGroups:
-        """All ratings in cached groups: as few as fit a task's memory and keep the cores busy."""
+        """All ratings in cached groups, on as few tasks as memory allows and as keep the cores busy."""
         if self._groups is None:
             spark, n_ratings = self._ratings.sparkSession, self._counts["ratings"]
-            fewest = max(math.ceil(n_ratings / limits.RATINGS_PER_GROUP.of(self._ratings)), 2)
             n_busy = max(min(spark.sparkContext.defaultParallelism, n_ratings // _LEAST_RATINGS_PER_TASK), 1)
-            n_of_users = math.ceil(fewest / n_busy) * n_busy
-            n_of_movies = max(fewest, math.ceil(n_busy / _USER_GROUPS_PER_MOVIE_GROUP))
+            of_users = self._spread("movie_id", itertools.count(max(n_busy, 2), n_busy))
+            of_movies = self._spread("user_id", itertools.count(max(math.ceil(n_busy / _USER_TASKS_PER_MOVIE_TASK), 2)))
             solve = partial(_solutions, settings=self._settings)
             self._held.enter_context(short_lived_shuffles(spark))
-            self._groups = RatingGroups(self._ratings, self._settings, n_of_users, n_of_movies, solve, _SOLVED)
+            self._groups = RatingGroups(self._ratings, self._settings, of_users, of_movies, solve, _SOLVED)
             self._held.callback(self._groups.unpersist)
         return self._groups
 
+    def _spread(self, other: str, task_counts: Iterator[int]) -> Spread:
+        """The first count of tasks at which one receives no more vectors of ``other`` ids than a group has ratings."""
+        size = limits.RATINGS_PER_GROUP.of(self._ratings)
+        n_groups = math.ceil(self._counts["ratings"] / size)
+
+        @cache
+        def activity() -> list[Row]:
+            return self._ratings.groupBy(other).agg(F.count("*").alias("length")).groupBy("length").count().collect()
+
+        def has_room(n_tasks: int) -> bool:
+            if n_tasks >= n_groups or self._counts[other] <= size:
+                return True
+            return sum(n_ids * (1 - (1 - 1 / n_tasks) ** length) for length, n_ids in activity()) <= size
+
+        n_tasks = next(n for n in task_counts if n * _MOST_GROUPS_PER_TASK >= n_groups and has_room(n))
+        return Spread(n_tasks, math.ceil(n_groups / n_tasks))
+
     def _fits_broadcast(self, key: str) -> bool:
         return self._counts[key] * (_BYTES_PER_ID + 4 * self._settings.rank) <= limits.BROADCAST_BYTES.of(self._ratings)
 

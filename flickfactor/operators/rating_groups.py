@@ -1,11 +1,14 @@
 """A whole ALS iteration in which user factors, by far the larger side, never become rows.
 
-Users and movies are dealt into a few large groups once. The task that solves a group of users sends each group of
-movies one parcel: the finished sums of the movies that many of those users rated, and for the other movies each rater's
-vector, once. So a hot movie is summed where its raters are, and nothing about users passes through the driver.
+Users and movies are dealt once into groups, each small enough to lay out in memory. Laid out, a group is compressed, so
+a task holds several. For each group of users that it solves, it sends each task of movies one parcel: the finished sums
+of the movies that many of those users rated, and for the other movies each rater's vector, once. So a hot movie is
+summed where its raters are, nothing about users passes through the driver, and a vector is copied per task, not group.
 """
 
+import itertools
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -15,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flickfactor.functions.arrays import packed, to_lists, to_matrix, unpacked
+from flickfactor.functions.arrays import packed, run_starts, to_lists, to_matrix, unpacked
 from flickfactor.functions.rating_lists import packed_lists, summed_lists
 from flickfactor.operators.joins import block_of
 from flickfactor.operators.model import AlsSettings
@@ -24,11 +27,24 @@ from flickfactor.sources.scratch import materialize
 
 # From this many ratings in one group of users, a movie's sums are cheaper to send than its raters' vectors.
 _POPULAR_FROM = 48
-# A group of users keeps its own lists, and for each group of movies the ids that it rated there, the lists of the
-# popular ones, and who rated the others. The ratings of those others go to the group of movies.
+# A group of users keeps its own lists, and for each task of movies the ids that it rated there, the lists of the
+# popular ones, and who rated the others. The ratings of those others go to their group of movies.
 _USER_LISTS, _MOVIE_IDS, _POPULAR_LISTS, _RATERS, _OTHER_RATINGS = range(5)
-_PARTS = "user_group int, movie_group int, part int, data binary"
-_PARCELS = "to_group int, from_group int, vectors binary, shares binary, gram array<double>"
+_PARTS = "user_group int, target int, part int, n_raters bigint, data binary"
+_PARCELS = "to_task int, from_group int, vectors binary, shares binary, gram array<double>"
+
+
+@dataclass(frozen=True)
+class Spread:
+    """How users, or movies, are dealt. Group ``n`` belongs to task ``n % n_tasks``."""
+
+    n_tasks: int
+    groups_per_task: int
+
+    @property
+    def n_groups(self) -> int:
+        """How many groups all tasks hold together."""
+        return self.n_tasks * self.groups_per_task
 
 
 class RatingGroups:
@@ -41,22 +57,25 @@ class RatingGroups:
         self,
         ratings: DataFrame,
         settings: AlsSettings,
-        n_of_users: int,
-        n_of_movies: int,
+        of_users: Spread,
+        of_movies: Spread,
         solve: Callable,
         schema: str,
     ):
         self._settings, self._solve, self._schema = settings, solve, schema
-        self._n_of_users, self._n_of_movies = n_of_users, n_of_movies
+        self._n_of_users, self._n_of_movies = of_users.n_tasks, of_movies.n_tasks
         self._caches: list[DataFrame] = []
-        groups = {"user_group": block_of("user_id", n_of_users), "movie_group": block_of("movie_id", n_of_movies)}
-        dealt = ratings.repartitionById(n_of_users, groups["user_group"]).withColumns(groups)
-        self._parts = materialize(dealt.mapInArrow(partial(_lay_out_users, n_groups=n_of_movies), _PARTS), "groups")
+        user_group, movie_group = block_of("user_id", of_users.n_groups), block_of("movie_id", of_movies.n_groups)
+        dealt = ratings.repartitionById(of_users.n_groups, user_group)
+        dealt = dealt.withColumns({"user_group": user_group, "movie_group": movie_group})
+        parts = materialize(dealt.mapInArrow(partial(_lay_out_users, of_movies=of_movies), _PARTS), "groups")
         is_sent = F.col("part") == _OTHER_RATINGS
-        sent = self._parts.where(is_sent).repartitionById(n_of_movies, "movie_group")
-        of_movies = sent.mapInArrow(_lay_out_movies, "home int, n_vectors bigint, lists binary")
-        self._users = self._cached(self._parts.where(~is_sent), n_of_users, "user_group")
-        self._movies = self._cached(of_movies, n_of_movies, "home")
+        sent = parts.where(is_sent).repartitionById(of_movies.n_groups, "target")
+        movies = sent.mapInArrow(_lay_out_movies, "movie_group int, n_vectors bigint, lists binary")
+        movies = movies.withColumn("home", F.col("movie_group") % of_movies.n_tasks)
+        users = parts.where(~is_sent).withColumn("user_task", F.col("user_group") % of_users.n_tasks)
+        self._users = self._cached(users, of_users.n_tasks, "user_task")
+        self._movies = self._cached(movies, of_movies.n_tasks, "home")
         self._orders: DataFrame | None = None
 
     def iteration(self, movies: DataFrame | pa.Table, background: np.ndarray | float) -> tuple[DataFrame, DataFrame]:
@@ -70,14 +89,14 @@ class RatingGroups:
             users = np.concatenate([batch["factors"].flatten() for batch in solve_users(group, fixed)])
             return _parcels(group, users.reshape(-1, rank), implicit)
 
-        def solve_movies(group: pa.Table, parcels: pa.Table) -> pa.Table:
+        def solve_movies(groups: pa.Table, parcels: pa.Table) -> pa.Table:
             gram = to_matrix(parcels["gram"]).sum(axis=0).reshape(rank, rank)
-            solved = list(solve(_movie_sums(group, parcels, rank, implicit), background=gram))
+            solved = list(solve(_movie_sums(groups, parcels, rank, implicit), background=gram))
             return pa.Table.from_batches(solved) if solved else pa.table({})
 
         in_user_groups = self._by_broadcast(movies) if isinstance(movies, pa.Table) else self._by_parcels(movies)
-        arrived = in_user_groups(send_users, _PARCELS).repartitionById(self._n_of_movies, "to_group")
-        met = self._movies.groupBy("home").cogroup(arrived.groupBy("to_group"))
+        arrived = in_user_groups(send_users, _PARCELS).repartitionById(self._n_of_movies, "to_task")
+        met = self._movies.groupBy("home").cogroup(arrived.groupBy("to_task"))
         return in_user_groups(solve_users, self._schema), met.applyInArrow(solve_movies, self._schema)
 
     def unpersist(self) -> None:
@@ -92,10 +111,7 @@ class RatingGroups:
 
         def in_task(batches: Iterator[pa.RecordBatch], compute: Callable) -> Iterator[pa.RecordBatch]:
             if batches := list(batches):
-                group, (ids, factors) = pa.Table.from_batches(batches), shared.value
-                rated = np.concatenate([_only_column(some) for some in _part(group, _MOVIE_IDS)])
-                places = pd.Index(ids).get_indexer(rated)
-                yield from compute(group, _complete(places >= 0, factors[places]))
+                yield from _in_each_group(pa.Table.from_batches(batches), *shared.value, compute)
 
         return lambda compute, schema: self._users.mapInArrow(partial(in_task, compute=compute), schema)
 
@@ -103,16 +119,18 @@ class RatingGroups:
         """The same for movies too many to broadcast."""
         rank = self._settings.rank
         if self._orders is None:
-            orders = self._parts.where(F.col("part") == _MOVIE_IDS).drop("part").toDF("to_block", "from_block", "ids")
+            orders = self._users.mapInArrow(_orders, "to_block int, from_block int, ids binary")
             self._orders = self._cached(orders, self._n_of_movies, "from_block")
         sent = send_factors(self._orders, movies, "movie_id", rank, self._n_of_movies)
         arrived = sent.repartitionById(self._n_of_users, "block").groupBy("block")
 
         def apply(compute: Callable, schema: str) -> DataFrame:
-            def in_task(group: pa.Table, parcels: pa.Table) -> pa.Table:
-                return pa.Table.from_batches(compute(group, _complete(*open_parcels(parcels, rank))))
+            def in_task(parts: pa.Table, parcels: pa.Table) -> pa.Table:
+                is_known, factors = open_parcels(parcels, rank)
+                ids = np.concatenate(_rated_by_task(parts))[is_known]
+                return pa.Table.from_batches(_in_each_group(parts, ids, factors, compute))
 
-            return self._users.groupBy("user_group").cogroup(arrived).applyInArrow(in_task, schema)
+            return self._users.groupBy("user_task").cogroup(arrived).applyInArrow(in_task, schema)
 
         return apply
 
@@ -123,11 +141,11 @@ class RatingGroups:
         return cached
 
 
-def _lay_out_users(batches: Iterator[pa.RecordBatch], n_groups: int) -> Iterator[pa.RecordBatch]:
+def _lay_out_users(batches: Iterator[pa.RecordBatch], of_movies: Spread) -> Iterator[pa.RecordBatch]:
     """The parts of one group of users. They depend on its ratings alone, and not on their order."""
     if not (batches := list(batches)):
         return
-    own_group = batches[0]["user_group"][:1]
+    own_group, n_groups, n_tasks = batches[0]["user_group"][:1], of_movies.n_groups, of_movies.n_tasks
     # A group is large, so each column is let go as soon as it has been numbered.
     columns = {name: [np.array(batch[name]) for batch in batches] for name in ("user_id", "movie_id", "rating")}
     columns["movie_group"] = [np.array(batch["movie_group"], np.min_scalar_type(n_groups)) for batch in batches]
@@ -137,16 +155,16 @@ def _lay_out_users(batches: Iterator[pa.RecordBatch], n_groups: int) -> Iterator
     ratings, groups = (np.concatenate(columns.pop(name)) for name in ("rating", "movie_group"))
     group_of_movie = np.empty(len(movie_ids), groups.dtype)
     group_of_movie[movies] = groups
+    task_of_movie, tasks = group_of_movie % n_tasks, groups % n_tasks
 
-    def part(group: int, kind: int, data: bytes) -> pa.RecordBatch:
-        return pa.record_batch(
-            {"user_group": own_group, "movie_group": np.int32([group]), "part": np.int32([kind]), "data": [data]}
-        )
+    def part(target: int, kind: int, data: bytes, n_raters: int = 0) -> pa.RecordBatch:
+        address = {"user_group": own_group, "target": np.int32([target]), "part": np.int32([kind])}
+        return pa.record_batch(address | {"n_raters": [n_raters], "data": [data]})
 
-    yield part(0, _USER_LISTS, packed_lists(user_ids, users, _ranks(group_of_movie)[movies], ratings))
+    yield part(0, _USER_LISTS, packed_lists(user_ids, users, _ranks(task_of_movie)[movies], ratings))
     solved_at, is_popular = _ranks(np.bincount(users)), np.bincount(movies) >= _POPULAR_FROM
-    for group in range(n_groups):
-        rows = np.flatnonzero(groups == group)
+    for task in range(n_tasks):
+        rows = np.flatnonzero(tasks == task)
         popular, other = rows[is_popular[movies[rows]]], rows[~is_popular[movies[rows]]]
         owners, ids = _numbered(movie_ids[movies[popular]])
         other = other[np.argsort(movies[other].astype(np.int64) << 32 | solved_at[users[other]])]
@@ -154,14 +172,15 @@ def _lay_out_users(batches: Iterator[pa.RecordBatch], n_groups: int) -> Iterator
         is_rater = np.bincount(raters, minlength=len(user_ids)) > 0
         slots = np.cumsum(is_rater, dtype=np.int32)[raters] - 1
         sent = pa.table({"id": movie_ids[movies[other]], "slot": slots, "rating": ratings[other]})
-        yield part(group, _MOVIE_IDS, packed(pa.table({"id": movie_ids[group_of_movie == group]})))
-        yield part(group, _POPULAR_LISTS, packed_lists(ids, owners, solved_at[users[popular]], ratings[popular]))
-        yield part(group, _RATERS, packed(pa.table({"is_rater": is_rater})))
-        yield part(group, _OTHER_RATINGS, packed(sent))
+        yield part(task, _MOVIE_IDS, packed(pa.table({"id": movie_ids[task_of_movie == task]})))
+        yield part(task, _POPULAR_LISTS, packed_lists(ids, owners, solved_at[users[popular]], ratings[popular]))
+        yield part(task, _RATERS, packed(pa.table({"is_rater": is_rater})))
+        for group in range(task, n_groups, n_tasks):
+            yield part(group, _OTHER_RATINGS, packed(sent.filter(groups[other] == group)), int(is_rater.sum()))
 
 
 def _lay_out_movies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lists of one group of movies. Slots count through the vectors of its parcels, in the order of the senders."""
+    """The lists of one group of movies. Slots count through the vectors that its task receives, sender by sender."""
     if not (batches := list(batches)):
         return
     parts, columns, n_vectors = pa.Table.from_batches(batches), {"id": [], "slot": [], "rating": []}, 0
@@ -170,21 +189,52 @@ def _lay_out_movies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         columns["id"].append(sent["id"].to_numpy())
         columns["rating"].append(sent["rating"].to_numpy())
         columns["slot"].append(sent["slot"].to_numpy() + n_vectors)
-        n_vectors = int(columns["slot"][-1].max(initial=n_vectors - 1)) + 1
+        n_vectors += parts["n_raters"][row].as_py()
     owners, ids = _numbered(np.concatenate(columns.pop("id")))
     lists = packed_lists(ids, owners, *(np.concatenate(columns.pop(name)) for name in ("slot", "rating")))
-    yield pa.record_batch({"home": batches[0]["movie_group"][:1], "n_vectors": [n_vectors], "lists": [lists]})
+    yield pa.record_batch({"movie_group": batches[0]["target"][:1], "n_vectors": [n_vectors], "lists": [lists]})
+
+
+def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ids that one task of users asks of each task of movies."""
+    if batches := list(batches):
+        for task, ids in enumerate(_rated_by_task(pa.Table.from_batches(batches))):
+            address = {"to_block": batches[0]["user_task"][:1], "from_block": np.int32([task])}
+            yield pa.record_batch(address | {"ids": [packed(pa.table({"id": ids}))]})
+
+
+def _rated_by_task(parts: pa.Table) -> list[np.ndarray]:
+    """For each task of movies, the distinct ids that some groups of users rated there, in ascending order."""
+    pieces, n_groups = _part(parts, _MOVIE_IDS), len(parts["user_group"].unique())
+    rated = []
+    for first in range(0, len(pieces), n_groups):
+        ids = np.sort(np.concatenate([_only_column(some) for some in pieces[first : first + n_groups]]), kind="stable")
+        rated.append(ids[run_starts(ids)] if len(ids) else ids)
+    return rated
+
+
+def _in_each_group(
+    parts: pa.Table, movie_ids: np.ndarray, factors: np.ndarray, compute: Callable
+) -> Iterator[pa.RecordBatch]:
+    """Apply ``compute`` to one group of users after the other, with the factors of the movies that it rated."""
+    known = pd.Index(movie_ids)
+    for number in parts["user_group"].unique():
+        group = parts.filter(pc.equal(parts["user_group"], number))
+        places = known.get_indexer(np.concatenate([_only_column(some) for some in _part(group, _MOVIE_IDS)]))
+        if (places < 0).any():
+            raise ValueError("an iteration needs factors for every rated movie")
+        yield from compute(group, factors.take(places, axis=0))
 
 
 def _parcels(group: pa.Table, users: np.ndarray, implicit: bool) -> Iterator[pa.RecordBatch]:
-    """What each group of movies needs from one group of solved users."""
+    """What each task of movies needs from one group of solved users."""
     rank = users.shape[1]
     gram = np.einsum("ni,nj->ij", users, users, dtype=np.float64) if implicit else np.zeros((rank, rank))
     for number, (raters, popular) in enumerate(zip(_part(group, _RATERS), _part(group, _POPULAR_LISTS), strict=True)):
         shares = [pa.table({"id": ids, "sums": to_lists(sums)}) for ids, sums in summed_lists(popular, users, implicit)]
         yield pa.record_batch(
             {
-                "to_group": np.int32([number]),
+                "to_task": np.int32([number]),
                 "from_group": group["user_group"].to_numpy()[:1],
                 "vectors": [pack_floats(users.compress(_only_column(raters), axis=0))],
                 "shares": [packed(pa.concat_tables(shares) if shares else pa.table({}))],
@@ -193,9 +243,9 @@ def _parcels(group: pa.Table, users: np.ndarray, implicit: bool) -> Iterator[pa.
         )
 
 
-def _movie_sums(group: pa.Table, parcels: pa.Table, rank: int, implicit: bool) -> Iterator[tuple[np.ndarray, ...]]:
-    """Batches of a group's movies and their sums, over the vectors and the finished shares in its parcels."""
-    vectors, n_filled, shares = np.empty((group["n_vectors"][0].as_py(), rank), np.float32), 0, []
+def _movie_sums(groups: pa.Table, parcels: pa.Table, rank: int, implicit: bool) -> Iterator[tuple[np.ndarray, ...]]:
+    """Batches of a task's movies and their sums, over the vectors and the finished shares in its parcels."""
+    vectors, n_filled, shares = np.empty((groups["n_vectors"][0].as_py(), rank), np.float32), 0, []
     for row in np.argsort(parcels["from_group"].to_numpy()).tolist():
         some = unpack_floats(parcels["vectors"][row]).reshape(-1, rank)
         vectors[n_filled : n_filled + len(some)] = some
@@ -206,7 +256,7 @@ def _movie_sums(group: pa.Table, parcels: pa.Table, rank: int, implicit: bool) -
     for share in shares:
         totals[popular.get_indexer(np.asarray(share["id"]))] += to_matrix(share["sums"])
     is_waiting = np.ones(len(popular), bool)
-    for ids, sums in summed_lists(group["lists"][0], vectors, implicit):
+    for ids, sums in itertools.chain(*(summed_lists(lists, vectors, implicit) for lists in groups["lists"])):
         places = popular.get_indexer(ids)
         sums[places >= 0] += totals[places[places >= 0]]
         is_waiting[places[places >= 0]] = False
@@ -216,15 +266,9 @@ def _movie_sums(group: pa.Table, parcels: pa.Table, rank: int, implicit: bool) -
 
 
 def _part(group: pa.Table, kind: int) -> list[pa.BinaryScalar]:
-    """A user group's parts of one kind, in the order of the movie groups."""
+    """The parts of one kind, in the order of their tasks of movies."""
     rows = np.flatnonzero(pc.equal(group["part"], kind))
-    return [group["data"][row] for row in rows[np.argsort(group["movie_group"].to_numpy()[rows])].tolist()]
-
-
-def _complete(is_known: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    if not is_known.all():
-        raise ValueError("an iteration needs factors for every rated movie")
-    return factors
+    return [group["data"][row] for row in rows[np.argsort(group["target"].to_numpy()[rows])].tolist()]
 
 
 def _only_column(table: pa.BinaryScalar) -> np.ndarray:
