@@ -37,6 +37,8 @@ _SOLVED_OR_SHARED = {
     "sums": pa.list_(pa.float64()),
 }
 _BYTES_PER_ID = 24
+# The standard error of a count of ids. Such counts choose only how factors move.
+_ID_COUNT_ERROR = 0.05
 _LEAST_RATINGS_PER_TASK = 30_000
 # Movies are fewer and so quicker to solve than users, and each task of them costs another copy of its raters' vectors.
 _USER_TASKS_PER_MOVIE_TASK = 3
@@ -165,7 +167,9 @@ class FactorSolver:
 
     @cached_property
     def _counts(self) -> dict[str, int]:
-        distinct_ids = (F.count_distinct(key).alias(key) for key in PAIR)
+        """Counts of ratings, and generous estimates of the distinct ids, whose exact count would shuffle them all."""
+        sketched = {key: F.approx_count_distinct(key, _ID_COUNT_ERROR) for key in PAIR}
+        distinct_ids = (F.floor(n_ids * (1 + 3 * _ID_COUNT_ERROR)).alias(key) for key, n_ids in sketched.items())
         keyed = F.count_if(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()).alias("keyed")
         return self._ratings.agg(F.count("*").alias("ratings"), keyed, *distinct_ids).first().asDict()
 

@@ -37,3 +37,31 @@ def test_more_groups_of_ratings_do_not_mean_more_copies_of_a_vector(spark, impli
         assert sum(row[1] for row in rows) == len(train)
         for key, _, factors, *_ in rows:
             assert factors == pytest.approx(expected[key], abs=1e-5)
+
+
+@pytest.fixture
+def shuffles(spark, monkeypatch) -> list[set[str]]:
+    """The columns of every shuffle behind what the test writes or fetches."""
+    seen = []
+
+    def noted(rows):
+        exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\n", plan_of(rows, "formatted"))
+        seen.extend(set(re.findall(r"(\w+)#", columns)) for columns in exchanges)
+        return rows
+
+    frame_type = type(spark.range(0))
+    write, to_arrow, collect = frame_type.write.fget, frame_type.toArrow, frame_type.collect
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: write(noted(rows))))
+    monkeypatch.setattr(frame_type, "toArrow", lambda rows: to_arrow(noted(rows)))
+    monkeypatch.setattr(frame_type, "collect", lambda rows: collect(noted(rows)))
+    return seen
+
+
+@pytest.fixture
+def ratings(spark):
+    return frame(spark, [(user, movie, 1.0 + user % 5) for user in range(50) for movie in range(4)], RATINGS)
+
+
+def test_a_fit_shuffles_user_ids_only_to_group_the_ratings(ratings, shuffles):
+    assert als.fit(ratings, AlsSettings(rank=2, iterations=1)).users.count() == 50
+    assert [columns for columns in shuffles if "user_id" in columns] == [{"user_id", "movie_id", "rating"}]
