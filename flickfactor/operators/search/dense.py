@@ -24,7 +24,7 @@ from flickfactor.functions import linalg
 from flickfactor.functions.arrays import to_entries, to_lists, to_matrix
 from flickfactor.functions.numeric import dot, euclidean_length
 from flickfactor.operators.frames import bigint, stack
-from flickfactor.operators.joins import HotKeys, join_lookup, join_lookups
+from flickfactor.operators.joins import HotKeys, broadcast_if_small, join_lookup, join_lookups
 from flickfactor.operators.ranking import same_list_for_all, top_k, with_position
 from flickfactor.operators.search.copies import Copies
 from flickfactor.sources.scratch import materialize, materialize_counted, materialize_observed
@@ -67,11 +67,9 @@ def top_products(
         scanned, unfinished, least_length = search.unfinished(scanned, first_left_out["length"])
         if least_length is not None:
             found.append(search.scan_cells(unfinished, _from_onwards(items, first_left_out, least_length)))
-    if not found:
-        return _as_rows(scanned)
-    candidates = stack([_as_rows(scanned), *found]).drop("rank")
-    best = top_k(candidates, ["query_id"], [F.desc("score"), "item_id"], k)
-    return best.select("query_id", "rank", "item_id", "score")
+    elif found:
+        scanned = materialize(scanned.drop("vector"), "lists")
+    return _merged(scanned, stack(found), k) if found else _as_rows(scanned)
 
 
 def nearest_by_cosine(vectors: DataFrame, k: int) -> DataFrame:
@@ -265,6 +263,16 @@ def _score_pairs(pairs: DataFrame, queries: DataFrame, items: DataFrame, size: i
     return join_lookups(pairs, vectors).select("query_id", "item_id", dot("query", "item", size).alias("score"))
 
 
+def _merged(lists: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """The rows of stored lists with what was ``found`` later. Only lists that gained an item are ranked again."""
+    found = materialize(found.select("query_id", "item_id", "score"), "later-items")
+    gainers = materialize(found.select("query_id").distinct().withColumn("has_gained", F.lit(True)), "gainers")
+    lists = lists.select("query_id", "item_ids", "scores").join(broadcast_if_small(gainers), "query_id", "left")
+    is_final = F.col("has_gained").isNull() & F.col("query_id").isNotNull()
+    candidates = stack([_as_rows(lists.where(~is_final)).drop("rank"), found])
+    return stack([_as_rows(lists.where(is_final)), top_k(candidates, ["query_id"], [F.desc("score"), "item_id"], k)])
+
+
 def _as_rows(lists: DataFrame) -> DataFrame:
     entries = lists.select("query_id", F.posexplode(F.arrays_zip("item_ids", "scores")))
     return entries.select("query_id", F.col("pos") + 1, "col.*").toDF("query_id", "rank", "item_id", "score")

@@ -65,3 +65,17 @@ def ratings(spark):
 def test_a_fit_shuffles_user_ids_only_to_group_the_ratings(ratings, shuffles):
     assert als.fit(ratings, AlsSettings(rank=2, iterations=1)).users.count() == 50
     assert [columns for columns in shuffles if "user_id" in columns] == [{"user_id", "movie_id", "rating"}]
+
+
+def vectors(spark, rows):
+    return frame(spark, rows, "id bigint, vector array<float>")
+
+
+def test_only_lists_that_gain_an_item_are_ranked_again(spark, monkeypatch):
+    ranked, top_k = [], dense.top_k
+    monkeypatch.setattr(dense, "top_k", lambda rows, *rest: ranked.append(rows) or top_k(rows, *rest))
+    queries = vectors(spark, [(1, [1.0, 0.0]), (2, [0.0, 1.0])])
+    items = vectors(spark, [(7, [4.0, 0.0]), (8, [0.0, 2.0])])
+    with configured(spark, {limits.BROADCAST_VECTORS.key: 1}):
+        assert_same_rows(dense.top_products(queries, items, 1), [(1, 1, 7, 4.0), (2, 1, 8, 2.0)])
+    assert {row[0] for rows in ranked for row in tuples(rows)} == {2}
