@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flickfactor import limits
 from flickfactor.functions.sizes import row_bytes
-from flickfactor.sources.scratch import materialize_counted, recorded_bytes
+from flickfactor.sources.scratch import materialize, materialize_counted, recorded_bytes
 
 PAGE_ROWS = 512
 
@@ -66,6 +66,21 @@ def join_lookups(rows: DataFrame, lookups: Mapping[str, DataFrame], how: str = "
     return reduce(lambda joined, key: join_lookup(joined, lookups[key], key, how, keys_in=rows), lookups, rows)
 
 
+def join_few_movies(
+    lists: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", is_stored: bool = False
+) -> DataFrame:
+    """:func:`join_lookup` on keys that include ``movie_id``, for many list entries that mostly draw on few movies.
+
+    A lookup too large to broadcast is first narrowed to the listed movies, after which the entries seldom need a
+    shuffle. That reads ``lists`` twice, so they are stored unless they already are.
+    """
+    if fits_broadcast(lookup):
+        return lists.join(F.broadcast(lookup), list(on), how)
+    lists = lists if is_stored else materialize(lists, "entries")
+    listed = materialize(lists.select("movie_id").distinct(), "listed-movies")
+    return join_lookup(lists, materialize(join_lookup(lookup, listed, "movie_id", "left_semi"), "of-listed"), on, how)
+
+
 class HotKeys:
     """The keys of a table that have too many rows for one task, each with the number of shards it needs.
 

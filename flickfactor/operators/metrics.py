@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flickfactor.functions.numeric import ratio, root_mean_square
 from flickfactor.functions.ratings import PAIR, is_liked
 from flickfactor.operators.frames import each_of, one_row, stack, with_every_key
-from flickfactor.operators.joins import join_lookup, join_lookups
+from flickfactor.operators.joins import join_few_movies, join_lookup, join_lookups
 from flickfactor.operators.model import FactorModel
 from flickfactor.sources.scratch import materialize_observed
 
@@ -41,7 +41,7 @@ def rmse(predictions: DataFrame) -> DataFrame:
 
 def hits(lists: DataFrame, relevant: DataFrame) -> DataFrame:
     """The list entries that were right."""
-    return lists.join(relevant, PAIR, "left_semi").select(*lists.columns)
+    return join_few_movies(lists, relevant, PAIR, "left_semi").select(*lists.columns)
 
 
 def with_ratios(counts: DataFrame) -> DataFrame:

@@ -79,3 +79,21 @@ def test_only_lists_that_gain_an_item_are_ranked_again(spark, monkeypatch):
     with configured(spark, {limits.BROADCAST_VECTORS.key: 1}):
         assert_same_rows(dense.top_products(queries, items, 1), [(1, 1, 7, 4.0), (2, 1, 8, 2.0)])
     assert {row[0] for rows in ranked for row in tuples(rows)} == {2}
+
+
+@pytest.fixture
+def lists(spark):
+    """Movies 1 and 2 for each of 60 users, in a session that can broadcast only a few rows."""
+    rows = [(user, rank, rank, 3.0 - rank) for user in range(60) for rank in (1, 2)]
+    with configured(spark, {limits.BROADCAST_BYTES.key: 400, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield frame(spark, rows, "user_id bigint, rank int, movie_id bigint, score double")
+
+
+@pytest.fixture
+def relevant(spark):
+    return frame(spark, [(0, 1), (0, 2), (1, 2), *((n, n + 10) for n in range(61))], "user_id bigint, movie_id bigint")
+
+
+def test_hits_are_found_without_shuffling_the_lists(lists, relevant, shuffles):
+    assert_same_rows(metrics.hits(lists, relevant), [(0, 1, 1, 2.0), (0, 2, 2, 1.0), (1, 2, 2, 1.0)])
+    assert not [columns for columns in shuffles if "rank" in columns]
