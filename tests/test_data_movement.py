@@ -97,3 +97,9 @@ def relevant(spark):
 def test_hits_are_found_without_shuffling_the_lists(lists, relevant, shuffles):
     assert_same_rows(metrics.hits(lists, relevant), [(0, 1, 1, 2.0), (0, 2, 2, 1.0), (1, 2, 2, 1.0)])
     assert not [columns for columns in shuffles if "rank" in columns]
+
+
+def test_the_ranking_curve_does_not_shuffle_the_lists(lists, relevant, shuffles):
+    curve = metrics.quality_by_length(lists, relevant, 2).select("k", "n_recommended", "n_relevant", "hits", "ndcg")
+    assert_same_rows(curve, [(1, 60, 64, 1, 1 / 61), (2, 120, 64, 3, (1 + 1 / (1 + math.log2(3))) / 61)])
+    assert not [columns for columns in shuffles if {"user_id", "rank"} <= columns]
