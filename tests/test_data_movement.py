@@ -103,3 +103,11 @@ def test_the_ranking_curve_does_not_shuffle_the_lists(lists, relevant, shuffles)
     curve = metrics.quality_by_length(lists, relevant, 2).select("k", "n_recommended", "n_relevant", "hits", "ndcg")
     assert_same_rows(curve, [(1, 60, 64, 1, 1 / 61), (2, 120, 64, 3, (1 + 1 / (1 + math.log2(3))) / 61)])
     assert not [columns for columns in shuffles if {"user_id", "rank"} <= columns]
+
+
+def test_quality_per_user_collects_only_the_hits(spark, lists, relevant, shuffles):
+    rows = metrics.quality_per_user(lists, relevant, frame(spark, [(99,), (99,), (None,)], "user_id bigint"))
+    lucky = [(0, 2, 3, [1, 2], 1.0, 2 / 3), (1, 2, 2, [2], 0.5, 0.5)]
+    unserved = [(60, 0, 1, [], 0.0, 0.0), (99, 0, 0, [], 0.0, 0.0), (None, 0, 0, [], 0.0, 0.0)]
+    assert_same_rows(rows, [*lucky, *unserved, *((user, 2, 1, [], 0.0, 0.0) for user in range(2, 60))])
+    assert not [columns for columns in shuffles if {"movie_id", "rank"} <= columns]
