@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from flickfactor.functions.numeric import hash_slot
 from flickfactor.functions.ratings import LIKED_FROM, is_liked
-from flickfactor.operators.ranking import running_total
 from flickfactor.sources.scratch import materialize, materialize_observed
 
 SEED = 42
 TRAIN_PERCENT = 80
 
+_BITS_PER_PASS = 12
+
 
 @dataclass(frozen=True)
 class SplitRule:
@@ -98,11 +99,25 @@ def label_at_random(ratings: DataFrame, train_percent: int = TRAIN_PERCENT, seed
 
 
 def time_cutoff(ratings: DataFrame, train_percent: int = TRAIN_PERCENT) -> int | None:
-    """The earliest time by which ``train_percent`` of the dated ratings had been given. Exact."""
-    times = ratings.where(F.col("rated_at").isNotNull()).groupBy("rated_at").count()
-    so_far = running_total(times, [], ["rated_at"], F.col("count"), "n_so_far")
-    n_dated = ratings.agg(F.count("rated_at")).first()[0]
-    return so_far.where(F.col("n_so_far") * 100 >= n_dated * train_percent).agg(F.min("rated_at")).first()[0]
+    """The earliest time by which ``train_percent`` of the dated ratings had been given. Exact.
+
+    Each pass counts the ratings in a few thousand spans of time and goes on with the span that holds the answer, so
+    the times are never sorted or shuffled. ``ratings`` are read up to seven times, and so are best a stored table.
+    """
+    time = F.col("rated_at")
+    span = F.min(time), F.max(time), F.count(time)
+    first, last, n_dated = ratings.agg(*span).first()
+    n_missing = -(-n_dated * train_percent // 100)
+    if n_missing > n_dated:
+        return None
+    while first != last:
+        bucket = F.shiftright(time, max((last - first).bit_length() - _BITS_PER_PASS, 0))
+        spans = ratings.where(time.between(first, last)).groupBy(bucket).agg(*span).collect()
+        for _, first, last, n_within in sorted(spans):
+            if n_within >= n_missing:
+                break
+            n_missing -= n_within
+    return first
 
 
 def label_by_time(ratings: DataFrame, cutoff: int | None) -> DataFrame:

@@ -111,3 +111,12 @@ def test_quality_per_user_collects_only_the_hits(spark, lists, relevant, shuffle
     unserved = [(60, 0, 1, [], 0.0, 0.0), (99, 0, 0, [], 0.0, 0.0), (None, 0, 0, [], 0.0, 0.0)]
     assert_same_rows(rows, [*lucky, *unserved, *((user, 2, 1, [], 0.0, 0.0) for user in range(2, 60))])
     assert not [columns for columns in shuffles if {"movie_id", "rank"} <= columns]
+
+
+def test_the_time_cutoff_is_exact_without_shuffling_the_times(spark, shuffles):
+    times = sorted([-(2**63), -5, *range(10**9, 10**9 + 9000, 3), *[10**9 + 7000] * 500, 10**12, 2**63 - 1])
+    ratings = frame(spark, [(time,) for time in [None, *times]], "rated_at bigint")
+    for percent in (1, 50, 80, 100):
+        assert splitting.time_cutoff(ratings, percent) == times[math.ceil(len(times) * percent / 100) - 1]
+    assert splitting.time_cutoff(ratings.where("rated_at is null")) is None
+    assert not [columns for columns in shuffles if "rated_at" in columns]
