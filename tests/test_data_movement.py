@@ -120,3 +120,12 @@ def test_the_time_cutoff_is_exact_without_shuffling_the_times(spark, shuffles):
         assert splitting.time_cutoff(ratings, percent) == times[math.ceil(len(times) * percent / 100) - 1]
     assert splitting.time_cutoff(ratings.where("rated_at is null")) is None
     assert not [columns for columns in shuffles if "rated_at" in columns]
+
+
+def test_a_weight_sweep_shuffles_only_the_candidates_that_it_ranks(spark, lists, relevant, shuffles, monkeypatch):
+    scores = frame(spark, [(movie, float(movie == 2)) for movie in range(50)], "movie_id bigint, content_score double")
+    monkeypatch.setattr(blending.content, "scores_against", lambda *_: scores)
+    candidates = blending.with_content_score(blending.scale_candidates(lists), None, 2)
+    swept = blending.sweep_weights(candidates, relevant, [0, 100], 1)
+    assert_same_rows(swept.select("cf_percent", "n_recommended", "hits"), [(0, 60, 2), (100, 60, 1)])
+    assert all("cf_percent" in columns for columns in shuffles if "user_id" in columns)
