@@ -21,8 +21,8 @@ def fit(ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -> FactorM
     feedback, ratings above 0 are interactions of confidence 1 + rating and the others are ignored. A rating so large
     that it drowns the others in rounding error fails the fit.
     """
-    movies = starting_factors(settings.counted(ratings), settings)
     with FactorSolver(ratings, settings) as solver:
+        movies = starting_factors(solver.rated_movies(), settings)
         for _ in range(0 if ratings.isEmpty() else settings.iterations - 1):
             _, movies = solver.iteration(movies)
         users, movies = solver.iteration(movies, partial(_stored, label="user-factors"))

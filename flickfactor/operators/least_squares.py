@@ -88,6 +88,12 @@ class FactorSolver:
         """Each movie's best factors, given the users'."""
         return self._solve("movie_id", "user_id", user_factors)
 
+    def rated_movies(self) -> DataFrame:
+        """Each rated ``movie_id`` at least once. From cached groups, that is far fewer rows than the ratings."""
+        if self._cache is None or not self._has_ordinary_users:
+            return self._ratings.select("movie_id")
+        return self._in_groups_once().rated_movies()
+
     def iteration(
         self, movie_factors: DataFrame, store: Callable[[DataFrame], DataFrame] = lambda users: users
     ) -> tuple[DataFrame, DataFrame]:

@@ -99,6 +99,16 @@ class RatingGroups:
         met = self._movies.groupBy("home").cogroup(arrived.groupBy("to_task"))
         return in_user_groups(solve_users, self._schema), met.applyInArrow(solve_movies, self._schema)
 
+    def rated_movies(self) -> DataFrame:
+        """Each ``movie_id``, once for every task of users that rated it."""
+
+        def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if batches := list(batches):
+                for ids in _rated_by_task(pa.Table.from_batches(batches)):
+                    yield pa.record_batch({"movie_id": ids})
+
+        return self._users.where(F.col("part") == _MOVIE_IDS).mapInArrow(in_task, "movie_id bigint")
+
     def unpersist(self) -> None:
         """Release the caches."""
         for cached in self._caches:

@@ -129,3 +129,8 @@ def test_a_weight_sweep_shuffles_only_the_candidates_that_it_ranks(spark, lists,
     swept = blending.sweep_weights(candidates, relevant, [0, 100], 1)
     assert_same_rows(swept.select("cf_percent", "n_recommended", "hits"), [(0, 60, 2), (100, 60, 1)])
     assert all("cf_percent" in columns for columns in shuffles if "user_id" in columns)
+
+
+def test_a_fit_starts_from_the_movies_of_its_groups_and_not_from_all_ratings(ratings):
+    with FactorSolver(ratings, AlsSettings(rank=2)) as solver:
+        assert_same_rows(solver.rated_movies(), [(movie,) for movie in range(4)] * 2)
