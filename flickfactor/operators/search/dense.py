@@ -23,7 +23,7 @@ from flickfactor import limits
 from flickfactor.functions import linalg
 from flickfactor.functions.arrays import to_entries, to_lists, to_matrix
 from flickfactor.functions.numeric import dot, euclidean_length
-from flickfactor.operators.frames import bigint, stack
+from flickfactor.operators.frames import bigint, each_of, stack
 from flickfactor.operators.joins import HotKeys, broadcast_if_small, join_lookup, join_lookups
 from flickfactor.operators.ranking import same_list_for_all, top_k, with_position
 from flickfactor.operators.search.copies import Copies
@@ -49,7 +49,7 @@ def top_products(
         slack: 0 for the exact result. With 0.02 a search ends once nothing can score 2% above its list.
     """
     search = _Search(k, slack, None if excluded is None else excluded.toDF("query_id", "item_id"))
-    queries = queries.toDF("query_id", "vector").withColumn("vector", F.col("vector").cast("array<double>"))
+    queries = queries.toDF("query_id", "vector")
     all_items = items = _with_length(items.toDF("item_id", "vector"))
     head, first_left_out = _longest(items)
     if first_left_out is None:
@@ -65,6 +65,11 @@ def top_products(
     scanned = search.scan_head(queries, head)
     if first_left_out is not None:
         scanned, unfinished, least_length = search.unfinished(scanned, first_left_out["length"])
+        if least_length is not None and least_length <= 0:
+            is_zero = F.forall("vector", lambda value: value == 0)
+            found.append(search.lowest_ids(unfinished.where(is_zero), _from_onwards(items, first_left_out, 0.0)))
+            unfinished = unfinished.where(~is_zero)
+            least_length = unfinished.agg(F.min("needed")).first()[0]
         if least_length is not None:
             found.append(search.scan_cells(unfinished, _from_onwards(items, first_left_out, least_length)))
     elif found:
@@ -121,7 +126,9 @@ class _Search:
         if self.excluded is not None:
             head_ids = F.broadcast(spark.createDataFrame(head.select(["item_id"])))
             banned = self.excluded.join(head_ids, "item_id", "left_semi")
+        # Vectors are widened only after they have been shuffled.
         queries = _with_banned(queries, banned, ["query_id"])
+        queries = queries.withColumn("vector", F.col("vector").cast("array<double>"))
         return queries.withColumn("floor", F.lit(-math.inf)).mapInArrow(scan, schema)
 
     def unfinished(self, scanned: DataFrame, next_length: float) -> tuple[DataFrame, DataFrame, float | None]:
@@ -135,6 +142,19 @@ class _Search:
         scanned, seen = materialize_observed(scanned, "lists", least=F.min("needed"))
         return scanned, scanned.where(is_open).select("query_id", "vector", "floor", "needed"), seen["least"]
 
+    def lowest_ids(self, zeros: DataFrame, items: DataFrame) -> DataFrame:
+        """What queries with a zero vector find. All items tie for them, so no bound could spare them a single block."""
+        zeros, items = zeros.select("query_id"), items.select("item_id")
+        if self.excluded is None:
+            return same_list_for_all(zeros, items, ["item_id"], self.k).withColumn("score", F.lit(0.0))
+        banned = materialize(join_lookup(self.excluded, zeros, "query_id", "left_semi"), "banned")
+        # Each exclusion lets one more item move up.
+        further = with_position(banned, ["query_id"], ["item_id"]).select("query_id", F.col("position") + self.k)
+        wanted = zeros.withColumn("position", each_of(range(1, self.k + 1))).union(further)
+        numbered = materialize(with_position(items, [], ["item_id"]), "numbered-items")
+        pairs = join_lookup(wanted, numbered, "position").join(banned, ["query_id", "item_id"], "left_anti")
+        return pairs.select("query_id", "item_id", F.lit(0.0).alias("score"))
+
     def scan_cells(self, queries: DataFrame, items: DataFrame) -> DataFrame:
         """What the unfinished queries find in the blocks that they can reach."""
         items, anchors = _into_blocks(items, limits.VECTORS_PER_BLOCK.of(items) / _CELLS_PER_BLOCK)

@@ -134,3 +134,13 @@ def test_a_weight_sweep_shuffles_only_the_candidates_that_it_ranks(spark, lists,
 def test_a_fit_starts_from_the_movies_of_its_groups_and_not_from_all_ratings(ratings):
     with FactorSolver(ratings, AlsSettings(rank=2)) as solver:
         assert_same_rows(solver.rated_movies(), [(movie,) for movie in range(4)] * 2)
+
+
+@pytest.mark.parametrize(("banned", "listed"), [(None, [1, 2]), ([1, 3, 9], [2, 4])])
+def test_a_zero_vector_gets_the_lowest_ids_without_visiting_any_block(spark, monkeypatch, banned, listed):
+    monkeypatch.delattr(dense._Search, "scan_cells")
+    queries, items = vectors(spark, [(5, [0.0]), (6, [1.0])]), vectors(spark, [(n, [float(n)]) for n in range(1, 10)])
+    excluded = banned and frame(spark, [(5, item) for item in banned], "query bigint, item bigint")
+    with configured(spark, {limits.BROADCAST_VECTORS.key: 3}):
+        found = dense.top_products(queries, items, 2, excluded)
+    assert_same_rows(found, [(5, 1, listed[0], 0.0), (5, 2, listed[1], 0.0), (6, 1, 9, 9.0), (6, 2, 8, 8.0)])
