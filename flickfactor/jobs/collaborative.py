@@ -28,7 +28,7 @@ def run(
     model = als.fit(split.train, settings)
     lists = model.recommend(k, seen=split.train if exclude_seen else None)
     recommendations = materialize(titled(lists, catalog), "recommendations")
-    predictions = model.predict(split.test.select("user_id", "movie_id", "rating"))
+    predictions = materialize(model.predict(split.test.select("user_id", "movie_id", "rating")), "predictions")
     report.figures(
         "Collaborative filtering",
         {
@@ -47,7 +47,7 @@ def run(
 
 def titled(lists: DataFrame, catalog: DataFrame) -> DataFrame:
     """The job's rows, from a model's lists."""
-    rows = inputs.with_titles(lists.withColumnRenamed("score", "predicted_rating"), catalog)
+    rows = inputs.with_titles(lists.withColumnRenamed("score", "predicted_rating"), catalog, few_movies=True)
     return rows.select("user_id", "rank", "movie_id", "title", "genres", "predicted_rating")
 
 

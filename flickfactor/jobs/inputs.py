@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flickfactor.operators import hashed
 from flickfactor.operators.cleaning import clean_movies, clean_ratings
-from flickfactor.operators.joins import join_lookup
+from flickfactor.operators.joins import join_few_movies, join_lookup
 from flickfactor.operators.splitting import DEFAULT_SPLIT, Split, SplitRule
 from flickfactor.sources import schemas
 from flickfactor.sources.scratch import materialize
@@ -28,9 +28,13 @@ def load_vectors(spark: SparkSession, movies_path: str, hashing: hashed.Hashing
     return materialize(vectors.select("movie_id", "vector"), "vectors")
 
 
-def with_titles(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add each movie's ``title`` and ``genres``. A movie that the catalog lacks stays, with nulls."""
-    return join_lookup(rows, catalog.select("movie_id", "title", "genres"), "movie_id", "left")
+def with_titles(rows: DataFrame, catalog: DataFrame, few_movies: bool = False) -> DataFrame:
+    """Add each movie's ``title`` and ``genres``. A movie that the catalog lacks stays, with nulls.
+
+    Set ``few_movies`` for rows that likely name a small part of the catalog. It changes only how they are joined.
+    """
+    join = join_few_movies if few_movies else join_lookup
+    return join(rows, catalog.select("movie_id", "title", "genres"), ["movie_id"], "left")
 
 
 def describe_catalog(catalog: DataFrame, selected_id: int) -> dict:

@@ -144,3 +144,12 @@ def test_a_zero_vector_gets_the_lowest_ids_without_visiting_any_block(spark, mon
     with configured(spark, {limits.BROADCAST_VECTORS.key: 3}):
         found = dense.top_products(queries, items, 2, excluded)
     assert_same_rows(found, [(5, 1, listed[0], 0.0), (5, 2, listed[1], 0.0), (6, 1, 9, 9.0), (6, 2, 8, 8.0)])
+
+
+def test_titles_from_a_large_catalog_do_not_shuffle_the_lists(spark, lists, shuffles):
+    # The titles are made up for the test.
+    rows = [(movie, f"Part {movie}", "Farce") for movie in range(2, 50)]
+    titled = collaborative.titled(lists, frame(spark, rows, "movie_id bigint, title string, genres string"))
+    entries = [(1, 1, None, None, 2.0), (2, 2, "Part 2", "Farce", 1.0)]
+    assert_same_rows(titled, [(user, *entry) for user in range(60) for entry in entries])
+    assert not [columns for columns in shuffles if "user_id" in columns]
