@@ -44,6 +44,8 @@ _LEAST_RATINGS_PER_TASK = 30_000
 _USER_TASKS_PER_MOVIE_TASK = 3
 # Compressed, this many groups take less memory than one does while it is laid out.
 _MOST_GROUPS_PER_TASK = 5
+# A task reads the movies of its whole team, so at worst this many times those that it needs.
+_MOST_TASKS_PER_TEAM = 4
 # Doubles cannot solve a system whose sums outweigh its regularisation by more than this.
 _WORST_CONDITION = 1e15
 _Ratings = tuple[DataFrame, DataFrame | None]
@@ -189,7 +191,8 @@ class FactorSolver:
         if self._groups is None:
             spark, n_ratings = self._ratings.sparkSession, self._counts["ratings"]
             n_busy = max(min(spark.sparkContext.defaultParallelism, n_ratings // _LEAST_RATINGS_PER_TASK), 1)
-            of_users = self._spread("movie_id", itertools.count(max(n_busy, 2), n_busy))
+            team_size = 1 if self._fits_broadcast("movie_id") else _MOST_TASKS_PER_TEAM
+            of_users = self._spread("movie_id", itertools.count(max(n_busy, 2), n_busy), team_size)
             of_movies = self._spread("user_id", itertools.count(max(math.ceil(n_busy / _USER_TASKS_PER_MOVIE_TASK), 2)))
             solve = partial(_solutions, settings=self._settings)
             self._held.enter_context(short_lived_shuffles(spark))
@@ -197,8 +200,11 @@ class FactorSolver:
             self._held.callback(self._groups.unpersist)
         return self._groups
 
-    def _spread(self, other: str, task_counts: Iterator[int]) -> Spread:
-        """The first count of tasks at which one receives no more vectors of ``other`` ids than a group has ratings."""
+    def _spread(self, other: str, task_counts: Iterator[int], team_size: int = 1) -> Spread:
+        """The first count of tasks at which one receives no more vectors of ``other`` ids than a group has ratings.
+
+        Up to ``team_size`` of them share their vectors, as far as the same bound allows.
+        """
         size = limits.RATINGS_PER_GROUP.of(self._ratings)
         n_groups = math.ceil(self._counts["ratings"] / size)
 
@@ -212,7 +218,8 @@ class FactorSolver:
             return sum(n_ids * (1 - (1 - 1 / n_tasks) ** length) for length, n_ids in activity()) <= size
 
         n_tasks = next(n for n in task_counts if n * _MOST_GROUPS_PER_TASK >= n_groups and has_room(n))
-        return Spread(n_tasks, math.ceil(n_groups / n_tasks))
+        n_teams = next(filter(has_room, itertools.count(max(math.ceil(n_tasks / team_size), 2))))
+        return Spread(n_tasks, math.ceil(n_groups / n_tasks), n_teams)
 
     def _fits_broadcast(self, key: str) -> bool:
         return self._counts[key] * (_BYTES_PER_ID + 4 * self._settings.rank) <= limits.BROADCAST_BYTES.of(self._ratings)

@@ -70,8 +70,13 @@ class RatingBlocks:
         self._orders.unpersist()
 
 
-def send_factors(orders: DataFrame, fixed: DataFrame, key: str, rank: int, n_sources: int) -> DataFrame:
-    """Answer each row of (to_block, from_block, ids) with a parcel of those ids' factors, addressed to a ``block``."""
+def send_factors(
+    orders: DataFrame, fixed: DataFrame, key: str, rank: int, n_sources: int, with_ids: bool = False
+) -> DataFrame:
+    """Answer each row of (to_block, from_block, ids) with a parcel of those ids' factors, addressed to a ``block``.
+
+    Set ``with_ids`` for receivers that do not know what was ordered for them.
+    """
 
     def send(orders: pa.Table, held: pa.Table) -> pa.Table:
         ids = pd.Index(held["id"].to_numpy())
@@ -79,13 +84,14 @@ def send_factors(orders: DataFrame, fixed: DataFrame, key: str, rank: int, n_sou
         places = [ids.get_indexer(unpacked(wanted).read_all()[0].to_numpy()) for wanted in orders["ids"]]
         known = pa.array((packed(pa.table({"known": some >= 0})) for some in places), pa.binary())
         matrices = pa.array((pack_floats(factors[some[some >= 0]]) for some in places), pa.binary())
-        columns = [orders["to_block"], orders["from_block"], known, matrices]
-        return pa.table(columns, ["block", "source", "known", "matrix"])
+        columns = [orders["to_block"], orders["from_block"], known, matrices, orders["ids"]]
+        return pa.table(columns, ["block", "source", "known", "matrix", "ids"])
 
     held = fixed.select(block_of(key, n_sources), key, F.col("factors").cast("array<float>"))
     held = held.toDF("held_in", "id", "factors").repartitionById(n_sources, "held_in").groupBy("held_in")
     sending = orders.groupBy("from_block").cogroup(held)
-    return sending.applyInArrow(send, "block int, source int, known binary, matrix binary")
+    parcels = sending.applyInArrow(send, "block int, source int, known binary, matrix binary, ids binary")
+    return parcels if with_ids else parcels.drop("ids")
 
 
 def open_parcels(parcels: pa.Table, rank: int) -> tuple[np.ndarray, np.ndarray]:

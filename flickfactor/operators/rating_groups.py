@@ -4,6 +4,9 @@ Users and movies are dealt once into groups, each small enough to lay out in mem
 a task holds several. For each group of users that it solves, it sends each task of movies one parcel: the finished sums
 of the movies that many of those users rated, and for the other movies each rater's vector, once. So a hot movie is
 summed where its raters are, nothing about users passes through the driver, and a vector is copied per task, not group.
+
+Tasks of users need much the same movies. When those are too many to broadcast, a few tasks therefore form a team: its
+movies' factors are written to the shuffle once, and each of its tasks reads that one copy.
 """
 
 import itertools
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 
 from flickfactor.functions.arrays import packed, run_starts, to_lists, to_matrix, unpacked
 from flickfactor.functions.rating_lists import packed_lists, summed_lists
+from flickfactor.operators.frames import stack
 from flickfactor.operators.joins import block_of
 from flickfactor.operators.model import AlsSettings
 from flickfactor.operators.rating_blocks import open_parcels, pack_floats, send_factors, unpack_floats
@@ -36,16 +40,22 @@ _PARCELS = "to_task int, from_group int, vectors binary, shares binary, gram arr
 
 @dataclass(frozen=True)
 class Spread:
-    """How users, or movies, are dealt. Group ``n`` belongs to task ``n % n_tasks``."""
+    """How users, or movies, are dealt. Group ``n`` is in task ``n % n_tasks``, task ``n`` in team ``n % n_teams``."""
 
     n_tasks: int
     groups_per_task: int
+    n_teams: int
 
     @property
     def n_groups(self) -> int:
         """How many groups all tasks hold together."""
         return self.n_tasks * self.groups_per_task
 
+    def seats(self) -> Iterator[list[int]]:
+        """The groups of every team's first task, then those of every team's second task, and so on."""
+        for first in range(0, self.n_tasks, self.n_teams):
+            yield [group for group in range(self.n_groups) if first <= group % self.n_tasks < first + self.n_teams]
+
 
 class RatingGroups:
     """Ratings without null ids or hot users, cached by groups of users and by groups of movies.
@@ -63,7 +73,7 @@ class RatingGroups:
         schema: str,
     ):
         self._settings, self._solve, self._schema = settings, solve, schema
-        self._n_of_users, self._n_of_movies = of_users.n_tasks, of_movies.n_tasks
+        self._n_teams, self._n_of_movies = of_users.n_teams, of_movies.n_tasks
         self._caches: list[DataFrame] = []
         user_group, movie_group = block_of("user_id", of_users.n_groups), block_of("movie_id", of_movies.n_groups)
         dealt = ratings.repartitionById(of_users.n_groups, user_group)
@@ -73,8 +83,10 @@ class RatingGroups:
         sent = parts.where(is_sent).repartitionById(of_movies.n_groups, "target")
         movies = sent.mapInArrow(_lay_out_movies, "movie_group int, n_vectors bigint, lists binary")
         movies = movies.withColumn("home", F.col("movie_group") % of_movies.n_tasks)
-        users = parts.where(~is_sent).withColumn("user_task", F.col("user_group") % of_users.n_tasks)
-        self._users = self._cached(users, of_users.n_tasks, "user_task")
+        users = parts.where(~is_sent).withColumn("team", F.col("user_group") % of_users.n_tasks % of_users.n_teams)
+        seats = (users.where(F.col("user_group").isin(groups)) for groups in of_users.seats())
+        self._seats = [self._cached(seat, of_users.n_teams, "team") for seat in seats]
+        self._users = stack(self._seats)
         self._movies = self._cached(movies, of_movies.n_tasks, "home")
         self._orders: DataFrame | None = None
 
@@ -129,18 +141,23 @@ class RatingGroups:
         """The same for movies too many to broadcast."""
         rank = self._settings.rank
         if self._orders is None:
-            orders = self._users.mapInArrow(_orders, "to_block int, from_block int, ids binary")
-            self._orders = self._cached(orders, self._n_of_movies, "from_block")
-        sent = send_factors(self._orders, movies, "movie_id", rank, self._n_of_movies)
-        arrived = sent.repartitionById(self._n_of_users, "block").groupBy("block")
+            rated = self._users.where(F.col("part") == _MOVIE_IDS).repartitionById(self._n_teams, "team")
+            orders = rated.mapInArrow(_orders, "to_block int, from_block int, ids binary")
+            # Spark would not share a shuffle among the tasks of a team if a cache lay behind it.
+            self._orders = materialize(orders, "orders").repartitionById(self._n_of_movies, "from_block")
+        sent = send_factors(self._orders, movies, "movie_id", rank, self._n_of_movies, with_ids=True)
+        arrived = sent.repartitionById(self._n_teams, "block").groupBy("block")
 
         def apply(compute: Callable, schema: str) -> DataFrame:
             def in_task(parts: pa.Table, parcels: pa.Table) -> pa.Table:
+                if not parts.num_rows:
+                    return pa.table({})
                 is_known, factors = open_parcels(parcels, rank)
-                ids = np.concatenate(_rated_by_task(parts))[is_known]
+                ordered = parcels.select(["source", "ids"]).sort_by("source")["ids"]
+                ids = np.concatenate([_only_column(some) for some in ordered])[is_known]
                 return pa.Table.from_batches(_in_each_group(parts, ids, factors, compute))
 
-            return self._users.groupBy("user_task").cogroup(arrived).applyInArrow(in_task, schema)
+            return stack(seat.groupBy("team").cogroup(arrived).applyInArrow(in_task, schema) for seat in self._seats)
 
         return apply
 
@@ -206,10 +223,10 @@ def _lay_out_movies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ids that one task of users asks of each task of movies."""
+    """The ids that one team of users asks of each task of movies."""
     if batches := list(batches):
         for task, ids in enumerate(_rated_by_task(pa.Table.from_batches(batches))):
-            address = {"to_block": batches[0]["user_task"][:1], "from_block": np.int32([task])}
+            address = {"to_block": batches[0]["team"][:1], "from_block": np.int32([task])}
             yield pa.record_batch(address | {"ids": [packed(pa.table({"id": ids}))]})
 
 

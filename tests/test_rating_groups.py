@@ -8,6 +8,7 @@ import pytest
 
 from flickfactor import limits
 from flickfactor.functions import rating_lists
+from flickfactor.operators import least_squares, rating_groups
 from flickfactor.operators.least_squares import FactorSolver
 from flickfactor.operators.model import AlsSettings
 from tests import brute_force
@@ -56,3 +57,26 @@ def test_long_lists_are_summed_in_pieces(monkeypatch):
     ((ids, sums),) = rating_lists.summed_lists(lists, factors, implicit=False)
     terms = np.column_stack([factors**2, factors[:, 0] * stars, stars**2, np.ones(19)])
     assert sums == pytest.approx(np.array([terms[owners == key - 10].sum(axis=0) for key in ids]))
+
+
+@pytest.mark.parametrize("implicit", [False, True])
+def test_the_tasks_of_a_team_read_one_copy_of_the_movie_factors(spark, monkeypatch, implicit):
+    sent, send = [], rating_groups.send_factors
+    monkeypatch.setattr(rating_groups, "send_factors", lambda *a, **named: sent.append(send(*a, **named)) or sent[-1])
+    monkeypatch.setattr(least_squares, "_MOST_GROUPS_PER_TASK", 1)
+    # Some movies are rated in every task, and the others by a single user.
+    train = {(user, movie): 1.0 + (user + movie) % 5 for user in range(50) for movie in (-1, user % 3, user + 9)}
+    start = {movie: np.array([1 + movie / 64, movie % 4 / 4]) for _, movie in train}
+    ratings = frame(spark, [(*pair, stars) for pair, stars in train.items()], RATINGS)
+    fixed = frame(spark, [(movie, vector.tolist()) for movie, vector in start.items()], FACTORS)
+    sizes = {limits.BROADCAST_BYTES.key: 0, limits.RATINGS_PER_GROUP.key: len(train) // 5}
+    with configured(spark, sizes), FactorSolver(ratings, AlsSettings(rank=2, implicit=implicit)) as solver:
+        users, movies = solver.iteration(fixed)
+        found = tuples(users), tuples(movies)
+        assert {block for block, *_ in tuples(*sent)} == {0, 1}
+        assert len(re.findall(r"\) ReusedExchange .*\nOutput .*matrix#", plan_of(movies, "formatted"))) == 2
+    by_hand = brute_force.solve_side(train, start, 0, implicit)
+    for rows, expected in zip(found, (by_hand, brute_force.solve_side(train, by_hand, 1, implicit)), strict=True):
+        assert sorted(row[0] for row in rows) == sorted(expected)
+        for key, _, factors, *_ in rows:
+            assert factors == pytest.approx(expected[key], abs=1e-5)
