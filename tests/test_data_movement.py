@@ -7,13 +7,14 @@ import numpy as np
 import pytest
 
 from flickfactor import limits
-from flickfactor.jobs import collaborative
+from flickfactor.jobs import collaborative, inputs, training
 from flickfactor.operators import als, blending, metrics, splitting
 from flickfactor.operators.least_squares import FactorSolver
 from flickfactor.operators.model import AlsSettings
 from flickfactor.operators.search import dense
+from flickfactor.sources.tables import table_path
 from tests import brute_force
-from tests.support import assert_same_rows, configured, frame, plan_of, tuples
+from tests.support import assert_same_rows, configured, frame, plan_of, tuples, write_tables
 
 RATINGS = "user_id bigint, movie_id bigint, rating double"
 
@@ -153,3 +154,14 @@ def test_titles_from_a_large_catalog_do_not_shuffle_the_lists(spark, lists, shuf
     entries = [(1, 1, None, None, 2.0), (2, 2, "Part 2", "Farce", 1.0)]
     assert_same_rows(titled, [(user, *entry) for user in range(60) for entry in entries])
     assert not [columns for columns in shuffles if "user_id" in columns]
+
+
+@pytest.mark.parametrize("split_by", ["hash", "random", "time"])
+def test_training_stores_only_the_ratings_and_columns_that_it_fits(spark, tmp_path, monkeypatch, split_by):
+    fitted, fit = [], als.fit
+    monkeypatch.setattr(als, "fit", lambda ratings, *rest: fitted.append(ratings) or fit(ratings, *rest))
+    rows = [(n % 20, n % 7, 1.0 + n % 5, n) for n in range(200)]
+    path, rule = table_path(write_tables(tmp_path / "data", ratings=rows), "ratings"), splitting.SplitRule(split_by)
+    training.train(spark, path, str(tmp_path / "model"), AlsSettings(rank=1, iterations=1), rule)
+    stored = spark.read.parquet(*fitted[0].inputFiles())
+    assert_same_rows(stored, inputs.load_split(spark, path, rule).train.select("user_id", "movie_id", "rating"))
