@@ -7,12 +7,14 @@ import numpy as np
 import pytest
 
 from flickfactor import limits
+from flickfactor.functions.ratings import PAIR
 from flickfactor.jobs import collaborative, inputs, training
 from flickfactor.operators import als, blending, metrics, splitting
 from flickfactor.operators.least_squares import FactorSolver
-from flickfactor.operators.model import AlsSettings
+from flickfactor.operators.model import AlsSettings, FactorModel
 from flickfactor.operators.search import dense
 from flickfactor.sources.tables import table_path
+from flickfactor.stores.model_store import ModelStore
 from tests import brute_force
 from tests.support import assert_same_rows, configured, frame, plan_of, tuples, write_tables
 
@@ -165,3 +167,15 @@ def test_training_stores_only_the_ratings_and_columns_that_it_fits(spark, tmp_pa
     training.train(spark, path, str(tmp_path / "model"), AlsSettings(rank=1, iterations=1), rule)
     stored = spark.read.parquet(*fitted[0].inputFiles())
     assert_same_rows(stored, inputs.load_split(spark, path, rule).train.select("user_id", "movie_id", "rating"))
+
+
+def test_folding_in_merges_only_the_events_of_new_users(spark, tmp_path, monkeypatch):
+    merged, combine = [], training.changes.combine_ratings
+    monkeypatch.setattr(training.changes, "combine_ratings", lambda rows: merged.append(rows) or combine(rows))
+    sides = (frame(spark, [(1, 1, [2.0])], f"{key} bigint, n_train bigint, factors array<float>") for key in PAIR)
+    ModelStore(spark, model_dir := str(tmp_path / "model")).save(FactorModel(*sides, AlsSettings(rank=1)))
+    feed = [(1, 5.0, "rate"), (2, 1.0, "rate"), (2, 4.1, "rate"), (3, 2.0, "rate"), (3, None, "remove")]
+    events = [(n, user, 1, stars, n, kind, None) for n, (user, stars, kind) in enumerate([*feed, (None, 3.0, "rate")])]
+    path = table_path(write_tables(tmp_path / "data", rating_events=events * 2), "rating_events")
+    assert_same_rows(training.fold_in(spark, path, model_dir), [(2, 1, [2.0], 0.1)], 1e-6)
+    assert {row[0] for row in tuples(*merged)} == {2, 3}
