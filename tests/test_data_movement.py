@@ -12,7 +12,7 @@ from flickfactor.jobs import collaborative, inputs, training
 from flickfactor.operators import als, blending, metrics, splitting
 from flickfactor.operators.least_squares import FactorSolver
 from flickfactor.operators.model import AlsSettings, FactorModel
-from flickfactor.operators.search import dense
+from flickfactor.operators.search import dense, sparse
 from flickfactor.sources.tables import table_path
 from flickfactor.stores.model_store import ModelStore
 from tests import brute_force
@@ -179,3 +179,16 @@ def test_folding_in_merges_only_the_events_of_new_users(spark, tmp_path, monkeyp
     path = table_path(write_tables(tmp_path / "data", rating_events=events * 2), "rating_events")
     assert_same_rows(training.fold_in(spark, path, model_dir), [(2, 1, [2.0], 0.1)], 1e-6)
     assert {row[0] for row in tuples(*merged)} == {2, 3}
+
+
+def test_a_block_search_does_not_send_the_terms_that_no_query_uses(spark, monkeypatch):
+    sent, best = [], sparse.Blocks.best
+    monkeypatch.setattr(sparse.Blocks, "best", lambda *given, **rules: sent.append(given[2]) or best(*given, **rules))
+    schema, weights = "id bigint, term bigint, weight double", {1: 0.28, 2: 0.6, 3: 0.8}
+    shared = [(item, 0, weight) for item, weight in weights.items()]
+    unused = [(4, 4, 1.0), *((item, item, math.sqrt(1 - weight**2)) for item, weight in weights.items())]
+    queries = frame(spark, [(8, 0, 1.0), (9, 0, 0.6), (9, 9, 0.8)], schema)
+    with configured(spark, {limits.JOINED_PRODUCTS.key: 0, limits.ENTRIES_PER_BLOCK.key: 2}):
+        found = sparse.best_matches(queries, frame(spark, shared + unused, schema), 2)
+    assert_same_rows(found, [(8, 1, 3, 1, 0.8), (8, 2, 2, 1, 0.6), (9, 1, 3, 1, 0.48), (9, 2, 2, 1, 0.36)])
+    assert_same_rows(*sent, shared)
